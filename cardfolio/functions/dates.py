@@ -28,6 +28,11 @@ def epoch_micros(timestamp: str) -> Column:
     return F.expr(f"CAST({seconds} * 1000000 AS BIGINT)")
 
 
+def from_epoch_micros(instant: str) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * {instant}")
+
+
 def period_start(instant: Column, length: timedelta) -> Column:
     """The start of the fixed-length period that holds an instant, both in microseconds."""
     return instant - F.pmod(instant, F.lit(micros(length)))

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardfolio.operators.joins import absent_from
+
 
 def _one_per_key(rows: DataFrame, key: str, pick: Callable[..., Column], order: Column | str) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name != key))
@@ -21,3 +23,14 @@ def first_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
 def last_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
     """The row of each key with the highest ``order``, which must not be null."""
     return _one_per_key(rows, key, F.max_by, order)
+
+
+def first_unstored(incoming: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:
+    """What an insert-if-absent adds: stored rows win, and within the batch the first row of a key."""
+    return absent_from(first_per_key(incoming, key, order), stored, key)
+
+
+def first_claims(incoming: DataFrame, stored: DataFrame, column: str, order: str) -> DataFrame:
+    """The ``order`` values of the rows that are first to use a non-null value which is not stored yet."""
+    firsts = incoming.where(F.col(column).isNotNull()).groupBy(column).agg(F.min(order).alias(order))
+    return absent_from(firsts, stored, column).select(order)

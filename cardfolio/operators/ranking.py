@@ -52,3 +52,13 @@ def global_index(rows: DataFrame, order_by: str, name: str, start: int = 1) -> D
     position = F.row_number().over(Window.partitionBy("_range").orderBy(order_by))
     located = _with_range(rows, order_by, list(firsts))
     return located.withColumn(name, F.get(offsets, F.col("_range")) + position).drop("_range")
+
+
+def highest_id(stored: DataFrame) -> int:
+    """The highest ``id`` of a table; 0 if it is empty."""
+    return stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+
+
+def assign_ids(rows: DataFrame, order_by: str, stored: DataFrame) -> DataFrame:
+    """Give new rows consecutive values of ``id`` that continue those of a stored table."""
+    return global_index(rows, order_by, "id", start=highest_id(stored) + 1)

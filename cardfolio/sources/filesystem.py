@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -21,16 +24,29 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     files, location = _locate(spark, path)
     files.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends; fail if it exists."""
+def create_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Create a new, uniquely named folder; return its path and a function that removes it.
+
+    If that function is never called, the folder is removed when the application ends.
+    """
+    path = f"{parent}/cardfolio-{uuid.uuid4().hex}"
     files, location = _locate(spark, path)
-    if files.exists(location):
-        raise FileExistsError(path)
     files.mkdirs(location)
     files.deleteOnExit(location)
+
+    def remove() -> None:
+        files.delete(location, True)
+        files.cancelDeleteOnExit(location)
+
+    return path, remove

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardfolio.sources.filesystem import create_temporary_folder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,10 +25,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, rather than with the application."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors share and that lasts as long as the application."""
-    folder = f"{_shared_folder(spark)}/cardfolio-{uuid.uuid4().hex}"
-    create_temporary_folder(spark, folder)
+    """A new, empty folder that all executors share."""
+    folder, remove = create_temporary_folder(spark, _shared_folder(spark))
+    if cleanup := _scope.get():
+        cleanup.callback(remove)
     return folder
 
 

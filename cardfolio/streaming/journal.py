@@ -1,0 +1,32 @@
+"""A record of what a running total has counted, so that it can be taken back exactly."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cardfolio.sources.versions import VersionedFolder
+
+
+def standing(entries: DataFrame) -> DataFrame:
+    """Journal entries netted against their reversals; what cancels out is gone."""
+    netted = entries.groupBy(entries.drop("sign").columns).agg(F.sum("sign").cast("int").alias("sign"))
+    return netted.where("sign != 0")
+
+
+class Journal:
+    """Append-only entries with a ``sign``: 1 when a row starts to count, and -1 when it stops."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._schema = StructType.fromDDL(f"{schema}, sign int")
+        self._versions = VersionedFolder(spark, folder)
+
+    def entries(self, before: int) -> DataFrame:
+        return self._versions.read_all(self._schema, before)
+
+    def post(self, version: int, added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+        """Record one version's changes and return its entries as stored."""
+        plus = added.withColumn("sign", F.lit(1)).select(*self._schema.names)
+        minus = withdrawn.withColumn("sign", F.lit(-1)).select(*self._schema.names)
+        return self._versions.store(standing(plus.union(minus)), version)

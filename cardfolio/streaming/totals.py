@@ -1,0 +1,139 @@
+"""Running totals in which a later message can displace one that was already counted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardfolio.functions.feed import message_order
+from cardfolio.functions.money import or_zero, percent_of, total
+from cardfolio.model import APPROVED, CHARGEBACK
+from cardfolio.operators.dedup import first_per_key, first_unstored
+from cardfolio.operators.joins import lookup
+from cardfolio.plans.portfolio import DEFAULTS, Assumptions, Portfolio, approved, categorize_spend
+from cardfolio.sources.keyed_table import KeyedTable
+from cardfolio.sources.scratch import output_folder
+from cardfolio.sources.tables import Source
+from cardfolio.streaming.journal import Journal, standing
+from cardfolio.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
+
+_DAY = ["trnx_date", "category"]
+_DAILY_TOTALS = (
+    "trnx_date date, category string, transactions bigint, spend decimal(20,2), charged_back decimal(20,2), "
+    "cashback_cost decimal(20,2), messages bigint"
+)
+_ELIGIBLE_MESSAGE = "trnx_id string, trnx_date date, category string, status string, trnx_amt decimal(10,2)"
+
+_CUSTOMER_TOTALS = "customer_id string, last_date date, frequency bigint, monetary decimal(20,2), streamed bigint"
+_COUNTED_MESSAGE = "trnx_id string, feed_seq bigint, customer_id string, trnx_date date, amount decimal(10,2)"
+
+
+def _daily_changes(entries: DataFrame) -> DataFrame:
+    sign, status = F.col("sign"), F.col("status")
+    return entries.groupBy(*_DAY).agg(
+        or_zero(F.sum(F.when(status == APPROVED, sign))).alias("transactions"),
+        total(sign * F.col("trnx_amt"), where=status == APPROVED).alias("spend"),
+        total(sign * F.col("trnx_amt"), where=status == CHARGEBACK).alias("charged_back"),
+        F.sum(sign).alias("messages"),
+    )
+
+
+def stream_daily_offer_cost(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    assume: Assumptions = DEFAULTS,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep a table of eligible spend and its cashback cost per day and category, and return it.
+
+    Only each transaction's current message counts. When a correction or chargeback replaces
+    it, its contribution is taken back, and a day with nothing left disappears.
+    """
+    folder = f"{output_folder(spark, output)}/daily_offer_cost"
+    journal = Journal(spark, f"{folder}/counted", _ELIGIBLE_MESSAGE)
+    days = KeyedTable(spark, f"{folder}/days", _DAILY_TOTALS, key=_DAY)
+
+    def write(changed: DataFrame, version: int) -> None:
+        portfolio = Portfolio(spark, source, assume)
+        eligible = categorize_spend(changed, portfolio.merchants, "trnx_id").where(portfolio.is_eligible())
+        accounts = portfolio.accounts.select("account_id")
+        counting = lookup(eligible.dropna(subset="trnx_date"), accounts, "account_id", "left_semi", spread_by="trnx_id")
+
+        # The state knows the earliest date each transaction ever had, so older entries are not read.
+        recent = F.col("trnx_date") >= changed.agg(F.min("earliest_date")).first()[0]
+        replaced = standing(journal.entries(version).where(recent).join(changed, "trnx_id", "left_semi"))
+
+        changes = _daily_changes(journal.post(version, counting, replaced))
+        totals = (
+            changes.unionByName(days.read(before=version, keys=changes).drop("cashback_cost"))
+            .groupBy(*_DAY)
+            .agg(*(F.sum(name).alias(name) for name in changes.drop(*_DAY).columns))
+        )
+        derived = {"cashback_cost": percent_of("spend", assume.rate_pct), "removed": F.col("messages") == 0}
+        days.upsert(totals.withColumns(derived), version)
+
+    # Copies of a message cannot change a maximum, so they need no state of their own.
+    message = F.struct("account_id", "merchant_code", "trnx_date", "status", "trnx_amt")
+    current = (
+        read_feed(spark, source, pace)
+        .where(F.col("trnx_id").isNotNull())
+        .groupBy("trnx_id")
+        .agg(F.max_by(message, message_order()).alias("current"), F.min("trnx_date").alias("earliest_date"))
+        .select("trnx_id", "current.*", "earliest_date")
+    )
+    run_stream(current, folder, write, pace, mode="update")
+    return days.read().drop("messages")
+
+
+def _lifetime_totals(history: DataFrame, entries: DataFrame) -> DataFrame:
+    """Customers' totals from their stored history and all their journal entries."""
+    streamed = (
+        entries.groupBy("customer_id", "trnx_date")
+        .agg(F.sum("sign").alias("frequency"), total(F.col("sign") * F.col("amount")).alias("monetary"))
+        .selectExpr("customer_id", "if(frequency > 0, trnx_date, NULL)", "frequency", "monetary", "frequency")
+    )
+    return (
+        history.union(streamed)
+        .groupBy("customer_id")
+        .agg(
+            F.max("last_date").alias("last_date"),
+            *(F.sum(name).alias(name) for name in ("frequency", "monetary", "streamed")),
+        )
+    )
+
+
+def stream_customer_rfm(
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep a table of each customer's lifetime last purchase, frequency and spend, and return it.
+
+    It starts from the stored transactions. A transaction that is not stored counts with its
+    approved message of the lowest ``feed_seq``, so corrections and chargebacks change nothing.
+    Each batch rewrites only the customers it affects.
+    """
+    folder = f"{output_folder(spark, output)}/customer_rfm"
+    journal = Journal(spark, f"{folder}/counted", _COUNTED_MESSAGE)
+    customers = KeyedTable(spark, f"{folder}/customers", _CUSTOMER_TOTALS, key="customer_id")
+
+    stored = Portfolio(spark, source)
+    history = stored.per_customer(stored.history())
+    customers.upsert(history.selectExpr("*", "transactions AS frequency", "spend AS monetary", "0 AS streamed"), 0)
+
+    def write(messages: DataFrame, version: int) -> None:
+        portfolio = Portfolio(spark, source)
+        qualifying = lookup(messages, portfolio.owners, "account_id", "inner", spread_by="feed_seq").drop("account_id")
+        unseen = first_unstored(qualifying, portfolio.transactions, "trnx_id", "feed_seq")
+        counted = standing(journal.entries(version).join(unseen, "trnx_id", "left_semi")).drop("sign")
+        entries = journal.post(version, first_per_key(unseen.unionByName(counted), "trnx_id", "feed_seq"), counted)
+
+        affected = entries.select("customer_id").distinct()
+        totals = _lifetime_totals(
+            customers.read(before=1, keys=affected),
+            lookup(journal.entries(version + 1), affected, "customer_id", "left_semi", spread_by="trnx_id"),
+        )
+        customers.upsert(totals.withColumn("removed", F.col("frequency") == 0), version)
+
+    purchases = approved(read_feed(spark, source, pace)).select("trnx_id", "feed_seq", "account_id", "trnx_date", "amount")
+    run_stream(purchases.dropna(), folder, write, pace)
+    return customers.read()
