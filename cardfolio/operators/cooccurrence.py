@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardfolio.functions.arrays import constant_array
 from cardfolio.operators.joins import lookup
 
 _WORD_BITS = 64
@@ -23,7 +24,7 @@ def shared_owner_counts(holdings: DataFrame, owner: str, item: str, dense_items:
     holdings = holdings.selectExpr(f"{owner} AS owner", f"{item} AS item")
     commonest = holdings.groupBy("item").count().orderBy(F.desc("count"), "item").take(dense_items + 1)
     dense = [row["item"] for row in commonest[:dense_items]]
-    listed = F.lit(dense).cast(f"array<{holdings.schema['item'].dataType.simpleString()}>")
+    listed = constant_array(dense, dict(holdings.dtypes)["item"])
     placed = holdings.withColumn("bit", F.array_position(listed, F.col("item")).cast("int") - 1)
 
     bits = [divmod(bit, _WORD_BITS) for bit in range(max(len(dense), 1))]

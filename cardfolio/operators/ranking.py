@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardfolio.functions.arrays import constant_array
 from cardfolio.session import shuffle_partitions
 
 # Ranges are hashed to tasks, so several per task keep the tasks evenly loaded.
@@ -28,7 +29,7 @@ def _key_ranges(rows: DataFrame, key: str) -> list[tuple]:
 
 def _with_range(rows: DataFrame, key: str, firsts: list) -> DataFrame:
     """Add ``_range``, the position of the last of ``firsts`` not above the key, by binary search."""
-    bounds = F.lit(firsts)
+    bounds = constant_array(firsts, dict(rows.dtypes)[key])
     located = rows.withColumn("_range", F.lit(0))
     for power in reversed(range((len(firsts) - 1).bit_length())):
         further = F.col("_range") + 2**power
@@ -48,7 +49,7 @@ def global_index(rows: DataFrame, order_by: str, name: str, start: int = 1) -> D
     if not ranges:
         return rows.withColumn(name, F.lit(start).cast("bigint"))
     firsts, sizes = zip(*ranges)
-    offsets = F.lit(list(accumulate(sizes, initial=start - 1))).cast("array<bigint>")
+    offsets = constant_array(accumulate(sizes, initial=start - 1), "bigint")
     position = F.row_number().over(Window.partitionBy("_range").orderBy(order_by))
     located = _with_range(rows, order_by, list(firsts))
     return located.withColumn(name, F.get(offsets, F.col("_range")) + position).drop("_range")

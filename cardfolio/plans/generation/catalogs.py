@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardfolio.functions.hashing import DEFAULT_SEED
 from cardfolio.model import MERCHANTS, PRODUCTS
-from cardfolio.sources.tables import literal_table
+from cardfolio.sources.tables import literal_rows
 
 # Card products: code, name, credit limit, APR and cashback in per cent.
 _PRODUCTS = (
@@ -66,8 +66,8 @@ STANDARD = Recipe()
 
 
 def standard_products(spark: SparkSession) -> DataFrame:
-    return literal_table(spark, PRODUCTS, _PRODUCTS)
+    return literal_rows(spark, PRODUCTS.schema, _PRODUCTS)
 
 
 def standard_merchants(spark: SparkSession) -> DataFrame:
-    return literal_table(spark, MERCHANTS, _MERCHANTS)
+    return literal_rows(spark, MERCHANTS.schema, _MERCHANTS)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cardfolio.functions.arrays import constant_array
 from cardfolio.model import Table
 
 # A folder that holds ``<table>.parquet`` for each table, or DataFrames by table name.
@@ -28,7 +30,8 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields))
 
 
-def literal_table(spark: SparkSession, table: Table, rows: tuple[tuple, ...]) -> DataFrame:
-    """A few constant rows as a DataFrame whose small size the optimizer knows."""
-    records = [F.struct(*(F.lit(value).alias(name) for name, value in zip(table.columns, row))) for row in rows]
-    return conform(spark.range(1, numPartitions=1).select(F.inline(F.array(*records))), table)
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few constant rows as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
+    row_type = StructType.fromDDL(schema)
+    records = constant_array((dict(zip(row_type.names, row)) for row in rows), row_type.simpleString())
+    return spark.range(1, numPartitions=1).select(F.inline(records))
