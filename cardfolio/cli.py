@@ -56,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--source", default=".", help="folder that holds <table>.parquet for each input table")
         command.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
         command.add_argument("--show", type=int, default=20, help="number of result rows to show")

@@ -1,14 +1,17 @@
-"""Strict reading of CSV text. Spark's own parser and casts forgive too much to validate a hand-over."""
+"""Strict reading of CSV text. Spark's own parser and casts forgive too much to validate a hand-over.
 
-from __future__ import annotations
+These functions take and return SQL text: a record needs hundreds of expressions, and building
+each one as a ``Column`` would cost a call to the JVM.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
 from cardfolio.model import Field
 
-# An RFC 4180 field: quoted with inner quotes doubled, or free of quotes and commas.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+# An RFC 4180 field is either quoted, with inner quotes doubled, or free of quotes and commas.
+_INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
+_CONTENT_AND_COMMA = f'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?,'
 
 # How a value of each type must be written. Whether a date exists is left to the cast.
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -27,39 +30,38 @@ UNPARSABLE = "unparsable"
 OVERFLOW = "overflow"
 
 
-def split_record(line: Column, width: int) -> Column:
-    """A line's fields, still quoted; null unless it is valid CSV with exactly ``width`` fields."""
-    is_valid = line.rlike(rf"\A(?:(?:{_FIELD}),){{{width - 1}}}(?:{_FIELD})\z")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), F.when(is_valid, quoted)).when(commas == width - 1, F.split(line, ","))
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
-def unquote(field: Column) -> Column:
-    """A field's text without its CSV quoting; an empty field, quoted or not, is null."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def split_fields(line: str) -> str:
+    """A line's fields without their enclosing quotes; null unless the line is valid CSV."""
+    return f"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {_matches(line, f"{_FIELD}(?:,{_FIELD})*+")}
+                 THEN regexp_extract_all({line} || ',', r'{_CONTENT_AND_COMMA}', 1)
+        END"""
 
 
-def _kind(field: Field) -> str:
-    return "uuid" if field.is_uuid else field.type.partition("(")[0]
+def field_text(field: str) -> str:
+    """The text of one of ``split_fields``. An empty field, quoted or not, is null."""
+    return f"""IF({field} = '', NULL, replace({field}, '""', '"'))"""
 
 
-def _is_well_formed(text: Column, field: Field) -> Column:
-    return text.rlike(rf"\A{_FORMS[_kind(field)]}\z")
+def _kind(field: Field) -> str:
+    return "uuid" if field.is_uuid else field.type.partition("(")[0]
 
 
-def parse_value(text: Column, field: Field) -> Column:
+def parse_value(text: str, field: Field) -> str:
     """Text as a value of the field's type, or null if it does not fit. UUIDs become lower case."""
     if _kind(field) == "string":
-        return text if field.length is None else F.when(F.length(text) <= field.length, text)
-    return F.when(_is_well_formed(text, field), F.lower(text) if field.is_uuid else text.try_cast(field.type))
+        return text if field.length is None else f"IF(length({text}) <= {field.length}, {text}, NULL)"
+    value = f"lower({text})" if field.is_uuid else f"try_cast({text} AS {field.type})"
+    return f"IF({_matches(text, _FORMS[_kind(field)])}, {value}, NULL)"
 
 
-def misfit_reason(text: Column, field: Field) -> Column:
+def misfit_reason(text: str, field: Field) -> str:
     """Why ``parse_value`` turned down a non-null text."""
-    if _kind(field) == "string":
-        return F.lit(TOO_LONG)
     if _kind(field) in _NUMBERS:
-        return F.when(_is_well_formed(text, field), OVERFLOW).otherwise(UNPARSABLE)
-    return F.lit(UNPARSABLE)
+        return f"IF({_matches(text, _FORMS[_kind(field)])}, '{OVERFLOW}', '{UNPARSABLE}')"
+    return f"'{TOO_LONG}'" if _kind(field) == "string" else f"'{UNPARSABLE}'"

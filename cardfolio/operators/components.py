@@ -19,7 +19,7 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("first")["node"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges that are left between different leaders."""
     for end, other in (("a", "b"), ("b", "a")):
         edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), end, spread_by=other)
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():
         steps.append(materialize(_leaders(edges, len(steps))))
-        edges = materialize(_contract(edges, steps[-1]))
+        edges = materialize(_merge_into_leaders(edges, steps[-1]))
 
     # Going back from the smallest graph, each node takes the component of its leader.
     components = steps.pop()

@@ -77,11 +77,12 @@ def absent_from(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) ->
     keys = as_list(on)
     known = stored.select(*keys)
     if fits_broadcast(known):
-        return rows.join(F.broadcast(known), keys, "left_anti")
-    wanted = rows.select(*keys)
-    if fits_broadcast(wanted):
-        known = known.join(F.broadcast(wanted), keys, "left_semi")
-    return rows.join(known.distinct(), keys, "left_anti")
+        known = F.broadcast(known)
+    elif fits_broadcast(wanted := rows.select(*keys)):
+        known = known.join(F.broadcast(wanted), keys, "left_semi").distinct()
+    else:
+        known = known.distinct()
+    return rows.join(known, keys, "left_anti").select(*rows.columns)
 
 
 def expand_rows(rows: DataFrame, count: Column, name: str) -> DataFrame:

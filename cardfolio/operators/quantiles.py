@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardfolio.functions.arrays import constant_array
 from cardfolio.functions.money import MONEY
 
 # Bins per factor of e: each is 0.4% wide, and about 21,000 span every decimal(20,2).
@@ -67,11 +68,12 @@ def quantile_cutoffs(
     label = F.lit("") if group is None else group.cast("string")
     values = rows.select(label.alias("label"), F.posexplode(F.array(*(m.cast(MONEY) for m in metrics.values()))))
     found = exact_quantiles(values.toDF("label", "metric", "value"), "value", ["label", "metric"], points, scale)
-    quantiles = found.collect()
+    quantiles = {(row.label, row.metric, row.point): row.value for row in found.collect()}
+    labels = sorted({key[0] for key in quantiles})
+    own_group = F.array_position(constant_array(labels, "string"), label).cast("int") - 1
 
     def constant(metric: int, point: int) -> Column:
-        cases = [F.when(label == q.label, q.value) for q in quantiles if (q.metric, q.point) == (metric, point)]
-        return F.coalesce(*cases, F.lit(None).cast(MONEY))
+        return F.get(constant_array((quantiles.get((name, metric, point)) for name in labels), MONEY), own_group)
 
     return {name: [constant(metric, point) for point in points] for metric, name in enumerate(metrics)}
 

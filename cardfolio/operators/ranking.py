@@ -2,57 +2,81 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardfolio.functions.arrays import constant_array
 from cardfolio.session import shuffle_partitions
 
-# Ranges are hashed to tasks, so several per task keep the tasks evenly loaded.
-_RANGES_PER_PARTITION = 4
+# A range is not given a task, and so a file, of its own for fewer rows than this.
+_FEWEST_ROWS = 2_000
 
 
-def _key_ranges(rows: DataFrame, key: str) -> list[tuple]:
-    """The first key and row count of consecutive key ranges of about equal size."""
-    wanted = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    ranges = (
-        rows.select(key)
-        .repartitionByRange(wanted, key)
-        .groupBy(F.spark_partition_id().alias("range"))
-        .agg(F.min(key), F.count("*"))
-        .collect()
+def _key_ranges(rows: DataFrame, key: str, weight: Column) -> tuple[list, list[int]]:
+    """The first keys and total weights of consecutive ranges of about equal size, one per partition at most."""
+    counted = (
+        rows.select(key, weight.alias("_weight"))
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), key)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(key), F.sum("_weight"))
     )
-    return [(first, size) for _, first, size in sorted(ranges)]
-
-
-def _with_range(rows: DataFrame, key: str, firsts: list) -> DataFrame:
-    """Add ``_range``, the position of the last of ``firsts`` not above the key, by binary search."""
+    firsts, sizes = [], []
+    for _, first, size in sorted(counted.collect()):
+        if sizes and sizes[-1] < _FEWEST_ROWS:
+            sizes[-1] += size
+        else:
+            firsts.append(first)
+            sizes.append(size)
+    return (firsts, sizes) if firsts else ([None], [0])
+
+
+def _number_by_range(
+    rows: DataFrame, key: str, name: str, firsts: Sequence, starts: Iterable[int], weight: Column
+) -> DataFrame:
+    """Send each row to the partition of its key's range, found by binary search, and count on from its start."""
     bounds = constant_array(firsts, dict(rows.dtypes)[key])
     located = rows.withColumn("_range", F.lit(0))
-    for power in reversed(range((len(firsts) - 1).bit_length())):
+    for power in reversed(range(len(firsts).bit_length())):
         further = F.col("_range") + 2**power
         reached = F.get(bounds, further) <= F.col(key)
         located = located.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
-    return located
 
+    so_far = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = F.get(constant_array(starts, "bigint"), "_range") + (F.sum(weight).over(so_far) - weight)
+    return located.repartitionById(len(firsts), "_range").withColumn(name, number).drop("_range")
 
-def global_index(rows: DataFrame, order_by: str, name: str, start: int = 1) -> DataFrame:
+
+def global_index(rows: DataFrame, order_by: str, name: str, start: int = 1, weight: Column | int = 1) -> DataFrame:
     """Number rows consecutively from ``start`` in the order of a unique, non-null column.
 
-    The keys alone are first cut into ranges and counted. Rows are then numbered within
-    their range and shifted by the sizes of the ranges before it. ``rows`` is read more than
+    A row takes up ``weight`` numbers and gets the first of them. The keys alone are first cut
+    into ranges and counted; the full rows are then shuffled once. ``rows`` is read more than
     once, so it should be a scan or a stored result.
     """
-    ranges = _key_ranges(rows, order_by)
-    if not ranges:
-        return rows.withColumn(name, F.lit(start).cast("bigint"))
-    firsts, sizes = zip(*ranges)
-    offsets = constant_array(accumulate(sizes, initial=start - 1), "bigint")
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(order_by))
-    located = _with_range(rows, order_by, list(firsts))
-    return located.withColumn(name, F.get(offsets, F.col("_range")) + position).drop("_range")
+    firsts, sizes = _key_ranges(rows, order_by, F.lit(weight))
+    return _number_by_range(rows, order_by, name, firsts, accumulate(sizes[:-1], initial=start), F.lit(weight))
+
+
+def index_in_blocks(rows: DataFrame, order_by: str, name: str, block: int) -> DataFrame:
+    """Number rows from 1 like ``global_index``, keeping each ``block`` of consecutive rows in one partition.
+
+    A block can then be written as one file without shuffling the full rows a second time. The
+    price is numbering the keys alone first, to find range limits that fall between blocks.
+    """
+    one = F.lit(1)
+    firsts, sizes = _key_ranges(rows, order_by, one)
+    per_range = block * max(math.ceil(sum(sizes) / len(sizes) / block), 1)
+    if per_range < sum(sizes):
+        keys = _number_by_range(rows.select(order_by), order_by, name, firsts, accumulate(sizes, initial=0), one)
+        limits = keys.where(F.col(name) % per_range == 0).select(name, order_by)
+        firsts = [first for _, first in sorted(limits.collect())]
+    else:
+        firsts = firsts[:1]
+    return _number_by_range(rows, order_by, name, firsts, (1 + per_range * i for i in range(len(firsts))), one)
 
 
 def highest_id(stored: DataFrame) -> int:

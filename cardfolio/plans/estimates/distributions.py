@@ -104,9 +104,8 @@ def sampled_baseline_estimate(
     )
 
     # The full table is consulted only if the sample misses a category, to see whether that one occurs at all.
-    named = portfolio.merchants.select("category").dropna().union(spark.range(1, numPartitions=1).select(F.lit(OTHER)))
-    missed = named.subtract(sampled.select("category"))
-    if missed.isEmpty():
+    named = portfolio.merchants.where(F.col("category") != OTHER).select("category").distinct()
+    if sampled.count() == named.count() + 1:
         return sampled
     occurring = portfolio.per_customer(portfolio.categorized(portfolio.trailing()), ["category"]).select("category")
     everything = occurring.distinct().join(sampled, "category", "left")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cardfolio.functions.money import total
 from cardfolio.model import CUSTOMERS, MERCHANTS, TRANSACTIONS, WAREHOUSE_TABLES
 from cardfolio.operators.constraints import enforce_constraints
-from cardfolio.operators.ranking import global_index
 from cardfolio.plans.generation.catalogs import STANDARD, Recipe, standard_merchants
 from cardfolio.plans.generation.dimensions import seed_warehouse
 from cardfolio.plans.generation.transactions import fill_slots, held_accounts, slots_by_stride, slots_per_account
@@ -28,8 +27,8 @@ def build_fact(warehouse: Warehouse, fixed_volume: int, recipe: Recipe = STANDAR
     accounts = held_accounts(Portfolio(warehouse.spark, warehouse.location))
     first = slots_per_account(accounts, recipe)
     first_size = first.count()
-    second = slots_by_stride(accounts, fixed_volume, recipe).withColumn("id", first_size + F.col("n"))
-    missing = warehouse.unstored(TRANSACTIONS, global_index(first, "trnx_id", "id").unionByName(second))
+    second = slots_by_stride(accounts, fixed_volume, recipe).withColumn("id", first_size + F.col("position"))
+    missing = warehouse.unstored(TRANSACTIONS, first.withColumn("id", F.col("position")).unionByName(second))
     warehouse.append_rows(TRANSACTIONS, fill_slots(missing, warehouse.read(MERCHANTS), recipe))
     return first_size
 

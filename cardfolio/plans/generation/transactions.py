@@ -1,7 +1,7 @@
 """Synthetic transactions.
 
-A batch starts as narrow *slots*: an account and a number ``n``. Joining and numbering happen
-on those, and the remaining columns are derived last, on the way to the writer.
+A batch starts as narrow *slots*: an account, a number ``n`` and a ``position`` in the batch. Only
+accounts are shuffled to make them; the remaining columns are derived on the way to the writer.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from cardfolio.functions.hashing import draw, stable_uuid, text_hash
 from cardfolio.functions.labels import ZIP_REGIONS
 from cardfolio.functions.series import in_turn, on_every
 from cardfolio.model import APPROVED, CHARGEBACK, DECLINED, DUPLICATE, TRANSACTIONS
-from cardfolio.operators.joins import absent_from, expand_rows, lookup
+from cardfolio.operators.joins import absent_from, expand_rows
 from cardfolio.operators.ranking import assign_ids, global_index
 from cardfolio.plans.accounts.profiles import account_profiles
 from cardfolio.plans.generation.catalogs import MERCHANT_CODES, STANDARD, Recipe
 from cardfolio.plans.portfolio import Portfolio
+from cardfolio.session import shuffle_partitions
 from cardfolio.sources.scratch import materialize
 from cardfolio.sources.tables import Source
 from cardfolio.sources.warehouse import Warehouse
@@ -39,6 +40,9 @@ _STATUS_PERIODS = ((50, DUPLICATE), (20, CHARGEBACK), (5, DECLINED))
 
 _MINUTES_PER_YEAR = 525_600
 
+# One row expands into at most this many slots, so even a few accounts keep all tasks busy.
+_LAPS_PER_ROW = 256
+
 
 def held_accounts(portfolio: Portfolio) -> DataFrame:
     """The accounts that can get transactions: those with a known holder."""
@@ -47,11 +51,16 @@ def held_accounts(portfolio: Portfolio) -> DataFrame:
 
 def slots_per_account(accounts: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     """A few slots for each numbered account, all in one block of days that the account picks."""
-    lot = text_hash(F.col("account_number"), recipe.seed)
+    numbered = accounts.where(F.col("account_number").isNotNull())
+    hashed = numbered.withColumn("block_hash", text_hash(F.col("account_number"), recipe.seed))
     count = recipe.fewest + F.col("block_hash") % (recipe.most - recipe.fewest + 1)
-    identity = F.concat_ws("|", "account_id", "n")
-    slots = expand_rows(accounts.withColumn("block_hash", lot), count, "n")
-    return slots.withColumn("trnx_id", stable_uuid("per_account", identity, recipe.seed))
+    return expand_rows(global_index(hashed, "account_id", "first", weight=count), count, "n").select(
+        *_ACCOUNT,
+        "block_hash",
+        "n",
+        (F.col("first") + F.col("n") - 1).alias("position"),
+        stable_uuid("per_account", F.concat_ws("|", "account_id", "n"), recipe.seed).alias("trnx_id"),
+    )
 
 
 def slots_by_stride(accounts: DataFrame, total: int, recipe: Recipe = STANDARD) -> DataFrame:
@@ -59,15 +68,26 @@ def slots_by_stride(accounts: DataFrame, total: int, recipe: Recipe = STANDARD)
 
     Every account is reached unless the stride shares a factor with their number. Each slot
     picks its own block of days.
+
+    The deal repeats with every lap of as many slots as there are accounts. So only the first lap
+    is joined to the accounts, and the further ones are generated from it without a join.
     """
-    n = F.col("n")
-    series = accounts.sparkSession.range(1, total + 1).toDF("n")
-    dealt = series.withColumn("seat", n * recipe.stride % max(accounts.count(), 1))
-    return dealt.join(global_index(accounts, "account_id", "seat", start=0), "seat").select(
-        *_ACCOUNT,
-        F.lit(None).cast("bigint").alias("block_hash"),
-        n,
-        stable_uuid("fixed_volume", n, recipe.seed).alias("trnx_id"),
+    spark = accounts.sparkSession
+    lap = max(accounts.count(), 1)
+    first_lap = spark.range(1, min(lap, total) + 1).selectExpr("id AS n", f"id * {recipe.stride} % {lap} AS seat")
+    span = lap * _LAPS_PER_ROW
+    return (
+        first_lap.join(global_index(accounts, "account_id", "seat", start=0), "seat")
+        .withColumn("n", F.explode(F.sequence("n", F.lit(total), F.lit(span))))
+        .repartition(shuffle_partitions(spark), "n")
+        .withColumn("n", F.explode(F.sequence("n", F.least(F.col("n") + span - 1, F.lit(total)), F.lit(lap))))
+        .select(
+            *_ACCOUNT,
+            F.lit(None).cast("bigint").alias("block_hash"),
+            "n",
+            F.col("n").alias("position"),
+            stable_uuid("fixed_volume", F.col("n"), recipe.seed).alias("trnx_id"),
+        )
     )
 
 
@@ -114,13 +134,15 @@ def fill_slots(slots: DataFrame, merchants: DataFrame, recipe: Recipe = STANDARD
     )
 
 
-def _append_batch(portfolio: Portfolio, output: str | None, slots: DataFrame, order: str, recipe: Recipe) -> DataFrame:
+def _append_batch(portfolio: Portfolio, output: str | None, slots: DataFrame, recipe: Recipe) -> DataFrame:
     """Append the transactions of the slots that the table lacks, and return those of all slots."""
     warehouse = Warehouse(portfolio.spark, output)
     stored = warehouse.read(TRANSACTIONS)
-    slots = materialize(slots)
-    missing = materialize(absent_from(slots, stored, "trnx_id")) if stored.inputFiles() else slots
-    warehouse.append_rows(TRANSACTIONS, fill_slots(assign_ids(missing, order, stored), portfolio.merchants, recipe))
+    if stored.inputFiles():
+        missing = assign_ids(materialize(absent_from(slots, stored, "trnx_id")), "position", stored)
+    else:
+        missing = slots.withColumnRenamed("position", "id")
+    warehouse.append_rows(TRANSACTIONS, fill_slots(missing, portfolio.merchants, recipe))
     return fill_slots(slots, portfolio.merchants, recipe).select("n", *TRANSACTIONS.columns[1:])
 
 
@@ -132,7 +154,7 @@ def populate_transactions_per_account(
     ``n`` is a transaction's number within its account. A rerun adds nothing twice.
     """
     portfolio = Portfolio(spark, source)
-    return _append_batch(portfolio, output, slots_per_account(held_accounts(portfolio), recipe), "trnx_id", recipe)
+    return _append_batch(portfolio, output, slots_per_account(held_accounts(portfolio), recipe), recipe)
 
 
 def populate_transactions_fixed_volume(
@@ -149,4 +171,4 @@ def populate_transactions_fixed_volume(
     """
     portfolio = Portfolio(spark, source)
     total = portfolio.transactions.count() if transactions is None else transactions
-    return _append_batch(portfolio, output, slots_by_stride(held_accounts(portfolio), total, recipe), "n", recipe)
+    return _append_batch(portfolio, output, slots_by_stride(held_accounts(portfolio), total, recipe), recipe)

@@ -10,7 +10,7 @@ from cardfolio.functions.feed import message_order
 from cardfolio.functions.money import total
 from cardfolio.model import DUPLICATE, FEED, TRANSACTIONS
 from cardfolio.operators.dedup import first_unstored, last_per_key
-from cardfolio.operators.joins import absent_from, lookup
+from cardfolio.operators.joins import absent_from, lookup, union_all
 from cardfolio.operators.ranking import assign_ids
 from cardfolio.plans.portfolio import approved
 from cardfolio.sources.keyed_table import KeyedTable
@@ -23,30 +23,39 @@ _CORRECTABLE = ("status", "trnx_amt", "trx_timestamp")
 _SUMMARY = "trnx_month date, product_code bigint, transactions bigint, spend decimal(20,2), added bigint"
 
 
-def merge_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """All transactions after the upsert, with ``action``: ``inserted``, ``updated`` or ``kept``.
-
-    The rows to correct are found on a few columns. The full rows then meet only those
-    corrections, by their unique id.
-    """
-    current = materialize(last_per_key(feed.where(F.col("trnx_id").isNotNull()), "trnx_id", message_order()))
-
+def _corrections(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The ``id`` and ``new_`` values of each stored row whose transaction has a strictly newer message."""
     news = current.selectExpr("trnx_id", *(f"{name} AS new_{name}" for name in _CORRECTABLE))
     correctable = stored.where(F.col("trnx_id").isNotNull() & ~F.col("status").eqNullSafe(DUPLICATE))
-    corrections = (
+    return (
         lookup(correctable.select("id", "trnx_id", "trx_timestamp"), news, "trnx_id", "inner", spread_by="id")
         .where("coalesce(new_trx_timestamp > trx_timestamp, new_trx_timestamp IS NOT NULL)")
         .drop("trnx_id", "trx_timestamp")
     )
+
+
+def merge_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """All transactions after the upsert, with ``action``: ``inserted``, ``updated`` or ``kept``.
+
+    The rows to correct are found on a few columns. Corrections mostly concern recent ids, so
+    the rows before the first corrected one pass through without entering any join.
+    """
+    current = materialize(last_per_key(feed.where(F.col("trnx_id").isNotNull()), "trnx_id", message_order()))
+    corrections = materialize(_corrections(stored, current))
+    first_corrected = corrections.agg(F.min("id")).first()[0]
+    is_recent = F.lit(False) if first_corrected is None else F.col("id") >= first_corrected
+
     is_corrected = F.col("new_trx_timestamp").isNotNull()
-    existing = (
-        stored.join(materialize(corrections), "id", "left")
+    older = stored.where(~is_recent).withColumn("action", F.lit("kept"))
+    recent = (
+        stored.where(is_recent)
+        .join(corrections, "id", "left")
         .withColumns({name: F.when(is_corrected, F.col(f"new_{name}")).otherwise(F.col(name)) for name in _CORRECTABLE})
-        .select(*TRANSACTIONS.columns, F.when(is_corrected, "updated").otherwise("kept").alias("action"))
+        .withColumn("action", F.when(is_corrected, "updated").otherwise("kept"))
     )
-
-    inserted = assign_ids(materialize(absent_from(current, stored, "trnx_id")), "feed_seq", stored)
-    return existing.unionByName(inserted.select(*TRANSACTIONS.columns, F.lit("inserted").alias("action")))
+    unseen = materialize(absent_from(current, stored, "trnx_id"))
+    inserted = assign_ids(unseen, "feed_seq", stored).withColumn("action", F.lit("inserted"))
+    return union_all(part.select(*TRANSACTIONS.columns, "action") for part in (older, recent, inserted))
 
 
 def merge_transaction_updates(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -46,6 +46,10 @@ def _habits(rows: DataFrame) -> DataFrame:
     # The size travels with the first trait only, so that it counts once.
     size = F.when(F.col("trait") == 0, F.col("size"))
     is_set = F.col("value").isNotNull()
+    with_trait = [
+        F.sum(F.when(is_set & (F.col("trait") == position), F.col("n"))).alias(f"with_{trait}")
+        for position, trait in enumerate(_TRAITS)
+    ]
     return (
         rows.select("account_id", "size", F.posexplode(F.array(*_TRAITS)).alias("trait", "value"))
         .groupBy("account_id", "trait", "value")
@@ -58,7 +62,7 @@ def _habits(rows: DataFrame) -> DataFrame:
         .groupBy("account_id")
         .agg(
             *(F.sum(name).cast("double").alias(name) for name in ("sizes", "size_sum", "size_squares")),
-            *(F.sum(F.when(is_set & (F.col("trait") == i), F.col("n"))).alias(f"with_{t}") for i, t in enumerate(_TRAITS)),
+            *with_trait,
             F.map_from_entries(F.collect_list(F.when(is_set, F.struct(F.concat("trait", "value"), "n")))).alias("seen"),
         )
     )

@@ -73,7 +73,9 @@ class TrackRecords:
         )
 
 
-def chargeback_risk(spark: SparkSession, source: Source, output: str | None = None, horizon_days: int = 90) -> DataFrame:
+def chargeback_risk(
+    spark: SparkSession, source: Source, output: str | None = None, horizon_days: int = 90
+) -> DataFrame:
     """The chargeback probability of each settled transaction after the cutoff, so its cashback can be held.
 
     A logistic model learns from the amount, the hour, the network address and the track records

@@ -113,17 +113,18 @@ def lapse_risk(spark: SparkSession, source: Source, output: str | None = None, h
     return examples.where("NOT is_training").select("customer_id", "lapsed", model.predict().alias("lapse_probability"))
 
 
-def _season(portfolio: Portfolio, purchases: DataFrame, horizon: int) -> float:
-    """How the forecast period compared with the training period a year ago, as a ratio of spend.
+def _season(portfolio: Portfolio, horizon: int) -> float:
+    """How busy the forecast period was a year ago, relative to the training period.
 
-    It is 1 unless the history reaches back before both, and at most a factor of two either way.
+    Purchases are counted rather than summed, since a few large amounts would drown the season.
+    The ratio is 1 unless the history reaches back before both periods, and at most two either way.
     """
     turn = F.date_sub(portfolio.as_of, horizon + _YEAR)
     start = F.date_sub(turn, horizon)
-    day, target = F.col("trnx_date"), F.col("target")
-    change = ratio(F.sum(F.when(day > turn, target)), F.sum(F.when((day > start) & (day <= turn), target)))
+    day = F.col("trnx_date")
+    change = ratio(F.count_if(day > turn), F.count_if((day > start) & (day <= turn)))
     bounded = F.when((F.min(day) <= start) & (change > 0), F.least(F.greatest(change, F.lit(0.5)), F.lit(2.0)))
-    year_ago = dated_within(purchases, F.date_sub(start, 7), F.date_add(turn, horizon))
+    year_ago = dated_within(portfolio.history(), F.date_sub(start, 7), F.date_add(turn, horizon))
     return year_ago.agg(F.coalesce(bounded, F.lit(1.0))).first()[0]
 
 
@@ -148,7 +149,7 @@ def customer_baseline_forecast(
     examples = materialize(customer_examples(portfolio, purchases, horizon_days))
     weight = ratio(F.lit(_MODEST_SPEND), F.col("gross_spend") + _MODEST_SPEND)
     fitted = fit_linear_model(examples.where("is_training"), _SPENDING, F.col("actual_spend"), GAUSSIAN, weight)
-    model = fitted.scaled(_season(portfolio, purchases, horizon_days))
+    model = fitted.scaled(_season(portfolio, horizon_days))
     _store(model, spark, output, "baseline_model")
     return examples.where("NOT is_training").select(
         "customer_id", "actual_spend", F.greatest(model.predict(), F.lit(0.0)).alias("predicted_spend")

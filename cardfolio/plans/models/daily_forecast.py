@@ -68,6 +68,7 @@ def daily_baseline_forecast(
     )
     return (
         forecast_days(daily, horizon_days)
-        .select("category", F.date_sub(portfolio.as_of, "test_day").alias("trnx_date"), "actual_spend", "predicted_spend")
+        .withColumn("trnx_date", F.date_sub(portfolio.as_of, "test_day"))
         .where(F.col("trnx_date").isNotNull())
+        .select("category", "trnx_date", "actual_spend", "predicted_spend")
     )

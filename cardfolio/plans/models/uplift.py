@@ -33,7 +33,8 @@ def comparable_customers(portfolio: Portfolio) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.max("cashback_pct").alias("rate"), (F.count("*") > 1).alias("several_accounts"))
     )
-    before = with_segments(portfolio.per_customer(trailing_window(portfolio.transactions, start, assume.months)), assume)
+    earlier_rows = trailing_window(portfolio.transactions, start, assume.months)
+    before = with_segments(portfolio.per_customer(earlier_rows), assume)
     during = portfolio.per_customer(portfolio.eligible(portfolio.trailing()))
     return (
         cards.join(portfolio.customers, "customer_id")

@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from cardfolio.functions.csv_text import OVERFLOW, TOO_LONG, UNPARSABLE, misfit_reason, parse_value
 from cardfolio.model import CHUNK_LINES, TRANSACTIONS, Field
-from cardfolio.operators.joins import fits_broadcast, lookup
+from cardfolio.operators.joins import lookup
 from cardfolio.sources.chunk_lines import good_records, parse_records, split_records
 from cardfolio.sources.scratch import materialize
 from cardfolio.sources.tables import Source, read_table
 
 _VERDICTS = ("nulls", TOO_LONG, UNPARSABLE, OVERFLOW, "valid")
 
+_IDS_PER_BLOCK = 2**16
+
 
 def _verdict(field: Field) -> Column:
-    text = F.col(field.name)
-    return (
-        F.when(text.isNull(), "nulls")
-        .when(parse_value(text, field).isNotNull(), "valid")
-        .otherwise(misfit_reason(text, field))
-    )
+    text = field.name
+    if_set = f"IF({parse_value(text, field)} IS NULL, {misfit_reason(text, field)}, 'valid')"
+    return F.expr(f"IF({text} IS NULL, 'nulls', {if_set}) AS {text}")
 
 
 def audit_column_types(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,9 +32,9 @@ def audit_column_types(spark: SparkSession, source: Source) -> DataFrame:
     # Records share few combinations of verdicts, so they are counted before being split by column.
     patterns = (
         split_records(read_table(spark, source, CHUNK_LINES))
-        .where("is_csv")
-        .groupBy(*(_verdict(field).alias(field.name) for field in TRANSACTIONS.fields))
-        .count()
+        .select("is_csv", *map(_verdict, TRANSACTIONS.fields))
+        .groupBy(columns)
+        .agg(F.count_if("is_csv").alias("count"))
         .unionByName(spark.sql("SELECT 0L AS count"), allowMissingColumns=True)
     )
     return (
@@ -52,19 +51,20 @@ def _comparable(name: str, field: Field) -> Column:
     return F.coalesce(F.lower(name) if field.is_uuid else F.col(name), F.lit(""))
 
 
+def _near_ids(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored rows in the blocks of ids that the records touch. Chunks usually cover little of the table."""
+    block = F.expr(f"id div {_IDS_PER_BLOCK}")
+    blocks = materialize(records.select(block.alias("block")).distinct())
+    return lookup(stored.withColumn("block", block), blocks, "block", "left_semi", spread_by="id")
+
+
 def reconcile_chunks_with_fact(spark: SparkSession, source: Source) -> DataFrame:
     """Each value in a good chunk record that differs from the stored transaction, such as a lost leading zero.
 
     A record whose id is not stored gives one row, for the column ``id``.
     """
-    records = materialize(good_records(parse_records(read_table(spark, source, CHUNK_LINES))))
-    stored = read_table(spark, source, TRANSACTIONS)
-    # Chunks usually cover a small part of the table, and only that part needs to enter the join.
-    if fits_broadcast(records.select("id")):
-        stored = stored.join(F.broadcast(records.select("id")), "id", "left_semi")
-    else:
-        stored = stored.where(F.col("id").between(*records.agg(F.min("id"), F.max("id")).first()))
-
+    records = good_records(materialize(parse_records(read_table(spark, source, CHUNK_LINES)).drop("raw_line")))
+    stored = _near_ids(read_table(spark, source, TRANSACTIONS), records)
     stored = stored.selectExpr("id", *(f"{name} AS stored_{name}" for name in TRANSACTIONS.columns))
     differing = [
         F.when(~_comparable(field.name, field).eqNullSafe(_comparable(f"stored_{field.name}", field)), field.name)

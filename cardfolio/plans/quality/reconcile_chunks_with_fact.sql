@@ -1,7 +1,8 @@
 WITH $chunk_records,
 sent AS (
     SELECT line_id, record_id, column_name, if(column_name IN ('account_id', 'trnx_id'), lower(v), v) AS v
-    FROM (UNPIVOT (SELECT line_id, id AS record_id, coalesce(COLUMNS(* EXCLUDE (line_id, batch_no))::VARCHAR, '') FROM good)
+    FROM (UNPIVOT (SELECT line_id, id AS record_id, coalesce(COLUMNS(* EXCLUDE (line_id, batch_no))::VARCHAR, '')
+                   FROM good)
           ON COLUMNS(* EXCLUDE (line_id, record_id)) INTO NAME column_name VALUE v)
 ),
 kept AS (

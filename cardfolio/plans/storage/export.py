@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardfolio.model import CHUNK_LINES, TRANSACTIONS
-from cardfolio.operators.ranking import global_index
+from cardfolio.operators.ranking import index_in_blocks
 from cardfolio.sources.chunk_lines import HEADER, is_record
 from cardfolio.sources.csv_files import (
     CHUNK_RECORDS,
@@ -76,9 +76,8 @@ def resplit_chunk_files(spark: SparkSession, source: Source, output: str | None
     record = F.struct("position", "raw_line")
     header = F.struct(F.lit(0).cast("bigint").alias("position"), F.lit(HEADER).alias("raw_line"))
     with_header = F.when((F.col("position") - 1) % size == 0, F.array(header, record)).otherwise(F.array(record))
-    chunked = global_index(lines.where(is_record()).select("line_id", "raw_line"), "line_id", "position").select(
-        chunk_number("position", size).alias("chunk_no"), F.inline(with_header)
-    )
+    numbered = index_in_blocks(lines.where(is_record()), "line_id", "position", size)
+    chunked = numbered.select(chunk_number("position", size).alias("chunk_no"), F.inline(with_header))
     folder = VersionedFolder(spark, f"{output_folder(spark, output)}/resplit_chunks")
     path = folder.publish(chunk_writer(chunked, "chunk_no", "position").text)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardfolio.functions.csv_text import misfit_reason, parse_value, split_record, unquote
+from cardfolio.functions.csv_text import field_text, misfit_reason, parse_value, split_fields
 from cardfolio.model import CHUNK_LINES, TRANSACTIONS
 
 HEADER = ",".join(TRANSACTIONS.columns)
@@ -21,43 +21,35 @@ def is_record() -> Column:
     return (line != "") & ~line.startswith(f"{TRANSACTIONS.key},")
 
 
-def _computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows behind a generator, which keeps Spark from copying the parsing into later filters."""
-    return rows.select(F.inline(F.array(F.struct("*"))))
-
-
 def split_records(lines: DataFrame) -> DataFrame:
-    """Add the transaction's 18 columns as text, and ``is_csv``; without it they are all null."""
-    fields = F.col("fields")
+    """Add the transaction's 18 columns as text, and ``is_csv``; without it they mean nothing."""
+    texts = [f"{field_text(f'get(fields, {place})')} AS {name}" for place, name in enumerate(TRANSACTIONS.columns)]
     return (
         lines.where(is_record())
-        .withColumn("fields", split_record(F.col("raw_line"), len(TRANSACTIONS.fields)))
-        .transform(_computed_once)
-        .select(
-            *CHUNK_LINES.columns,
-            fields.isNotNull().alias("is_csv"),
-            *(unquote(fields[position]).alias(name) for position, name in enumerate(TRANSACTIONS.columns)),
-        )
+        .selectExpr("*", f"{split_fields('raw_line')} AS fields")
+        .selectExpr(*CHUNK_LINES.columns, f"array_size(fields) <=> {len(texts)} AS is_csv", *texts)
     )
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """Add the transaction's 18 typed columns, and ``problem``: null for a good record, else its first fault."""
-    texts = split_records(lines)
-    typed = texts.withColumns({f"{f.name}_value": parse_value(F.col(f.name), f) for f in TRANSACTIONS.fields})
-    misfits = [
-        F.when(
-            F.expr(f"{field.name} IS NOT NULL AND {field.name}_value IS NULL"),
-            F.concat(F.lit(f"{field.name}: "), misfit_reason(F.col(field.name), field)),
+    """Add the transaction's 18 typed columns, and ``problem``: null for a good record, else its first fault.
+
+    Store the result before filtering on it. Otherwise Spark copies the parsing into the filter.
+    """
+    fields = TRANSACTIONS.fields
+    misfits = " ".join(
+        f"WHEN {f.name} IS NOT NULL AND {f.name}_value IS NULL THEN '{f.name}: ' || {misfit_reason(f.name, f)}"
+        for f in fields
+    )
+    return (
+        split_records(lines)
+        .selectExpr("*", *(f"{parse_value(f.name, f)} AS {f.name}_value" for f in fields))
+        .selectExpr(
+            *CHUNK_LINES.columns,
+            *(f"{f.name}_value AS {f.name}" for f in fields),
+            f"CASE WHEN NOT is_csv THEN 'invalid_csv' WHEN id IS NULL THEN 'id: missing' {misfits} END AS problem",
         )
-        for field in TRANSACTIONS.fields
-    ]
-    problem = F.when(~F.col("is_csv"), "invalid_csv").when(F.col("id").isNull(), "id: missing")
-    return typed.select(
-        *CHUNK_LINES.columns,
-        *(F.col(f"{name}_value").alias(name) for name in TRANSACTIONS.columns),
-        problem.otherwise(F.coalesce(*misfits)).alias("problem"),
-    ).transform(_computed_once)
+    )
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

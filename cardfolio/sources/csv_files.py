@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 
 from cardfolio.model import Table
-from cardfolio.operators.ranking import global_index
+from cardfolio.operators.ranking import index_in_blocks
 from cardfolio.sources.filesystem import matching_paths
 from cardfolio.sources.versions import VersionedFolder
 
@@ -64,8 +64,11 @@ def chunk_number(position: str, chunk_records: int) -> Column:
 
 
 def chunk_writer(rows: DataFrame, chunk: str, order: str) -> DataFrameWriter:
-    """A writer of exactly one file per ``chunk`` value, in ``order``; neither column is in the files."""
-    in_order = rows.repartition(chunk).sortWithinPartitions(chunk, order).drop(order)
+    """A writer of one file per ``chunk`` value, in ``order``; neither column is in the files.
+
+    Each chunk must lie in one partition, as it does after ``index_in_blocks``.
+    """
+    in_order = rows.sortWithinPartitions(chunk, order).drop(order)
     return in_order.write.option("maxRecordsPerFile", 0).partitionBy(chunk)
 
 
@@ -77,8 +80,8 @@ def split_csv(rows: DataFrame, folder: str, order_by: Column, chunk_records: int
     """
     if chunk_records < 1:
         raise ValueError("A chunk must hold at least one record.")
-    numbered = global_index(rows.withColumn("_order", order_by), "_order", "_position").drop("_order")
-    chunked = numbered.withColumn("batch_no", chunk_number("_position", chunk_records))
+    numbered = index_in_blocks(rows.withColumn("_order", order_by), "_order", "_position", chunk_records)
+    chunked = numbered.drop("_order").withColumn("batch_no", chunk_number("_position", chunk_records))
     writer = _csv_writer(chunk_writer(chunked, "batch_no", "_position"))
     return VersionedFolder(rows.sparkSession, folder).publish(writer.csv)
 

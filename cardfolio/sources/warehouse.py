@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,9 @@ class Warehouse:
         self.schema = schema or f"cardfolio_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self._created: set[Table] = set()
         self._define(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}`", self.location)
+        registered = qualified(spark, unquote(spark.catalog.getDatabase(self.schema).locationUri))
+        if registered != self.location:
+            raise ValueError(f"The schema {self.schema} already lies at {registered}.")
 
     def _define(self, statement: str, location: str) -> None:
         escaped = location.replace("\\", "\\\\").replace("'", "\\'")

@@ -56,7 +56,8 @@ def _lines_of_csv_files(spark: SparkSession, folder: str, pace: Pace) -> DataFra
 def _lines_of_table(lines: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """A table of lines as a stream of files by chunk, which keep each line's own ``line_id``."""
     spark = lines.sparkSession
-    writer = lines.hint("rebalance", "batch_no").withColumn("chunk", F.col("batch_no")).write.partitionBy("chunk")
+    in_order = lines.repartitionByRange("batch_no", "line_id")
+    writer = in_order.withColumn("chunk", F.col("batch_no")).write.partitionBy("chunk")
     staged = VersionedFolder(spark, folder).publish(writer.parquet, number=1)
     return paced_reader(spark, pace).schema(CHUNK_LINES.schema).parquet(staged, recursiveFileLookup=True)
 

@@ -7,6 +7,7 @@ WITH uses AS (
 )
 SELECT credit_card_number, min(trx_timestamp) AS run_start, max(trx_timestamp) AS run_end,
        count(DISTINCT trnx_id) AS transactions, count(DISTINCT trnx_id) FILTER (status = 'DECLINED') AS declined
-FROM (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY credit_card_number ORDER BY trx_timestamp) AS run FROM uses)
+FROM (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY credit_card_number ORDER BY trx_timestamp) AS run
+      FROM uses)
 GROUP BY credit_card_number, run
 HAVING transactions >= 4

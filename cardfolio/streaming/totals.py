@@ -134,6 +134,7 @@ def stream_customer_rfm(
         )
         customers.upsert(totals.withColumn("removed", F.col("frequency") == 0), version)
 
-    purchases = approved(read_feed(spark, source, pace)).select("trnx_id", "feed_seq", "account_id", "trnx_date", "amount")
+    feed = read_feed(spark, source, pace)
+    purchases = approved(feed).select("trnx_id", "feed_seq", "account_id", "trnx_date", "amount")
     run_stream(purchases.dropna(), folder, write, pace)
     return customers.read()

@@ -75,7 +75,7 @@ def _count_transactions(runs: DataFrame, uses: DataFrame) -> DataFrame:
 def _superseded(stored: DataFrame, raised: DataFrame) -> DataFrame:
     """The stored alerts whose run has become part of one that starts earlier."""
     days = F.explode(F.sequence(F.to_date("run_start"), F.to_date("run_end")))
-    covered = raised.select(_CARD, days.alias("day"), F.col("run_start").alias("since"), F.col("run_end").alias("until"))
+    covered = raised.select(_CARD, days, "run_start", "run_end").toDF(_CARD, "day", "since", "until")
     candidates = stored.withColumn("day", F.to_date("run_start")).join(covered, [_CARD, "day"])
     return candidates.where("run_start > since AND run_start <= until").select(*stored.columns)
 

@@ -12,13 +12,13 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-from cardfolio.model import INPUT_TABLES, TRANSACTIONS
+from cardfolio.model import APPROVED, CHARGEBACK, DECLINED, DUPLICATE, INPUT_TABLES, TRANSACTIONS
 from tests.support import add_file
 
 LAST_DAY = date(2024, 2, 29)
 
 _TEXTS = ["", " ", " padded ", 'say "hi"', '"', "a,b", "back\\slash", "two\nlines", "cr\r\nlf", "é旧😀", "x" * 175]
-_STATUSES = ["APPROVED"] * 9 + ["DECLINED", "DECLINED", "CHARGEBACK_PROCESSED", "DUPLICATE_BATCH", "approved", "APPROVED "]
+_STATUSES = [APPROVED] * 9 + [DECLINED, DECLINED, CHARGEBACK, DUPLICATE, "approved", "APPROVED "]
 _AMOUNTS = ["0.00", "0.50", "-0.50", "10.00", "10.00", "10.00", "16.50", "-20.00", "250.17", "99999999.99"]
 _CODES = ["9135", "9135", "9135", "9136", "9145", "9148", "9144", "9165", "9170", "", " 9135", "MISC", "é"]
 _ZIPS = ["01001", "02200", "02201", "10483", " 75001 ", "85500-1234", "85500-12", "1001", "ONLINE", "27001\n", "١٢٣٤٥"]
@@ -144,7 +144,8 @@ class _Maker:
         quoted = self.random.random() < 0.2
         line = ",".join('"' + f.replace('"', '""') + '"' if quoted or set(f) & set('",') else f for f in fields)
         cut = line[: self.random.randrange(len(line))]
-        return self.random.choice([line] * 14 + [cut, cut, "", " ", f"{line},extra", f"{line},", f'{line}"', f"{line}\r"])
+        damaged = [cut, cut, "", " ", f"{line},extra", f"{line},", f'{line}"', f"{line}\r"]
+        return self.random.choice([line] * 14 + damaged)
 
     def chunk_lines(self, facts: list[dict]) -> list[dict]:
         lines = []

@@ -1,22 +1,27 @@
-"""Building small input tables, and comparing results with plain SQL."""
+"""Building small input tables, comparing results with plain SQL, and stopping jobs midway."""
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from cardfolio.check_sql import check_sql
 from cardfolio.model import INPUT_TABLES, Table
+from cardfolio.sources import versions
 from cardfolio.sources.tables import table_path
+from cardfolio.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -110,3 +115,31 @@ def assert_matches_sql(result: DataFrame, job: str, source: str) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_rows(location: Path, table: Table) -> list[tuple]:
+    """A warehouse table as it lies on disk."""
+    return ordered(tuple(row.values()) for row in table_rows(str(location), table))
+
+
+@contextmanager
+def _stopping(owner: object, name: str, applies: Callable[..., bool]) -> Iterator[None]:
+    original = getattr(owner, name)
+
+    def stop_or_call(*arguments):
+        if applies(*arguments):
+            raise RuntimeError("stopped by the test")
+        return original(*arguments)
+
+    with mock.patch.object(owner, name, stop_or_call), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def stopping_before_append(table: Table):
+    """Expect the job in the ``with`` block to fail just as it is about to append to a table."""
+    return _stopping(Warehouse, "append_rows", lambda warehouse, target, rows: target == table)
+
+
+def stopping_before_publish(path_part: str):
+    """Expect the job in the ``with`` block to fail after writing a version's files, before publishing them."""
+    return _stopping(versions, "create_marker", lambda spark, path: path_part in path)
