@@ -27,6 +27,7 @@ from cardfolio.plans.models.daily_forecast import daily_baseline_forecast
 from cardfolio.plans.models.persistence import spend_tier_persistence
 from cardfolio.plans.models.recommendations import merchant_recommendations
 from cardfolio.plans.models.uplift import incremental_spend_estimate
+from cardfolio.plans.offer.alternatives import cashback_cap_scenarios, growth_only_offer_cost
 from cardfolio.plans.offer.baseline import (
     baseline_spend,
     heavy_spenders,
@@ -96,6 +97,8 @@ _ALL = (
     audit_duplicate_batches,
     find_double_charges,
     # The cashback offer
+    cashback_cap_scenarios,
+    growth_only_offer_cost,
     baseline_spend,
     spend_distribution,
     heavy_spenders,

@@ -23,9 +23,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size bound is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the size that Spark derives from the input files is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    That size ignores the rows an ``explode`` adds, so a plan with one never counts as small.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= limit and "Generate " not in plan.treeString()
 
 
 def _hot_fingerprints(rows: DataFrame, fingerprint: Column, partitions: int) -> list[int]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardfolio.functions.arrays import constant_array
 from cardfolio.session import shuffle_partitions
+from cardfolio.sources.scratch import materialize
 
 # A range is not given a task, and so a file, of its own for fewer rows than this.
 _FEWEST_ROWS = 2_000
@@ -65,14 +66,16 @@ def index_in_blocks(rows: DataFrame, order_by: str, name: str, block: int) -> Da
     """Number rows from 1 like ``global_index``, keeping each ``block`` of consecutive rows in one partition.
 
     A block can then be written as one file without shuffling the full rows a second time. The
-    price is numbering the keys alone first, to find range limits that fall between blocks.
+    price is storing and numbering the keys alone first, to find range limits that fall between
+    blocks. ``rows`` is read twice.
     """
     one = F.lit(1)
-    firsts, sizes = _key_ranges(rows, order_by, one)
+    keys = materialize(rows.select(order_by))
+    firsts, sizes = _key_ranges(keys, order_by, one)
     per_range = block * max(math.ceil(sum(sizes) / len(sizes) / block), 1)
     if per_range < sum(sizes):
-        keys = _number_by_range(rows.select(order_by), order_by, name, firsts, accumulate(sizes, initial=0), one)
-        limits = keys.where(F.col(name) % per_range == 0).select(name, order_by)
+        numbered = _number_by_range(keys, order_by, name, firsts, accumulate(sizes, initial=0), one)
+        limits = numbered.where(F.col(name) % per_range == 0).select(name, order_by)
         firsts = [first for _, first in sorted(limits.collect())]
     else:
         firsts = firsts[:1]

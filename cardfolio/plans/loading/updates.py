@@ -109,8 +109,8 @@ def refresh_monthly_summary(spark: SparkSession, source: Source, output: str | N
     taken.store(first_unstored(feed, seen, "trnx_id", "feed_seq"))
 
     # Usually just the version above; more if an earlier run stopped between its two writes.
-    applied = summary.versions()
+    applied = summary.latest_version()
     for version, path in taken.versions().items():
-        if version not in applied:
+        if version > applied:
             _add_to_summary(summary, spark.read.schema(feed.schema).parquet(path), version)
     return summary.read().withColumn("refreshed", F.max("added").over(Window.partitionBy("trnx_month")) > 0)

@@ -91,17 +91,19 @@ def unusual_transactions(
     of them. The score is the amount's standard deviations above usual (``amount_z``), plus 1.5 each
     for a merchant code, quarter of the day or zip region that is rare for the account.
     """
-    rows = _described(Portfolio(spark, source))
+    portfolio = Portfolio(spark, source)
+    rows = _described(portfolio)
+    habits = _habits(rows).join(portfolio.accounts.select("account_id", "customer_id"), "account_id", "left")
     rare = {trait: _is_rare(position, trait, min_history) for position, trait in enumerate(_TRAITS)}
     rare_traits = sum(flag.cast("int") for flag in rare.values())
     reasons = {"amount": F.col("amount_z") >= _RARE_TRAIT_SCORE, **rare}
     return (
-        lookup(rows, materialize(_habits(rows)), "account_id", spread_by="id")
+        lookup(rows, materialize(habits), "account_id", spread_by="id")
         .withColumn("amount_z", _amount_deviation(min_history))
         .withColumn("score", F.greatest(or_zero("amount_z"), F.lit(0)) + _RARE_TRAIT_SCORE * rare_traits)
         .where(F.col("score") >= threshold)
         .select(
-            *("id", "account_id", "trnx_date", "merchant_code", "trnx_amt", "amount_z", "score"),
+            *("id", "account_id", "customer_id", "trnx_date", "merchant_code", "trnx_amt", "amount_z", "score"),
             F.concat_ws(",", *(F.when(applies, name) for name, applies in reasons.items())).alias("reasons"),
         )
     )

@@ -20,7 +20,6 @@ from cardfolio.sources.versions import VersionedFolder
 
 _AXES = ("double(recency)", "ln(frequency)", "log1p(greatest(monetary, 0))")
 _STORED = "means array<double>, spreads array<double>, centres array<array<double>>"
-_POINTS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,8 @@ def fit_clusters(metrics: DataFrame, clusters: int, seed: int) -> ClusterModel:
     if not any(spreads):
         return scaling
 
-    arranged = metrics.repartition(math.ceil(customers / _POINTS_PER_TASK), "customer_id")
+    # Tasks grow in both number and size: 40 for a million customers, 4,000 for ten billion.
+    arranged = metrics.repartition(math.isqrt(customers) // 25 + 1, "customer_id")
     points = arranged.sortWithinPartitions("customer_id").select(array_to_vector(F.array(*scaling.point())))
     fitted = KMeans(k=clusters, seed=seed, tol=1e-2).fit(points.toDF("features"))
     centres = [[round(float(value), 5) for value in centre] for centre in fitted.clusterCenters()]

@@ -16,11 +16,12 @@ from cardfolio.sources.csv_files import (
     file_number,
     read_chunks,
     read_csv,
+    read_large_csv,
     split_csv,
     text_schema,
     with_file_position,
 )
-from cardfolio.sources.scratch import materialize, output_folder
+from cardfolio.sources.scratch import output_folder
 from cardfolio.sources.tables import Source, conform, read_table
 from cardfolio.sources.versions import VersionedFolder
 
@@ -47,12 +48,16 @@ def split_export_into_chunks(
 ) -> DataFrame:
     """Split a CSV export into numbered files of ``chunk_records`` in id order, for bulk loading.
 
-    ``export`` is the path of an existing export; without it the fact table is exported first.
-    Fields pass through as text, so that a zip code ``01001`` or a fee ``12.00`` stays as it is.
+    ``export`` is the path of an existing export, even a single huge file; without it the fact
+    table is exported first. Fields pass through as text, so that a zip code ``01001`` or a fee
+    ``12.00`` stays as it is.
     """
     folder = output_folder(spark, output)
     schema = text_schema(TRANSACTIONS)
-    records = materialize(read_csv(spark, export or _export(spark, source, folder), schema))
+    if export:
+        records = read_large_csv(spark, export, schema)
+    else:
+        records = read_csv(spark, _export(spark, source, folder), schema)
     chunks = split_csv(records, f"{folder}/chunks", F.col("id").cast("bigint"), chunk_records)
     fragile = ["credit_card_number", "location_zipcode", "merchant_code_description", "fees"]
     return with_file_position(read_chunks(spark, chunks, schema), "row_in_chunk").select(

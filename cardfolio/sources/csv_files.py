@@ -11,12 +11,31 @@ from pyspark.sql import functions as F
 from cardfolio.model import Table
 from cardfolio.operators.ranking import index_in_blocks
 from cardfolio.sources.filesystem import matching_paths
+from cardfolio.sources.large_csv import csv_records
+from cardfolio.sources.scratch import materialize
 from cardfolio.sources.versions import VersionedFolder
 
 # Records per file for bulk loading.
 CHUNK_RECORDS = 275_039
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+_PARSE_OPTIONS = {
+    "escape": '"',
+    # By default this is the NUL character, which the parser would then drop next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "FAILFAST",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    # A bare empty field is always null. A marker that no field equals keeps "" as empty text.
+    "nullValue": uuid.uuid4().hex,
+}
 
 
 def text_schema(table: Table) -> str:
@@ -24,24 +43,8 @@ def text_schema(table: Table) -> str:
     return ", ".join(f"{name} string" for name in table.columns)
 
 
-def _csv_writer(writer: DataFrameWriter) -> DataFrameWriter:
-    return writer.options(
-        **_DIALECT,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-    )
-
-
 def _csv_reader(spark: SparkSession, schema: str) -> DataFrameReader:
-    return spark.read.schema(schema).options(
-        **_DIALECT,
-        multiLine=True,
-        mode="FAILFAST",
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-        # A bare empty field is always null. A marker that no field equals keeps "" as empty text.
-        nullValue=uuid.uuid4().hex,
-    )
+    return spark.read.schema(schema).options(**_PARSE_OPTIONS, header=True, multiLine=True, lineSep="\n")
 
 
 def export_csv(rows: DataFrame, folder: str, file_records: int = 1_000_000) -> str:
@@ -49,7 +52,7 @@ def export_csv(rows: DataFrame, folder: str, file_records: int = 1_000_000) -> s
 
     A file with quoted line breaks must be read by a single task, hence ``file_records``.
     """
-    writer = _csv_writer(rows.write).option("maxRecordsPerFile", file_records)
+    writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=file_records)
     return VersionedFolder(rows.sparkSession, folder).publish(writer.csv)
 
 
@@ -58,6 +61,11 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _csv_reader(spark, schema).csv(path)
 
 
+def read_large_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like ``read_csv`` for another system's export, which may be one file of any size and have CRLF line ends."""
+    return materialize(csv_records(spark, path).select(F.inline(F.array(F.from_csv("record", schema, _PARSE_OPTIONS)))))
+
+
 def chunk_number(position: str, chunk_records: int) -> Column:
     """The chunk that holds the record at a position, both counted from 1."""
     return F.expr(f"({position} - 1) div {chunk_records} + 1")
@@ -82,7 +90,7 @@ def split_csv(rows: DataFrame, folder: str, order_by: Column, chunk_records: int
         raise ValueError("A chunk must hold at least one record.")
     numbered = index_in_blocks(rows.withColumn("_order", order_by), "_order", "_position", chunk_records)
     chunked = numbered.drop("_order").withColumn("batch_no", chunk_number("_position", chunk_records))
-    writer = _csv_writer(chunk_writer(chunked, "batch_no", "_position"))
+    writer = chunk_writer(chunked, "batch_no", "_position").options(**_WRITE_OPTIONS)
     return VersionedFolder(rows.sparkSession, folder).publish(writer.csv)
 
 

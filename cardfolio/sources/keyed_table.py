@@ -16,24 +16,33 @@ class KeyedTable:
     """A table whose versions each replace the rows of the keys they mention, and no others.
 
     A key has one row or a handful. Writing a version number again does nothing, which makes
-    the table an exactly-once sink for micro-batches. Reading merges the versions written
-    since the last ``compact``.
+    the table an exactly-once sink for micro-batches. Reading merges the last snapshot with the
+    changes since; a new snapshot is stored every ``compact_every`` versions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, key: str | Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: str | Sequence[str],
+        compact_every: int = 100,
+    ):
         self.spark = spark
         self.key = as_list(key)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.compact_every = compact_every
         self._changes = VersionedFolder(spark, f"{folder}/changes")
         self._snapshots = VersionedFolder(spark, f"{folder}/snapshots")
 
-    def versions(self) -> list[int]:
-        return list(self._changes.versions())
+    def latest_version(self) -> int:
+        """The highest version written; -1 for a new table."""
+        return max([*self._changes.versions(), *self._snapshots.versions()], default=-1)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int) -> None:
         """Replace the stored rows of the keys in ``rows``. A row whose ``removed`` column is true deletes its key."""
-        if version is None:
-            version = max(self.versions(), default=0) + 1
+        if version <= self.latest_version():
+            return
         removed = "removed" if "removed" in rows.columns else "false"
         changes = rows.selectExpr(
             *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema),
@@ -41,6 +50,12 @@ class KeyedTable:
             f"{version}L AS _version",
         )
         self._changes.publish(changes.write.parquet, version)
+        if version and version % self.compact_every == 0:
+            self._snapshots.publish(self._live_rows().write.parquet, version)
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those ``before`` a version; optionally only for some non-null ``keys``."""
+        return self._live_rows(before, keys).select(*self.schema.names)
 
     def _live_rows(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         snapshots = self._snapshots.versions(before)
@@ -50,18 +65,9 @@ class KeyedTable:
 
         stored_schema = StructType(list(self.schema)).add("_removed", "boolean").add("_version", "long")
         rows = self.spark.read.schema(stored_schema).parquet(*paths)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), self.key, "left_semi")
+        if keys is not None and paths:
+            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         if len(paths) > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
         return rows.where("NOT _removed")
-
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a version; optionally only for some non-null ``keys``."""
-        return self._live_rows(before, keys).select(*self.schema.names)
-
-    def compact(self) -> None:
-        """Store the current rows as one snapshot, so that reading no longer merges the versions so far."""
-        if versions := self.versions():
-            self._snapshots.publish(self._live_rows(before=max(versions) + 1).write.parquet, max(versions))

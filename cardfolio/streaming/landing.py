@@ -9,6 +9,7 @@ from cardfolio.functions.feed import is_late
 from cardfolio.model import CHUNK_LINES, FEED, TRANSACTIONS
 from cardfolio.operators.constraints import with_violation
 from cardfolio.operators.dedup import first_per_key
+from cardfolio.operators.joins import absent_from
 from cardfolio.sources.chunk_lines import good_records, parse_records
 from cardfolio.sources.csv_files import file_number
 from cardfolio.sources.keyed_table import KeyedTable
@@ -27,23 +28,30 @@ def stream_ingest_transactions(
 
     Accounts and products are read afresh for every batch. ``is_late`` marks messages that
     arrived more than a day after their event time.
+
+    The two tables are themselves the memory of what has been seen, so the stream keeps no state.
+    Only the files within a batch's range of ``feed_seq`` are searched for its copies.
     """
     folder = f"{output_folder(spark, output)}/ingest"
+    schema = f"{FEED.schema}, outcome string, is_late boolean"
     landed = VersionedFolder(spark, f"{folder}/landed")
     quarantined = VersionedFolder(spark, f"{folder}/quarantined")
 
+    def taken_in(before: int | None = None) -> DataFrame:
+        return landed.read_all(schema, before).union(quarantined.read_all(schema, before))
+
     def write(batch: DataFrame, version: int) -> None:
+        in_range = F.col("feed_seq").between(*batch.agg(F.min("feed_seq"), F.max("feed_seq")).first())
+        unseen = absent_from(batch, taken_in(version).where(in_range), "feed_seq")
         parents = {table: read_table(spark, source, table) for table in TRANSACTIONS.parents}
-        judged = with_violation(batch, FEED, TRANSACTIONS, ["trnx_id"], parents).select(
+        judged = with_violation(unseen, FEED, TRANSACTIONS, ["trnx_id"], parents).select(
             *FEED.columns, F.coalesce("reason", F.lit(LANDED)).alias("outcome"), is_late().alias("is_late")
         )
         landed.store(judged.where(F.col("outcome") == LANDED), version)
         quarantined.store(judged.where(F.col("outcome") != LANDED), version)
 
-    run_stream(read_feed(spark, source, pace).dropDuplicates(["feed_seq"]), folder, write, pace)
-    schema = f"{FEED.schema}, outcome string, is_late boolean"
-    both = landed.read_all(schema).union(quarantined.read_all(schema))
-    return both.select("feed_seq", "trnx_id", "account_id", "trnx_amt", "trnx_date", "outcome", "is_late")
+    run_stream(read_feed(spark, source, pace), folder, write, pace, distinct=True)
+    return taken_in().select("feed_seq", "trnx_id", "account_id", "trnx_amt", "trnx_date", "outcome", "is_late")
 
 
 def _lines_of_csv_files(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:

@@ -15,6 +15,15 @@ from cardfolio.sources.tables import Source
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# State never expires, so unless the session says otherwise it is kept on disk, with only its changes checkpointed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,27 +59,28 @@ def read_feed(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
 
 
 def run_stream(
-    rows: DataFrame, folder: str, write: Callable[[DataFrame, int], object], pace: Pace, mode: str = "append"
+    rows: DataFrame,
+    folder: str,
+    write: Callable[[DataFrame, int], object],
+    pace: Pace,
+    mode: str = "append",
+    distinct: bool = False,
 ) -> None:
     """Call ``write(batch, version)`` for each micro-batch, with versions counted from 1.
 
-    After a stop Spark hands over the unfinished batch again under the same version. Versioned
-    tables ignore a version they have, so each batch takes effect exactly once.
+    The batch is stored first, without its exact copies if ``distinct``, so ``write`` may read it
+    often. After a stop Spark hands over the unfinished batch again under the same version.
+    Versioned tables ignore a version they have, so each batch takes effect exactly once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off, but the batch joins in ``write`` need it.
         with scratch_scope(), temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            write(materialize(batch), batch_id + 1)
+            write(materialize(batch.distinct() if distinct else batch), batch_id + 1)
 
     spark = rows.sparkSession
-    state = {
-        "spark.sql.shuffle.partitions": str(pace.state_partitions or spark.sparkContext.defaultParallelism),
-        # State never expires, so it is kept on disk and only its changes are checkpointed.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    state = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+    state["spark.sql.shuffle.partitions"] = str(pace.state_partitions or spark.sparkContext.defaultParallelism)
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)
     with temporary_settings(spark, state):
         query = (writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)).start()

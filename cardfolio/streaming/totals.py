@@ -14,6 +14,7 @@ from cardfolio.plans.portfolio import DEFAULTS, Assumptions, Portfolio, approved
 from cardfolio.sources.keyed_table import KeyedTable
 from cardfolio.sources.scratch import output_folder
 from cardfolio.sources.tables import Source
+from cardfolio.sources.versions import VersionedFolder
 from cardfolio.streaming.journal import Journal, standing
 from cardfolio.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
@@ -117,8 +118,11 @@ def stream_customer_rfm(
     customers = KeyedTable(spark, f"{folder}/customers", _CUSTOMER_TOTALS, key="customer_id")
 
     stored = Portfolio(spark, source)
-    history = stored.per_customer(stored.history())
-    customers.upsert(history.selectExpr("*", "transactions AS frequency", "spend AS monetary", "0 AS streamed"), 0)
+    opening = stored.per_customer(stored.history()).selectExpr(
+        "customer_id", "last_date", "transactions AS frequency", "spend AS monetary", "0L AS streamed"
+    )
+    history = VersionedFolder(spark, f"{folder}/history").store(opening, number=0)
+    customers.upsert(history, version=0)
 
     def write(messages: DataFrame, version: int) -> None:
         portfolio = Portfolio(spark, source)
@@ -129,7 +133,7 @@ def stream_customer_rfm(
 
         affected = entries.select("customer_id").distinct()
         totals = _lifetime_totals(
-            customers.read(before=1, keys=affected),
+            affected.join(history, "customer_id"),
             lookup(journal.entries(version + 1), affected, "customer_id", "left_semi", spread_by="trnx_id"),
         )
         customers.upsert(totals.withColumn("removed", F.col("frequency") == 0), version)

@@ -100,7 +100,7 @@ def stream_card_velocity(
     alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, key=[_CARD, "run_start"])
 
     def write(batch: DataFrame, version: int) -> None:
-        uses = all_uses.store(batch.distinct(), version)
+        uses = all_uses.store(batch, version)
         earliest, latest = uses.agg(F.min("instant") - micros(gap), F.max("instant") + micros(gap)).first()
         nearby = all_runs.read_all(_SPANS, version).where((F.col("end") > earliest) & (F.col("start") < latest))
         same_cards = nearby.join(uses.select(_CARD).distinct(), _CARD, "left_semi")
@@ -117,5 +117,5 @@ def stream_card_velocity(
         .withColumns({"instant": epoch_micros("trx_timestamp"), "declined": F.col("status") == DECLINED})
         .select(_CARD, "trnx_id", "instant", "declined")
     )
-    run_stream(card_uses.dropna(), folder, write, pace)
+    run_stream(card_uses.dropna(), folder, write, pace, distinct=True)
     return alerts.read()

@@ -8,7 +8,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from cardfolio.model import CHUNK_LINES, TRANSACTIONS
@@ -20,16 +20,20 @@ from cardfolio.plans.storage.transfer import (
     transfer_fact_table,
     verify_transfer,
 )
+from cardfolio.session import temporary_settings
 from cardfolio.sources.chunk_lines import HEADER, parse_records, split_records
-from cardfolio.sources.csv_files import export_csv, read_csv
+from cardfolio.sources.csv_files import export_csv, read_csv, read_large_csv
 from cardfolio.sources.scratch import scratch_folder
-from cardfolio.sources.tables import literal_rows
+from cardfolio.sources.tables import literal_rows, read_table
 from cardfolio.sources.versions import VersionedFolder
 from cardfolio.sources.warehouse import Warehouse
-from tests.support import rows_of, stopping_before_append, stored_rows, table_rows, write_source
+from tests.support import assert_matches_sql, rows_of, stopping_before_append, stored_rows, table_rows, write_source
 
 TRICKY_TEXT = st.text(st.sampled_from('",\\\r\n \t#\x00é😀') | st.characters(exclude_categories=["Cs"]), max_size=6)
 
+# Each example is a whole table and costs several Spark jobs.
+FEW_EXAMPLES = settings(max_examples=5, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
+
 
 def current_files(spark, folder, pattern):
     return sorted(Path(urlparse(VersionedFolder(spark, str(folder)).current()).path).glob(pattern))
@@ -40,7 +44,7 @@ def records_of(path):
         return list(csv.reader(file, strict=True))
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@FEW_EXAMPLES
 @given(st.lists(st.tuples(st.none() | TRICKY_TEXT, st.none() | TRICKY_TEXT), min_size=40, max_size=60))
 def test_any_text_survives_the_round_trip(spark, pairs):
     schema = "id int, a string, b string"
@@ -49,6 +53,26 @@ def test_any_text_survives_the_round_trip(spark, pairs):
     assert rows_of(read_csv(spark, path, schema)) == rows
 
 
+@FEW_EXAMPLES
+@given(st.lists(TRICKY_TEXT, min_size=60, max_size=80), st.sampled_from(["\n", "\r\n"]))
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path_factory, texts, line_end):
+    values = [*texts, None, "", "spans\n" * 80, '\n"\n\n']
+    rows = [(number, value, values[number - 1]) for number, value in enumerate(values)]
+    path = tmp_path_factory.mktemp("export") / "all.csv"
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, quoting=csv.QUOTE_STRINGS, lineterminator=line_end).writerows([("id", "a", "b"), *rows])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        assert spark.read.text(str(path)).select("_metadata.file_block_start").distinct().count() > 5
+        records = read_large_csv(spark, str(path), "id int, a string, b string")
+    assert rows_of(records) == rows
+
+
+def test_an_unclosed_quote_fails_the_read(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('id,a\n1,"whole"\n2,"cut\n3,b\n')
+    with pytest.raises(Exception, match="Unclosed quote"):
+        read_large_csv(spark, str(tmp_path), "id int, a string")
+
+
 def test_the_export_is_plain_csv_and_a_rerun_replaces_it(spark, tmp_path):
     row = {
         "id": 7,
@@ -90,6 +114,11 @@ def test_chunks_written_by_many_tasks_are_one_file_each(spark, medium, tmp_path)
     assert [[int(record[0]) for record in file] for file in files] == expected
 
 
+def test_an_existing_export_can_be_split(spark, awkward, tmp_path):
+    export = export_csv(read_table(spark, awkward, TRANSACTIONS), str(tmp_path))
+    assert_matches_sql(split_export_into_chunks(spark, "unused", export=export), "split_export_into_chunks", awkward)
+
+
 def test_resplit_files_start_with_the_header_and_keep_the_text(spark, awkward, tmp_path):
     resplit_chunk_files(spark, awkward, str(tmp_path), factor=5)
     resplit_chunk_files(spark, awkward, str(tmp_path), factor=2)
@@ -122,7 +151,7 @@ def as_lines(spark, lines):
     return literal_rows(spark, CHUNK_LINES.schema, [(number, 1, line) for number, line in enumerate(lines)])
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@FEW_EXAMPLES
 @given(st.lists(st.lists(TRICKY_TEXT, min_size=17, max_size=17), min_size=5, max_size=8))
 def test_fields_are_split_as_the_standard_library_writes_them(spark, records):
     def line(fields):

@@ -65,16 +65,15 @@ def test_a_keyed_table_replaces_removes_and_compacts(spark, tmp_path):
     def rows(*values):
         return literal_rows(spark, "k string, v int, removed boolean", [(k, v, v is None) for k, v in values])
 
-    table = KeyedTable(spark, str(tmp_path), "k string, v int", key="k")
+    table = KeyedTable(spark, str(tmp_path), "k string, v int", key="k", compact_every=2)
     assert rows_of(table.read()) == []
-    table.upsert(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
-    table.upsert(rows(("a", 6), ("b", None), (None, 7)))
+    table.upsert(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)), version=1)
+    table.upsert(rows(("a", 6), ("b", None), (None, 7)), version=2)
     table.upsert(rows(("c", 99)), version=2)
     assert rows_of(table.read()) == [(None, 7), ("a", 6), ("c", 4)]
-
-    table.compact()
     assert all("/snapshots/" in path for path in table.read().inputFiles())
-    table.upsert(rows(("b", 8), ("c", None)))
+
+    table.upsert(rows(("b", 8), ("c", None)), version=3)
     assert rows_of(table.read()) == [(None, 7), ("a", 6), ("b", 8)]
     assert rows_of(table.read(before=2, keys=rows(("a", 0)))) == [("a", 1), ("a", 2)]
 
