@@ -6,7 +6,7 @@ messages AS (
            coalesce(epoch_us(received_at) - epoch_us(trx_timestamp) > 86400000000, false) AS is_late
     FROM incoming_transactions
 ),
-judged_messages AS (
+screened_messages AS (
     SELECT *,
            CASE WHEN trnx_id IS NULL THEN 'null_key'
                 WHEN too_long THEN 'too_long'

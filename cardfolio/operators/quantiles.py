@@ -35,25 +35,27 @@ def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], points: Sequ
         .groupBy(*by, value)
         .agg(F.count("*").alias("size"))
         .select(F.struct(*by).alias("series"), _magnitude_bin(F.col(value)).alias("bin"), value, "size")
-        .withColumn("cell", F.struct("series", "bin"))
     )
-    series = Window.partitionBy("cell.series")
+    # Joining on a struct matches null groups too.
+    cell = F.struct("series", "bin").alias("cell")
+    series = Window.partitionBy("series")
     wanted = (
-        counts.groupBy("cell")
+        counts.groupBy("series", "bin")
         .agg(F.sum("size").alias("size"))
         .withColumn("population", F.sum("size").over(series))
-        .withColumn("below", F.sum("size").over(series.orderBy("cell.bin")) - F.col("size"))
+        .withColumn("below", F.sum("size").over(series.orderBy("bin")) - F.col("size"))
         .withColumn("point", F.explode(F.lit(list(points))))
         .withColumn("position", F.expr(f"greatest((population * point + {scale - 1}) div {scale}, 1) - below"))
         .where(F.col("position").between(1, F.col("size")))
-        .select("cell", "point", "position", "population")
+        .select(cell, "point", "position", "population")
     )
     reached = F.sum("size").over(Window.partitionBy("cell", "point").orderBy(value))
     return (
-        counts.join(wanted, "cell")
+        counts.select("*", cell)
+        .join(wanted, "cell")
         .withColumn("reached", reached)
         .where("position > reached - size AND position <= reached")
-        .select("cell.series.*", "point", value, "population")
+        .select("series.*", "point", value, "population")
     )
 
 

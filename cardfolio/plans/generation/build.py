@@ -13,7 +13,7 @@ from cardfolio.plans.generation.dimensions import seed_warehouse
 from cardfolio.plans.generation.transactions import fill_slots, held_accounts, slots_by_stride, slots_per_account
 from cardfolio.plans.portfolio import Portfolio
 from cardfolio.sources.csv_files import export_csv, read_csv
-from cardfolio.sources.layout import ACCOUNT_LAYOUT, CUSTOMER_LAYOUT, TRANSACTION_LAYOUT
+from cardfolio.sources.layout import LAYOUTS
 from cardfolio.sources.tables import Source, read_table
 from cardfolio.sources.warehouse import Warehouse
 
@@ -58,7 +58,7 @@ def build_warehouse(
 
     tables = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
     enforce_constraints(tables)
-    for layout in (CUSTOMER_LAYOUT, ACCOUNT_LAYOUT, TRANSACTION_LAYOUT):
+    for layout in LAYOUTS:
         layout.write(tables[layout.table], warehouse.location)
     export = export_csv(tables[TRANSACTIONS], f"{warehouse.location}/export")
 

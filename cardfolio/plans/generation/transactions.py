@@ -43,6 +43,8 @@ _MINUTES_PER_YEAR = 525_600
 # One row expands into at most this many slots, so even a few accounts keep all tasks busy.
 _LAPS_PER_ROW = 256
 
+_FEWEST_SLOTS_PER_TASK = 10_000
+
 
 def held_accounts(portfolio: Portfolio) -> DataFrame:
     """The accounts that can get transactions: those with a known holder."""
@@ -79,7 +81,7 @@ def slots_by_stride(accounts: DataFrame, total: int, recipe: Recipe = STANDARD)
     return (
         first_lap.join(global_index(accounts, "account_id", "seat", start=0), "seat")
         .withColumn("n", F.explode(F.sequence("n", F.lit(total), F.lit(span))))
-        .repartition(shuffle_partitions(spark), "n")
+        .repartition(min(shuffle_partitions(spark), total // _FEWEST_SLOTS_PER_TASK + 1), "n")
         .withColumn("n", F.explode(F.sequence("n", F.least(F.col("n") + span - 1, F.lit(total)), F.lit(lap))))
         .select(
             *_ACCOUNT,

@@ -1,6 +1,6 @@
 WITH $feed_messages,
 unseen AS (
-    SELECT * FROM judged_messages ANTI JOIN fact_transactions USING (trnx_id)
+    SELECT * FROM screened_messages ANTI JOIN fact_transactions USING (trnx_id)
     WHERE outcome = 'landed'
     QUALIFY feed_seq = min(feed_seq) OVER (PARTITION BY trnx_id)
 )

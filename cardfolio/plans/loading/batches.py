@@ -42,7 +42,7 @@ class Load:
 
     target: Table
     before: DataFrame
-    judged: DataFrame
+    screened: DataFrame
     added: DataFrame
     after: DataFrame
 
@@ -51,7 +51,7 @@ class Load:
         kinds = union_all(
             [
                 self.before.selectExpr("'before' AS kind"),
-                self.judged.selectExpr("if(reason IS NULL, 'valid', 'invalid') AS kind"),
+                self.screened.selectExpr("if(reason IS NULL, 'valid', 'invalid') AS kind"),
                 self.added.selectExpr("'added' AS kind"),
                 self.after.selectExpr("'after' AS kind"),
             ]
@@ -74,11 +74,11 @@ def load_batch(warehouse: Warehouse, target: Table, batch: DataFrame, parents: M
     """
     incoming, key = _ROUTES[target]
     before = warehouse.read(target)
-    judged = materialize(with_violation(batch.distinct(), incoming, target, [key], parents))
-    warehouse.quarantine(incoming, judged.where(F.col("reason").isNotNull()), target)
+    screened = materialize(with_violation(batch.distinct(), incoming, target, [key], parents))
+    warehouse.quarantine(incoming, screened.where(F.col("reason").isNotNull()), target)
 
     supplied = [name for name in target.columns if name in incoming.columns]
-    valid = judged.where(F.col("reason").isNull()).select(incoming.key, *supplied)
+    valid = screened.where(F.col("reason").isNull()).select(incoming.key, *supplied)
     added = materialize(first_unstored(valid, before, key, incoming.key))
     for column in target.unique:
         claims = first_unstored(added.where(F.col(column).isNotNull()), before, column, incoming.key)
@@ -86,7 +86,7 @@ def load_batch(warehouse: Warehouse, target: Table, batch: DataFrame, parents: M
     if key != target.key:
         added = assign_ids(added, incoming.key, before)
     warehouse.append_rows(target, added)
-    return Load(target, before, judged, added, warehouse.read(target))
+    return Load(target, before, screened, added, warehouse.read(target))
 
 
 def insert_products_if_absent(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -65,15 +65,15 @@ def load_csv_chunks(spark: SparkSession, source: Source, output: str | None = No
         .when(F.col("reason").isNotNull(), "orphaned")
         .otherwise("repeated")
     )
-    judged = records.join(chosen, "line_id", "left").withColumn("outcome", outcome)
+    screened = records.join(chosen, "line_id", "left").withColumn("outcome", outcome)
 
     is_loaded = F.col("outcome") == "loaded"
     explanation = F.concat_ws(": ", "outcome", F.coalesce("problem", "reason"))
-    warehouse.insert_if_absent(TRANSACTIONS, judged.where(is_loaded))
-    warehouse.quarantine(CHUNK_LINES, judged.where(~is_loaded).withColumn("reason", explanation), TRANSACTIONS)
+    warehouse.insert_if_absent(TRANSACTIONS, screened.where(is_loaded))
+    warehouse.quarantine(CHUNK_LINES, screened.where(~is_loaded).withColumn("reason", explanation), TRANSACTIONS)
 
     counts = (
-        judged.select("batch_no", "outcome", "trnx_amt")
+        screened.select("batch_no", "outcome", "trnx_amt")
         # A chunk without any record is finished too.
         .unionByName(lines.where(~is_record()).select("batch_no"), allowMissingColumns=True)
         .groupBy("batch_no")

@@ -18,7 +18,7 @@ LOADED = "loaded"
 ACCEPTED_SIGNUPS = Table("accepted_signups", (text("row_digest"),), key="row_digest")
 
 
-def judge_signups(signups: DataFrame, customers: DataFrame, accounts: DataFrame, products: DataFrame) -> DataFrame:
+def screen_signups(signups: DataFrame, customers: DataFrame, accounts: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct signup with its ``outcome``, and ``new_customer`` if it supplies a customer's details."""
 
     def flag_first(rows: DataFrame, among: DataFrame, stored: DataFrame, column: str, flag: str) -> DataFrame:
@@ -42,13 +42,13 @@ def judge_signups(signups: DataFrame, customers: DataFrame, accounts: DataFrame,
 
 
 def load_signups(warehouse: Warehouse, signups: DataFrame, products: DataFrame) -> DataFrame:
-    """Store the acceptable signups, customers first, quarantine the others, and return all as judged.
+    """Store the acceptable signups, customers first, quarantine the others, and return all as screened.
 
     Outcomes depend only on the accounts, which are written last, so a rerun after a stop
     decides the same way and adds just what is missing.
     """
-    judged = judge_signups(signups, warehouse.read(CUSTOMERS), warehouse.read(ACCOUNTS), products)
-    identified = judged.withColumn("row_digest", row_digest(*SIGNUPS.columns))
+    screened = screen_signups(signups, warehouse.read(CUSTOMERS), warehouse.read(ACCOUNTS), products)
+    identified = screened.withColumn("row_digest", row_digest(*SIGNUPS.columns))
     accepted = identified.where(F.col("outcome") == LOADED)
     rejected = warehouse.unstored(ACCEPTED_SIGNUPS, identified.where(F.col("outcome") != LOADED))
 
@@ -56,7 +56,7 @@ def load_signups(warehouse: Warehouse, signups: DataFrame, products: DataFrame)
     warehouse.insert_if_absent(ACCEPTED_SIGNUPS, accepted)
     warehouse.append_rows(CUSTOMERS, accepted.where("new_customer"))
     warehouse.append_rows(ACCOUNTS, accepted)
-    return judged
+    return screened
 
 
 def onboard_signups(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -65,5 +65,5 @@ def onboard_signups(spark: SparkSession, source: Source, output: str | None = No
     No customer is added without an account, and stored rows never change.
     """
     warehouse = working_copy(spark, source, output, CUSTOMERS, ACCOUNTS)
-    judged = load_signups(warehouse, read_table(spark, source, SIGNUPS), read_table(spark, source, PRODUCTS))
-    return judged.select("signup_seq", "customer_id", "account_id", "outcome", "new_customer")
+    screened = load_signups(warehouse, read_table(spark, source, SIGNUPS), read_table(spark, source, PRODUCTS))
+    return screened.select("signup_seq", "customer_id", "account_id", "outcome", "new_customer")

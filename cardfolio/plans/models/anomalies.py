@@ -20,8 +20,8 @@ _RARE_SHARE = 0.02
 # A rare trait adds as much to the score as this many standard deviations of amount.
 _RARE_TRAIT_SCORE = 1.5
 
-# Amounts are compared as whole thousandths of their logarithm, so that sums are exact in any order.
-_LOG_UNITS = 1000
+# Amounts are compared as whole hundredths of their logarithm, so that sums are exact in any order.
+_LOG_UNITS = 100
 
 # The least spread assumed, so that an account that always pays the same is not flagged over cents.
 _LEAST_SPREAD = 0.5 * _LOG_UNITS
@@ -41,15 +41,17 @@ def _described(portfolio: Portfolio) -> DataFrame:
     )
 
 
-def _habits(rows: DataFrame) -> DataFrame:
-    """One bounded row per account: the moments of its sizes, and a map of how often each trait value occurs."""
+def _habits(rows: DataFrame, min_history: int) -> DataFrame:
+    """One bounded row per account: the moments of its sizes, and per trait the values that are rare for it."""
+
+    def rare_values(position: int) -> Column:
+        counted = F.when((F.col("trait") == position) & F.col("value").isNotNull(), F.struct("value", "n"))
+        others = F.sum(counted["n"]) - 1
+        rare = F.filter(F.collect_list(counted), lambda seen: seen["n"] - 1 <= _RARE_SHARE * others)
+        return F.when(others >= min_history, rare["value"])
+
     # The size travels with the first trait only, so that it counts once.
     size = F.when(F.col("trait") == 0, F.col("size"))
-    is_set = F.col("value").isNotNull()
-    with_trait = [
-        F.sum(F.when(is_set & (F.col("trait") == position), F.col("n"))).alias(f"with_{trait}")
-        for position, trait in enumerate(_TRAITS)
-    ]
     return (
         rows.select("account_id", "size", F.posexplode(F.array(*_TRAITS)).alias("trait", "value"))
         .groupBy("account_id", "trait", "value")
@@ -57,13 +59,12 @@ def _habits(rows: DataFrame) -> DataFrame:
             F.count("*").alias("n"),
             F.count(size).alias("sizes"),
             F.sum(size).alias("size_sum"),
-            F.sum((size * size).cast("decimal(18,0)")).alias("size_squares"),
+            F.sum(size * size).alias("size_squares"),
         )
         .groupBy("account_id")
         .agg(
-            *(F.sum(name).cast("double").alias(name) for name in ("sizes", "size_sum", "size_squares")),
-            *with_trait,
-            F.map_from_entries(F.collect_list(F.when(is_set, F.struct(F.concat("trait", "value"), "n")))).alias("seen"),
+            *(F.sum(name).alias(name) for name in ("sizes", "size_sum", "size_squares")),
+            *(rare_values(position).alias(f"rare_{trait}") for position, trait in enumerate(_TRAITS)),
         )
     )
 
@@ -76,12 +77,6 @@ def _amount_deviation(min_history: int) -> Column:
     return F.when(others >= min_history, (size - mean) / F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD**2))))
 
 
-def _is_rare(position: int, trait: str, min_history: int) -> Column:
-    others = F.col(f"with_{trait}") - 1
-    alike = F.col("seen")[F.concat(F.lit(str(position)), trait)] - 1
-    return F.coalesce((others >= min_history) & (alike <= _RARE_SHARE * others), F.lit(False))
-
-
 def unusual_transactions(
     spark: SparkSession, source: Source, threshold: float = 4.5, min_history: int = 10
 ) -> DataFrame:
@@ -93,9 +88,10 @@ def unusual_transactions(
     """
     portfolio = Portfolio(spark, source)
     rows = _described(portfolio)
-    habits = _habits(rows).join(portfolio.accounts.select("account_id", "customer_id"), "account_id", "left")
-    rare = {trait: _is_rare(position, trait, min_history) for position, trait in enumerate(_TRAITS)}
-    rare_traits = sum(flag.cast("int") for flag in rare.values())
+    holders = portfolio.accounts.select("account_id", "customer_id")
+    habits = _habits(rows, min_history).join(holders, "account_id", "left")
+    rare = {trait: F.array_contains(f"rare_{trait}", F.col(trait)) for trait in _TRAITS}
+    rare_traits = sum(or_zero(flag.cast("int")) for flag in rare.values())
     reasons = {"amount": F.col("amount_z") >= _RARE_TRAIT_SCORE, **rare}
     return (
         lookup(rows, materialize(habits), "account_id", spread_by="id")

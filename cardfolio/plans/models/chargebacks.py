@@ -50,7 +50,7 @@ class TrackRecords:
         return cls(merchants, record("account_id", "account"), chargebacks / rows if rows else 0.0)
 
     def with_features(self, rows: DataFrame, are_history: bool) -> DataFrame:
-        """Add the model's features. A row of the history is left out of the track records it is judged by."""
+        """Add the model's features. A row of the history is left out of the track records it is scored by."""
 
         def lift(role: str) -> Column:
             seen, settled = F.col(f"{role}_chargebacks"), F.col(f"{role}_rows")

@@ -20,7 +20,7 @@ from cardfolio.sources.tables import Source
 
 
 def _mark_heavy(details: DataFrame, by: Sequence[str], assume: Assumptions) -> DataFrame:
-    """Add ``is_heavy`` to totals per customer and ``by``, judged on all the customer's ``eligible_spend``."""
+    """Add ``is_heavy`` to totals per customer and ``by``, based on all the customer's ``eligible_spend``."""
     details = materialize(details)
     customers = details.groupBy("customer_id").agg(money(F.sum("eligible_spend")).alias("eligible_spend"))
     heavy = with_heavy_flag(customers, assume).where("is_heavy").select("customer_id", "is_heavy")

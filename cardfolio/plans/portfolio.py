@@ -41,6 +41,12 @@ class Assumptions:
     high_value_score: int = 10
     interchange_pct: Decimal = Decimal(0)
 
+    def __post_init__(self) -> None:
+        if isinstance(self.rate_pct, float) or isinstance(self.interchange_pct, float):
+            raise TypeError("Give rates as Decimal or int; a float would make the money inexact.")
+        if not self.categories or self.months < 1 or self.bins < 2:
+            raise ValueError("At least one category, one month and two score levels are needed.")
+
 
 DEFAULTS = Assumptions()
 

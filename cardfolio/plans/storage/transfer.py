@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +9,16 @@ from cardfolio.functions.dates import month_of
 from cardfolio.functions.money import or_zero, total
 from cardfolio.model import TRANSACTIONS, Field, Table
 from cardfolio.operators.constraints import ConstraintViolation
+from cardfolio.operators.joins import absent_from
 from cardfolio.operators.ranking import global_index
-from cardfolio.sources.csv_files import CHUNK_RECORDS, chunk_number, list_chunks, read_chunks, split_csv
+from cardfolio.sources.csv_files import CHUNK_RECORDS, chunk_number, count_chunks, read_chunks, split_csv
+from cardfolio.sources.scratch import materialize
 from cardfolio.sources.tables import Source, conform, read_table
 from cardfolio.sources.versions import VersionedFolder
 from cardfolio.sources.warehouse import Warehouse
 
-TRANSFERRED_CHUNKS = Table("transferred_chunks", (Field("batch_no", "bigint"),), key="batch_no")
+# A row says that all chunks through ``batch_no`` are loaded, and that their ids end at ``last_id``.
+TRANSFERRED_CHUNKS = Table("transferred_chunks", (Field("batch_no", "bigint"), Field("last_id", "bigint")), "batch_no")
 
 
 def stage_chunks(transactions: DataFrame, target: Warehouse, chunk_records: int) -> str:
@@ -27,20 +28,28 @@ def stage_chunks(transactions: DataFrame, target: Warehouse, chunk_records: int)
     return staged or split_csv(transactions, folder, F.col("id"), chunk_records)
 
 
-def load_chunks(target: Warehouse, staged: str, numbers: Sequence[int]) -> None:
-    """Load chunks under the declared schema. Rows that an interrupted load already wrote are skipped."""
-    if numbers:
-        target.insert_if_absent(TRANSACTIONS, read_chunks(target.spark, staged, TRANSACTIONS.schema, numbers))
+def _progress(target: Warehouse) -> tuple[int, int]:
+    """The last chunk that is recorded as loaded, and the highest id up to it."""
+    recorded = target.read(TRANSFERRED_CHUNKS).agg(F.max("batch_no"), F.max("last_id")).first()
+    return (0, -(2**63)) if recorded[0] is None else tuple(recorded)
+
+
+def load_chunks(target: Warehouse, staged: str, numbers: range) -> None:
+    """Load chunks under the declared schema, skipping the rows that an interrupted load already wrote.
+
+    Chunks ascend by id, so only rows beyond the last recorded id can be such leftovers.
+    """
+    rows = read_chunks(target.spark, staged, TRANSACTIONS.schema, numbers)
+    stored = target.read(TRANSACTIONS)
+    if stored.inputFiles():
+        _, last_id = _progress(target)
+        rows = absent_from(rows, materialize(stored.where(F.col("id") >= last_id).select("id")), "id")
+    target.append_rows(TRANSACTIONS, rows)
 
 
-def load_unrecorded_chunks(target: Warehouse, staged: str) -> list[int]:
-    """Load, then record, the staged chunks that are not recorded yet; return their numbers."""
-    listed = target.spark.range(1, len(list_chunks(target.spark, staged)) + 1, numPartitions=1).toDF("batch_no")
-    pending = target.unstored(TRANSFERRED_CHUNKS, listed)
-    numbers = sorted(row.batch_no for row in pending.collect())
-    load_chunks(target, staged, numbers)
-    target.append_rows(TRANSFERRED_CHUNKS, pending)
-    return numbers
+def unrecorded_chunks(target: Warehouse, staged: str) -> range:
+    last_chunk, _ = _progress(target)
+    return range(last_chunk + 1, count_chunks(target.spark, staged) + 1)
 
 
 def verify_transfer(original: DataFrame, copy: DataFrame) -> None:
@@ -53,6 +62,21 @@ def verify_transfer(original: DataFrame, copy: DataFrame) -> None:
         raise ConstraintViolation(f"Row counts or checksums differ after the transfer: {found}")
 
 
+def transfer(
+    transactions: DataFrame, target: Warehouse, chunk_records: int = CHUNK_RECORDS, chunks_per_wave: int = 20_000
+) -> None:
+    """Stage, load and verify a fact table. Chunks are loaded in parallel waves, each recorded when it is done."""
+    staged = stage_chunks(transactions, target, chunk_records)
+    pending = unrecorded_chunks(target, staged)
+    for start in range(0, len(pending), chunks_per_wave):
+        wave = pending[start : start + chunks_per_wave]
+        load_chunks(target, staged, wave)
+        last_chunk = read_chunks(target.spark, staged, TRANSACTIONS.schema, wave[-1:])
+        done = last_chunk.agg(F.lit(wave[-1]).alias("batch_no"), F.max("id").alias("last_id"))
+        target.append_rows(TRANSFERRED_CHUNKS, done)
+    verify_transfer(transactions, target.read(TRANSACTIONS))
+
+
 def transfer_fact_table(
     spark: SparkSession,
     source: Source,
@@ -69,13 +93,11 @@ def transfer_fact_table(
     target = Warehouse(spark, output)
     if rehearse_stop:
         staged = stage_chunks(transactions, target, chunk_records)
-        load_chunks(target, staged, list_chunks(spark, staged)[:1])
-
-    load_unrecorded_chunks(target, stage_chunks(transactions, target, chunk_records))
-    arrived = target.read(TRANSACTIONS)
-    verify_transfer(transactions, arrived)
+        if pending := unrecorded_chunks(target, staged):
+            load_chunks(target, staged, pending[:1])
+    transfer(transactions, target, chunk_records)
 
-    checks = arrived.select(
+    checks = target.read(TRANSACTIONS).select(
         "id",
         "trnx_amt",
         month_of("trnx_date").alias("trnx_month"),

@@ -1,6 +1,6 @@
 """Typed transactions from the raw lines of handed-over CSV chunk files.
 
-Each line is judged by itself, so a damaged one never affects its neighbours. Everything here
+Each line is parsed by itself, so a damaged one never affects its neighbours. Everything here
 works on batch and streaming DataFrames alike.
 """
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardfolio.model import Table
 from cardfolio.operators.ranking import index_in_blocks
-from cardfolio.sources.filesystem import matching_paths
+from cardfolio.sources.filesystem import count_paths
 from cardfolio.sources.large_csv import csv_records
 from cardfolio.sources.scratch import materialize
 from cardfolio.sources.versions import VersionedFolder
@@ -32,7 +32,6 @@ _PARSE_OPTIONS = {
     # By default this is the NUL character, which the parser would then drop next to a quote.
     "charToEscapeQuoteEscaping": '"',
     "mode": "FAILFAST",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     # A bare empty field is always null. A marker that no field equals keeps "" as empty text.
     "nullValue": uuid.uuid4().hex,
 }
@@ -101,8 +100,8 @@ def file_number(chunk: str) -> Column:
     return F.coalesce(in_folder.try_cast("bigint"), in_name.cast("bigint"))
 
 
-def list_chunks(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(chunk.rpartition("=")[2]) for chunk in matching_paths(spark, f"{path}/batch_no=*"))
+def count_chunks(spark: SparkSession, path: str) -> int:
+    return count_paths(spark, f"{path}/batch_no=*")
 
 
 def read_chunks(spark: SparkSession, path: str, schema: str, numbers: Sequence[int] | None = None) -> DataFrame:

@@ -24,6 +24,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
+def count_paths(spark: SparkSession, pattern: str) -> int:
+    files, location = _locate(spark, pattern)
+    return len(files.globStatus(location) or [])
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.mkdirs(location)

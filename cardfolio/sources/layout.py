@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfolio.model import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Field, Table, text
-from cardfolio.sources.tables import conform
+from cardfolio.model import ACCOUNTS, CUSTOMERS, MERCHANTS, PRODUCTS, TRANSACTIONS, Field, Table, text
+from cardfolio.sources.tables import Source, conform, read_table
 from cardfolio.sources.versions import VersionedFolder
 
 
@@ -63,6 +63,14 @@ CUSTOMER_LAYOUT = Layout(
 )
 ACCOUNT_LAYOUT = Layout(ACCOUNTS, {}, ["customer_id"])
 
+LAYOUTS = (CUSTOMER_LAYOUT, ACCOUNT_LAYOUT, TRANSACTION_LAYOUT)
+
+
+def laid_out_source(spark: SparkSession, source: Source, location: str) -> Source:
+    """A source for the analyses that reads the laid-out tables at ``location`` in place of the plain ones."""
+    lists = {table.name: read_table(spark, source, table) for table in (PRODUCTS, MERCHANTS)}
+    return lists | {layout.table.name: layout.read(spark, location) for layout in LAYOUTS}
+
 
 def living_in(customers: DataFrame, country: str | None, state: str | None) -> DataFrame:
     """The laid-out customers of one country and state, read from that folder alone."""

@@ -44,11 +44,11 @@ def stream_ingest_transactions(
         in_range = F.col("feed_seq").between(*batch.agg(F.min("feed_seq"), F.max("feed_seq")).first())
         unseen = absent_from(batch, taken_in(version).where(in_range), "feed_seq")
         parents = {table: read_table(spark, source, table) for table in TRANSACTIONS.parents}
-        judged = with_violation(unseen, FEED, TRANSACTIONS, ["trnx_id"], parents).select(
+        screened = with_violation(unseen, FEED, TRANSACTIONS, ["trnx_id"], parents).select(
             *FEED.columns, F.coalesce("reason", F.lit(LANDED)).alias("outcome"), is_late().alias("is_late")
         )
-        landed.store(judged.where(F.col("outcome") == LANDED), version)
-        quarantined.store(judged.where(F.col("outcome") != LANDED), version)
+        landed.store(screened.where(F.col("outcome") == LANDED), version)
+        quarantined.store(screened.where(F.col("outcome") != LANDED), version)
 
     run_stream(read_feed(spark, source, pace), folder, write, pace, distinct=True)
     return taken_in().select("feed_seq", "trnx_id", "account_id", "trnx_amt", "trnx_date", "outcome", "is_late")

@@ -17,7 +17,7 @@ from cardfolio.sources.versions import VersionedFolder
 from cardfolio.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 # The approvals of one transaction are spread over this many join keys.
-_APPROVAL_SALTS = 8
+_APPROVAL_SALTS = 4
 
 
 def stream_current_status(

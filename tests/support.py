@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -135,9 +136,10 @@ def _stopping(owner: object, name: str, applies: Callable[..., bool]) -> Iterato
         yield
 
 
-def stopping_before_append(table: Table):
-    """Expect the job in the ``with`` block to fail just as it is about to append to a table."""
-    return _stopping(Warehouse, "append_rows", lambda warehouse, target, rows: target == table)
+def stopping_before_append(table: Table, after: int = 0):
+    """Expect the job in the ``with`` block to fail as it is about to append to a table, ``after`` so many appends."""
+    appends = itertools.count()
+    return _stopping(Warehouse, "append_rows", lambda _, target, rows: target == table and next(appends) >= after)
 
 
 def stopping_before_publish(path_part: str):

@@ -16,8 +16,9 @@ from cardfolio.operators.constraints import ConstraintViolation
 from cardfolio.plans.storage.export import export_transactions_csv, resplit_chunk_files, split_export_into_chunks
 from cardfolio.plans.storage.transfer import (
     TRANSFERRED_CHUNKS,
-    load_unrecorded_chunks,
+    transfer,
     transfer_fact_table,
+    unrecorded_chunks,
     verify_transfer,
 )
 from cardfolio.session import temporary_settings
@@ -68,6 +69,7 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path_factory, texts, li
 
 
 def test_an_unclosed_quote_fails_the_read(spark, tmp_path):
+    # A damaged file, made up for the test.
     (tmp_path / "cut.csv").write_text('id,a\n1,"whole"\n2,"cut\n3,b\n')
     with pytest.raises(Exception, match="Unclosed quote"):
         read_large_csv(spark, str(tmp_path), "id int, a string")
@@ -129,15 +131,19 @@ def test_resplit_files_start_with_the_header_and_keep_the_text(spark, awkward, t
     assert [line for file in files for line in file[1:]] == lines
 
 
-def test_a_stopped_transfer_ends_with_an_exact_copy(spark, awkward, tmp_path):
+def test_a_transfer_that_is_stopped_twice_ends_with_an_exact_copy(spark, awkward, tmp_path):
+    transactions, target = read_table(spark, awkward, TRANSACTIONS), Warehouse(spark, str(tmp_path))
     with stopping_before_append(TRANSFERRED_CHUNKS):
-        transfer_fact_table(spark, awkward, str(tmp_path), chunk_records=500)
-    totals = transfer_fact_table(spark, awkward, str(tmp_path), chunk_records=500, rehearse_stop=False)
+        transfer(transactions, target, chunk_records=500, chunks_per_wave=3)
+    with stopping_before_append(TRANSFERRED_CHUNKS, after=2):
+        transfer(transactions, target, chunk_records=500, chunks_per_wave=1)
+    staged = VersionedFolder(spark, f"{tmp_path}/staging").current()
+    assert list(unrecorded_chunks(target, staged)) == [3, 4]
 
-    assert stored_rows(tmp_path, TRANSACTIONS) == stored_rows(awkward, TRANSACTIONS)
+    for _ in range(2):
+        totals = transfer_fact_table(spark, awkward, str(tmp_path), chunk_records=500)
+        assert stored_rows(tmp_path, TRANSACTIONS) == stored_rows(awkward, TRANSACTIONS)
     assert rows_of(totals.groupBy("batch_no").sum("row_count")) == [(1, 500), (2, 500), (3, 500), (4, 300)]
-    staged = VersionedFolder(spark, f"{tmp_path}/staging").current()
-    assert load_unrecorded_chunks(Warehouse(spark, str(tmp_path)), staged) == []
 
 
 @pytest.mark.parametrize("copy", [[(1, "a")], [(1, "a"), (2, "b"), (2, "b")], [(1, "a"), (2, "B")], []])

@@ -61,7 +61,7 @@ def test_appended_transactions_are_whole_and_a_second_run_changes_nothing(spark,
     expected = stored_rows(awkward, TRANSACTIONS) + [(key, *messages[feed_seq]) for key, feed_seq in added]
     assert stored_rows(tmp_path, TRANSACTIONS) == expected
 
-    statement = f"WITH {check_sql('feed_messages.cte')} SELECT feed_seq, outcome FROM judged_messages"
+    statement = f"WITH {check_sql('feed_messages.cte')} SELECT feed_seq, outcome FROM screened_messages"
     invalid = sorted(row for row in run_sql(awkward, statement)[1] if row[1] != "landed")
     assert sorted((row["feed_seq"], row["reason"]) for row in table_rows(str(tmp_path), quarantine_of(FEED))) == invalid
 
@@ -155,7 +155,7 @@ def test_a_chunk_load_resumes_with_only_the_unfinished_chunks(spark, awkward, tm
     lines = tables["chunk_lines"]
     load_csv_chunks(spark, tables | {"chunk_lines": lines.where("batch_no < 3")}, str(tmp_path))
 
-    # If finished chunks were read again, their spoiled text would show in the counts.
+    # Damage made up for the test: if finished chunks were read again, it would show in the counts.
     spoiled = lines.selectExpr("line_id", "batch_no", "if(batch_no < 3, 'spoiled', raw_line) AS raw_line")
     with stopping_before_append(stop_at):
         load_csv_chunks(spark, tables | {"chunk_lines": spoiled}, str(tmp_path))

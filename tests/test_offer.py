@@ -89,6 +89,12 @@ def test_every_assumption_can_be_changed(spark, by_hand):
     ]
 
 
+@pytest.mark.parametrize("choice", [{"rate_pct": 2.5}, {"categories": ()}, {"months": 0}, {"bins": 1}])
+def test_senseless_assumptions_are_refused(choice):
+    with pytest.raises((TypeError, ValueError)):
+        Assumptions(**choice)
+
+
 def test_interchange_counts_as_revenue(spark, by_hand):
     report = portfolio_report(spark, by_hand, replace(YEAR_END, interchange_pct=Decimal(2)))
     assert as_text(report.where("is_total").drop("cannibalized_share")) == [

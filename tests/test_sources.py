@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardfolio.jobs import JOBS
-from cardfolio.model import ACCOUNTS, CUSTOMERS, INPUT_TABLES, PRODUCTS, TRANSACTIONS
+from cardfolio.model import PRODUCTS
 from cardfolio.plans.portfolio import dated_within
 from cardfolio.session import temporary_settings
 from cardfolio.sources.keyed_table import KeyedTable
-from cardfolio.sources.layout import ACCOUNT_LAYOUT, CUSTOMER_LAYOUT, TRANSACTION_LAYOUT, living_in
+from cardfolio.sources.layout import CUSTOMER_LAYOUT, LAYOUTS, TRANSACTION_LAYOUT, laid_out_source, living_in
 from cardfolio.sources.scratch import scratch_folder, scratch_scope
 from cardfolio.sources.tables import literal_rows, read_table
 from cardfolio.sources.versions import VersionedFolder
@@ -98,13 +98,13 @@ def test_warehouse_tables_are_typed_visible_to_sql_and_found_again(spark, tmp_pa
 def laid_out(spark, awkward, tmp_path_factory):
     location = tmp_path_factory.mktemp("layout")
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        for layout in (TRANSACTION_LAYOUT, CUSTOMER_LAYOUT, ACCOUNT_LAYOUT):
+        for layout in LAYOUTS:
             layout.write(read_table(spark, awkward, layout.table).limit(3), str(location))
             layout.write(read_table(spark, awkward, layout.table), str(location))
     return str(location)
 
 
-@pytest.mark.parametrize("layout", [TRANSACTION_LAYOUT, CUSTOMER_LAYOUT, ACCOUNT_LAYOUT], ids=lambda l: l.table.name)
+@pytest.mark.parametrize("layout", LAYOUTS, ids=lambda layout: layout.table.name)
 def test_a_layout_replaces_the_earlier_one_and_keeps_every_row_in_order(spark, awkward, laid_out, layout):
     stored = layout.read(spark, laid_out)
     assert rows_of(stored, *layout.table.columns) == stored_rows(awkward, layout.table)
@@ -129,8 +129,6 @@ def test_one_state_is_read_from_its_own_folder(spark, laid_out, state):
 
 
 def test_jobs_run_on_laid_out_tables_given_as_dataframes(spark, awkward, laid_out):
-    source = {table.name: read_table(spark, awkward, table) for table in INPUT_TABLES}
-    for table, layout in ((TRANSACTIONS, TRANSACTION_LAYOUT), (CUSTOMERS, CUSTOMER_LAYOUT), (ACCOUNTS, ACCOUNT_LAYOUT)):
-        source[table.name] = layout.read(spark, laid_out)
+    source = laid_out_source(spark, awkward, laid_out)
     for job in ("cashback_cannibalization", "account_spend_trend", "export_transactions_csv"):
         assert_matches_sql(JOBS[job](spark, source), job, awkward)
