@@ -10,11 +10,19 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal, InvalidOperation
 
 from cardfolio.jobs import JOBS
 from cardfolio.session import start_session
 
 
+def _decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"not a number: {text}") from None
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
@@ -23,7 +31,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     elif typing.get_origin(kind):
         form = {"type": typing.get_args(kind)[0], "nargs": "+"}
     else:
-        form = {"type": date.fromisoformat if kind is date else kind}
+        form = {"type": {date: date.fromisoformat, Decimal: _decimal}.get(kind, kind)}
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **form)
 
 
@@ -38,6 +46,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, default in _defaults(job).items():
         if dataclasses.is_dataclass(default):
             _add_options(parser, type(default))
+            parser.description += f"\n\n{inspect.getdoc(type(default))}"
         else:
             _add_option(parser, name, kinds[name], default)
 
@@ -58,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.add_argument("--source", default=".", help="folder that holds <table>.parquet for each input table")
         command.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
         command.add_argument("--show", type=int, default=20, help="number of result rows to show")
@@ -74,4 +84,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
-        result.show(options.show, truncate=False)
+        result.orderBy(result.columns).show(options.show, truncate=False)

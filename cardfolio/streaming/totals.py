@@ -140,5 +140,5 @@ def stream_customer_rfm(
 
     feed = read_feed(spark, source, pace)
     purchases = approved(feed).select("trnx_id", "feed_seq", "account_id", "trnx_date", "amount")
-    run_stream(purchases.dropna(), folder, write, pace)
+    run_stream(purchases.dropna(), folder, write, pace, distinct=True)
     return customers.read()
