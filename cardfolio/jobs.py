@@ -64,61 +64,29 @@ from cardfolio.streaming.totals import stream_customer_rfm, stream_daily_offer_c
 from cardfolio.streaming.velocity import stream_card_velocity
 
 _ALL = (
-    # Synthetic portfolio
-    build_warehouse,
-    seed_dimensions,
-    populate_transactions_per_account,
-    populate_transactions_fixed_volume,
-    # Export, transfer and layout
-    export_transactions_csv,
-    split_export_into_chunks,
-    resplit_chunk_files,
-    layout_transactions,
-    layout_dimensions,
-    transfer_fact_table,
-    # Loads
-    insert_products_if_absent,
-    append_new_transactions,
-    refresh_warehouse,
-    read_chunk_records,
-    load_csv_chunks,
-    onboard_signups,
-    merge_transaction_updates,
-    refresh_monthly_summary,
-    # Audits
-    audit_column_types,
-    reconcile_chunks_with_fact,
-    audit_primary_keys,
-    audit_foreign_keys,
-    audit_unique_account_numbers,
-    table_row_counts,
-    profile_transaction_columns,
-    audit_transaction_consistency,
-    audit_duplicate_batches,
-    find_double_charges,
     # The cashback offer
-    cashback_cap_scenarios,
-    growth_only_offer_cost,
+    cashback_cannibalization,
+    portfolio_report,
+    monthly_cannibalization,
+    cannibalization_sensitivity,
     baseline_spend,
     spend_distribution,
     heavy_spenders,
     spend_concentration,
     top_spenders_per_state,
-    cashback_cannibalization,
-    portfolio_report,
-    monthly_cannibalization,
-    cannibalization_sensitivity,
     offer_holdout_sample,
     cashback_top_up_cost,
     customer_profitability,
+    cashback_cap_scenarios,
+    growth_only_offer_cost,
     # Customers
-    regional_segments,
-    demographic_spend_cube,
-    linked_customer_groups,
     rfm_metrics,
     rfm_scores,
     value_segments,
     segment_migration,
+    regional_segments,
+    demographic_spend_cube,
+    linked_customer_groups,
     monthly_rfm_snapshots,
     # Accounts
     spending_bursts,
@@ -129,15 +97,47 @@ _ALL = (
     account_cohort_activity,
     indexed_account_profiles,
     # Spending
+    enrich_transactions,
+    categorize_trailing_spend,
     merchant_affinity,
     frequent_merchant_sets,
     spend_by_zip_region,
     category_spend_year_over_year,
     ticket_percentiles,
-    enrich_transactions,
-    categorize_trailing_spend,
     merchant_catalog,
     status_rates_by_merchant,
+    # Synthetic portfolio
+    build_warehouse,
+    seed_dimensions,
+    populate_transactions_per_account,
+    populate_transactions_fixed_volume,
+    # Export, transfer and layout
+    export_transactions_csv,
+    split_export_into_chunks,
+    resplit_chunk_files,
+    layout_transactions,
+    layout_dimensions,
+    transfer_fact_table,
+    # Loads
+    insert_products_if_absent,
+    append_new_transactions,
+    refresh_warehouse,
+    read_chunk_records,
+    load_csv_chunks,
+    onboard_signups,
+    merge_transaction_updates,
+    refresh_monthly_summary,
+    # Audits
+    audit_primary_keys,
+    audit_foreign_keys,
+    audit_unique_account_numbers,
+    audit_column_types,
+    reconcile_chunks_with_fact,
+    table_row_counts,
+    profile_transaction_columns,
+    audit_transaction_consistency,
+    audit_duplicate_batches,
+    find_double_charges,
     # Estimates
     approx_rfm_cutoffs,
     approx_busiest_keys,
@@ -145,7 +145,6 @@ _ALL = (
     approx_active_customers,
     approx_rolling_reach,
     # Models
-    unusual_transactions,
     chargeback_risk,
     rfm_clusters,
     lapse_risk,
@@ -154,6 +153,7 @@ _ALL = (
     spend_tier_persistence,
     merchant_recommendations,
     incremental_spend_estimate,
+    unusual_transactions,
     # Streams
     stream_ingest_transactions,
     stream_load_chunk_files,

@@ -7,13 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardfolio.functions.csv_text import TOO_LONG
-from cardfolio.model import Table
+from cardfolio.functions.csv_text import OVERFLOW, TOO_LONG, UNPARSABLE, misfit_reason, parse_value
+from cardfolio.model import Field, Table
 from cardfolio.operators.joins import absent_from, fits_broadcast, lookup, union_all
 from cardfolio.sources.scratch import materialize
 
 NULL_KEY = "null_key"
 
+_VERDICTS = ("nulls", TOO_LONG, UNPARSABLE, OVERFLOW, "valid")
+
 
 class ConstraintViolation(Exception):
     """Stored data breaks a rule that the job relies on or was meant to establish."""
@@ -39,6 +41,31 @@ def audit_foreign_key(rows: DataFrame, parent: DataFrame, column: str) -> DataFr
     return used.join(parent.select(column), column, "left_anti")
 
 
+def audit_types(texts: DataFrame, table: Table, where: Column | bool = True) -> DataFrame:
+    """Per column of a table read as text, how many values are null, too long, unparsable, overflowing or valid.
+
+    Only rows that meet ``where`` are counted.
+    """
+
+    def verdict(field: Field) -> Column:
+        text = field.name
+        if_set = f"IF({parse_value(text, field)} IS NULL, {misfit_reason(text, field)}, 'valid')"
+        return F.expr(f"IF({text} IS NULL, 'nulls', {if_set}) AS {text}")
+
+    # Rows share few combinations of verdicts, so they are counted before being split by column.
+    patterns = (
+        texts.select(F.lit(where).alias("counts"), *map(verdict, table.fields))
+        .groupBy(table.columns)
+        .agg(F.count_if("counts").alias("rows"))
+        .unionByName(texts.sparkSession.sql("SELECT 0L AS rows"), allowMissingColumns=True)
+    )
+    return (
+        patterns.unpivot("rows", table.columns, "column_name", "verdict")
+        .groupBy("column_name")
+        .agg(*(F.sum(F.when(F.col("verdict") == name, F.col("rows")).otherwise(0)).alias(name) for name in _VERDICTS))
+    )
+
+
 def describe_values(offenders: DataFrame, table: Table, column: str, value_name: str = "value") -> DataFrame:
     """An audit's findings in a form that is the same for all tables and columns."""
     return offenders.select(

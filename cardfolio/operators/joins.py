@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardfolio.session import shuffle_partitions
+from cardfolio.sources.tables import literal_rows
 
 # Share of rows looked at to find the hot keys. It shapes the plan only, never the result.
 _PROBE_SHARE = 0.01
 
+# A hot key is cut into pieces of an eighth of a partition, so pieces that land together do little harm.
+_SALTS_PER_PARTITION = 8
+
 
 def as_list(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -32,12 +36,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(plan.stats().sizeInBytes())) <= limit and "Generate " not in plan.treeString()
 
 
-def _hot_fingerprints(rows: DataFrame, fingerprint: Column, partitions: int) -> list[int]:
-    """The keys that would fill over half a shuffle partition; there are under two per partition."""
-    probe = rows.select(fingerprint.alias("key")).sample(fraction=_PROBE_SHARE, seed=0)
-    largest = probe.rollup("key").count().orderBy(F.desc("count")).limit(2 * partitions + 1).collect()
-    probed = max((row["count"] for row in largest), default=0)
-    return [row["key"] for row in largest if row["key"] is not None and row["count"] * 2 * partitions > probed]
+def _hot_keys(rows: DataFrame, fingerprint: Column) -> list[Row]:
+    """The keys that would fill over half a shuffle partition, each with the number of salts it needs.
+
+    There are fewer than two such keys per partition, and fewer than ten salts per partition in all.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = rows.select(fingerprint.alias("key")).sample(fraction=_PROBE_SHARE, seed=0).groupBy("key").count()
+    filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
+    return counts.where(filled > 0.5).select("key", F.ceil(filled * _SALTS_PER_PARTITION)).collect()
 
 
 def lookup(
@@ -51,7 +58,7 @@ def lookup(
     """Join many ``rows`` to a ``table`` that has few rows per key.
 
     A table of a checked, small size is broadcast. Otherwise rows with a hot key, null
-    included, are salted over all partitions by their ``spread_by`` columns, and only those
+    included, are salted by their ``spread_by`` columns in proportion to their number, and only those
     keys' table rows are replicated. Finding them reads the key columns of ``rows`` once
     more, so ``rows`` should be a scan or a stored result.
     """
@@ -61,15 +68,20 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    partitions = shuffle_partitions(rows.sparkSession)
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = _hot_fingerprints(rows, fingerprint, partitions)
+    hot = _hot_keys(rows, fingerprint)
     if not hot:
         return rows.join(table, keys, how)
 
-    salts = F.when(fingerprint.isin(hot), partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*as_list(spread_by)), salts).cast("int"))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salt_counts = F.broadcast(literal_rows(rows.sparkSession, "_key bigint, _salts bigint", hot))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_key", fingerprint).join(salt_counts, "_key", "left")
+        return counted.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.xxhash64(*as_list(spread_by)), salts))
+    replicated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 

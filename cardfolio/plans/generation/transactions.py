@@ -140,10 +140,10 @@ def _append_batch(portfolio: Portfolio, output: str | None, slots: DataFrame, re
     """Append the transactions of the slots that the table lacks, and return those of all slots."""
     warehouse = Warehouse(portfolio.spark, output)
     stored = warehouse.read(TRANSACTIONS)
-    if stored.inputFiles():
-        missing = assign_ids(materialize(absent_from(slots, stored, "trnx_id")), "position", stored)
-    else:
+    if stored.isEmpty():
         missing = slots.withColumnRenamed("position", "id")
+    else:
+        missing = assign_ids(materialize(absent_from(slots, stored, "trnx_id")), "position", stored)
     warehouse.append_rows(TRANSACTIONS, fill_slots(missing, portfolio.merchants, recipe))
     return fill_slots(slots, portfolio.merchants, recipe).select("n", *TRANSACTIONS.columns[1:])
 

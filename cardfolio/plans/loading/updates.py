@@ -95,7 +95,8 @@ def refresh_monthly_summary(spark: SparkSession, source: Source, output: str | N
 
     The first run summarizes the fact table. Every run then records which feed transactions are
     new, and rewrites only the months that they fall in. ``added`` counts the rows that came
-    from the feed, and ``refreshed`` marks the months that have any.
+    from the feed, and ``refreshed`` marks the months that have any. A transaction that is already
+    in the fact table is not new, so run this before the same feed is appended there.
     """
     folder = output_folder(spark, output)
     facts = read_table(spark, source, TRANSACTIONS)

@@ -87,8 +87,9 @@ def chargeback_risk(
     is_recent = F.col("trnx_date") > F.date_sub(portfolio.as_of, horizon_days)
 
     records = TrackRecords.of(settled.where(~is_recent))
-    cells = records.with_features(settled.where(~is_recent), are_history=True).groupBy("is_chargeback", *_FEATURES)
-    model = fit_linear_model(cells.count(), _FEATURES, F.col("is_chargeback"), BINOMIAL, weight=F.col("count"))
+    history = records.with_features(settled.where(~is_recent), are_history=True)
+    cells = materialize(history.groupBy("is_chargeback", *_FEATURES).count())
+    model = fit_linear_model(cells, _FEATURES, F.col("is_chargeback"), BINOMIAL, weight=F.col("count"))
 
     def save(path: str) -> None:
         model.save(spark, f"{path}/coefficients")

@@ -5,43 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfolio.functions.csv_text import OVERFLOW, TOO_LONG, UNPARSABLE, misfit_reason, parse_value
 from cardfolio.model import CHUNK_LINES, TRANSACTIONS, Field
+from cardfolio.operators.constraints import audit_types
 from cardfolio.operators.joins import lookup
 from cardfolio.sources.chunk_lines import good_records, parse_records, split_records
 from cardfolio.sources.scratch import materialize
 from cardfolio.sources.tables import Source, read_table
 
-_VERDICTS = ("nulls", TOO_LONG, UNPARSABLE, OVERFLOW, "valid")
-
 _IDS_PER_BLOCK = 2**16
 
 
-def _verdict(field: Field) -> Column:
-    text = field.name
-    if_set = f"IF({parse_value(text, field)} IS NULL, {misfit_reason(text, field)}, 'valid')"
-    return F.expr(f"IF({text} IS NULL, 'nulls', {if_set}) AS {text}")
-
-
 def audit_column_types(spark: SparkSession, source: Source) -> DataFrame:
     """Per transaction column, how many raw CSV values are null, too long, unparsable, overflowing or valid.
 
     Lines that are not CSV records of the right width are left out.
     """
-    columns = TRANSACTIONS.columns
-    # Records share few combinations of verdicts, so they are counted before being split by column.
-    patterns = (
-        split_records(read_table(spark, source, CHUNK_LINES))
-        .select("is_csv", *map(_verdict, TRANSACTIONS.fields))
-        .groupBy(columns)
-        .agg(F.count_if("is_csv").alias("count"))
-        .unionByName(spark.sql("SELECT 0L AS count"), allowMissingColumns=True)
-    )
-    return (
-        patterns.unpivot("count", columns, "column_name", "verdict")
-        .groupBy("column_name")
-        .agg(*(F.sum(F.when(F.col("verdict") == name, F.col("count")).otherwise(0)).alias(name) for name in _VERDICTS))
-    )
+    return audit_types(split_records(read_table(spark, source, CHUNK_LINES)), TRANSACTIONS, where=F.col("is_csv"))
 
 
 def _comparable(name: str, field: Field) -> Column:

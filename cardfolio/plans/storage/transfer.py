@@ -41,7 +41,7 @@ def load_chunks(target: Warehouse, staged: str, numbers: range) -> None:
     """
     rows = read_chunks(target.spark, staged, TRANSACTIONS.schema, numbers)
     stored = target.read(TRANSACTIONS)
-    if stored.inputFiles():
+    if not stored.isEmpty():
         _, last_id = _progress(target)
         rows = absent_from(rows, materialize(stored.where(F.col("id") >= last_id).select("id")), "id")
     target.append_rows(TRANSACTIONS, rows)

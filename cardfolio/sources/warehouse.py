@@ -75,7 +75,7 @@ class Warehouse:
     def unstored(self, table: Table, rows: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:
         """Those rows, unique by ``key`` (by default the table's), that the table lacks."""
         stored = self.read(table)
-        return absent_from(rows, stored, key or table.key) if stored.inputFiles() else rows
+        return rows if stored.isEmpty() else absent_from(rows, stored, key or table.key)
 
     def insert_if_absent(self, table: Table, rows: DataFrame, key: str | Sequence[str] | None = None) -> None:
         """Append the ``unstored`` rows; stored rows win."""

@@ -2,5 +2,6 @@
 
 Messages come at least once, out of order and with no bound on lateness, so no job drops
 anything behind a watermark: the result is the same however the feed is cut into batches.
-Each job keeps its checkpoint and tables in ``<output>/<job>`` and resumes from there.
+Each job keeps its checkpoint and tables in ``<output>/<job>`` and resumes from there. They
+belong together: the tables are versioned by the checkpoint's batch numbers.
 """

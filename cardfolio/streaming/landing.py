@@ -12,6 +12,7 @@ from cardfolio.operators.dedup import first_per_key
 from cardfolio.operators.joins import absent_from
 from cardfolio.sources.chunk_lines import good_records, parse_records
 from cardfolio.sources.csv_files import file_number
+from cardfolio.sources.filesystem import create_folder
 from cardfolio.sources.keyed_table import KeyedTable
 from cardfolio.sources.scratch import output_folder
 from cardfolio.sources.tables import Source, read_table
@@ -62,12 +63,13 @@ def _lines_of_csv_files(spark: SparkSession, folder: str, pace: Pace) -> DataFra
 
 
 def _lines_of_table(lines: DataFrame, folder: str, pace: Pace) -> DataFrame:
-    """A table of lines as a stream of files by chunk, which keep each line's own ``line_id``."""
+    """Stage a table's new lines as files by chunk, which keep each line's own ``line_id``, and stream those."""
     spark = lines.sparkSession
-    in_order = lines.repartitionByRange("batch_no", "line_id")
-    writer = in_order.withColumn("chunk", F.col("batch_no")).write.partitionBy("chunk")
-    staged = VersionedFolder(spark, folder).publish(writer.parquet, number=1)
-    return paced_reader(spark, pace).schema(CHUNK_LINES.schema).parquet(staged, recursiveFileLookup=True)
+    create_folder(spark, folder)
+    staged = spark.read.schema(CHUNK_LINES.schema).parquet(folder, recursiveFileLookup=True)
+    new = absent_from(lines, staged, "line_id").repartitionByRange("batch_no", "line_id")
+    new.withColumn("chunk", F.col("batch_no")).write.mode("append").partitionBy("chunk").parquet(folder)
+    return paced_reader(spark, pace).schema(CHUNK_LINES.schema).parquet(folder, recursiveFileLookup=True)
 
 
 def stream_load_chunk_files(

@@ -8,13 +8,15 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardfolio.model import ACCOUNTS, CUSTOMERS, MERCHANTS, PRODUCTS, TRANSACTIONS
 from cardfolio.operators.constraints import ConstraintViolation
 from cardfolio.plans.generation.build import build_warehouse
-from cardfolio.plans.generation.catalogs import STANDARD
+from cardfolio.plans.generation.catalogs import STANDARD, standard_merchants
 from cardfolio.plans.generation.dimensions import generate_holders, seed_dimensions, seed_warehouse
 from cardfolio.plans.generation.transactions import (
+    fill_slots,
     populate_transactions_fixed_volume,
     populate_transactions_per_account,
     slots_by_stride,
@@ -157,6 +159,21 @@ def test_the_deal_holds_for_any_number_of_accounts(spark, accounts, total):
     assert rows_of(slots_by_stride(table, total), "n", "account_id") == expected
 
 
+def test_the_mix_at_30_000_accounts_and_800_000_transactions(spark):
+    accounts = generate_holders(spark, 30_000)
+    assert rows_of(accounts.groupBy("product_code").count()) == [(101, 12_000), (102, 7500), (103, 3900), (104, 6600)]
+
+    rows = fill_slots(slots_by_stride(accounts, 800_000), standard_merchants(spark))
+    assert rows_of(rows.groupBy("status").agg(F.count("*"), F.sum("fees"))) == [
+        ("APPROVED", 640_000, 0),
+        ("CHARGEBACK_PROCESSED", 32_000, 1_248_000),
+        ("DECLINED", 112_000, 1_248_000),
+        ("DUPLICATE_BATCH", 16_000, 624_000),
+    ]
+    per_account = rows.groupBy("account_id").agg(F.count("*").alias("size"))
+    assert rows_of(per_account.groupBy("size").count()) == [(26, 10_000), (27, 20_000)]
+
+
 def test_batches_continue_the_ids_and_reruns_add_nothing(spark, awkward, tmp_path):
     add_file(tmp_path, TRANSACTIONS, [{"id": 2**33}])
     first = rows_of(populate_transactions_per_account(spark, awkward, str(tmp_path)))

@@ -152,8 +152,10 @@ def test_everyone_gets_all_their_picks_even_from_codes_outside_the_model(spark,
     assert {len(codes) for codes in picks.values()} >= {1, 3}
 
 
-def test_clusters_are_tight_ordered_repeatable_and_stored(spark, large, tmp_path):
-    result = rfm_clusters(spark, large, str(tmp_path))
+@pytest.mark.parametrize("tables", ["large", "awkward"])
+def test_clusters_are_tight_ordered_repeatable_and_stored(spark, request, tmp_path, tables):
+    source = request.getfixturevalue(tables)
+    result = rfm_clusters(spark, source, str(tmp_path))
     frame = result.toPandas().astype({"monetary": float})
     points = pd.concat([frame.recency, np.log(frame.frequency), np.log1p(frame.monetary.clip(0))], axis=1)
     points = (points - points.mean()) / points.std(ddof=0)
@@ -163,7 +165,7 @@ def test_clusters_are_tight_ordered_repeatable_and_stored(spark, large, tmp_path
 
     model = ClusterModel.load(spark, VersionedFolder(spark, f"{tmp_path}/cluster_model").current())
     assert result.where(model.cluster() != F.col("cluster")).isEmpty()
-    assert rows_of(rfm_clusters(spark, with_another_future(spark, large, 0))) == rows_of(result)
+    assert rows_of(rfm_clusters(spark, with_another_future(spark, source, 0))) == rows_of(result)
 
 
 @pytest.mark.parametrize(("spends", "clusters"), [([], []), ([5, 5], [1, 1]), ([90, -4, 0, 90], [2, 1, 1, 2])])
@@ -223,6 +225,18 @@ def test_matching_recovers_a_planted_effect_that_a_plain_comparison_overstates(s
         assert row.extra_spend_per_point == pytest.approx(10, abs=0.3) and row.is_significant
 
 
+def test_matching_accounts_for_every_cardholder_despite_missing_values(spark, awkward):
+    statement = """
+        SELECT count(DISTINCT customer_id)
+        FROM dim_accounts JOIN dim_customers USING (customer_id) JOIN dim_products USING (product_code), reporting
+        WHERE cashback_pct IS NOT NULL AND coalesce(account_start_date <= as_of - INTERVAL 12 MONTH, true)
+          AND coalesce(account_end_date > as_of - INTERVAL 12 MONTH, true)
+    """
+    estimates = incremental_spend_estimate(spark, awkward).collect()
+    assert [(sum(sum(row[1:4]) for row in estimates),)] == sql_rows(awkward, statement)
+    assert all((row.extra_spend is None) == (row.high_rate_customers == 0) for row in estimates)
+
+
 def test_only_departures_from_the_own_accounts_habits_are_flagged(spark, no_broadcast, tmp_path):
     def purchase(account, amount, merchant="food", hour=12, zipcode="10001"):
         return {

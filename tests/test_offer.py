@@ -7,14 +7,14 @@ from decimal import Decimal
 
 import pytest
 
-from cardfolio.model import INPUT_TABLES
+from cardfolio.model import CUSTOMERS, INPUT_TABLES
 from cardfolio.plans.customers.rfm import rfm_metrics, rfm_scores, value_segments
 from cardfolio.plans.offer.baseline import heavy_spenders
 from cardfolio.plans.offer.cannibalization import cashback_cannibalization, portfolio_report
 from cardfolio.plans.offer.holdout import assign_arms, offer_holdout_sample
 from cardfolio.plans.portfolio import Assumptions
 from cardfolio.sources.tables import read_table
-from tests.support import rows_of, write_source
+from tests.support import rows_of, stored_rows, write_source
 
 YEAR_END = Assumptions(as_of=date(2025, 12, 31))
 
@@ -102,17 +102,19 @@ def test_interchange_counts_as_revenue(spark, by_hand):
     ]
 
 
-def test_the_holdout_is_an_exact_tenth_of_each_stratum_however_rows_are_divided(spark, medium):
-    arms = rows_of(offer_holdout_sample(spark, medium))
-    scores = dict(rows_of(heavy_spenders(spark, medium), "customer_id", "score"))
-    assert len(arms) == 500
+@pytest.mark.parametrize("tables", ["medium", "awkward"])
+def test_the_holdout_is_an_exact_tenth_of_each_stratum_however_rows_are_divided(spark, request, tables):
+    source = request.getfixturevalue(tables)
+    arms = rows_of(offer_holdout_sample(spark, source))
+    scores = dict(rows_of(heavy_spenders(spark, source), "customer_id", "score"))
+    assert [row[0] for row in arms] == [row[0] for row in stored_rows(source, CUSTOMERS)]
     assert all(stratum == scores.get(customer, 0) for customer, stratum, _ in arms)
 
     sizes = Counter(stratum for _, stratum, _ in arms)
     controls = Counter(stratum for _, stratum, arm in arms if arm == "control")
-    assert controls == {stratum: size // 10 for stratum, size in sizes.items()}
+    assert controls == Counter({stratum: size // 10 for stratum, size in sizes.items()})
 
-    shuffled = {table.name: read_table(spark, medium, table).repartition(5) for table in INPUT_TABLES}
+    shuffled = {table.name: read_table(spark, source, table).repartition(5) for table in INPUT_TABLES}
     assert rows_of(offer_holdout_sample(spark, shuffled)) == arms
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 from itertools import accumulate, combinations_with_replacement
@@ -14,6 +15,7 @@ from cardfolio.operators.constraints import (
     ConstraintViolation,
     audit_foreign_key,
     audit_primary_key,
+    audit_types,
     audit_unique,
     enforce_constraints,
 )
@@ -25,6 +27,7 @@ from cardfolio.operators.ranking import assign_ids, global_index, index_in_block
 from cardfolio.operators.regression import BINOMIAL, GAUSSIAN, LinearModel, fit_linear_model
 from cardfolio.operators.subtotals import rollup_levels
 from cardfolio.session import temporary_settings
+from cardfolio.sources.csv_files import text_schema
 from cardfolio.sources.tables import literal_rows
 from tests.support import ordered, physical_plan, rows_of
 
@@ -53,9 +56,13 @@ def test_lookup_spreads_hot_and_null_keys(spark, skewed, no_broadcast):
         assert largest_partition(joined) < 60_000 / 4
 
 
-def test_lookup_broadcasts_only_a_small_table(spark, skewed):
-    assert "Broadcast" in physical_plan(lookup(skewed, spark.range(10).toDF("k"), "k", spread_by="id"))
-    assert "Broadcast" not in physical_plan(lookup(skewed, spark.range(10**9).toDF("k"), "k", spread_by="id"))
+def test_lookup_broadcasts_a_small_table_but_of_a_large_one_only_the_hot_keys(spark, skewed):
+    def joins(table_size):
+        plan = physical_plan(lookup(skewed, spark.range(table_size).toDF("k"), "k", spread_by="id"))
+        return set(re.findall(r"(\w+Join) \[(\w+)#", plan))
+
+    assert joins(10) == {("BroadcastHashJoin", "k")}
+    assert joins(10**9) == {("SortMergeJoin", "k"), ("BroadcastHashJoin", "_key")}
 
 
 def test_a_small_batch_is_checked_against_a_large_table(spark):
@@ -175,6 +182,17 @@ def test_enforcement_names_the_offender(spark, second_account, complaint):
         enforce_constraints({table: literal_rows(spark, table.schema, values) for table, values in rows.items()})
 
 
+def test_types_can_be_audited_for_any_table(spark):
+    texts = literal_rows(spark, text_schema(PRODUCTS), [("101", "n" * 101, "1e3", "1000.00"), ("1.0", "é" * 100, "5")])
+    assert rows_of(audit_types(texts, PRODUCTS)) == [
+        ("apr", 1, 0, 0, 1, 0),
+        ("cashback_pct", 2, 0, 0, 0, 0),
+        ("credit_line", 0, 0, 1, 0, 1),
+        ("product_code", 0, 0, 1, 0, 1),
+        ("product_name", 0, 1, 0, 0, 1),
+    ]
+
+
 def test_a_linear_model_recovers_its_coefficients_and_survives_storage(spark, tmp_path):
     examples = spark.range(200).selectExpr("id % 7 AS x", "id % 11 AS y", "1 AS constant")
     model = fit_linear_model(examples, ["x", "y", "constant"], F.expr("3 + 2 * x - y"), GAUSSIAN)

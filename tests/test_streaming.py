@@ -9,6 +9,7 @@ import pytest
 
 from cardfolio.jobs import JOBS
 from cardfolio.model import CHUNK_LINES, FEED
+from cardfolio.sources.tables import read_table
 from cardfolio.sources.versions import VersionedFolder
 from cardfolio.streaming.landing import stream_load_chunk_files
 from cardfolio.streaming.runner import Pace
@@ -143,3 +144,9 @@ def test_csv_files_may_arrive_in_any_order_across_a_stop(spark, medium, tmp_path
     report = JOBS["load_csv_chunks"](spark, medium)
     assert rows_of(malformed.groupBy("batch_no").count()) == rows_of(report, "batch_no", "malformed")
     assert {row[1:] for row in rows_of(malformed)} <= {row[1:] for row in lines}
+
+
+def test_chunks_added_to_the_table_of_lines_are_picked_up(spark, awkward, tmp_path):
+    later_chunks = read_table(spark, awkward, CHUNK_LINES).where("batch_no > 1")
+    stream_load_chunk_files(spark, {CHUNK_LINES.name: later_chunks}, str(tmp_path))
+    assert_matches_sql(stream_load_chunk_files(spark, awkward, str(tmp_path)), "stream_load_chunk_files", awkward)
