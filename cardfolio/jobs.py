@@ -41,7 +41,7 @@ from cardfolio.plans.offer.cannibalization import (
     monthly_cannibalization,
     portfolio_report,
 )
-from cardfolio.plans.offer.holdout import offer_holdout_sample
+from cardfolio.plans.offer.holdout import measured_offer_uplift, offer_holdout_sample
 from cardfolio.plans.offer.profitability import cashback_top_up_cost, customer_profitability
 from cardfolio.plans.quality.chunks import audit_column_types, reconcile_chunks_with_fact
 from cardfolio.plans.quality.keys import audit_foreign_keys, audit_primary_keys, audit_unique_account_numbers
@@ -75,6 +75,7 @@ _ALL = (
     spend_concentration,
     top_spenders_per_state,
     offer_holdout_sample,
+    measured_offer_uplift,
     cashback_top_up_cost,
     customer_profitability,
     cashback_cap_scenarios,

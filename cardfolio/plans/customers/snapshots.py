@@ -63,6 +63,18 @@ def rfm_snapshots(portfolio: Portfolio, month_ends: Sequence[date]) -> DataFrame
     )
 
 
+def _history(spark: SparkSession, output: str) -> VersionedFolder:
+    return VersionedFolder(spark, f"{output}/rfm_history")
+
+
+def read_rfm_history(spark: SparkSession, output: str) -> DataFrame:
+    """All stored snapshots. A filter on ``snapshot_date`` reads only that snapshot's files."""
+    reader = spark.read.schema(_SCHEMA)
+    backfills = [reader.parquet(path) for path in _history(spark, output).versions().values()]
+    stored = union_all(backfills or [reader.parquet()])
+    return stored.select("snapshot_date", "customer_id", "recency", "frequency", "monetary", "segment")
+
+
 def _stored_dates(history: VersionedFolder) -> set[date]:
     return {
         date.fromisoformat(partition.rpartition("=")[2])
@@ -80,11 +92,9 @@ def monthly_rfm_snapshots(
     left alone, so a rerun adds only the missing ones.
     """
     portfolio = Portfolio(spark, source, assume)
-    history = VersionedFolder(spark, f"{output_folder(spark, output)}/rfm_history")
+    folder = output_folder(spark, output)
+    history = _history(spark, folder)
     missing = sorted(set(month_ends_before(portfolio.last_day, snapshots)) - _stored_dates(history))
     if missing:
         history.publish(rfm_snapshots(portfolio, missing).write.partitionBy("snapshot_date").parquet)
-
-    reader = spark.read.schema(_SCHEMA)
-    stored = union_all([reader.parquet(path) for path in history.versions().values()] or [reader.parquet()])
-    return stored.select("snapshot_date", "customer_id", "recency", "frequency", "monetary", "segment")
+    return read_rfm_history(spark, folder)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfolio.functions.money import or_zero
+from cardfolio.functions.money import or_zero, ratio
 from cardfolio.model import APPROVED, CHARGEBACK
 from cardfolio.operators.joins import lookup
-from cardfolio.operators.regression import BINOMIAL, fit_linear_model
+from cardfolio.operators.regression import BINOMIAL, LinearModel, fit_linear_model
 from cardfolio.plans.portfolio import Portfolio
 from cardfolio.sources.scratch import materialize, output_folder
 from cardfolio.sources.tables import Source
@@ -37,7 +38,6 @@ class TrackRecords:
 
     merchants: DataFrame
     accounts: DataFrame
-    base_rate: float
 
     @classmethod
     def of(cls, history: DataFrame) -> TrackRecords:
@@ -45,9 +45,12 @@ class TrackRecords:
             counts = F.count("*").alias(f"{role}_rows"), F.count_if("is_chargeback").alias(f"{role}_chargebacks")
             return materialize(history.groupBy(key).agg(*counts))
 
-        merchants = record("merchant_code", "merchant")
-        rows, chargebacks = merchants.agg(F.sum("merchant_rows"), F.sum("merchant_chargebacks")).first()
-        return cls(merchants, record("account_id", "account"), chargebacks / rows if rows else 0.0)
+        return cls(record("merchant_code", "merchant"), record("account_id", "account"))
+
+    @cached_property
+    def base_rate(self) -> float:
+        rate = ratio(F.sum("merchant_chargebacks"), F.sum("merchant_rows"))
+        return self.merchants.agg(or_zero(rate)).first()[0]
 
     def with_features(self, rows: DataFrame, are_history: bool) -> DataFrame:
         """Add the model's features. A row of the history is left out of the track records it is scored by."""
@@ -73,6 +76,24 @@ class TrackRecords:
         )
 
 
+def train_chargeback_model(history: DataFrame, path: str) -> None:
+    """Fit the model on transactions with a known ``is_chargeback``, and store it with its track records."""
+    records = TrackRecords.of(history)
+    cells = materialize(records.with_features(history, are_history=True).groupBy("is_chargeback", *_FEATURES).count())
+    model = fit_linear_model(cells, _FEATURES, F.col("is_chargeback"), BINOMIAL, weight=F.col("count"))
+    model.save(history.sparkSession, f"{path}/coefficients")
+    records.merchants.write.parquet(f"{path}/merchants")
+    records.accounts.write.parquet(f"{path}/accounts")
+
+
+def with_chargeback_risk(transactions: DataFrame, path: str) -> DataFrame:
+    """Add ``risk`` to any transactions, from the model stored at ``path``."""
+    spark = transactions.sparkSession
+    records = TrackRecords(spark.read.parquet(f"{path}/merchants"), spark.read.parquet(f"{path}/accounts"))
+    risk = LinearModel.load(spark, f"{path}/coefficients").predict()
+    return records.with_features(transactions, are_history=False).select(*transactions.columns, risk.alias("risk"))
+
+
 def chargeback_risk(
     spark: SparkSession, source: Source, output: str | None = None, horizon_days: int = 90
 ) -> DataFrame:
@@ -86,16 +107,6 @@ def chargeback_risk(
     settled = settled.withColumn("is_chargeback", F.col("status") == CHARGEBACK)
     is_recent = F.col("trnx_date") > F.date_sub(portfolio.as_of, horizon_days)
 
-    records = TrackRecords.of(settled.where(~is_recent))
-    history = records.with_features(settled.where(~is_recent), are_history=True)
-    cells = materialize(history.groupBy("is_chargeback", *_FEATURES).count())
-    model = fit_linear_model(cells, _FEATURES, F.col("is_chargeback"), BINOMIAL, weight=F.col("count"))
-
-    def save(path: str) -> None:
-        model.save(spark, f"{path}/coefficients")
-        records.merchants.write.parquet(f"{path}/merchants")
-        records.accounts.write.parquet(f"{path}/accounts")
-
-    VersionedFolder(spark, f"{output_folder(spark, output)}/chargeback_model").publish(save)
-    scored = records.with_features(settled.where(is_recent), are_history=False)
-    return scored.select("id", "is_chargeback", model.predict().alias("risk"))
+    models = VersionedFolder(spark, f"{output_folder(spark, output)}/chargeback_model")
+    path = models.publish(partial(train_chargeback_model, settled.where(~is_recent)))
+    return with_chargeback_risk(settled.where(is_recent), path).select("id", "is_chargeback", "risk")

@@ -12,14 +12,14 @@ from cardfolio.plans.portfolio import DEFAULTS, Assumptions, Portfolio, trailing
 from cardfolio.plans.scoring import INACTIVE, with_segments
 from cardfolio.sources.tables import Source
 
-_ALIKE = ("segment", "m_score", "age_band", "several_accounts")
+_ALIKE = ("segment", "spend_band", "age_band", "several_accounts")
 
 
 def comparable_customers(portfolio: Portfolio) -> DataFrame:
     """The customers who had a card when the period began: their traits then, ``rate`` and ``outcome``.
 
     ``rate`` is the best cashback among their open accounts, and ``outcome`` their eligible spend in
-    the period. Segment and spend score are those of the period before, so the outcome cannot shape them.
+    the period. Segment and spend band are those of the period before, so the outcome cannot shape them.
     """
     assume = portfolio.assume
     start = F.add_months(portfolio.as_of, -assume.months)
@@ -36,13 +36,15 @@ def comparable_customers(portfolio: Portfolio) -> DataFrame:
     earlier_rows = trailing_window(portfolio.transactions, start, assume.months)
     before = with_segments(portfolio.per_customer(earlier_rows), assume)
     during = portfolio.per_customer(portfolio.eligible(portfolio.trailing()))
+    # Each band doubles the spend, so a corporate account is never taken to be like a household.
+    spend_band = F.floor(F.log2(F.greatest("spend", F.lit(1)))).alias("spend_band")
     return (
         cards.join(portfolio.customers, "customer_id")
-        .join(before.select("customer_id", "segment", "m_score"), "customer_id", "left")
+        .join(before.select("customer_id", "segment", spend_band), "customer_id", "left")
         .join(during, "customer_id", "left")
         .select(
             F.coalesce("segment", F.lit(INACTIVE)).alias("segment"),
-            "m_score",
+            "spend_band",
             age_band(F.col("customer_age")).alias("age_band"),
             "several_accounts",
             "rate",

@@ -1,22 +1,30 @@
-"""A control group that does not get the offer, so that its true effect can be measured later."""
+"""A control group that does not get the offer, and the measurement of the offer's true effect against it."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardfolio.functions.hashing import DEFAULT_SEED, stable_uuid
-from cardfolio.functions.money import or_zero
+from cardfolio.functions.money import or_zero, ratio
 from cardfolio.model import CUSTOMERS
 from cardfolio.operators.ranking import global_index
 from cardfolio.plans.offer.baseline import heavy_spenders
-from cardfolio.plans.portfolio import DEFAULTS, Assumptions
+from cardfolio.plans.portfolio import DEFAULTS, Assumptions, Portfolio, dated_within
 from cardfolio.sources.scratch import materialize, output_folder
 from cardfolio.sources.tables import Source, read_table
 from cardfolio.sources.versions import VersionedFolder
 
+OFFER = "offer"
+CONTROL = "control"
+
+# A true effect of this many standard errors is found four times in five, at the 5% level.
+_DETECTABLE_ERRORS = 2.8
+
 
 def assign_arms(customers: DataFrame, strata: int, control_pct: int, seed: int) -> DataFrame:
     """Add ``arm``: exactly ``control_pct`` per cent of each ``stratum`` (from 0), rounded down, are control.
@@ -33,7 +41,7 @@ def assign_arms(customers: DataFrame, strata: int, control_pct: int, seed: int)
     last_control = [before + size * control_pct // 100 for before, size in zip(accumulate(sizes, initial=0), sizes)]
     is_control = F.col("place") <= F.get(F.lit(last_control), F.col("stratum"))
     placed = global_index(tickets, "ticket", "place")
-    return placed.withColumn("arm", F.when(is_control, "control").otherwise("offer")).drop("ticket", "place")
+    return placed.withColumn("arm", F.when(is_control, CONTROL).otherwise(OFFER)).drop("ticket", "place")
 
 
 def offer_holdout_sample(
@@ -56,3 +64,44 @@ def offer_holdout_sample(
     )
     assignments = VersionedFolder(spark, f"{output_folder(spark, output)}/offer_assignments")
     return assignments.store(assign_arms(customers, assume.bins + 1, control_pct, seed))
+
+
+def compare_arms(outcomes: DataFrame) -> DataFrame:
+    """Per ``stratum``, the arms' mean ``spend`` per customer, their difference and how far it can be trusted."""
+
+    def arm(name: str) -> list[Column]:
+        spend = F.when(F.col("arm") == name, F.col("spend"))
+        return [
+            F.count(spend).alias(f"{name}_customers"),
+            ratio(F.sum(spend), F.count(spend)).alias(f"{name}_spend"),
+            ratio(F.var_samp(spend), F.count(spend)).alias(f"{name}_noise"),
+        ]
+
+    return (
+        outcomes.groupBy("stratum")
+        .agg(*arm(OFFER), *arm(CONTROL))
+        .withColumn("uplift", F.col("offer_spend") - F.col("control_spend"))
+        .withColumn("std_error", F.round(F.sqrt(F.col("offer_noise") + F.col("control_noise")), 4))
+        .withColumn("detectable_uplift", _DETECTABLE_ERRORS * F.col("std_error"))
+        .drop("offer_noise", "control_noise")
+    )
+
+
+def measured_offer_uplift(
+    spark: SparkSession, source: Source, assignments: str | None = None, days: int = 90, assume: Assumptions = DEFAULTS
+) -> DataFrame:
+    """How much more the offer arm spent than the control arm in the last 90 days, per stratum.
+
+    ``assignments`` is the path of the table drawn at launch. Without it, the arms are drawn as they
+    would have been ``days`` ago. No offer ran then, so the uplift should be noise, and
+    ``detectable_uplift`` shows before the launch whether the control group is large enough.
+    """
+    portfolio = Portfolio(spark, source, assume)
+    launch = portfolio.last_day and portfolio.last_day - timedelta(days=days)
+    if assignments:
+        arms = spark.read.parquet(assignments)
+    else:
+        arms = offer_holdout_sample(spark, source, assume=replace(assume, as_of=launch))
+    since_launch = dated_within(portfolio.history(), F.lit(launch).cast("date"), portfolio.as_of)
+    outcomes = arms.join(portfolio.per_customer(portfolio.eligible(since_launch)), "customer_id", "left")
+    return compare_arms(outcomes.withColumn("spend", or_zero("spend")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardfolio.functions.dates import month_of
@@ -41,7 +41,7 @@ def category_spend_year_over_year(spark: SparkSession, source: Source) -> DataFr
     portfolio = Portfolio(spark, source)
     rows = portfolio.categorized(portfolio.history()).withColumn("trnx_month", month_of("trnx_date"))
 
-    def year_before(*keys: str):
+    def year_before(*keys: str) -> WindowSpec:
         return Window.partitionBy(*keys, F.month("trnx_month")).orderBy(F.year("trnx_month")).rangeBetween(-1, -1)
 
     return (

@@ -35,6 +35,15 @@ class KeyedTable:
         self._changes = VersionedFolder(spark, f"{folder}/changes")
         self._snapshots = VersionedFolder(spark, f"{folder}/snapshots")
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> KeyedTable:
+        """An existing table, with the schema and key recorded in its files. A job may still be writing to it."""
+        newest = VersionedFolder(spark, f"{folder}/changes").current()
+        if newest is None:
+            raise FileNotFoundError(f"There is no table at {folder}")
+        fields = [field for field in spark.read.parquet(newest).schema if not field.name.startswith("_")]
+        return cls(spark, folder, StructType(fields), [field.name for field in fields if field.metadata.get("is_key")])
+
     def latest_version(self) -> int:
         """The highest version written; -1 for a new table."""
         return max([*self._changes.versions(), *self._snapshots.versions()], default=-1)
@@ -49,6 +58,8 @@ class KeyedTable:
             f"{removed} AS _removed",
             f"{version}L AS _version",
         )
+        for name in self.key:
+            changes = changes.withMetadata(name, {"is_key": True})
         self._changes.publish(changes.write.parquet, version)
         if version and version % self.compact_every == 0:
             self._snapshots.publish(self._live_rows().write.parquet, version)

@@ -5,16 +5,17 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from cardfolio.model import CUSTOMERS, INPUT_TABLES
 from cardfolio.plans.customers.rfm import rfm_metrics, rfm_scores, value_segments
 from cardfolio.plans.offer.baseline import heavy_spenders
 from cardfolio.plans.offer.cannibalization import cashback_cannibalization, portfolio_report
-from cardfolio.plans.offer.holdout import assign_arms, offer_holdout_sample
+from cardfolio.plans.offer.holdout import assign_arms, measured_offer_uplift, offer_holdout_sample
 from cardfolio.plans.portfolio import Assumptions
-from cardfolio.sources.tables import read_table
-from tests.support import rows_of, stored_rows, write_source
+from cardfolio.sources.tables import literal_rows, read_table
+from tests.support import rows_of, sql_rows, stored_rows, write_source
 
 YEAR_END = Assumptions(as_of=date(2025, 12, 31))
 
@@ -126,3 +127,30 @@ def test_the_draw_favours_no_ids_and_depends_on_the_seed(spark):
     )
     assert all(150 < count < 250 for count in Counter(number // 2000 for number in first).values())
     assert 150 < len(first & second) < 250
+
+
+def test_arms_are_compared_on_all_their_customers(spark, awkward, tmp_path):
+    keys = [row[0] for row in stored_rows(awkward, CUSTOMERS)]
+    arms = [(key, number % 2, "control" if number % 3 else "offer") for number, key in enumerate(keys)]
+    path = str(tmp_path / "assignments")
+    schema = "customer_id string, stratum int, arm string"
+    literal_rows(spark, schema, [*arms, ("gone", 2, "offer")]).write.parquet(path)
+    statement = "SELECT customer_id, sum(amount) FROM eligible WHERE as_of - trnx_date < 90 GROUP BY 1"
+    spend = dict(sql_rows(awkward, statement))
+
+    *compared, lonely = rows_of(measured_offer_uplift(spark, awkward, path))
+    assert lonely == (2, 1, 0.0, 0, None, None, None, None)
+    for stratum, *figures in compared:
+        offer, control = (
+            np.array([spend.get(key, 0) for key, *cell in arms if cell == [stratum, arm]], dtype=float)
+            for arm in ("offer", "control")
+        )
+        error = (offer.var(ddof=1) / len(offer) + control.var(ddof=1) / len(control)) ** 0.5
+        means = [len(offer), offer.mean(), len(control), control.mean(), offer.mean() - control.mean()]
+        assert figures == pytest.approx([*means, error, 2.8 * error])
+
+
+def test_without_an_offer_the_arms_differ_only_by_noise(spark, large):
+    strata = measured_offer_uplift(spark, large).collect()
+    assert sum(row.offer_customers + row.control_customers for row in strata) == 5000
+    assert len(strata) == 6 and all(abs(row.uplift) < 4 * row.std_error for row in strata)

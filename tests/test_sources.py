@@ -75,6 +75,7 @@ def test_a_keyed_table_replaces_removes_and_compacts(spark, tmp_path):
 
     table.upsert(rows(("b", 8), ("c", None)), version=3)
     assert rows_of(table.read()) == [(None, 7), ("a", 6), ("b", 8)]
+    assert rows_of(KeyedTable.open(spark, str(tmp_path)).read()) == rows_of(table.read())
     assert rows_of(table.read(before=2, keys=rows(("a", 0)))) == [("a", 1), ("a", 2)]
 
 
