@@ -10,10 +10,16 @@ from cardfolio.sources.scratch import materialize
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each ``node``, the ``leader``: the first among itself and its neighbours in this step's random order."""
+    """For each ``node``, the ``leader``: the first among itself and its neighbours in this step's order.
+
+    The first step uses the nodes' own order, which collapses a star around its smallest node at once.
+    After that each random order serves two steps: a hub takes its best neighbour's place in
+    one, and absorbs all the others in the next.
+    """
 
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
+        rank = F.xxhash64(F.lit((step + 1) // 2), node) if step else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("first"))
     return ends.groupBy("node").agg(F.min("first")["node"].alias("leader"))

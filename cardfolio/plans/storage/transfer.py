@@ -9,16 +9,15 @@ from cardfolio.functions.dates import month_of
 from cardfolio.functions.money import or_zero, total
 from cardfolio.model import TRANSACTIONS, Field, Table
 from cardfolio.operators.constraints import ConstraintViolation
-from cardfolio.operators.joins import absent_from
 from cardfolio.operators.ranking import global_index
 from cardfolio.sources.csv_files import CHUNK_RECORDS, chunk_number, count_chunks, read_chunks, split_csv
-from cardfolio.sources.scratch import materialize
-from cardfolio.sources.tables import Source, conform, read_table
+from cardfolio.sources.tables import Source, conform, literal_rows, read_table
 from cardfolio.sources.versions import VersionedFolder
 from cardfolio.sources.warehouse import Warehouse
 
-# A row says that all chunks through ``batch_no`` are loaded, and that their ids end at ``last_id``.
-TRANSFERRED_CHUNKS = Table("transferred_chunks", (Field("batch_no", "bigint"), Field("last_id", "bigint")), "batch_no")
+# A row says that the loading of all chunks through ``batch_no`` has begun, or is complete.
+BEGUN_CHUNKS = Table("begun_chunks", (Field("batch_no", "bigint"),), key="batch_no")
+TRANSFERRED_CHUNKS = Table("transferred_chunks", BEGUN_CHUNKS.fields, key="batch_no")
 
 
 def stage_chunks(transactions: DataFrame, target: Warehouse, chunk_records: int) -> str:
@@ -28,28 +27,30 @@ def stage_chunks(transactions: DataFrame, target: Warehouse, chunk_records: int)
     return staged or split_csv(transactions, folder, F.col("id"), chunk_records)
 
 
-def _progress(target: Warehouse) -> tuple[int, int]:
-    """The last chunk that is recorded as loaded, and the highest id up to it."""
-    recorded = target.read(TRANSFERRED_CHUNKS).agg(F.max("batch_no"), F.max("last_id")).first()
-    return (0, -(2**63)) if recorded[0] is None else tuple(recorded)
+def _last_chunk(target: Warehouse, log: Table) -> int:
+    return target.read(log).agg(F.max("batch_no")).first()[0] or 0
 
 
-def load_chunks(target: Warehouse, staged: str, numbers: range) -> None:
-    """Load chunks under the declared schema, skipping the rows that an interrupted load already wrote.
-
-    Chunks ascend by id, so only rows beyond the last recorded id can be such leftovers.
-    """
-    rows = read_chunks(target.spark, staged, TRANSACTIONS.schema, numbers)
-    stored = target.read(TRANSACTIONS)
-    if not stored.isEmpty():
-        _, last_id = _progress(target)
-        rows = absent_from(rows, materialize(stored.where(F.col("id") >= last_id).select("id")), "id")
-    target.append_rows(TRANSACTIONS, rows)
+def _record(target: Warehouse, log: Table, batch_no: int) -> None:
+    target.append_rows(log, literal_rows(target.spark, log.schema, [(batch_no,)]))
 
 
 def unrecorded_chunks(target: Warehouse, staged: str) -> range:
-    last_chunk, _ = _progress(target)
-    return range(last_chunk + 1, count_chunks(target.spark, staged) + 1)
+    return range(_last_chunk(target, TRANSFERRED_CHUNKS) + 1, count_chunks(target.spark, staged) + 1)
+
+
+def load_chunks(target: Warehouse, staged: str, numbers: range) -> None:
+    """Load chunks under the declared schema.
+
+    Only those whose loading was begun before can have left rows behind, so only they are
+    compared with the target. The others are appended without a join.
+    """
+    begun = max(_last_chunk(target, BEGUN_CHUNKS) + 1 - numbers.start, 0)
+    if interrupted := numbers[:begun]:
+        target.insert_if_absent(TRANSACTIONS, read_chunks(target.spark, staged, TRANSACTIONS.schema, interrupted))
+    if untouched := numbers[begun:]:
+        _record(target, BEGUN_CHUNKS, untouched[-1])
+        target.append_rows(TRANSACTIONS, read_chunks(target.spark, staged, TRANSACTIONS.schema, untouched))
 
 
 def verify_transfer(original: DataFrame, copy: DataFrame) -> None:
@@ -71,9 +72,7 @@ def transfer(
     for start in range(0, len(pending), chunks_per_wave):
         wave = pending[start : start + chunks_per_wave]
         load_chunks(target, staged, wave)
-        last_chunk = read_chunks(target.spark, staged, TRANSACTIONS.schema, wave[-1:])
-        done = last_chunk.agg(F.lit(wave[-1]).alias("batch_no"), F.max("id").alias("last_id"))
-        target.append_rows(TRANSFERRED_CHUNKS, done)
+        _record(target, TRANSFERRED_CHUNKS, wave[-1])
     verify_transfer(transactions, target.read(TRANSACTIONS))
 
 
