@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardfolio.llm.steps import once, store, stored
+from cardfolio.llm.steps import let, once, store, stored
 from cardfolio.llm.text import lower_ascii, word_ngrams, words_of
 from cardfolio.operators.joins import lookup
 
@@ -139,9 +139,8 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search, index:
     candidates = _candidates(benchmark, index or build_index(docs), search)
     joined = docs.select(_doc(), F.struct("*").alias("row")).join(candidates, "doc", "left")
     words = F.when(F.col("candidates").isNotNull(), words_of(lower_ascii(F.col("row.text")), _WORD))
-    # As the argument of a lambda, a text is split once rather than for each candidate.
-    checked = F.transform(F.array(words), lambda split: _confirmed(split, F.col("candidates"), search.slop))
-    return joined.select("row", F.coalesce(checked[0], F.array()).alias("matches"))
+    checked = let(words, lambda split: _confirmed(split, F.col("candidates"), search.slop))
+    return joined.select("row", F.coalesce(checked, F.array()).alias("matches"))
 
 
 def find_benchmark_matches(

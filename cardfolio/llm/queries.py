@@ -6,8 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardfolio.llm.decontamination import Search, find_benchmark_matches
+from cardfolio.llm.embeddings import NearVectors, group_near_vectors
+from cardfolio.llm.language_model import train_language_model
 from cardfolio.llm.licenses import scan_licenses
+from cardfolio.llm.lines import dedup_lines
+from cardfolio.llm.minhash import NearCopies, group_near_duplicates
 from cardfolio.llm.mixing import Margin, Mixture, calibrate, vocabulary_topic
+from cardfolio.llm.pages.extraction import main_text
+from cardfolio.llm.perplexity import score_texts
+from cardfolio.llm.substrings import Repeats, remove_repeats
+from cardfolio.llm.text import words_of
 from cardfolio.llm.toxicity import toxicity_score, train_toxicity
 
 
@@ -20,6 +28,63 @@ def _held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 0
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, linked by sharing 80% of their four-word shingles."""
+    return group_near_duplicates(read(spark, folder, "documents"), NearCopies(words=4, percent=80))
+
+
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM worded WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reachable AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, b FROM reachable JOIN links ON other = a
+)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM reachable LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id
+"""
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in a repeated run of 35, and a digest of the words that stay."""
+    return remove_repeats(read(spark, folder, "documents"), Repeats(window=35)).select(
+        "doc_id",
+        "n_words",
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        F.sha2(F.array_join(words_of(F.col("text")), " "), 256).alias("kept_sha256"),
+    )
+
+
+REPEATED_PASSAGES_SQL = r"""
+WITH placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), windows AS (
+    SELECT *, md5(string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)) AS run
+    FROM placed
+), counted AS (
+    SELECT *, place + 34 <= n_words AND count(*) OVER (PARTITION BY run) > 1 AS repeats FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM counted
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, learned from the labels of four documents in five."""
     docs = read(spark, folder, "documents")
@@ -28,6 +93,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram and a unigram model of nine documents in ten."""
+    docs = read(spark, folder, "documents")
+    model = train_language_model(docs.where(~_held_out(10)))
+    train_tokens = F.lit(model.totals.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", _held_out(10).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that repeat, or nearly repeat, an earlier one in the corpus."""
+    return dedup_lines(read(spark, folder, "documents")).selectExpr("*", "bigint(size(removed)) AS n_removed")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.93 or more within its label, and its group."""
+    return group_near_vectors(read(spark, folder, "embeddings"), NearVectors(cosine=0.93))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a ten-word benchmark phrase, and of how many items.
 
@@ -100,3 +185,9 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         "array_max(matches.dice) AS best_dice",
         "matches",
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = read(spark, folder, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -50,3 +50,8 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 def once(value: Column) -> Column:
     """A column that the optimizer cannot copy into later filters and lambdas, where it would be computed again."""
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often lambdas inside ``body`` use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def document_key() -> Column:
