@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java this is anything but the six characters above.
+WORD = r"\S+"
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
