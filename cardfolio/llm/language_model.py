@@ -31,7 +31,9 @@ from cardfolio.operators.joins import union_all
 SHARD_MEGABYTES = 6
 _LEAST_SHARDS = 8
 _CHUNKS_PER_TALLY = 4
-_END_TOKEN = 0
+
+# Stands in for the hash of a word; any value does that looks as random.
+_END_TOKEN = 0x5851F42D4C957F2D
 
 _NGRAMS = "shard int, contexts binary, tags binary, counts binary"
 _STATISTICS = "shard int, kind string, keys binary, values binary"

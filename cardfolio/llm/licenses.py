@@ -15,13 +15,13 @@ from cardfolio.sources.tables import literal_rows
 # Templates are broadcast, and their bigrams become constants of the plan.
 _MAX_TEMPLATE_CHARS = 4_000_000
 
-# Years and holders differ from copy to copy of a licence.
-_COPYRIGHT_STATEMENT = r"^\W{0,8}(?:copyright|\(c\)|©)(?:\W{0,3}c\))?\W{1,4}\d{4}.*?(?=all rights reserved|$)"
+# A copyright statement up to the end of its sentence. Years and holders differ from copy to copy of a licence.
+_COPYRIGHT = r"^\W{0,8}(?:copyright|\(c\)|©)(?:\W{0,3}c\))?\W{1,4}\d{4}.*?(?=all rights reserved|(?<=\w\w)\. |$)"
 
 
 def _normalised_words(line: Column) -> Column:
     """Lower-case words and numbers, without copyright statements and with one spelling of "license"."""
-    plain = F.replace(F.regexp_replace(F.lower(line), _COPYRIGHT_STATEMENT, ""), F.lit("licenc"), F.lit("licens"))
+    plain = F.replace(F.regexp_replace(F.lower(line), _COPYRIGHT, ""), F.lit("licenc"), F.lit("licens"))
     return words_of(plain, r"[\p{L}\p{N}]+")
 
 
