@@ -201,7 +201,7 @@ def _linked_classes(rows: DataFrame, near: NearVectors) -> DataFrame:
         rows.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint", "space", "vector", "norm")
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-        .withColumn("id", F.col("fingerprint")[0])
+        .withColumn("id", F.xxhash64("fingerprint"))
     )
     members = _neighbourhoods(classes, near)
     balls = store(_balls(members, classes, near))
@@ -227,7 +227,7 @@ def group_near_vectors(embeddings: DataFrame, near: NearVectors = NearVectors())
     rows = rows.withColumn("norm", F.sqrt(_dot("vector", "vector"))).selectExpr(
         "*",
         "xxhash64(label, size(vector)) AS space",
-        f"if({usable}, array(xxhash64(label, vector), xxhash64(vector, label)), NULL) AS fingerprint",
+        f"if({usable}, xxhash64(label, vector) || ' ' || xxhash64(vector, label), NULL) AS fingerprint",
     )
     joined = lookup(rows.select("vec_id", "fingerprint"), _linked_classes(rows, near), "fingerprint", spread_by="vec_id")
     found = joined.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(leader, vec_id) AS component_id")

@@ -80,7 +80,8 @@ def _passages(lines: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("line", "words"))).alias("lines"))
     )
     alone = "transform(lines, line -> array(line))"
-    parts = runs.selectExpr("key", f"explode(if(size(lines) > 1, array_append({alone}, lines), {alone})) AS lines")
+    is_wrapped = "size(filter(lines, line -> size(line.words) > 1)) > 1"
+    parts = runs.selectExpr("key", f"explode(if({is_wrapped}, array_append({alone}, lines), {alone})) AS lines")
     return parts.selectExpr(
         "key",
         "array_min(lines.line) + 1 AS first_line",
