@@ -56,17 +56,15 @@ class FuzzyLines:
 def band_lines(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """The (id, bucket) rows of lines given as (id, text). Lines partitioned by id are signed without a shuffle."""
     encoded = lines.select("id", once(_fixed_width(F.col("text"))).alias("encoded"))
-    shingles = (
-        encoded.withColumn("offset", F.explode(fuzzy.offsets(F.col("encoded"))))
-        .select("id", fuzzy.shingle_at(F.col("encoded"), F.col("offset")).alias("hash"))
-        .selectExpr("id", f"int(hash & 65535) % {fuzzy.parts} AS part", "shiftrightunsigned(hash, 33) AS value")
-    )
-    # Multiplying by an odd number permutes the 31-bit values, and cannot overflow a long.
+    placed = encoded.withColumn("offset", F.explode(fuzzy.offsets(F.col("encoded"))))
+    shingles = placed.select("id", fuzzy.shingle_at(F.col("encoded"), F.col("offset")).alias("hash"))
     generator = random.Random(DEFAULT_SEED)
-    permuted = (f"value * {generator.getrandbits(31) | 1}L & {2**31 - 1}L" for _ in range(fuzzy.bands * fuzzy.rows))
-    minima = [f"min({value})" for value in permuted]
+    minima = [f"min(hash * {generator.getrandbits(63) | 1}L)" for _ in range(fuzzy.bands * fuzzy.rows)]
     bands = (f"xxhash64(part, {band}, {', '.join(minima[band :: fuzzy.bands])})" for band in range(fuzzy.bands))
-    signed = shingles.groupBy("id", "part").agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
+    # Multiplying by an odd number permutes the hashes, provided that the product may wrap around.
+    with temporary_settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        parts = shingles.selectExpr("*", f"(hash & 65535) % {fuzzy.parts} AS part").groupBy("id", "part")
+        signed = parts.agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
     return signed.select("id", F.explode("buckets").alias("bucket"))
 
 
@@ -86,8 +84,9 @@ def _removals(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """The ``key`` of each document that loses lines, and their numbers as ``removed``."""
     texts = docs.select(document_key().alias("key"), "text")
     lines = (
-        texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .withColumn("text", _trimmed(F.col("text")))
+        texts.select(once(F.col("key")).alias("key"), "text")
+        .select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        .withColumn("text", once(_trimmed(F.col("text"))))
         .where("text != ''")
         .select(F.xxhash64("text").alias("id"), F.struct("key", "line").alias("place"), "text")
     )

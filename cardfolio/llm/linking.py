@@ -34,17 +34,17 @@ class Jaccard:
 
 @stored
 def neighbourhoods(memberships: DataFrame) -> DataFrame:
-    """From a stored (id, bucket) table: each ``pivot``, every other ``id`` in its buckets, and in how many ``buckets``.
+    """From a stored (id, bucket) table: each ``pivot`` with every other ``id`` in its buckets.
 
-    A bucket elects the member whose buckets are fullest in all, which among edited copies is the one
-    nearest the original.
+    ``buckets`` counts those that the two share, and ``crowded`` says whether any holds a third. A bucket elects
+    the member whose buckets are fullest in all, which among edited copies is the one nearest the original.
     """
     sizes = store(memberships.groupBy("bucket").count().where("count > 1"))
     centrality = F.sum("count").over(Window.partitionBy("id"))
-    shared = store(memberships.join(sizes, "bucket").select("bucket", "id", centrality.alias("centrality")))
+    shared = store(memberships.join(sizes, "bucket").withColumn("centrality", centrality))
     pivots = store(shared.groupBy("bucket").agg(F.expr("max(struct(centrality, id)).id AS pivot")))
     members = shared.join(pivots, "bucket").where("id != pivot")
-    return members.groupBy("pivot", "id").agg(F.count("*").alias("buckets"))
+    return members.groupBy("pivot", "id").agg(F.count("*").alias("buckets"), (F.max("count") > 2).alias("crowded"))
 
 
 def unsettled(members: DataFrame) -> DataFrame:
@@ -55,33 +55,44 @@ def unsettled(members: DataFrame) -> DataFrame:
     return totals.selectExpr("pivot", "largest.root AS main", *counts).where("outsiders > 0")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Jaccard) -> DataFrame:
-    """The pairs whose whole shingle sets are similar. The first column may be skewed; work follows the second."""
-    pairs = pairs.toDF("a", "b").join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+def _with_shingles(pairs: DataFrame, texts: DataFrame, similarity: Jaccard, first: str, second: str) -> DataFrame:
+    """Add the shingles of two ids as ``left`` and ``right``. The first id may be skewed; work follows the second."""
+    pairs = pairs.join(texts.toDF(first, "left"), first).join(texts.toDF(second, "right"), second)
     for side in ("left", "right"):
         pairs = pairs.withColumn(side, once(similarity.shingles(F.col(side))))
+    return pairs
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Jaccard) -> DataFrame:
+    """The pairs whose whole shingle sets are similar."""
     similar = similarity.reached(F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right"))
-    return store(pairs.where(similar).select("a", "b"))
+    return store(_with_shingles(pairs.toDF("a", "b"), texts, similarity, "a", "b").where(similar).select("a", "b"))
 
 
 def _prefixes(members: DataFrame, similarity: Jaccard) -> DataFrame:
-    """Each member's rarest shingles: all that could be the first it shares with a similar text of another group.
+    """Each member's rarest tokens: all that could be the first it shares with a similar text of another group.
 
-    A ``token`` is a shingle within one neighbourhood. Going from rare to common tokens, ``rest`` counts
-    those from this one on, which bounds the overlap, and ``rarer`` is the one before it.
+    A ``token`` is a shingle within one neighbourhood, except that all of the pivot's shingles count as a single
+    one, the commonest. Going from rare to common, ``rest`` counts the shingles from this token on, which
+    bounds the overlap, and ``rarer`` is the token before it.
     """
-    shingled = members.withColumn("shingles", once(similarity.shingles(F.col("text"))))
-    exploded = shingled.select("*", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    tokens = store(exploded.selectExpr("pivot", "id", "root", "outsider", "size", "xxhash64(pivot, shingle) AS token"))
+    tokens = store(
+        members.withColumn("own", once(F.array_except("right", "left")))
+        .selectExpr("*", "size(right) AS size", "size(right) - size(own) AS in_pivot")
+        .selectExpr("*", "explode(array_append(own, NULL)) AS shingle")
+        .withColumns({"token": F.xxhash64("pivot", "shingle"), "is_own": F.col("shingle").isNotNull()})
+        .select("pivot", "id", "root", "outsider", "size", "in_pivot", "token", "is_own")
+    )
     statistics = tokens.groupBy("token").agg(
         F.count("*").alias("holders"), F.min("size").alias("smallest"), F.expr("min(root) != max(root) AS bridges")
     )
-    commonest_first = Window.partitionBy("pivot", "id").orderBy(F.desc("holders"), "token")
-    ranked = tokens.join(store(statistics.where("holders > 1")), "token").withColumns(
-        {"rest": F.row_number().over(commonest_first), "rarer": F.lead("token").over(commonest_first)}
-    )
+    # A token that only one group holds adds nothing to any overlap between groups.
+    bridging = tokens.join(store(statistics.where("bridges")), "token")
+    commonest_first = Window.partitionBy("pivot", "id").orderBy("is_own", F.desc("holders"), "token")
+    rest = F.col("in_pivot") + F.row_number().over(commonest_first) - 1
+    ranked = bridging.withColumns({"rest": rest, "rarer": F.lead("token").over(commonest_first)})
     smallest_partner = F.greatest("smallest", F.floor(F.col("size") * (similarity.percent / 100)))
-    possible = ranked.where(F.col("bridges") & similarity.reached(F.col("rest"), F.col("size") + smallest_partner))
+    possible = ranked.where(similarity.reached(F.col("rest"), F.col("size") + smallest_partner))
     return possible.select("token", "id", "root", "outsider", "size", "rest", "rarer")
 
 
@@ -102,16 +113,17 @@ def _possible_links(members: DataFrame, similarity: Jaccard) -> DataFrame:
 
 @stored
 def group_similar(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Jaccard) -> DataFrame:
-    """The union-find forest of all similar texts that share one of the ``neighbourhoods`` in ``members``.
+    """The union-find forest of all similar texts that share a bucket, given the ``neighbourhoods`` as ``members``.
 
     ``fetch`` turns a table of ids into (id, text), so that only texts with a neighbour are ever stored.
     """
     texts = store(fetch(members.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()))
     forest = union(_confirmed(members.select("pivot", "id"), texts, similarity))
 
-    rooted = find(members, forest, "id", "root")
+    rooted = find(members.where("crowded"), forest, "id", "root")
     pending = store(unsettled(rooted))
     if pending.isEmpty():
         return forest
-    remaining = rooted.join(pending, "pivot").withColumn("outsider", F.expr("root != main")).join(texts, "id")
-    return union(_confirmed(_possible_links(remaining, similarity), texts, similarity), forest)
+    remaining = rooted.join(pending, "pivot").withColumn("outsider", F.expr("root != main"))
+    pairs = _possible_links(_with_shingles(remaining, texts, similarity, "pivot", "id"), similarity)
+    return union(_confirmed(pairs, texts, similarity), forest)
