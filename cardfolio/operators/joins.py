@@ -26,14 +26,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives from the input files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives from the input files is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     That size ignores the rows an ``explode`` adds, so a plan with one never counts as small.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= limit and "Generate " not in plan.treeString()
+    return estimated_bytes(rows) <= limit and "Generate " not in rows._jdf.queryExecution().optimizedPlan().treeString()
 
 
 def _hot_keys(rows: DataFrame, fingerprint: Column) -> list[Row]:
