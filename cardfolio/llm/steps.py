@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardfolio.operators.joins import estimated_bytes
 from cardfolio.session import temporary_settings
 from cardfolio.sources.scratch import scratch_folder, scratch_scope
 
@@ -22,12 +23,16 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# Tables this small are read as one partition, so that grouping or joining them needs no shuffle.
+_ONE_TASK_BYTES = 2 << 20
+
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     with temporary_settings(spark, _SETTINGS):
         rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return table.coalesce(1) if estimated_bytes(table) <= _ONE_TASK_BYTES else table
 
 
 def store(rows: DataFrame) -> DataFrame:
