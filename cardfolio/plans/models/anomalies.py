@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardfolio.functions.labels import UNKNOWN, five_digit_zip, zip_region
@@ -13,6 +13,10 @@ from cardfolio.sources.scratch import materialize
 from cardfolio.sources.tables import Source
 
 _TRAITS = ("merchant", "hours", "place")
+_MOMENTS = ("sizes", "size_sum", "size_squares")
+
+# The portfolio's habits count as this many transactions of every account, so even its first one is judged.
+_PRIOR_TRANSACTIONS = 2
 
 # A trait is rare for an account if at most this share of its other transactions has it.
 _RARE_SHARE = 0.02
@@ -41,17 +45,10 @@ def _described(portfolio: Portfolio) -> DataFrame:
     )
 
 
-def _habits(rows: DataFrame, min_history: int) -> DataFrame:
-    """One bounded row per account: the moments of its sizes, and per trait the values that are rare for it."""
-
-    def rare_values(position: int) -> Column:
-        counted = F.when((F.col("trait") == position) & F.col("value").isNotNull(), F.struct("value", "n"))
-        others = F.sum(counted["n"]) - 1
-        rare = F.filter(F.collect_list(counted), lambda seen: seen["n"] - 1 <= _RARE_SHARE * others)
-        return F.when(others >= min_history, rare["value"])
-
+def _tallies(rows: DataFrame) -> DataFrame:
+    """Per account, trait and value: the transactions ``n``, and the moments of their sizes."""
     # The size travels with the first trait only, so that it counts once.
-    size = F.when(F.col("trait") == 0, F.col("size"))
+    size = F.when(F.col("trait") == 0, F.col("size").cast("decimal(8,0)"))
     return (
         rows.select("account_id", "size", F.posexplode(F.array(*_TRAITS)).alias("trait", "value"))
         .groupBy("account_id", "trait", "value")
@@ -61,41 +58,69 @@ def _habits(rows: DataFrame, min_history: int) -> DataFrame:
             F.sum(size).alias("size_sum"),
             F.sum(size * size).alias("size_squares"),
         )
+    )
+
+
+def _habits(tallies: DataFrame) -> DataFrame:
+    """One bounded row per account: the moments of its sizes, and per trait the values that are rare for it."""
+
+    def rare_values(position: int) -> Column:
+        counted = F.when((F.col("trait") == position) & F.col("value").isNotNull(), F.struct("value", "n", "share"))
+        others = F.sum(counted["n"]) - 1 + _PRIOR_TRANSACTIONS
+        return F.filter(
+            F.collect_list(counted),
+            lambda seen: seen["n"] - 1 + _PRIOR_TRANSACTIONS * seen["share"] <= _RARE_SHARE * others,
+        )["value"]
+
+    # The window spans one row per value of a trait.
+    share = ratio(F.sum("n") - 1, F.sum(F.sum("n")).over(Window.partitionBy("trait")) - 1)
+    shares = materialize(tallies.dropna(subset="value").groupBy("trait", "value").agg(share.alias("share")))
+    return (
+        lookup(tallies, shares, ["trait", "value"], spread_by="account_id")
         .groupBy("account_id")
         .agg(
-            *(F.sum(name).alias(name) for name in ("sizes", "size_sum", "size_squares")),
+            *(F.sum(name).alias(name) for name in _MOMENTS),
             *(rare_values(position).alias(f"rare_{trait}") for position, trait in enumerate(_TRAITS)),
         )
     )
 
 
-def _amount_deviation(min_history: int) -> Column:
-    """By how many standard deviations a transaction's size exceeds the account's other ones."""
-    size, others = F.col("size"), F.col("sizes") - 1
-    mean = ratio(F.col("size_sum") - size, others)
-    variance = ratio(F.col("size_squares") - size * size, others) - mean * mean
-    return F.when(others >= min_history, (size - mean) / F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD**2))))
+def _amount_deviation(overall: Row) -> Column:
+    """By how many standard deviations a transaction's size exceeds the account's other ones and the portfolio's."""
+    size = F.col("size")
+
+    def without_own(count: Column, summed: Column, squares: Column) -> tuple[Column, Column, Column]:
+        mean = ratio(summed - size, count - 1)
+        return count - 1, mean, ratio(squares - size * size, count - 1) - mean * mean
+
+    others, own_mean, own_variance = without_own(*map(F.col, _MOMENTS))
+    _, general_mean, general_variance = without_own(*(F.lit(float(moment or 0)) for moment in overall))
+
+    def blended(own: Column, general: Column) -> Column:
+        return (others * or_zero(own) + _PRIOR_TRANSACTIONS * general) / (others + _PRIOR_TRANSACTIONS)
+
+    variance = F.greatest(blended(own_variance, general_variance), F.lit(_LEAST_SPREAD**2))
+    return F.when(size.isNotNull(), (size - blended(own_mean, general_mean)) / F.sqrt(variance))
 
 
-def unusual_transactions(
-    spark: SparkSession, source: Source, threshold: float = 4.5, min_history: int = 10
-) -> DataFrame:
+def unusual_transactions(spark: SparkSession, source: Source, threshold: float = 4.5) -> DataFrame:
     """Approved transactions to review before they enter the baseline, with a score and the reasons.
 
-    Each is compared with all other approved transactions of its account, if there are ``min_history``
-    of them. The score is the amount's standard deviations above usual (``amount_z``), plus 1.5 each
-    for a merchant code, quarter of the day or zip region that is rare for the account.
+    Each is compared with all other approved transactions of its account, and with the whole portfolio the
+    more, the fewer these are. The score is the amount's standard deviations above usual (``amount_z``),
+    plus 1.5 each for a merchant code, quarter of the day or zip region that is rare for the account.
     """
     portfolio = Portfolio(spark, source)
     rows = _described(portfolio)
     holders = portfolio.accounts.select("account_id", "customer_id")
-    habits = _habits(rows, min_history).join(holders, "account_id", "left")
+    tallies = materialize(_tallies(rows))
+    habits = _habits(tallies).join(holders, "account_id", "left")
     rare = {trait: F.array_contains(f"rare_{trait}", F.col(trait)) for trait in _TRAITS}
     rare_traits = sum(or_zero(flag.cast("int")) for flag in rare.values())
     reasons = {"amount": F.col("amount_z") >= _RARE_TRAIT_SCORE, **rare}
     return (
         lookup(rows, materialize(habits), "account_id", spread_by="id")
-        .withColumn("amount_z", _amount_deviation(min_history))
+        .withColumn("amount_z", _amount_deviation(tallies.groupBy().sum(*_MOMENTS).first()))
         .withColumn("score", F.greatest(or_zero("amount_z"), F.lit(0)) + _RARE_TRAIT_SCORE * rare_traits)
         .where(F.col("score") >= threshold)
         .select(

@@ -19,6 +19,9 @@ _YEAR = 365
 # Customers who spend less than this in a year all weigh about the same in the spend model.
 _MODEST_SPEND = 100
 
+# Added to both periods of a seasonal comparison.
+_PRIOR_PURCHASES = 100
+
 _ACTIVITY = ("idle_years", "log_idle", "log_known", "log_year", "log_half", "log_quarter", "log_weeks", "open_share")
 _SPENDING = ("gross_spend", "live_spend", "live_target_spend", "quarter_spend", "liveliness")
 
@@ -117,15 +120,15 @@ def _season(portfolio: Portfolio, horizon: int) -> float:
     """How busy the forecast period was a year ago, relative to the training period.
 
     Purchases are counted rather than summed, since a few large amounts would drown the season.
-    The ratio is 1 unless the history reaches back before both periods, and at most two either way.
+    The ratio is 1 unless the history reaches back before both periods, and nearer 1 the fewer purchases it rests on.
     """
     turn = F.date_sub(portfolio.as_of, horizon + _YEAR)
     start = F.date_sub(turn, horizon)
     day = F.col("trnx_date")
-    change = ratio(F.count_if(day > turn), F.count_if((day > start) & (day <= turn)))
-    bounded = F.when((F.min(day) <= start) & (change > 0), F.least(F.greatest(change, F.lit(0.5)), F.lit(2.0)))
+    later, earlier = F.count_if(day > turn), F.count_if((day > start) & (day <= turn))
+    change = F.when(F.min(day) <= start, ratio(later + _PRIOR_PURCHASES, earlier + _PRIOR_PURCHASES))
     year_ago = dated_within(portfolio.history(), F.date_sub(start, 7), F.date_add(turn, horizon))
-    return year_ago.agg(F.coalesce(bounded, F.lit(1.0))).first()[0]
+    return year_ago.agg(F.coalesce(change, F.lit(1.0))).first()[0]
 
 
 def customer_baseline_forecast(

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardfolio.functions.arrays import add_vectors, constant_array
 from cardfolio.functions.money import or_zero
 from cardfolio.operators.cooccurrence import shared_owner_counts
 from cardfolio.operators.joins import expand_rows, lookup
@@ -16,87 +14,70 @@ from cardfolio.plans.spending.baskets import codes_used
 from cardfolio.sources.scratch import materialize
 from cardfolio.sources.tables import Source
 
-# The ridge penalty, in customers: links seen among far fewer are mostly ignored.
-_PENALTY = 30.0
+# Added to the observed and the expected customers of a pair: links seen among far fewer are mostly ignored.
+_PRIOR_CUSTOMERS = 10
+
+# Logarithms are kept as whole millionths, so that sums are exact in any order.
+_LOG_UNITS = 1_000_000
 
 
 def _by_popularity(merchants: DataFrame, used: DataFrame, customers: int) -> DataFrame:
-    """Each listed code with the ``share`` of customers using it and its ``place``, from 0 for the most used."""
+    """Each listed code with the log of its share of customers as ``base``, and its ``place`` from the top."""
     counted = merchants.join(used.groupBy("merchant_code").count(), "merchant_code", "left").select(
         "merchant_code",
-        (or_zero("count") / max(customers, 1)).alias("share"),
+        (F.log((or_zero("count") + 0.5) / (customers + 1)) * _LOG_UNITS).cast("bigint").alias("base"),
         F.format_string("%019d%s", customers - or_zero("count"), "merchant_code").alias("order"),
     )
-    return materialize(global_index(materialize(counted), "order", "place", start=0).drop("order"))
+    return materialize(global_index(materialize(counted), "order", "place").drop("order"))
 
 
-def _fit(holdings: DataFrame, codes: int, customers: int) -> tuple[np.ndarray, np.ndarray]:
-    """Regress the use of each code on the use of all others; return the intercepts and the weights.
+def _evidence(holdings: DataFrame) -> DataFrame:
+    """For each code's ``place`` and each ``other`` one with a common customer, the log of their lift as ``weight``.
 
-    All these ridge regressions follow in closed form from the counts of common customers
-    (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). Spark reduces the
-    holdings to those counts, and only that codes-by-codes matrix is inverted here.
+    A pair is expected in proportion to how often each code is paired at all. Customers who use many codes
+    then do not make every code look like evidence for every other.
     """
-    together = np.zeros((codes, codes))
-    for a, b, owners in shared_owner_counts(holdings, "customer_id", "place").collect():
-        together[a, b] = together[b, a] = owners
-    shares = np.diag(together) / max(customers, 1)
-    precision = np.linalg.inv(together - customers * np.outer(shares, shares) + _PENALTY * np.eye(codes))
-    weights = np.eye(codes) - precision / np.diag(precision)
-    return (shares - shares @ weights).round(9), weights.round(9)
-
-
-def _modelled_picks(baskets: DataFrame, intercepts: np.ndarray, weights: np.ndarray, picks: int) -> DataFrame:
-    matrix = constant_array(weights.tolist(), "array<double>")
-    start = constant_array(intercepts.tolist(), "double")
-    scores = F.aggregate("basket", start, lambda sums, place: add_vectors(sums, F.get(matrix, place)))
-    options = F.transform(scores, lambda score, place: F.struct((-score).alias("cost"), place.alias("place")))
-    unused = F.filter(options, lambda option: ~F.array_contains("basket", option["place"]))
-    return baskets.select("customer_id", F.posexplode(F.slice(F.sort_array(unused), 1, picks))).selectExpr(
-        "customer_id", "pos + 1 AS pick_no", "bigint(col.place) AS place", "-col.cost AS score"
-    )
+    counts = shared_owner_counts(holdings, "customer_id", "place").where("item_a != item_b")
+    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (place, other)"
+    pairs = materialize(counts.selectExpr(both_ways, "double(owners) AS owners"))
+    pairings = pairs.groupBy("place").agg(F.sum("owners").alias("pairings"))
+    expected = F.col("pairings") * F.col("other_pairings") / pairs.agg(F.sum("owners")).scalar()
+    lift = (F.col("owners") + _PRIOR_CUSTOMERS) / (expected + _PRIOR_CUSTOMERS)
+    joined = pairs.join(pairings, "place").join(pairings.toDF("other", "other_pairings"), "other")
+    return materialize(joined.select("place", "other", (F.log(lift) * _LOG_UNITS).cast("bigint").alias("weight")))
 
 
-def _with_rare_codes(
-    chosen: DataFrame, baskets: DataFrame, holdings: DataFrame, catalog: DataFrame, modelled: int, picks: int
-) -> DataFrame:
-    """Let the codes outside the model compete, scored by their popularity.
+def _options(holdings: DataFrame, picks: int) -> DataFrame:
+    """Each customer's unused codes that could be among their best, with the ``weight`` of their own codes on each.
 
-    A customer's best unused ones lie within the first ``picks`` plus however many of them they use.
+    Codes without evidence keep the order of their popularity, so the best of them lie within the first
+    ``picks`` places plus one for every code that the customer uses or has evidence against.
     """
-    slots = expand_rows(baskets, picks + F.col("rare_codes"), "nth")
-    options = slots.select("customer_id", (modelled - 1 + F.col("nth")).alias("place"))
-    rare = options.join(holdings, ["customer_id", "place"], "left_anti")
-    scored = lookup(rare, catalog.selectExpr("place", "share AS score"), "place", "inner", spread_by="customer_id")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
-    everything = chosen.drop("pick_no").unionByName(scored)
-    return everything.withColumn("pick_no", F.row_number().over(best_first)).where(F.col("pick_no") <= picks)
+    votes = lookup(holdings, _evidence(holdings), "place", "inner", spread_by="customer_id")
+    linked = votes.groupBy("customer_id", F.col("other").alias("place")).agg(F.sum("weight").alias("weight"))
+    linked = materialize(linked.join(holdings, ["customer_id", "place"], "left_anti"))
+    obstacles = holdings.union(linked.where("weight < 0").drop("weight")).groupBy("customer_id").count()
+    popular = expand_rows(obstacles, picks + F.col("count"), "place").selectExpr("customer_id", "place", "0L AS weight")
+    unused = linked.union(popular.join(holdings, ["customer_id", "place"], "left_anti"))
+    return unused.groupBy("customer_id", "place").agg(F.sum("weight").alias("weight"))
 
 
-def merchant_recommendations(
-    spark: SparkSession, source: Source, picks: int = 3, horizon_days: int = 90, modelled_codes: int = 512
-) -> DataFrame:
+def merchant_recommendations(spark: SparkSession, source: Source, picks: int = 3, horizon_days: int = 90) -> DataFrame:
     """For each customer, the listed codes they have not used and are likeliest to, best first.
 
-    Only purchases up to the cutoff count. The ``modelled_codes`` most used codes are scored from
-    the customer's other codes, which bounds the model's size; any further ones by popularity.
+    Only purchases up to the cutoff count. As in naive Bayes, a code's score is the log of its popularity plus
+    the log of its lift with each of the customer's codes. The lifts are a table, however many codes there are.
     """
     portfolio = Portfolio(spark, source)
     history = portfolio.history().where(F.col("trnx_date") <= F.date_sub(portfolio.as_of, horizon_days))
     used = codes_used(portfolio, lookup(history, portfolio.merchants, "merchant_code", "left_semi", spread_by="id"))
-    customers = used.select("customer_id").distinct().count()
-    catalog = _by_popularity(portfolio.merchants, used, customers)
-    listed = catalog.count()
-    modelled = min(listed, modelled_codes)
-
+    catalog = _by_popularity(portfolio.merchants, used, used.select("customer_id").distinct().count())
     holdings = lookup(used, catalog, "merchant_code", "inner", spread_by="customer_id").select("customer_id", "place")
-    is_modelled = F.col("place") < modelled
-    baskets = holdings.groupBy("customer_id").agg(
-        F.sort_array(F.collect_list(F.when(is_modelled, F.col("place").cast("int")))).alias("basket"),
-        F.count_if(~is_modelled).alias("rare_codes"),
+
+    options = lookup(materialize(_options(materialize(holdings), picks)), catalog, "place", "inner", spread_by="customer_id")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
+    return (
+        options.withColumn("score", (F.col("base") + F.col("weight")) / _LOG_UNITS)
+        .select("customer_id", F.row_number().over(best_first).alias("pick_no"), "merchant_code", "score")
+        .where(F.col("pick_no") <= picks)
     )
-    chosen = _modelled_picks(baskets, *_fit(holdings.where(is_modelled), modelled, customers), picks)
-    if listed > modelled:
-        chosen = _with_rare_codes(chosen, baskets, holdings, catalog, modelled, picks)
-    named = lookup(chosen, catalog, "place", "inner", spread_by="customer_id")
-    return named.select("customer_id", "pick_no", "merchant_code", "score")

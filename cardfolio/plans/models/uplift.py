@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardfolio.functions.labels import age_band
@@ -57,7 +57,8 @@ def matched_difference(customers: DataFrame, is_high_rate: Column) -> DataFrame:
     """Per segment, how much more high-rate customers spend than low-rate customers who are alike.
 
     Differences are taken within cells of alike customers and averaged by the cells' numbers of
-    high-rate customers. A cell needs two customers on each side; the rest are counted as unmatched.
+    high-rate customers. A lone customer on one side is given the segment's pooled variance, and
+    cells without anyone on a side are counted as unmatched.
     """
 
     def side(name: str, chosen: Column) -> list[Column]:
@@ -66,10 +67,10 @@ def matched_difference(customers: DataFrame, is_high_rate: Column) -> DataFrame:
             F.count(outcome).alias(f"{name}_n"),
             F.avg(outcome).cast("double").alias(f"{name}_spend"),
             F.avg(F.when(chosen, F.col("rate"))).cast("double").alias(f"{name}_rate"),
-            ratio(F.var_samp(outcome), F.count(outcome)).alias(f"{name}_noise"),
+            F.var_samp(outcome).alias(f"{name}_variance"),
         ]
 
-    is_matched = (F.col("high_n") > 1) & (F.col("low_n") > 1)
+    is_matched = (F.col("high_n") > 0) & (F.col("low_n") > 0)
     weight = F.when(is_matched, F.col("high_n").cast("double"))
 
     def weighted(value: Column) -> Column:
@@ -77,6 +78,12 @@ def matched_difference(customers: DataFrame, is_high_rate: Column) -> DataFrame:
 
     variance = F.sum(weight * weight * (F.col("high_noise") + F.col("low_noise")))
     cells = customers.groupBy(*_ALIKE).agg(*side("high", is_high_rate), *side("low", ~is_high_rate))
+    sides, segment = ("high", "low"), Window.partitionBy("segment")
+    freedom = {name: F.greatest(F.col(f"{name}_n") - 1, F.lit(0)) for name in sides}
+    squares = sum(freedom[name] * or_zero(f"{name}_variance") for name in sides)
+    pooled = ratio(F.sum(squares).over(segment), F.sum(sum(freedom.values())).over(segment))
+    noise = {f"{name}_noise": ratio(F.coalesce(f"{name}_variance", pooled), f"{name}_n") for name in sides}
+    cells = cells.withColumns(noise)
     return cells.groupBy("segment").agg(
         F.sum(F.when(is_matched, F.col("high_n")).otherwise(0)).alias("high_rate_customers"),
         F.sum(F.when(is_matched, F.col("low_n")).otherwise(0)).alias("low_rate_customers"),
