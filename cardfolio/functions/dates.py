@@ -33,6 +33,12 @@ def from_epoch_micros(instant: str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * {instant}")
 
 
+def day_number(instant: str) -> str:
+    """SQL for the days since 1970 of an instant in microseconds."""
+    day = micros(timedelta(days=1))
+    return f"({instant} - pmod({instant}, {day})) div {day}"
+
+
 def period_start(instant: Column, length: timedelta) -> Column:
     """The start of the fixed-length period that holds an instant, both in microseconds."""
     return instant - F.pmod(instant, F.lit(micros(length)))

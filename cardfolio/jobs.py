@@ -16,7 +16,9 @@ from cardfolio.plans.generation.transactions import (
     populate_transactions_per_account,
 )
 from cardfolio.plans.loading.batches import append_new_transactions, insert_products_if_absent, refresh_warehouse
+from cardfolio.plans.loading.chunk_folder import load_chunk_folder
 from cardfolio.plans.loading.chunks import load_csv_chunks, read_chunk_records
+from cardfolio.plans.loading.refresh_report import refresh_and_report
 from cardfolio.plans.loading.signups import onboard_signups
 from cardfolio.plans.loading.updates import merge_transaction_updates, refresh_monthly_summary
 from cardfolio.plans.models.anomalies import unusual_transactions
@@ -26,6 +28,7 @@ from cardfolio.plans.models.customer_outlook import customer_baseline_forecast,
 from cardfolio.plans.models.daily_forecast import daily_baseline_forecast
 from cardfolio.plans.models.persistence import spend_tier_persistence
 from cardfolio.plans.models.recommendations import merchant_recommendations
+from cardfolio.plans.models.targeting import offer_targeting_model
 from cardfolio.plans.models.uplift import incremental_spend_estimate
 from cardfolio.plans.offer.alternatives import cashback_cap_scenarios, growth_only_offer_cost
 from cardfolio.plans.offer.baseline import (
@@ -43,6 +46,7 @@ from cardfolio.plans.offer.cannibalization import (
 )
 from cardfolio.plans.offer.holdout import measured_offer_uplift, offer_holdout_sample
 from cardfolio.plans.offer.profitability import cashback_top_up_cost, customer_profitability
+from cardfolio.plans.offer.trial import settle_offer_cashback
 from cardfolio.plans.quality.chunks import audit_column_types, reconcile_chunks_with_fact
 from cardfolio.plans.quality.keys import audit_foreign_keys, audit_primary_keys, audit_unique_account_numbers
 from cardfolio.plans.quality.profiling import profile_transaction_columns, table_row_counts
@@ -55,12 +59,18 @@ from cardfolio.plans.spending.baskets import frequent_merchant_sets, merchant_af
 from cardfolio.plans.spending.categories import category_spend_year_over_year, spend_by_zip_region, ticket_percentiles
 from cardfolio.plans.spending.extracts import categorize_trailing_spend, enrich_transactions
 from cardfolio.plans.spending.merchants import merchant_catalog, status_rates_by_merchant
-from cardfolio.plans.storage.export import export_transactions_csv, resplit_chunk_files, split_export_into_chunks
+from cardfolio.plans.storage.export import (
+    export_transactions_csv,
+    resplit_chunk_files,
+    split_csv_in_file_order,
+    split_export_into_chunks,
+)
 from cardfolio.plans.storage.layout import layout_dimensions, layout_transactions
 from cardfolio.plans.storage.transfer import transfer_fact_table
+from cardfolio.streaming.customers import stream_customer_rfm
 from cardfolio.streaming.landing import stream_ingest_transactions, stream_load_chunk_files
+from cardfolio.streaming.offer_cost import stream_daily_offer_cost
 from cardfolio.streaming.status import stream_chargeback_matching, stream_current_status, stream_hourly_status_counts
-from cardfolio.streaming.totals import stream_customer_rfm, stream_daily_offer_cost
 from cardfolio.streaming.velocity import stream_card_velocity
 
 _ALL = (
@@ -80,6 +90,7 @@ _ALL = (
     customer_profitability,
     cashback_cap_scenarios,
     growth_only_offer_cost,
+    settle_offer_cashback,
     # Customers
     rfm_metrics,
     rfm_scores,
@@ -116,6 +127,7 @@ _ALL = (
     export_transactions_csv,
     split_export_into_chunks,
     resplit_chunk_files,
+    split_csv_in_file_order,
     layout_transactions,
     layout_dimensions,
     transfer_fact_table,
@@ -123,8 +135,10 @@ _ALL = (
     insert_products_if_absent,
     append_new_transactions,
     refresh_warehouse,
+    refresh_and_report,
     read_chunk_records,
     load_csv_chunks,
+    load_chunk_folder,
     onboard_signups,
     merge_transaction_updates,
     refresh_monthly_summary,
@@ -154,6 +168,7 @@ _ALL = (
     spend_tier_persistence,
     merchant_recommendations,
     incremental_spend_estimate,
+    offer_targeting_model,
     unusual_transactions,
     # Streams
     stream_ingest_transactions,

@@ -9,6 +9,12 @@ DECLINED = "DECLINED"
 CHARGEBACK = "CHARGEBACK_PROCESSED"
 DUPLICATE = "DUPLICATE_BATCH"
 
+OFFER = "offer"
+CONTROL = "control"
+
+# The folder column of a fact table that is stored by month: the first day of the business date's month.
+MONTH = "trnx_month"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -131,6 +137,9 @@ TRANSACTIONS = Table(
     parents=(ACCOUNTS, PRODUCTS),
 )
 
+# The fact table as a bulk load fills it, with the number of the file that each row came from.
+CHUNKED_TRANSACTIONS = Table(TRANSACTIONS.name, (*TRANSACTIONS.fields, Field("batch_no", "bigint")), key="id")
+
 # Parents come before children, which is the order they are written in.
 WAREHOUSE_TABLES = (PRODUCTS, CUSTOMERS, ACCOUNTS, TRANSACTIONS)
 
@@ -155,4 +164,23 @@ CHUNK_LINES = Table(
     key="line_id",
 )
 
-INPUT_TABLES = (*WAREHOUSE_TABLES, MERCHANTS, PRODUCT_BATCH, SIGNUPS, FEED, CHUNK_LINES)
+# A customer may be entered into the trial of the offer more than once; the first entry took effect.
+ASSIGNMENTS = Table(
+    "offer_assignments",
+    (
+        Field("assignment_id", "bigint"),
+        uuid("customer_id"),
+        Field("stratum", "int"),
+        text("arm"),
+        Field("launch_date", "date"),
+    ),
+    key="assignment_id",
+)
+
+TRIAL_TRANSACTIONS = Table("offer_transactions", TRANSACTIONS.fields, key="id")
+
+INPUT_TABLES = (
+    *(*WAREHOUSE_TABLES, MERCHANTS),
+    *(PRODUCT_BATCH, SIGNUPS, FEED, CHUNK_LINES),
+    *(ASSIGNMENTS, TRIAL_TRANSACTIONS),
+)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,10 +76,14 @@ def describe_values(offenders: DataFrame, table: Table, column: str, value_name:
     )
 
 
-def enforce_constraints(tables: Mapping[Table, DataFrame]) -> None:
-    """Raise ``ConstraintViolation``, naming a few offenders, unless all keys and foreign keys hold."""
+def enforce_constraints(tables: Mapping[Table, DataFrame], only: Sequence[Table] | None = None) -> None:
+    """Raise ``ConstraintViolation``, naming a few offenders, unless all keys and foreign keys hold.
+
+    With ``only``, the other tables just serve as parents.
+    """
     findings = []
-    for table, rows in tables.items():
+    for table in only or tables:
+        rows = tables[table]
         audits = {table.key: audit_primary_key(rows, table.key)}
         audits |= {column: audit_unique(rows, column) for column in table.unique}
         audits |= {parent.key: audit_foreign_key(rows, tables[parent], parent.key) for parent in table.parents}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,17 +15,18 @@ from cardfolio.sources.tables import literal_rows
 
 BINOMIAL = "binomial"
 GAUSSIAN = "gaussian"
+POISSON = "poisson"
 
 _INTERCEPT = "(intercept)"
 _STORED = "family string, term string, coefficient double"
 
-# Log-odds that stand for certainty.
+# Log-odds that stand for certainty, and the bound that keeps a log-linear prediction positive and finite.
 _CERTAIN = 40.0
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A logistic (binomial) or least-squares (Gaussian) model over named feature columns."""
+    """A logistic (binomial), least-squares (Gaussian) or log-linear (Poisson) model over named feature columns."""
 
     family: str
     intercept: float
@@ -32,6 +34,8 @@ class LinearModel:
 
     def predict(self) -> Column:
         linear = sum((weight * F.col(name) for name, weight in sorted(self.weights.items())), F.lit(self.intercept))
+        if self.family == POISSON:
+            return F.exp(F.greatest(F.least(linear, F.lit(_CERTAIN)), F.lit(-_CERTAIN)))
         return 1 / (1 + F.exp(-linear)) if self.family == BINOMIAL else linear
 
     def scaled(self, factor: float) -> LinearModel:
@@ -50,12 +54,18 @@ class LinearModel:
 
 
 def fit_linear_model(
-    examples: DataFrame, features: Sequence[str], label: Column, family: str, weight: Column | None = None
+    examples: DataFrame,
+    features: Sequence[str],
+    label: Column,
+    family: str,
+    weight: Column | None = None,
+    prior_examples: float = 0,
 ) -> LinearModel:
     """Fit a model in a handful of passes over the examples, whose features must not be null.
 
     Without examples, or if all have one label, the model is a constant. Coefficients are rounded,
-    so that the order in which tasks add up their sums does not show in the predictions.
+    so that the order in which tasks add up their sums does not show in the predictions. A slight
+    ridge penalty is always applied; ``prior_examples`` adds one that weighs as much as so many examples.
     """
     labelled = examples.select(
         *features, label.cast("double").alias("label"), F.lit(1 if weight is None else weight).alias("weight")
@@ -63,11 +73,13 @@ def fit_linear_model(
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     vectors = vectors.select("features", "label", "weight").persist()
     try:
-        lowest, highest = vectors.agg(F.min("label"), F.max("label")).first()
+        lowest, highest, count = vectors.agg(F.min("label"), F.max("label"), F.count("*")).first()
         if lowest == highest:
             constant = highest or 0.0
-            return LinearModel(family, (2 * constant - 1) * _CERTAIN if family == BINOMIAL else constant, {})
-        fitted = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-4).fit(vectors)
+            linked = {BINOMIAL: (2 * constant - 1) * _CERTAIN, POISSON: math.log(constant) if constant > 0 else -_CERTAIN}
+            return LinearModel(family, linked.get(family, constant), {})
+        penalty = 1e-4 + prior_examples / count
+        fitted = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-4).fit(vectors)
     finally:
         vectors.unpersist()
     intercept, *weights = (round(float(f"{value:.5g}"), 9) for value in (fitted.intercept, *fitted.coefficients))

@@ -13,7 +13,7 @@ from cardfolio.plans.generation.dimensions import seed_warehouse
 from cardfolio.plans.generation.transactions import fill_slots, held_accounts, slots_by_stride, slots_per_account
 from cardfolio.plans.portfolio import Portfolio
 from cardfolio.sources.csv_files import export_csv, read_csv
-from cardfolio.sources.layout import LAYOUTS
+from cardfolio.sources.layout import ACCOUNT_LAYOUT, CUSTOMER_LAYOUT
 from cardfolio.sources.tables import Source, read_table
 from cardfolio.sources.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def build_fact(warehouse: Warehouse, fixed_volume: int, recipe: Recipe = STANDAR
     first_size = first.count()
     second = slots_by_stride(accounts, fixed_volume, recipe).withColumn("id", first_size + F.col("position"))
     missing = warehouse.unstored(TRANSACTIONS, first.withColumn("id", F.col("position")).unionByName(second))
-    warehouse.append_rows(TRANSACTIONS, fill_slots(missing, warehouse.read(MERCHANTS), recipe))
+    warehouse.append_rows(TRANSACTIONS, fill_slots(missing, warehouse.read(MERCHANTS), recipe), sort_across_files=True)
     return first_size
 
 
@@ -57,8 +57,9 @@ def build_warehouse(
     first_batch_end = build_fact(warehouse, transactions, recipe)
 
     tables = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
-    enforce_constraints(tables)
-    for layout in LAYOUTS:
+    # The dimensions were checked as they were seeded.
+    enforce_constraints(tables, only=[TRANSACTIONS])
+    for layout in (CUSTOMER_LAYOUT, ACCOUNT_LAYOUT):
         layout.write(tables[layout.table], warehouse.location)
     export = export_csv(tables[TRANSACTIONS], f"{warehouse.location}/export")
 

@@ -137,7 +137,7 @@ def fill_slots(slots: DataFrame, merchants: DataFrame, recipe: Recipe = STANDARD
 
 
 def _append_batch(portfolio: Portfolio, output: str | None, slots: DataFrame, recipe: Recipe) -> DataFrame:
-    """Append the transactions of the slots that the table lacks, and return those of all slots."""
+    """Append the transactions of the slots that the table lacks, and return those of all slots as stored."""
     warehouse = Warehouse(portfolio.spark, output)
     stored = warehouse.read(TRANSACTIONS)
     if stored.isEmpty():
@@ -145,7 +145,8 @@ def _append_batch(portfolio: Portfolio, output: str | None, slots: DataFrame, re
     else:
         missing = assign_ids(materialize(absent_from(slots, stored, "trnx_id")), "position", stored)
     warehouse.append_rows(TRANSACTIONS, fill_slots(missing, portfolio.merchants, recipe))
-    return fill_slots(slots, portfolio.merchants, recipe).select("n", *TRANSACTIONS.columns[1:])
+    numbered = warehouse.read(TRANSACTIONS).join(slots.select("trnx_id", "n"), "trnx_id")
+    return numbered.select("n", *TRANSACTIONS.columns[1:])
 
 
 def populate_transactions_per_account(

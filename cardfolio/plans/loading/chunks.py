@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardfolio.functions.money import total
 from cardfolio.model import CHUNK_LINES, TRANSACTIONS, Field, Table
 from cardfolio.operators.constraints import with_violation
-from cardfolio.operators.joins import lookup
+from cardfolio.operators.dedup import first_per_key
+from cardfolio.operators.joins import absent_from, lookup
 from cardfolio.sources.chunk_lines import good_records, is_record, parse_records
-from cardfolio.sources.scratch import materialize, output_folder
+from cardfolio.sources.scratch import materialize, output_folder, scratch_scope
 from cardfolio.sources.tables import Source, read_table
 from cardfolio.sources.versions import VersionedFolder
 from cardfolio.sources.warehouse import Warehouse
@@ -24,8 +27,16 @@ FINISHED_CHUNKS = Table(
     key="batch_no",
 )
 
-# The line each id is loaded from. It is written first, so a rerun does not take its own rows for repeats.
-LOADED_LINES = Table("loaded_lines", (Field("id", "bigint"), Field("line_id", "bigint")), key="id")
+# Every line that an id was loaded from; the lowest holds. It is written first, so that a rerun does not
+# take its own rows for repeats.
+LOADED_LINES = Table(
+    "loaded_lines",
+    (Field("id", "bigint"), Field("line_id", "bigint"), Field("batch_no", "bigint"), Field("trnx_amt", "decimal(10,2)")),
+    key="line_id",
+)
+
+# Lines that a finished chunk counts as loaded, but whose id a chunk that came later has on a lower line.
+DISPLACED_LINES = Table("displaced_lines", LOADED_LINES.fields, key="line_id")
 
 
 def read_chunk_records(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -43,33 +54,58 @@ def read_chunk_records(spark: SparkSession, source: Source, output: str | None =
     return good_records(spark.read.schema(sorted_out.schema).parquet(path).where("outcome = 'good'"))
 
 
-def load_csv_chunks(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Load the unfinished chunks into a typed fact table, and return each chunk's record counts.
-
-    A record is ``malformed``, ``orphaned`` (unknown account or product), ``repeated`` (its id is
-    loaded from an earlier line) or ``loaded``. The first three go to quarantine with their raw
-    text. All unfinished chunks are handled together, in parallel.
-    """
-    warehouse = Warehouse(spark, output)
-    finished = warehouse.read(FINISHED_CHUNKS).select("batch_no")
-    lines = lookup(read_table(spark, source, CHUNK_LINES), finished, "batch_no", "left_anti", spread_by="line_id")
-    parents = {table: read_table(spark, source, table) for table in TRANSACTIONS.parents}
-    records = with_violation(materialize(parse_records(lines)), CHUNK_LINES, TRANSACTIONS, ["id"], parents)
-
-    firsts = records.where("problem IS NULL AND reason IS NULL").groupBy("id").agg(F.min("line_id").alias("line_id"))
-    warehouse.insert_if_absent(LOADED_LINES, warehouse.unstored(TRANSACTIONS, firsts))
-    chosen = warehouse.read(LOADED_LINES).select("line_id", F.lit(True).alias("chosen"))
+def _screen(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records with their ``outcome``, and the earlier loaded lines in their range of ids."""
+    nearby = F.col("id").between(*records.agg(F.min("id"), F.max("id")).first())
+    claims = warehouse.read(LOADED_LINES).where(nearby)
+    valid = records.where("problem IS NULL AND reason IS NULL").select("id", "line_id")
+    lowest = valid.union(claims.select("id", "line_id")).groupBy("id").agg(F.min("line_id").alias("line_id"))
+    # Rows that were stored in some other way win over every line.
+    foreign = warehouse.read(TRANSACTIONS).where(nearby).join(claims, "id", "left_anti")
+    chosen = lowest.join(foreign, "id", "left_anti").select("line_id", F.lit(True).alias("chosen"))
     outcome = (
         F.when(F.col("chosen"), "loaded")
         .when(F.col("problem").isNotNull(), "malformed")
         .when(F.col("reason").isNotNull(), "orphaned")
         .otherwise("repeated")
     )
-    screened = records.join(chosen, "line_id", "left").withColumn("outcome", outcome)
+    verdict = {"outcome": outcome, "raw_line": F.when(F.col("chosen").isNull(), F.col("raw_line"))}
+    return materialize(records.join(chosen, "line_id", "left").withColumns(verdict)), claims
+
+
+def _displace(warehouse: Warehouse, loaded: DataFrame, claims: DataFrame, all_lines: DataFrame) -> None:
+    """Let the ``loaded`` records take over the ids that were loaded from higher lines before."""
+    beaten = claims.join(loaded.selectExpr("id", "line_id AS winner"), "id").where("line_id > winner").drop("winner")
+    beaten = materialize(first_per_key(beaten, "id", "line_id"))
+    if beaten.isEmpty():
+        return
+    # An unfinished chunk will find out by itself when its turn comes.
+    counted = materialize(lookup(beaten, warehouse.read(FINISHED_CHUNKS), "batch_no", "left_semi", spread_by="id"))
+    as_stored = warehouse.read(TRANSACTIONS).select("id", F.to_csv(F.struct("*"), {"escape": '"'}).alias("stored_line"))
+    texts = counted.join(all_lines.drop("batch_no"), "line_id", "left").join(as_stored, "id")
+    set_aside = texts.withColumns({"raw_line": F.coalesce("raw_line", "stored_line"), "reason": F.lit("repeated")})
+    warehouse.quarantine(CHUNK_LINES, set_aside, TRANSACTIONS)
+    warehouse.insert_if_absent(DISPLACED_LINES, counted)
+    warehouse.replace_transactions(materialize(loaded.join(beaten, "id", "left_semi")))
+
+
+def _load_wave(warehouse: Warehouse, lines: DataFrame, source: Source) -> None:
+    spark = warehouse.spark
+    parents = {table: read_table(spark, source, table) for table in TRANSACTIONS.parents}
+    records = with_violation(materialize(parse_records(lines)), CHUNK_LINES, TRANSACTIONS, ["id"], parents)
+    screened, claims = _screen(warehouse, records)
 
     is_loaded = F.col("outcome") == "loaded"
+    loaded = screened.where(is_loaded)
+    if claims.isEmpty():
+        warehouse.append_rows(LOADED_LINES, loaded)
+        warehouse.append_rows(TRANSACTIONS, loaded)
+    else:
+        warehouse.append_rows(LOADED_LINES, absent_from(loaded, claims, "line_id"))
+        _displace(warehouse, loaded, claims, read_table(spark, source, CHUNK_LINES))
+        nearby = F.col("id").between(*claims.agg(F.min("id"), F.max("id")).first())
+        warehouse.append_rows(TRANSACTIONS, absent_from(loaded, warehouse.read(TRANSACTIONS).where(nearby), "id"))
     explanation = F.concat_ws(": ", "outcome", F.coalesce("problem", "reason"))
-    warehouse.insert_if_absent(TRANSACTIONS, screened.where(is_loaded))
     warehouse.quarantine(CHUNK_LINES, screened.where(~is_loaded).withColumn("reason", explanation), TRANSACTIONS)
 
     counts = (
@@ -84,4 +120,31 @@ def load_csv_chunks(spark: SparkSession, source: Source, output: str | None = No
         )
     )
     warehouse.append_rows(FINISHED_CHUNKS, counts)
-    return warehouse.read(FINISHED_CHUNKS)
+
+
+def load_csv_chunks(
+    spark: SparkSession, source: Source, output: str | None = None, chunks_per_wave: int = 5_000
+) -> DataFrame:
+    """Load the unfinished chunks into a typed fact table, and return each chunk's record counts.
+
+    A record is ``malformed``, ``orphaned`` (unknown account or product), ``repeated`` (its id is
+    loaded from a lower line) or ``loaded``. The first three go to quarantine with their raw text.
+    Chunks are loaded in parallel waves, each recorded when it is done. They may arrive in any order:
+    a lower line that comes late replaces the stored row, and both chunks' counts show it.
+    """
+    warehouse = Warehouse(spark, output)
+    lines = read_table(spark, source, CHUNK_LINES)
+    pending = warehouse.unstored(FINISHED_CHUNKS, lines.select("batch_no").distinct())
+    for wave in batched(sorted(number for (number,) in pending.collect()), chunks_per_wave):
+        with scratch_scope():
+            _load_wave(warehouse, lines.where(f"batch_no IN ({', '.join(map(str, wave))})"), source)
+
+    corrections = warehouse.read(DISPLACED_LINES).selectExpr(
+        "batch_no", "1L AS repeated", "-1L AS loaded", "-trnx_amt AS loaded_amount"
+    )
+    return (
+        warehouse.read(FINISHED_CHUNKS)
+        .unionByName(corrections, allowMissingColumns=True)
+        .groupBy("batch_no")
+        .agg(*(F.sum(name).alias(name) for name in ("records", *_OUTCOMES)), total("loaded_amount").alias("loaded_amount"))
+    )

@@ -10,17 +10,19 @@ from cardfolio.functions.feed import message_order
 from cardfolio.functions.money import total
 from cardfolio.model import DUPLICATE, FEED, TRANSACTIONS
 from cardfolio.operators.dedup import first_unstored, last_per_key
-from cardfolio.operators.joins import absent_from, lookup, union_all
+from cardfolio.operators.joins import absent_from, lookup
 from cardfolio.operators.ranking import assign_ids
 from cardfolio.plans.portfolio import approved
+from cardfolio.sources.arrivals import Arrivals
 from cardfolio.sources.keyed_table import KeyedTable
 from cardfolio.sources.scratch import materialize, output_folder
 from cardfolio.sources.tables import Source, read_table
-from cardfolio.sources.versions import VersionedFolder
+from cardfolio.sources.warehouse import Warehouse, working_copy
 
 _CORRECTABLE = ("status", "trnx_amt", "trx_timestamp")
 
 _SUMMARY = "trnx_month date, product_code bigint, transactions bigint, spend decimal(20,2), added bigint"
+_MESSAGE = "trnx_id string, product_code bigint, trnx_amt decimal(10,2), trnx_date date, status string"
 
 
 def _corrections(stored: DataFrame, current: DataFrame) -> DataFrame:
@@ -34,84 +36,85 @@ def _corrections(stored: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """All transactions after the upsert, with ``action``: ``inserted``, ``updated`` or ``kept``.
+def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Upsert a feed into the fact table; return the ``id`` and ``action`` of each row ``updated`` or ``inserted``.
 
-    The rows to correct are found on a few columns. Corrections mostly concern recent ids, so
-    the rows before the first corrected one pass through without entering any join.
+    The rows to correct are found on a few columns. Corrections mostly concern recent ids, so whole
+    rows are read only from the first corrected one on.
     """
+    stored = warehouse.read(TRANSACTIONS)
     current = materialize(last_per_key(feed.where(F.col("trnx_id").isNotNull()), "trnx_id", message_order()))
     corrections = materialize(_corrections(stored, current))
-    first_corrected = corrections.agg(F.min("id")).first()[0]
-    is_recent = F.lit(False) if first_corrected is None else F.col("id") >= first_corrected
-
-    is_corrected = F.col("new_trx_timestamp").isNotNull()
-    older = stored.where(~is_recent).withColumn("action", F.lit("kept"))
-    recent = (
-        stored.where(is_recent)
-        .join(corrections, "id", "left")
-        .withColumns({name: F.when(is_corrected, F.col(f"new_{name}")).otherwise(F.col(name)) for name in _CORRECTABLE})
-        .withColumn("action", F.when(is_corrected, "updated").otherwise("kept"))
-    )
-    unseen = materialize(absent_from(current, stored, "trnx_id"))
-    inserted = assign_ids(unseen, "feed_seq", stored).withColumn("action", F.lit("inserted"))
-    return union_all(part.select(*TRANSACTIONS.columns, "action") for part in (older, recent, inserted))
+    recent = stored.where(F.col("id") >= corrections.agg(F.min("id")).first()[0])
+    new_values = {name: F.col(f"new_{name}") for name in _CORRECTABLE}
+    updated = materialize(recent.join(corrections, "id").withColumns(new_values))
+    inserted = materialize(assign_ids(materialize(absent_from(current, stored, "trnx_id")), "feed_seq", stored))
+
+    warehouse.replace_transactions(updated)
+    warehouse.append_rows(TRANSACTIONS, inserted)
+    return updated.selectExpr("id", "'updated' AS action").union(inserted.selectExpr("id", "'inserted'"))
 
 
 def merge_transaction_updates(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Publish a copy of the fact table in which chargebacks and corrected amounts replace stored values.
+    """Upsert the feed into the fact table, so that chargebacks and corrected amounts replace stored values.
 
-    A transaction's latest message corrects its stored rows if it is strictly newer than they
-    are; rows flagged as duplicates are left alone. Unknown transactions are inserted.
+    A transaction's latest message corrects its stored rows if it is strictly newer than they are; rows
+    flagged as duplicates are left alone. Unknown transactions are inserted. Each run builds on the table
+    that earlier ones left at ``output``, and ``action`` says what this run did with each row.
     """
-    merged = merge_feed(read_table(spark, source, TRANSACTIONS), read_table(spark, source, FEED))
-    table = VersionedFolder(spark, f"{output_folder(spark, output)}/merged_transactions")
-    return table.store(merged).select("id", "trnx_id", *_CORRECTABLE, "action")
+    warehouse = working_copy(spark, source, output, TRANSACTIONS)
+    actions = merge_feed(warehouse, read_table(spark, source, FEED))
+    merged = warehouse.read(TRANSACTIONS).select("id", "trnx_id", *_CORRECTABLE)
+    return merged.join(actions, "id", "left").fillna({"action": "kept"})
 
 
-def _summarize(transactions: DataFrame, are_new: bool) -> DataFrame:
+def _summarize(transactions: DataFrame, sign: int, from_feed: bool) -> DataFrame:
     return (
         approved(transactions)
         .where(F.col("trnx_date").isNotNull())
         .groupBy(month_of("trnx_date").alias("trnx_month"), "product_code")
-        .agg(F.count("*").alias("transactions"), total("amount").alias("spend"))
-        .withColumn("added", F.col("transactions") * int(are_new))
+        .agg((sign * F.count("*")).alias("transactions"), total(sign * F.col("amount")).alias("spend"))
+        .withColumn("added", F.col("transactions") * int(from_feed))
     )
 
 
-def _add_to_summary(summary: KeyedTable, new_transactions: DataFrame, version: int) -> None:
-    gains = _summarize(new_transactions, are_new=True)
-    months = (
-        summary.read(keys=gains)
-        .unionByName(gains)
+def _add_to_summary(summary: KeyedTable, changes: DataFrame, version: int) -> None:
+    changes = materialize(changes)
+    totals = (
+        summary.find(changes, before=version)
+        .unionByName(changes)
         .groupBy("trnx_month", "product_code")
         .agg(*(F.sum(name).alias(name) for name in ("transactions", "spend", "added")))
     )
-    summary.upsert(months, version)
+    summary.upsert(totals.withColumn("removed", F.col("transactions") == 0), version)
 
 
 def refresh_monthly_summary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep a stored summary of approved spend by month and product current, and return it.
 
-    The first run summarizes the fact table. Every run then records which feed transactions are
-    new, and rewrites only the months that they fall in. ``added`` counts the rows that came
-    from the feed, and ``refreshed`` marks the months that have any. A transaction that is already
-    in the fact table is not new, so run this before the same feed is appended there.
+    Each run adds the facts appended since the last one and the feed's transactions that are not stored
+    yet, and rewrites only their months. Once such a transaction is stored, the fact takes its message's
+    place. ``added`` counts the rows that come from the feed, and ``refreshed`` marks the months that have
+    any. Corrections to facts that were already summarized need a new ``output``.
     """
     folder = output_folder(spark, output)
     facts = read_table(spark, source, TRANSACTIONS)
     summary = KeyedTable(spark, f"{folder}/monthly_summary", _SUMMARY, key="trnx_month")
-    summary.upsert(_summarize(facts, are_new=False), version=0)
-
+    messages = KeyedTable(spark, f"{folder}/summarized_messages", _MESSAGE, key="trnx_id")
+    arrivals = Arrivals(spark, f"{folder}/summarized_ids")
     feed = read_table(spark, source, FEED).where(F.col("trnx_id").isNotNull())
-    feed = feed.select("trnx_id", "feed_seq", "product_code", "trnx_amt", "trnx_date", "status")
-    taken = VersionedFolder(spark, f"{folder}/summarized_messages")
-    seen = facts.select("trnx_id").union(taken.read_all(feed.schema).select("trnx_id"))
-    taken.store(first_unstored(feed, seen, "trnx_id", "feed_seq"))
-
-    # Usually just the version above; more if an earlier run stopped between its two writes.
-    applied = summary.latest_version()
-    for version, path in taken.versions().items():
-        if version > applied:
-            _add_to_summary(summary, spark.read.schema(feed.schema).parquet(path), version)
+
+    def refresh(version: int) -> None:
+        arrived, counted = arrivals.take(facts, version), messages.read(before=version)
+        superseded = materialize(counted.join(arrived.select("trnx_id").distinct(), "trnx_id", "left_semi"))
+        seen = facts.select("trnx_id").union(counted.select("trnx_id"))
+        new = first_unstored(feed.select("feed_seq", *counted.columns), seen, "trnx_id", "feed_seq").drop("feed_seq")
+        new = messages.upsert(new.selectExpr("*", "false AS removed").union(superseded.selectExpr("*", "true")), version)
+        changes = _summarize(arrived, 1, False).union(_summarize(new, 1, True)).union(_summarize(superseded, -1, True))
+        _add_to_summary(summary, changes, version)
+
+    summary.upsert(_summarize(arrivals.take(facts, 0), 1, False), version=0)
+    # A version that a stopped run began is finished as it was, before anything newer is taken in.
+    for version in range(summary.latest_version() + 1, arrivals.latest_version() + 2):
+        refresh(version)
     return summary.read().withColumn("refreshed", F.max("added").over(Window.partitionBy("trnx_month")) > 0)

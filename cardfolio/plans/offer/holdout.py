@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardfolio.functions.hashing import DEFAULT_SEED, stable_uuid
 from cardfolio.functions.money import or_zero, ratio
-from cardfolio.model import CUSTOMERS
+from cardfolio.model import CONTROL, CUSTOMERS, OFFER
 from cardfolio.operators.ranking import global_index
 from cardfolio.plans.offer.baseline import heavy_spenders
 from cardfolio.plans.portfolio import DEFAULTS, Assumptions, Portfolio, dated_within
@@ -19,9 +19,6 @@ from cardfolio.sources.scratch import materialize, output_folder
 from cardfolio.sources.tables import Source, read_table
 from cardfolio.sources.versions import VersionedFolder
 
-OFFER = "offer"
-CONTROL = "control"
-
 # A true effect of this many standard errors is found four times in five, at the 5% level.
 _DETECTABLE_ERRORS = 2.8
 
@@ -55,15 +52,18 @@ def offer_holdout_sample(
     """Assign every customer to the offer or a control group, stratified by spend, and store the table.
 
     A customer's stratum is their eligible-spend score, or 0 without eligible transactions.
-    The same customers and seed always give the same arms.
+    The same customers and seed always give the same arms. The table also holds the reporting date
+    as ``drawn_on``; the offer is taken to start on the next day.
     """
+    assume = replace(assume, as_of=Portfolio(spark, source, assume).last_day)
     customers = (
         read_table(spark, source, CUSTOMERS)
         .join(heavy_spenders(spark, source, assume), "customer_id", "left")
         .select("customer_id", or_zero("score").alias("stratum"))
     )
     assignments = VersionedFolder(spark, f"{output_folder(spark, output)}/offer_assignments")
-    return assignments.store(assign_arms(customers, assume.bins + 1, control_pct, seed))
+    arms = assign_arms(customers, assume.bins + 1, control_pct, seed)
+    return assignments.store(arms.withColumn("drawn_on", F.lit(assume.as_of).cast("date"))).drop("drawn_on")
 
 
 def compare_arms(outcomes: DataFrame) -> DataFrame:
@@ -90,16 +90,19 @@ def compare_arms(outcomes: DataFrame) -> DataFrame:
 def measured_offer_uplift(
     spark: SparkSession, source: Source, assignments: str | None = None, days: int = 90, assume: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """How much more the offer arm spent than the control arm in the last 90 days, per stratum.
+    """How much more the offer arm spent than the control arm since the launch, per stratum.
 
-    ``assignments`` is the path of the table drawn at launch. Without it, the arms are drawn as they
-    would have been ``days`` ago. No offer ran then, so the uplift should be noise, and
-    ``detectable_uplift`` shows before the launch whether the control group is large enough.
+    ``assignments`` is the folder that ``offer_holdout_sample`` wrote, or any table of arms, which without
+    ``drawn_on`` is taken to be ``days`` old. Without it, the arms are drawn as they would have been ``days``
+    ago. No offer ran then, so the uplift should be noise, and ``detectable_uplift`` shows before the
+    launch whether the control group is large enough.
     """
     portfolio = Portfolio(spark, source, assume)
     launch = portfolio.last_day and portfolio.last_day - timedelta(days=days)
     if assignments:
-        arms = spark.read.parquet(assignments)
+        arms = spark.read.parquet(VersionedFolder(spark, assignments).current() or assignments)
+        if "drawn_on" in arms.columns:
+            launch = arms.agg(F.max("drawn_on")).first()[0]
     else:
         arms = offer_holdout_sample(spark, source, assume=replace(assume, as_of=launch))
     since_launch = dated_within(portfolio.history(), F.lit(launch).cast("date"), portfolio.as_of)

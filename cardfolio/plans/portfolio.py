@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardfolio.functions.dates import month_of
-from cardfolio.model import ACCOUNTS, APPROVED, CUSTOMERS, MERCHANTS, PRODUCTS, TRANSACTIONS
+from cardfolio.model import ACCOUNTS, APPROVED, CUSTOMERS, MERCHANTS, MONTH, PRODUCTS, TRANSACTIONS
 from cardfolio.operators.joins import lookup
-from cardfolio.sources.tables import Source, read_table
+from cardfolio.sources.tables import Source, newest_month, read_table
 
 OTHER = "other"
 
@@ -60,8 +60,8 @@ def approved(transactions: DataFrame) -> DataFrame:
 def dated_within(transactions: DataFrame, after: Column, through: Column) -> DataFrame:
     """Rows with ``after < trnx_date <= through``; a table laid out by month skips the other months."""
     rows = transactions.where((F.col("trnx_date") > after) & (F.col("trnx_date") <= through))
-    if "trnx_month" in rows.columns:
-        return rows.where(F.col("trnx_month").between(month_of(after), month_of(through)))
+    if MONTH in rows.columns:
+        return rows.where(F.col(MONTH).between(month_of(after), month_of(through)))
     return rows
 
 
@@ -106,8 +106,15 @@ class Portfolio:
 
     @cached_property
     def last_day(self) -> date | None:
-        """The reporting date; None if no transaction is dated."""
-        return self.assume.as_of or self.transactions.agg(F.max("trnx_date")).first()[0]
+        """The reporting date; None if no transaction is dated. A table by month has it in its newest folder."""
+
+        def latest(rows: DataFrame) -> date | None:
+            return rows.agg(F.max("trnx_date")).first()[0]
+
+        if self.assume.as_of:
+            return self.assume.as_of
+        month = newest_month(self.spark, self.source, TRANSACTIONS)
+        return (month and latest(self.transactions.where(F.col(MONTH) == month))) or latest(self.transactions)
 
     @property
     def as_of(self) -> Column:

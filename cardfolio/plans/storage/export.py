@@ -11,19 +11,20 @@ from cardfolio.sources.chunk_lines import HEADER, is_record
 from cardfolio.sources.csv_files import (
     CHUNK_RECORDS,
     chunk_number,
-    chunk_writer,
+    deliver_chunks,
     export_csv,
     file_number,
     read_chunks,
     read_csv,
     read_large_csv,
     split_csv,
+    split_text,
     text_schema,
     with_file_position,
 )
-from cardfolio.sources.scratch import output_folder
+from cardfolio.sources.large_csv import csv_records
+from cardfolio.sources.scratch import materialize, output_folder
 from cardfolio.sources.tables import Source, conform, read_table
-from cardfolio.sources.versions import VersionedFolder
 
 
 def _export(spark: SparkSession, source: Source, folder: str) -> str:
@@ -31,7 +32,7 @@ def _export(spark: SparkSession, source: Source, folder: str) -> str:
 
 
 def export_transactions_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Export the whole fact table as headed CSV, replacing any earlier export.
+    """Export the whole fact table as headed CSV to ``<output>/export``, replacing any earlier export.
 
     Nothing is lost: leading zeros, outer spaces, line breaks and microseconds survive, and null
     stays apart from empty text.
@@ -48,17 +49,17 @@ def split_export_into_chunks(
 ) -> DataFrame:
     """Split a CSV export into numbered files of ``chunk_records`` in id order, for bulk loading.
 
-    ``export`` is the path of an existing export, even a single huge file; without it the fact
-    table is exported first. Fields pass through as text, so that a zip code ``01001`` or a fee
-    ``12.00`` stays as it is.
+    ``export`` is the path of an existing export, even a single huge file with its columns in another
+    order; without it the fact table is exported first. Fields pass through as text, so that a zip code
+    ``01001`` or a fee ``12.00`` stays as it is. The files replace any earlier ones in ``<output>/chunks``.
     """
     folder = output_folder(spark, output)
     schema = text_schema(TRANSACTIONS)
     if export:
         records = read_large_csv(spark, export, schema)
     else:
-        records = read_csv(spark, _export(spark, source, folder), schema)
-    chunks = split_csv(records, f"{folder}/chunks", F.col("id").cast("bigint"), chunk_records)
+        records = materialize(read_csv(spark, _export(spark, source, folder), schema))
+    chunks = deliver_chunks(spark, f"{folder}/chunks", split_csv(records, F.col("id").cast("bigint"), chunk_records))
     fragile = ["credit_card_number", "location_zipcode", "merchant_code_description", "fees"]
     return with_file_position(read_chunks(spark, chunks, schema), "row_in_chunk").select(
         F.col("id").cast("bigint").alias("id"),
@@ -68,6 +69,27 @@ def split_export_into_chunks(
     )
 
 
+def split_csv_in_file_order(
+    spark: SparkSession, source: str, output: str | None = None, chunk_records: int = CHUNK_RECORDS
+) -> DataFrame:
+    """Split any headed CSV file into numbered files in its own order; return each record's text and place.
+
+    ``source`` is the file. It needs no known columns and no key: records are passed on untouched, each chunk
+    under the file's own header. The chunks replace any earlier ones in ``<output>/chunks``.
+    """
+    batch_no = chunk_number("position", chunk_records)
+    records = csv_records(spark, source)
+    headers = records.where("position = 0").take(2)
+    if len(headers) != 1:
+        raise ValueError(f"{source} is not one headed file.")
+    chunked = records.where("position > 0").withColumn("batch_no", batch_no).repartition("batch_no")
+    write = split_text(chunked, headers[0].record, "batch_no", chunk_records)
+    chunks = deliver_chunks(spark, f"{output_folder(spark, output)}/chunks", write)
+
+    number = "bigint(regexp_extract(file, '=([0-9]+)/[^/]*$', 1)) AS batch_no"
+    return csv_records(spark, chunks).where("position > 0").selectExpr(number, "position AS row_in_chunk", "record")
+
+
 def resplit_chunk_files(spark: SparkSession, source: Source, output: str | None = None, factor: int = 4) -> DataFrame:
     """Re-cut handed-over chunk files into about ``factor`` times as many equal files.
 
@@ -77,14 +99,10 @@ def resplit_chunk_files(spark: SparkSession, source: Source, output: str | None
     records, files = lines.agg(F.count_if(is_record()), F.count_distinct("batch_no")).first()
     size = -(-records // (factor * files)) if records else 1
 
-    # The first record of each chunk brings the header along, at a position before every record.
-    record = F.struct("position", "raw_line")
-    header = F.struct(F.lit(0).cast("bigint").alias("position"), F.lit(HEADER).alias("raw_line"))
-    with_header = F.when((F.col("position") - 1) % size == 0, F.array(header, record)).otherwise(F.array(record))
     numbered = index_in_blocks(lines.where(is_record()), "line_id", "position", size)
-    chunked = numbered.select(chunk_number("position", size).alias("chunk_no"), F.inline(with_header))
-    folder = VersionedFolder(spark, f"{output_folder(spark, output)}/resplit_chunks")
-    path = folder.publish(chunk_writer(chunked, "chunk_no", "position").text)
+    chunked = numbered.withColumns({"chunk_no": chunk_number("position", size), "record": F.col("raw_line")})
+    write = split_text(chunked, HEADER, "chunk_no", size)
+    path = deliver_chunks(spark, f"{output_folder(spark, output)}/resplit_chunks", write)
 
     written = spark.read.schema("value string").text(path, lineSep="\n").withColumn("chunk_no", file_number("chunk_no"))
     return with_file_position(written.where(F.col("value") != HEADER), "row_in_chunk").select(

@@ -17,7 +17,11 @@ def _laid_out(spark: SparkSession, source: Source, layout: Layout, location: str
 
 
 def layout_transactions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the transactions by month, with each account's rows together and in date order."""
+    """Store the transactions by month, with each account's rows together and in date order.
+
+    The result is the fact table of ``output``, which loads append to and reports read. Run in place, it turns
+    a table of plain files into one by month, or restores the order after many appends.
+    """
     return (
         _laid_out(spark, source, TRANSACTION_LAYOUT, output_folder(spark, output))
         .groupBy("trnx_month", "status")

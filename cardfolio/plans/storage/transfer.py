@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardfolio.functions.dates import month_of
 from cardfolio.functions.money import or_zero, total
-from cardfolio.model import TRANSACTIONS, Field, Table
+from cardfolio.model import CHUNKED_TRANSACTIONS, TRANSACTIONS, Field, Table
 from cardfolio.operators.constraints import ConstraintViolation
-from cardfolio.operators.ranking import global_index
-from cardfolio.sources.csv_files import CHUNK_RECORDS, chunk_number, count_chunks, read_chunks, split_csv
+from cardfolio.sources.csv_files import CHUNK_RECORDS, last_chunk, read_chunks, split_csv
+from cardfolio.sources.scratch import materialize
 from cardfolio.sources.tables import Source, conform, literal_rows, read_table
-from cardfolio.sources.versions import VersionedFolder
+from cardfolio.sources.versions import VersionedFolder, checksum
 from cardfolio.sources.warehouse import Warehouse
 
 # A row says that the loading of all chunks through ``batch_no`` has begun, or is complete.
@@ -21,13 +23,21 @@ TRANSFERRED_CHUNKS = Table("transferred_chunks", BEGUN_CHUNKS.fields, key="batch
 
 
 def stage_chunks(transactions: DataFrame, target: Warehouse, chunk_records: int) -> str:
-    """The path of the staged chunks. A complete staging is reused, so chunk numbers hold across restarts."""
-    folder = f"{target.location}/staging"
-    staged = VersionedFolder(target.spark, folder).current()
-    return staged or split_csv(transactions, folder, F.col("id"), chunk_records)
+    """The path of the chunks to load.
+
+    A staging that is not fully loaded is reused, so chunk numbers hold across restarts. Otherwise
+    the rows that the target lacks are staged, numbered on from the last chunk.
+    """
+    staging = VersionedFolder(target.spark, f"{target.location}/staging")
+    if (staged := staging.current()) and unrecorded_chunks(target, staged):
+        return staged
+    missing = target.unstored(CHUNKED_TRANSACTIONS, transactions)
+    if staged and (missing := materialize(missing)).isEmpty():
+        return staged
+    return staging.publish(split_csv(missing, F.col("id"), chunk_records, _last_logged(target, TRANSFERRED_CHUNKS) + 1))
 
 
-def _last_chunk(target: Warehouse, log: Table) -> int:
+def _last_logged(target: Warehouse, log: Table) -> int:
     return target.read(log).agg(F.max("batch_no")).first()[0] or 0
 
 
@@ -36,44 +46,53 @@ def _record(target: Warehouse, log: Table, batch_no: int) -> None:
 
 
 def unrecorded_chunks(target: Warehouse, staged: str) -> range:
-    return range(_last_chunk(target, TRANSFERRED_CHUNKS) + 1, count_chunks(target.spark, staged) + 1)
+    return range(_last_logged(target, TRANSFERRED_CHUNKS) + 1, last_chunk(target.spark, staged) + 1)
 
 
 def load_chunks(target: Warehouse, staged: str, numbers: range) -> None:
-    """Load chunks under the declared schema.
+    """Load chunks under the declared schema, each row with the number of its file.
 
     Only those whose loading was begun before can have left rows behind, so only they are
     compared with the target. The others are appended without a join.
     """
-    begun = max(_last_chunk(target, BEGUN_CHUNKS) + 1 - numbers.start, 0)
+    read = partial(read_chunks, target.spark, staged, TRANSACTIONS.schema)
+    begun = max(_last_logged(target, BEGUN_CHUNKS) + 1 - numbers.start, 0)
     if interrupted := numbers[:begun]:
-        target.insert_if_absent(TRANSACTIONS, read_chunks(target.spark, staged, TRANSACTIONS.schema, interrupted))
+        target.insert_if_absent(CHUNKED_TRANSACTIONS, read(interrupted))
     if untouched := numbers[begun:]:
         _record(target, BEGUN_CHUNKS, untouched[-1])
-        target.append_rows(TRANSACTIONS, read_chunks(target.spark, staged, TRANSACTIONS.schema, untouched))
+        target.append_rows(CHUNKED_TRANSACTIONS, read(untouched))
 
 
 def verify_transfer(original: DataFrame, copy: DataFrame) -> None:
     """Raise ``ConstraintViolation`` unless both tables have the same row count and checksum over all columns."""
-    # The hash skips nulls, so it is also told which columns they are in.
-    digest = F.xxhash64(*TRANSACTIONS.columns, *map(F.isnull, TRANSACTIONS.columns))
-    sides = original.withColumn("side", F.lit("source")).unionByName(copy.withColumn("side", F.lit("target")))
-    found = {side: rest for side, *rest in sides.groupBy("side").agg(F.count("*"), F.bit_xor(digest)).collect()}
-    if found.get("source") != found.get("target"):
-        raise ConstraintViolation(f"Row counts or checksums differ after the transfer: {found}")
+    sent, received = (checksum(rows.select(*TRANSACTIONS.columns)) for rows in (original, copy))
+    if sent != received:
+        raise ConstraintViolation(f"Row counts or checksums differ after the transfer: {sent} and {received}")
 
 
 def transfer(
     transactions: DataFrame, target: Warehouse, chunk_records: int = CHUNK_RECORDS, chunks_per_wave: int = 20_000
 ) -> None:
-    """Stage, load and verify a fact table. Chunks are loaded in parallel waves, each recorded when it is done."""
-    staged = stage_chunks(transactions, target, chunk_records)
-    pending = unrecorded_chunks(target, staged)
-    for start in range(0, len(pending), chunks_per_wave):
-        wave = pending[start : start + chunks_per_wave]
-        load_chunks(target, staged, wave)
-        _record(target, TRANSFERRED_CHUNKS, wave[-1])
-    verify_transfer(transactions, target.read(TRANSACTIONS))
+    """Stage, load and verify a fact table. Chunks are loaded in parallel waves, each recorded when it is done.
+
+    A later run sends the rows that the source has gained. Rows that it has changed or lost fail the verification.
+    """
+
+    def attempt() -> None:
+        staged = stage_chunks(transactions, target, chunk_records)
+        pending = unrecorded_chunks(target, staged)
+        for start in range(0, len(pending), chunks_per_wave):
+            wave = pending[start : start + chunks_per_wave]
+            load_chunks(target, staged, wave)
+            _record(target, TRANSFERRED_CHUNKS, wave[-1])
+        verify_transfer(transactions, target.read(CHUNKED_TRANSACTIONS))
+
+    try:
+        attempt()
+    except ConstraintViolation:
+        # The first attempt may have finished a staging from before the source grew.
+        attempt()
 
 
 def transfer_fact_table(
@@ -96,22 +115,19 @@ def transfer_fact_table(
             load_chunks(target, staged, pending[:1])
     transfer(transactions, target, chunk_records)
 
-    checks = target.read(TRANSACTIONS).select(
+    checks = target.read(CHUNKED_TRANSACTIONS).select(
         "id",
+        "batch_no",
         "trnx_amt",
         month_of("trnx_date").alias("trnx_month"),
         F.col("location_zipcode").startswith("0").alias("has_leading_zero"),
         F.length("merchant_code_description").alias("chars"),
     )
-    return (
-        global_index(checks, "id", "position")
-        .groupBy(chunk_number("position", chunk_records).alias("batch_no"), "trnx_month")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
-            total("trnx_amt").alias("amount"),
-            F.count_if("has_leading_zero").alias("leading_zero_zips"),
-            or_zero(F.sum("chars")).alias("description_chars"),
-        )
+    return checks.groupBy("batch_no", "trnx_month").agg(
+        F.count("*").alias("row_count"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        total("trnx_amt").alias("amount"),
+        F.count_if("has_leading_zero").alias("leading_zero_zips"),
+        or_zero(F.sum("chars")).alias("description_chars"),
     )

@@ -6,11 +6,13 @@ works on batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardfolio.functions.csv_text import field_text, misfit_reason, parse_value, split_fields
-from cardfolio.model import CHUNK_LINES, TRANSACTIONS
+from cardfolio.model import CHUNK_LINES, TRANSACTIONS, Field
 
 HEADER = ",".join(TRANSACTIONS.columns)
 
@@ -31,27 +33,27 @@ def split_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Add the transaction's 18 typed columns, and ``problem``: null for a good record, else its first fault.
+def parse_texts(texts: DataFrame, fields: Sequence[Field], carried: Sequence[str]) -> DataFrame:
+    """The ``carried`` columns, the fields typed, and ``problem``: null for a good record, else its first fault.
 
     Store the result before filtering on it. Otherwise Spark copies the parsing into the filter.
     """
-    fields = TRANSACTIONS.fields
     misfits = " ".join(
         f"WHEN {f.name} IS NOT NULL AND {f.name}_value IS NULL THEN '{f.name}: ' || {misfit_reason(f.name, f)}"
         for f in fields
     )
-    return (
-        split_records(lines)
-        .selectExpr("*", *(f"{parse_value(f.name, f)} AS {f.name}_value" for f in fields))
-        .selectExpr(
-            *CHUNK_LINES.columns,
-            *(f"{f.name}_value AS {f.name}" for f in fields),
-            f"CASE WHEN NOT is_csv THEN 'invalid_csv' WHEN id IS NULL THEN 'id: missing' {misfits} END AS problem",
-        )
+    return texts.selectExpr("*", *(f"{parse_value(f.name, f)} AS {f.name}_value" for f in fields)).selectExpr(
+        *carried,
+        *(f"{f.name}_value AS {f.name}" for f in fields),
+        f"CASE WHEN NOT is_csv THEN 'invalid_csv' WHEN id IS NULL THEN 'id: missing' {misfits} END AS problem",
     )
 
 
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Add the transaction's 18 typed columns and ``problem``, as ``parse_texts`` gives them."""
+    return parse_texts(split_records(lines), TRANSACTIONS.fields, CHUNK_LINES.columns)
+
+
 def good_records(parsed: DataFrame) -> DataFrame:
     """``line_id``, ``batch_no`` and the typed columns of the parsed records that have no problem."""
     return parsed.where(F.col("problem").isNull()).select("line_id", "batch_no", *TRANSACTIONS.columns)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardfolio.model import Table
 from cardfolio.operators.ranking import index_in_blocks
-from cardfolio.sources.filesystem import count_paths
-from cardfolio.sources.large_csv import csv_records
+from cardfolio.sources.filesystem import matching_paths
+from cardfolio.sources.large_csv import csv_records, header_places, texts_by_header
 from cardfolio.sources.scratch import materialize
-from cardfolio.sources.versions import VersionedFolder
+from cardfolio.sources.versions import deliver
 
 # Records per file for bulk loading.
 CHUNK_RECORDS = 275_039
@@ -46,31 +47,49 @@ def _csv_reader(spark: SparkSession, schema: str) -> DataFrameReader:
     return spark.read.schema(schema).options(**_PARSE_OPTIONS, header=True, multiLine=True, lineSep="\n")
 
 
-def export_csv(rows: DataFrame, folder: str, file_records: int = 1_000_000) -> str:
-    """Publish rows as headed CSV files that replace any earlier export; return their path.
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("value string").text(path, lineSep="\n")
+
+
+def export_csv(rows: DataFrame, path: str, file_records: int = 1_000_000) -> str:
+    """Deliver rows as headed CSV files in the folder ``path``, in place of any earlier export.
 
     A file with quoted line breaks must be read by a single task, hence ``file_records``.
     """
+    spark = rows.sparkSession
     writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=file_records)
-    return VersionedFolder(rows.sparkSession, folder).publish(writer.csv)
+    as_text = ", ".join(f"`{name}` string" for name in rows.columns)
+    return deliver(spark, path, writer.csv, lambda files: _csv_reader(spark, as_text).csv(files, mode="PERMISSIVE"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read headed CSV under a given schema, failing on any record that does not fit it."""
-    return _csv_reader(spark, schema).csv(path)
+    """Read headed CSV under a given schema, failing on any header or record that does not fit it."""
+    return _csv_reader(spark, schema).csv(path, enforceSchema=False)
 
 
 def read_large_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like ``read_csv`` for another system's export, which may be one file of any size and have CRLF line ends."""
-    return materialize(csv_records(spark, path).select(F.inline(F.array(F.from_csv("record", schema, _PARSE_OPTIONS)))))
+    """Like ``read_csv`` for another system's export, which may be one file of any size and have CRLF line ends.
+
+    Columns are matched by name, so they may come in any order.
+    """
+    fields = StructType.fromDDL(schema)
+    records = csv_records(spark, path)
+    headers = header_places(records, fields.names)
+    if misfit := headers.where("places IS NULL").first():
+        raise ValueError(f"The header of {misfit.file} does not name exactly these columns: {', '.join(fields.names)}")
+    failure = F.raise_error(F.format_string("Record %d of %s is malformed", "position", "file"))
+    typed = (F.when(F.col("is_csv"), F.col(field.name)).otherwise(failure).cast(field.dataType) for field in fields)
+    return materialize(texts_by_header(records, headers, fields.names).select(*typed).toDF(*fields.names))
 
 
 def chunk_number(position: str, chunk_records: int) -> Column:
     """The chunk that holds the record at a position, both counted from 1."""
+    if chunk_records < 1:
+        raise ValueError("A chunk must hold at least one record.")
     return F.expr(f"({position} - 1) div {chunk_records} + 1")
 
 
-def chunk_writer(rows: DataFrame, chunk: str, order: str) -> DataFrameWriter:
+def _chunk_writer(rows: DataFrame, chunk: str, order: str) -> DataFrameWriter:
     """A writer of one file per ``chunk`` value, in ``order``; neither column is in the files.
 
     Each chunk must lie in one partition, as it does after ``index_in_blocks``.
@@ -79,29 +98,42 @@ def chunk_writer(rows: DataFrame, chunk: str, order: str) -> DataFrameWriter:
     return in_order.write.option("maxRecordsPerFile", 0).partitionBy(chunk)
 
 
-def split_csv(rows: DataFrame, folder: str, order_by: Column, chunk_records: int = CHUNK_RECORDS) -> str:
-    """Publish rows as ``batch_no=1``, ``batch_no=2``, ..., one headed file each; return their path.
+def split_csv(rows: DataFrame, order_by: Column, chunk_records: int, first: int = 1) -> Callable[[str], None]:
+    """A function that writes rows to a path as ``batch_no=1``, ``batch_no=2``, ..., one headed file each.
 
     Chunks follow the unique ``order_by`` and hold exactly ``chunk_records``, except the last.
     Spark's ``maxRecordsPerFile`` would leave a short file at the end of every task.
     """
-    if chunk_records < 1:
-        raise ValueError("A chunk must hold at least one record.")
+    batch_no = chunk_number("_position", chunk_records) + (first - 1)
     numbered = index_in_blocks(rows.withColumn("_order", order_by), "_order", "_position", chunk_records)
-    chunked = numbered.drop("_order").withColumn("batch_no", chunk_number("_position", chunk_records))
-    writer = chunk_writer(chunked, "batch_no", "_position").options(**_WRITE_OPTIONS)
-    return VersionedFolder(rows.sparkSession, folder).publish(writer.csv)
+    chunked = numbered.drop("_order").withColumn("batch_no", batch_no)
+    return _chunk_writer(chunked, "batch_no", "_position").options(**_WRITE_OPTIONS).csv
+
+
+def split_text(records: DataFrame, header: str, chunk: str, chunk_records: int) -> Callable[[str], None]:
+    """Like ``split_csv`` for the untouched text of each ``record``, given with its ``position`` and ``chunk``."""
+    # The first record of each chunk brings the header along, at a position before every record.
+    record = F.struct("position", "record")
+    heading = F.struct(F.lit(0).cast("bigint").alias("position"), F.lit(header).alias("record"))
+    lines = F.when((F.col("position") - 1) % chunk_records == 0, F.array(heading, record)).otherwise(F.array(record))
+    return _chunk_writer(records.select(chunk, F.inline(lines)), chunk, "position").text
+
+
+def deliver_chunks(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Deliver chunks in the folder ``path``, in place of all earlier ones."""
+    return deliver(spark, path, write, lambda files: with_file_position(_lines(spark, files), "line"))
 
 
 def file_number(chunk: str) -> Column:
-    """The number of the file being read, from a ``<chunk>=<n>`` folder or else the end of its name."""
+    """The number of the file being read, from a ``<chunk>=<n>`` folder or a name like ``sales_7.csv``; else null."""
     in_folder = F.regexp_extract("_metadata.file_path", f"/{chunk}=([0-9]+)/[^/]*$", 1)
-    in_name = F.regexp_extract("_metadata.file_name", r"([0-9]+)(\.[A-Za-z.]+)?$", 1)
-    return F.coalesce(in_folder.try_cast("bigint"), in_name.cast("bigint"))
+    in_name = F.regexp_extract("_metadata.file_name", r"(?i)([0-9]+)\.csv(\.(gz|bz2|zst))?$", 1)
+    return F.coalesce(in_folder.try_cast("bigint"), in_name.try_cast("bigint"))
 
 
-def count_chunks(spark: SparkSession, path: str) -> int:
-    return count_paths(spark, f"{path}/batch_no=*")
+def last_chunk(spark: SparkSession, path: str) -> int:
+    """The highest chunk number under a path; 0 if there is none."""
+    return max((int(folder.rpartition("=")[2]) for folder in matching_paths(spark, f"{path}/batch_no=*")), default=0)
 
 
 def read_chunks(spark: SparkSession, path: str, schema: str, numbers: Sequence[int] | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -19,6 +20,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def literal_pattern(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it holds."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     files, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
@@ -29,6 +35,19 @@ def count_paths(spark: SparkSession, pattern: str) -> int:
     return len(files.globStatus(location) or [])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that is not taken."""
+    (files, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    files.mkdirs(destination.getParent())
+    if files.exists(destination) or not files.rename(location, destination):
+        raise OSError(f"Cannot move {path} to {target}")
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.mkdirs(location)
@@ -40,15 +59,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     files.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+def create_own_folder(spark: SparkSession, parent: str, temporary: bool = False) -> tuple[str, Callable[[], None]]:
     """Create a new, uniquely named folder; return its path and a function that removes it.
 
-    If that function is never called, the folder is removed when the application ends.
+    A ``temporary`` folder is removed when the application ends, even if that function is never called.
     """
     path = f"{parent}/cardfolio-{uuid.uuid4().hex}"
     files, location = _locate(spark, path)
     files.mkdirs(location)
-    files.deleteOnExit(location)
+    if temporary:
+        files.deleteOnExit(location)
 
     def remove() -> None:
         files.delete(location, True)

@@ -6,18 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cardfolio.operators.joins import as_list
+from cardfolio.sources.batch_log import BatchLog
 from cardfolio.sources.versions import VersionedFolder
 
 
-class KeyedTable:
+class KeyedTable(BatchLog):
     """A table whose versions each replace the rows of the keys they mention, and no others.
 
-    A key has one row or a handful. Writing a version number again does nothing, which makes
-    the table an exactly-once sink for micro-batches. Reading merges the last snapshot with the
-    changes since; a new snapshot is stored every ``compact_every`` versions.
+    A key has one row or a handful. The ``block`` must follow from the key, and is its hash by default.
     """
 
     def __init__(
@@ -26,14 +25,14 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         key: str | Sequence[str],
-        compact_every: int = 100,
+        block: str | None = None,
+        merge_every: int = 10,
     ):
-        self.spark = spark
         self.key = as_list(key)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.compact_every = compact_every
-        self._changes = VersionedFolder(spark, f"{folder}/changes")
-        self._snapshots = VersionedFolder(spark, f"{folder}/snapshots")
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        marked = [StructField(field.name, field.dataType, metadata={"is_key": field.name in self.key}) for field in fields]
+        block = block or f"xxhash64({', '.join(self.key)})"
+        super().__init__(spark, folder, StructType(marked).add("_removed", "boolean"), block, merge_every)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> KeyedTable:
@@ -41,44 +40,31 @@ class KeyedTable:
         newest = VersionedFolder(spark, f"{folder}/changes").current()
         if newest is None:
             raise FileNotFoundError(f"There is no table at {folder}")
-        fields = [field for field in spark.read.parquet(newest).schema if not field.name.startswith("_")]
-        return cls(spark, folder, StructType(fields), [field.name for field in fields if field.metadata.get("is_key")])
+        stored = spark.read.parquet(newest).schema
+        fields = [field for field in stored if not field.name.startswith("_")]
+        key = [field.name for field in fields if field.metadata["is_key"]]
+        return cls(spark, folder, StructType(fields), key, stored["_block"].metadata["sql"])
 
-    def latest_version(self) -> int:
-        """The highest version written; -1 for a new table."""
-        return max([*self._changes.versions(), *self._snapshots.versions()], default=-1)
+    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
+        """Replace the stored rows of the keys in ``rows``, and return the new ones as stored.
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Replace the stored rows of the keys in ``rows``. A row whose ``removed`` column is true deletes its key."""
-        if version <= self.latest_version():
-            return
-        removed = "removed" if "removed" in rows.columns else "false"
-        changes = rows.selectExpr(
-            *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema),
-            f"{removed} AS _removed",
-            f"{version}L AS _version",
-        )
-        for name in self.key:
-            changes = changes.withMetadata(name, {"is_key": True})
-        self._changes.publish(changes.write.parquet, version)
-        if version and version % self.compact_every == 0:
-            self._snapshots.publish(self._live_rows().write.parquet, version)
+        A row whose ``removed`` column is true deletes its key.
+        """
+        removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
+        return self.append(rows.withColumn("_removed", removed), version).where("NOT _removed").drop("_removed")
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a version; optionally only for some non-null ``keys``."""
-        return self._live_rows(before, keys).select(*self.schema.names)
+    def read(self, before: int | None = None, blocks: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those ``before`` a version. Given a column of ``blocks``, most others are left out."""
+        return self.rows(before, blocks).where("NOT _removed").drop("_removed")
 
-    def _live_rows(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        snapshots = self._snapshots.versions(before)
-        base = max(snapshots, default=-1)
-        paths = [snapshots[base]] if snapshots else []
-        paths += [path for number, path in self._changes.versions(before).items() if number > base]
+    def find(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of the non-null keys in ``keys``, which is read twice and so should be a stored result."""
+        found = self.read(before, self.blocks_of(keys))
+        return found.join(keys.select(*self.key), self.key, "left_semi").select(*found.columns)
 
-        stored_schema = StructType(list(self.schema)).add("_removed", "boolean").add("_version", "long")
-        rows = self.spark.read.schema(stored_schema).parquet(*paths)
-        if keys is not None and paths:
-            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
-        if len(paths) > 1:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        return rows.where("NOT _removed")
+    def _combined(self, paths: list[str], blocks: DataFrame | None = None) -> DataFrame:
+        rows = super()._combined(paths, blocks)
+        if len(paths) < 2:
+            return rows
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

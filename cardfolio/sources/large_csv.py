@@ -1,4 +1,4 @@
-"""Cutting one huge CSV file into records in parallel, although quoted fields may hold line breaks.
+"""Cutting huge CSV files into numbered records in parallel, although quoted fields may hold line breaks.
 
 Spark reads such a file in a single task, because a task that starts midway cannot know whether
 it is inside quotes. That follows from counting, though: a record of several lines begins and ends
@@ -7,43 +7,91 @@ with a line that has an odd number of quotes, and all other lines have an even n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardfolio.functions.arrays import constant_array
+from cardfolio.functions.csv_text import raw_fields, unquoted
 from cardfolio.operators.joins import lookup
 from cardfolio.sources.scratch import materialize
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each ``record`` of headed CSV files. A file with an unclosed quote fails the read."""
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").selectExpr(
+def _counted_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each line, and how many records have begun in its split up to it if the split starts outside or inside quotes."""
+    so_far = Window.partitionBy("file", "split").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    lines = spark.read.schema("value string").text(paths, lineSep="\n", recursiveFileLookup=True)
+    return (
+        lines.selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS row",
-            """(length(value) - length(replace(value, '"'))) % 2 AS odd""",
+            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+            r"value NOT IN ('', '\r') AS filled",
             "value",
         )
+        .withColumn("flipped", (F.sum("odd").over(so_far) - F.col("odd")) % 2 == 1)
+        .withColumns(
+            {
+                "if_outside": F.count_if(F.expr("filled AND NOT flipped")).over(so_far),
+                "if_inside": F.count_if(F.expr("filled AND flipped")).over(so_far),
+            }
+        )
     )
+
+
+def _split_starts(lines: DataFrame, strict: bool) -> DataFrame:
+    """For each split, whether it ``starts_inside`` quotes, and the number of records ``begun`` before it."""
     in_file = Window.partitionBy("file")
-    is_closed = F.sum("odd").over(in_file) % 2 == 0
-    before_split = F.when(is_closed, F.sum("odd").over(in_file.orderBy("split")) - F.col("odd"))
-    splits = (
+    so_far = in_file.orderBy("split")
+    starts_inside = (F.sum("odd").over(so_far) - F.col("odd")) % 2 == 1
+    if strict:
+        failure = F.raise_error(F.expr("'Unclosed quote in ' || file"))
+        starts_inside = F.when(F.sum("odd").over(in_file) % 2 == 0, starts_inside).otherwise(failure)
+    return (
         lines.groupBy("file", "split")
-        .agg(F.sum("odd").alias("odd"), F.min("row").alias("first_row"))
-        .withColumn("before_split", before_split.otherwise(F.raise_error(F.expr("'Unclosed quote in ' || file"))))
-        .drop("odd")
+        .agg(F.sum("odd").alias("odd"), F.max("if_outside").alias("if_outside"), F.max("if_inside").alias("if_inside"))
+        .withColumn("starts_inside", starts_inside)
+        .withColumn("records", F.expr("if(starts_inside, if_inside, if_outside)"))
+        .select("file", "split", "starts_inside", (F.sum("records").over(so_far) - F.col("records")).alias("begun"))
     )
 
-    in_split = Window.partitionBy("file", "split").orderBy("row")
-    counted = (
-        lookup(lines, materialize(splits), ["file", "split"], spread_by="row")
-        .withColumn("before", F.col("before_split") + F.sum("odd").over(in_split) - F.col("odd"))
-        .where("split > 0 OR row > first_row")
-    )
-    is_whole = F.expr("odd = 0 AND before % 2 = 0")
+
+def csv_records(spark: SparkSession, paths: str | list[str], strict: bool = True) -> DataFrame:
+    """The ``file``, ``position`` and untouched text of each ``record``, with the header at position 0.
+
+    Blank lines are no records. A quote that is never closed fails a ``strict`` read, and otherwise takes in
+    the rest of its file.
+    """
+    lines = materialize(_counted_lines(spark, paths))
+    placed = lookup(lines, materialize(_split_starts(lines, strict)), ["file", "split"], spread_by="row")
+    placed = placed.withColumn("position", F.expr("begun + if(starts_inside, if_inside, if_outside) - 1"))
+    is_whole = F.expr("odd = 0 AND flipped = starts_inside")
     own_lines = F.sort_array(F.collect_list(F.struct("split", "row", "value")))["value"]
-    by_record = counted.where(~is_whole).groupBy("file", F.expr("before div 2"))
-    rejoined = by_record.agg(F.array_join(own_lines, "\n").alias("value"))
-    records = counted.where(is_whole).select("value").union(rejoined.select("value"))
-    return records.select(F.rtrim("value", F.lit("\r")).alias("record")).where("record != ''")
+    rejoined = placed.where(~is_whole).groupBy("file", "position").agg(F.array_join(own_lines, "\n"))
+    return placed.where(is_whole & F.col("filled")).selectExpr("file", "position", "value AS record").union(rejoined)
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    ended = records.withColumn("record", F.rtrim("record", F.lit("\r")))
+    return ended.selectExpr("*", f"{raw_fields('record')} AS fields")
+
+
+def header_places(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each ``file``, the ``places`` of the columns in its header; null unless it names exactly those."""
+    headers = _with_fields(records.where("position = 0"))
+    named = headers.selectExpr("file", f"transform(fields, field -> {unquoted('field')}) AS names")
+    places = F.transform(constant_array(columns, "string"), lambda name: F.array_position("names", name).cast("int") - 1)
+    fits = (F.size("names") == len(columns)) & (F.array_min(places) >= 0)
+    return materialize(named.select("file", F.when(fits, places).alias("places")))
+
+
+def texts_by_header(records: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the columns as text to the records of the files in ``headers``, and ``is_csv``; without it they mean nothing.
+
+    A bare empty field is null, and two quotes are empty text.
+    """
+    placed = _with_fields(lookup(records.where("position > 0"), headers, "file", "inner", spread_by="position"))
+    texts = (f"{unquoted(f'get(fields, places[{place}])')} AS {name}" for place, name in enumerate(columns))
+    return placed.selectExpr("*", f"array_size(fields) <=> {len(columns)} AS is_csv", *texts).drop("fields", "places")

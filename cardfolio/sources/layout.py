@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfolio.model import ACCOUNTS, CUSTOMERS, MERCHANTS, PRODUCTS, TRANSACTIONS, Field, Table, text
-from cardfolio.sources.tables import Source, conform, read_table
-from cardfolio.sources.versions import VersionedFolder
+from cardfolio.model import ACCOUNTS, CUSTOMERS, MERCHANTS, MONTH, PRODUCTS, TRANSACTIONS, Field, Table, text
+from cardfolio.sources.tables import Source, conform, read_table, table_path
+from cardfolio.sources.versions import deliver
 
 
 def _folder_name(place: str) -> str:
@@ -31,32 +31,43 @@ class Layout:
     folders: Mapping[Field, str]
     order: Sequence[str]
 
-    def _versions(self, spark: SparkSession, location: str) -> VersionedFolder:
-        return VersionedFolder(spark, f"{location}/layout/{self.table.name}")
+    def with_folders(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({field.name: F.expr(sql) for field, sql in self.folders.items()})
 
-    def write(self, rows: DataFrame, location: str) -> None:
-        """Publish rows in this layout, replacing the earlier ones.
+    def arranged(self, rows: DataFrame, across_files: bool = True) -> DataFrame:
+        """Rows with their folder columns, divided and sorted for writing.
 
-        Files are cut by ranges that end in the table's key, so a hot account or city runs over
-        several files of even size. Hash buckets would put it in one file and one task.
+        Sorted ``across_files``, they are cut by ranges that end in the table's key, so a hot account or city runs
+        over several files of even size; hash buckets would put it in one file and one task. That reads
+        the rows twice, so appends only sort within their files.
         """
-        derived = {field.name: F.expr(sql) for field, sql in self.folders.items()}
-        order = [*derived, *self.order, self.table.key]
-        arranged = conform(rows, self.table).withColumns(derived).repartitionByRange(*order)
-        writer = arranged.sortWithinPartitions(*order).write.partitionBy(*derived)
-        self._versions(rows.sparkSession, location).publish(writer.parquet)
+        folders = [field.name for field in self.folders]
+        order = [*folders, *self.order, self.table.key]
+        rows = self.with_folders(rows)
+        divided = rows.repartitionByRange(*order) if across_files else rows.hint("rebalance", *folders)
+        return divided.sortWithinPartitions(*order)
+
+    def path(self, location: str) -> str:
+        """The laid-out facts are the fact table itself, which loads and reports use; dimensions get copies."""
+        return table_path(location if self.table == TRANSACTIONS else f"{location}/layout", self.table)
+
+    def write(self, rows: DataFrame, location: str) -> None:
+        """Deliver rows in this layout, in place of the earlier ones."""
+        spark = rows.sparkSession
+        writer = self.arranged(conform(rows, self.table)).write.partitionBy(*(field.name for field in self.folders))
+        deliver(spark, self.path(location), writer.parquet, lambda path: self._scan(spark, path))
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
-        """The current rows, followed by the folder columns."""
-        path = self._versions(spark, location).current()
-        if path is None:
-            raise FileNotFoundError(f"{self.table.name} has not been laid out under {location}")
+        """The rows, followed by the folder columns."""
+        return self._scan(spark, self.path(location))
+
+    def _scan(self, spark: SparkSession, path: str) -> DataFrame:
         schema = ", ".join([self.table.schema, *(f"{field.name} {field.type}" for field in self.folders)])
         return spark.read.schema(schema).parquet(path)
 
 
 TRANSACTION_LAYOUT = Layout(
-    TRANSACTIONS, {Field("trnx_month", "date"): "trunc(trnx_date, 'month')"}, ["account_id", "trnx_date"]
+    TRANSACTIONS, {Field(MONTH, "date"): "trunc(trnx_date, 'month')"}, ["account_id", "trnx_date"]
 )
 CUSTOMER_LAYOUT = Layout(
     CUSTOMERS, {text("country_key"): _folder_name("country"), text("state_key"): _folder_name("state")}, ["city"]

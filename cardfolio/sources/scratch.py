@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cardfolio.session import is_local
-from cardfolio.sources.filesystem import create_temporary_folder
+from cardfolio.sources.filesystem import create_own_folder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -36,7 +36,7 @@ def scratch_scope() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors share."""
-    folder, remove = create_temporary_folder(spark, _shared_folder(spark))
+    folder, remove = create_own_folder(spark, _shared_folder(spark), temporary=True)
     if cleanup := _scope.get():
         cleanup.callback(remove)
     return folder

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardfolio.functions.arrays import constant_array
-from cardfolio.model import Table
+from cardfolio.model import MONTH, Table
+from cardfolio.sources.filesystem import matching_paths
 
 # A folder that holds ``<table>.parquet`` for each table, or DataFrames by table name.
 Source = str | Mapping[str, DataFrame]
@@ -19,10 +20,19 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
+def newest_month(spark: SparkSession, source: Source, table: Table) -> str | None:
+    """The first day of the last month that has a folder, if the table is stored by month."""
+    folders = [] if isinstance(source, Mapping) else matching_paths(spark, f"{table_path(source, table)}/{MONTH}=[0-9]*")
+    return folders[-1].rpartition("=")[2] if folders else None
+
+
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """The table's columns, followed by ``trnx_month`` if it is stored by month."""
     if isinstance(source, Mapping):
         return source[table.name]
-    return spark.read.schema(table.schema).parquet(table_path(source, table))
+    rows = spark.read.schema(table.schema).parquet(table_path(source, table))
+    # With undated rows only, Spark cannot tell the type of the folder names.
+    return rows.withColumn(MONTH, F.col(MONTH).cast("date")) if MONTH in rows.columns else rows
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -1,60 +1,116 @@
 """Outputs that appear whole or not at all.
 
-Every write goes to a new numbered subfolder and counts only once a marker file is in
-it. A stop midway therefore never damages what readers see, and nothing is overwritten
-or deleted. One job writes to a folder at a time.
+Every write goes to a new subfolder and counts only once a marker file is in it. A stop midway
+therefore never damages what readers see, and nothing that an earlier run wrote is overwritten or
+deleted. One job writes to a folder at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardfolio.sources.filesystem import create_marker, matching_paths
+from cardfolio.sources.filesystem import create_marker, create_own_folder, exists, matching_paths, move
 
 _MARKER = "_PUBLISHED"
+_REPLACEMENTS = "_replacements"
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
-    """A folder whose versions either replace each other (``current``) or add up (``read_all``)."""
+    """A folder whose numbered versions either replace each other (``current``) or add up (``read_all``)."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        # The one writer knows what it adds, so it lists the folder only once. Readers look every time.
+        self._known: dict[int, str] | None = None
 
-    def versions(self, before: int | None = None) -> dict[int, str]:
+    def versions(self) -> dict[int, str]:
         """The paths of the published versions by number, oldest first."""
+        if self._known is not None:
+            return self._known
         markers = matching_paths(self.spark, f"{self.root}/v*-*/{_MARKER}")
         paths = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        numbered = {int(path.rpartition("/v")[2].partition("-")[0]): path for path in paths}
-        return {number: path for number, path in numbered.items() if before is None or number < before}
+        return {int(path.rpartition("/v")[2].partition("-")[0]): path for path in paths}
 
     def current(self) -> str | None:
         """The path of the newest published version, if there is one."""
-        versions = self.versions()
-        return versions[max(versions)] if versions else None
+        return next(reversed(self.versions().values()), None)
+
+    def start_writing(self) -> dict[int, str]:
+        self._known = self.versions()
+        return self._known
 
     def publish(self, write: Callable[[str], None], number: int | None = None) -> str:
         """Let ``write`` fill the next version, or the given one unless it exists; return its path."""
-        versions = self.versions()
+        versions = self.start_writing()
         if number is None:
             number = max(versions, default=0) + 1
-        if number in versions:
-            return versions[number]
-        # The suffix keeps a second attempt apart from what a stopped one left behind.
-        path = f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-        write(path)
-        create_marker(self.spark, f"{path}/{_MARKER}")
-        return path
+        if number not in versions:
+            # The suffix keeps a second attempt apart from what a stopped one left behind.
+            path = f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+            write(path)
+            create_marker(self.spark, f"{path}/{_MARKER}")
+            versions[number] = path
+        return versions[number]
 
     def store(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Publish rows as Parquet and return that version as stored."""
         return self.spark.read.schema(rows.schema).parquet(self.publish(rows.write.parquet, number))
 
-    def read_all(self, schema: StructType | str, before: int | None = None) -> DataFrame:
+    def read_all(self, schema: StructType | str) -> DataFrame:
         """The Parquet rows of all versions together."""
-        return self.spark.read.schema(schema).parquet(*self.versions(before).values())
+        return self.spark.read.schema(schema).parquet(*self.versions().values())
+
+
+def checksum(rows: DataFrame) -> tuple:
+    """The number of rows and a sum over all their values that does not depend on their order."""
+    # The hash skips nulls, so it is also told which columns they are in.
+    digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(digest.cast("decimal(20,0)"))).first())
+
+
+def finish_replacing(spark: SparkSession, parent: str) -> None:
+    """Move every published replacement into place, which a stopped run may not have done."""
+    for fresh in matching_paths(spark, f"{parent}/{_REPLACEMENTS}/*/new/[^_.]*"):
+        attempt, _, name = fresh.rsplit("/", 2)
+        if exists(spark, f"{attempt}/{_MARKER}"):
+            if exists(spark, f"{parent}/{name}"):
+                move(spark, f"{parent}/{name}", f"{attempt}/previous/{name}")
+            move(spark, fresh, f"{parent}/{name}")
+
+
+def replace_folders(spark: SparkSession, parent: str, write: Callable[[str], bool]) -> None:
+    """Let ``write`` make folders under a new path; each then takes the place of its namesake in ``parent``.
+
+    The folders they replace are kept in ``<parent>/_replacements``, which Spark and Hadoop readers skip.
+    If ``write`` fails or returns false, what it wrote is dropped and ``parent`` stays as it was.
+    """
+    finish_replacing(spark, parent)
+    attempt, discard = create_own_folder(spark, f"{parent}/{_REPLACEMENTS}")
+    try:
+        if write(f"{attempt}/new"):
+            create_marker(spark, f"{attempt}/{_MARKER}")
+    finally:
+        if not exists(spark, f"{attempt}/{_MARKER}"):
+            discard()
+    finish_replacing(spark, parent)
+
+
+def deliver(spark: SparkSession, path: str, write: Callable[[str], None], read: Callable[[str], DataFrame]) -> str:
+    """Make ``path`` hold what ``write`` writes and nothing older, for readers that know nothing of versions.
+
+    If ``read`` finds the same rows there already, the files stay as they are and no second copy is kept.
+    """
+    parent, _, name = path.rpartition("/")
+
+    def write_if_changed(folder: str) -> bool:
+        write(f"{folder}/{name}")
+        return not exists(spark, path) or checksum(read(f"{folder}/{name}")) != checksum(read(path))
+
+    replace_folders(spark, parent, write_if_changed)
+    return path

@@ -1,4 +1,4 @@
-"""A catalog schema of typed, append-only Parquet tables."""
+"""A catalog schema of typed Parquet tables, with the facts in one folder for each month."""
 
 from __future__ import annotations
 
@@ -9,11 +9,16 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfolio.model import Table, text
+from cardfolio.model import MONTH, TRANSACTIONS, Table, text
 from cardfolio.operators.joins import absent_from
-from cardfolio.sources.filesystem import create_folder, qualified
+from cardfolio.sources.filesystem import count_paths, create_folder, qualified
+from cardfolio.sources.layout import TRANSACTION_LAYOUT
 from cardfolio.sources.scratch import output_folder
 from cardfolio.sources.tables import Source, conform, read_table, table_path
+from cardfolio.sources.versions import finish_replacing, replace_folders
+
+# What Spark calls the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def row_digest(*columns: str) -> Column:
@@ -33,13 +38,14 @@ class Warehouse:
     Parquet tables have no transactions. Loads stay safe to repeat by adding only what is
     absent, parents before children, with one writer at a time. Without a ``location`` the
     tables go to scratch space; without a ``schema`` name one is derived from the location.
+    A fact table that already lies there as plain files stays so until ``layout_transactions`` is run on it.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, schema: str | None = None):
         self.spark = spark
         self.location = qualified(spark, output_folder(spark, location))
         self.schema = schema or f"cardfolio_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
-        self._created: set[Table] = set()
+        self._by_month: dict[Table, bool] = {}
         self._define(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}`", self.location)
         registered = qualified(spark, unquote(spark.catalog.getDatabase(self.schema).locationUri))
         if registered != self.location:
@@ -56,21 +62,71 @@ class Warehouse:
     def create_tables(self, *tables: Table) -> None:
         """Create the tables that are absent, or register again those that an earlier session left."""
         for table in tables:
-            if table not in self._created:
-                statement = f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({table.schema}) USING parquet"
-                create_folder(self.spark, table_path(self.location, table))
-                self._define(statement, table_path(self.location, table))
-                self._created.add(table)
+            if table not in self._by_month:
+                self._by_month[table] = self._create(table)
+
+    def _create(self, table: Table) -> bool:
+        """Create one table, and return whether it is stored by month."""
+        name, path, by_month = self.name_of(table), table_path(self.location, table), False
+        if is_fact := table.name == TRANSACTIONS.name:
+            for parent in (self.location, path):
+                finish_replacing(self.spark, parent)
+            by_month = count_paths(self.spark, f"{path}/[^_.]*") == count_paths(self.spark, f"{path}/{MONTH}=*")
+        create_folder(self.spark, path)
+        partitioning = f"PARTITIONED BY ({MONTH} date)" if by_month else ""
+        self._define(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {partitioning}", path)
+        if is_fact and by_month != (MONTH in self.spark.table(name).columns):
+            raise ValueError(f"{name} is registered with another layout than its files have. Drop it from the catalog.")
+        if by_month:
+            self.spark.catalog.recoverPartitions(name)
+        return by_month
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now: later appends do not show in the returned DataFrame."""
         self.create_tables(table)
-        return read_table(self.spark, self.location, table)
+        return read_table(self.spark, self.location, table).select(*table.columns)
 
-    def append_rows(self, table: Table, rows: DataFrame) -> None:
+    def append_rows(self, table: Table, rows: DataFrame, sort_across_files: bool = False) -> None:
         """Append rows, matching columns by name and casting them to the table's types."""
         self.create_tables(table)
-        conform(rows, table).write.insertInto(self.name_of(table))
+        rows = conform(rows, table)
+        if self._by_month[table]:
+            rows = TRANSACTION_LAYOUT.arranged(rows, sort_across_files)
+        rows.write.insertInto(self.name_of(table))
+
+    def replace_transactions(self, rows: DataFrame) -> None:
+        """Put ``rows``, a stored result, in place of the transactions with the same ids.
+
+        Only the months that lose or gain a row are rewritten; a table of plain files is rewritten whole.
+        """
+        if rows.isEmpty():
+            return
+        self.create_tables(TRANSACTIONS)
+        stored, rows = read_table(self.spark, self.location, TRANSACTIONS), conform(rows, TRANSACTIONS)
+
+        def corrected(part: DataFrame) -> DataFrame:
+            return conform(part, TRANSACTIONS).join(rows, "id", "left_anti").unionByName(rows)
+
+        def write_months(folder: str) -> bool:
+            touched = stored.join(rows, "id", "left_semi").unionByName(TRANSACTION_LAYOUT.with_folders(rows))
+            name = F.coalesce(F.col(MONTH).cast("string"), F.lit(_NULL_FOLDER))
+            months = [month for (month,) in touched.select(name).distinct().collect()]
+            arranged = TRANSACTION_LAYOUT.arranged(corrected(stored.where(name.isin(months))))
+            arranged.write.partitionBy(MONTH).parquet(folder)
+            for month in months:
+                create_folder(self.spark, f"{folder}/{MONTH}={month}")
+            return True
+
+        def write_table(folder: str) -> bool:
+            corrected(stored).write.parquet(table_path(folder, TRANSACTIONS))
+            return True
+
+        if self._by_month[TRANSACTIONS]:
+            replace_folders(self.spark, table_path(self.location, TRANSACTIONS), write_months)
+            self.spark.catalog.recoverPartitions(self.name_of(TRANSACTIONS))
+        else:
+            replace_folders(self.spark, self.location, write_table)
+        self.spark.catalog.refreshTable(self.name_of(TRANSACTIONS))
 
     def unstored(self, table: Table, rows: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:
         """Those rows, unique by ``key`` (by default the table's), that the table lacks."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardfolio.functions.feed import is_late
@@ -10,6 +10,7 @@ from cardfolio.model import CHUNK_LINES, FEED, TRANSACTIONS
 from cardfolio.operators.constraints import with_violation
 from cardfolio.operators.dedup import first_per_key
 from cardfolio.operators.joins import absent_from
+from cardfolio.sources.batch_log import BatchLog
 from cardfolio.sources.chunk_lines import good_records, parse_records
 from cardfolio.sources.csv_files import file_number
 from cardfolio.sources.filesystem import create_folder
@@ -17,6 +18,7 @@ from cardfolio.sources.keyed_table import KeyedTable
 from cardfolio.sources.scratch import output_folder
 from cardfolio.sources.tables import Source, read_table
 from cardfolio.sources.versions import VersionedFolder
+from cardfolio.streaming.deliveries import first_deliveries
 from cardfolio.streaming.runner import CATCH_UP, Pace, paced_reader, read_feed, run_stream
 
 LANDED = "landed"
@@ -25,41 +27,46 @@ LANDED = "landed"
 def stream_ingest_transactions(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Land each message once, or quarantine it with the rule it breaks; return both tables together.
+    """Land each message once, or quarantine it with the rule it breaks; return both together.
 
     Accounts and products are read afresh for every batch. ``is_late`` marks messages that
     arrived more than a day after their event time.
 
-    The two tables are themselves the memory of what has been seen, so the stream keeps no state.
-    Only the files within a batch's range of ``feed_seq`` are searched for its copies.
+    A batch is published as a whole, in the folders ``table=landed`` and ``table=quarantined``. They are
+    themselves the memory of what has been seen, so the stream keeps no state.
     """
     folder = f"{output_folder(spark, output)}/ingest"
     schema = f"{FEED.schema}, outcome string, is_late boolean"
-    landed = VersionedFolder(spark, f"{folder}/landed")
-    quarantined = VersionedFolder(spark, f"{folder}/quarantined")
-
-    def taken_in(before: int | None = None) -> DataFrame:
-        return landed.read_all(schema, before).union(quarantined.read_all(schema, before))
+    tables = {"table": f"if(outcome = '{LANDED}', outcome, 'quarantined')"}
+    messages = BatchLog(spark, f"{folder}/messages", schema, block="feed_seq", folders=tables)
 
     def write(batch: DataFrame, version: int) -> None:
-        in_range = F.col("feed_seq").between(*batch.agg(F.min("feed_seq"), F.max("feed_seq")).first())
-        unseen = absent_from(batch, taken_in(version).where(in_range), "feed_seq")
         parents = {table: read_table(spark, source, table) for table in TRANSACTIONS.parents}
-        screened = with_violation(unseen, FEED, TRANSACTIONS, ["trnx_id"], parents).select(
-            *FEED.columns, F.coalesce("reason", F.lit(LANDED)).alias("outcome"), is_late().alias("is_late")
-        )
-        landed.store(screened.where(F.col("outcome") == LANDED), version)
-        quarantined.store(screened.where(F.col("outcome") != LANDED), version)
+        screened = with_violation(first_deliveries(batch, messages, version), FEED, TRANSACTIONS, ["trnx_id"], parents)
+        verdict = {"outcome": F.coalesce("reason", F.lit(LANDED)), "is_late": is_late()}
+        messages.append(screened.withColumns(verdict), version)
 
-    run_stream(read_feed(spark, source, pace), folder, write, pace, distinct=True)
-    return taken_in().select("feed_seq", "trnx_id", "account_id", "trnx_amt", "trnx_date", "outcome", "is_late")
+    run_stream(read_feed(spark, source, pace), folder, write, pace, prepare=lambda batch: batch.distinct())
+    return messages.rows().select("feed_seq", "trnx_id", "account_id", "trnx_amt", "trnx_date", "outcome", "is_late")
 
 
 def _lines_of_csv_files(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
-    """The lines of numbered CSV files as they appear, with a ``line_id`` that rises by file and position."""
-    files = paced_reader(spark, pace).text(folder, wholetext=True, recursiveFileLookup=True)
-    lines = files.select(file_number("batch_no").alias("batch_no"), F.posexplode(F.split("value", "\r?\n")))
-    return lines.selectExpr("shiftleft(batch_no, 32) + pos AS line_id", "batch_no", "col AS raw_line")
+    """The lines of files as they appear, each with the offset of the ``split`` that it was read in."""
+    lines = paced_reader(spark, pace).text(folder, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(
+        file_number("batch_no").alias("batch_no"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.rtrim("value", F.lit("\r")).alias("raw_line"),
+    )
+
+
+def _parse_csv_lines(lines: DataFrame) -> DataFrame:
+    """Parse lines under a ``line_id`` that rises by file and position: a split has more bytes than lines."""
+    in_split = F.row_number().over(Window.partitionBy("file", "split").orderBy("row"))
+    line_id = F.shiftleft("batch_no", 36) + F.col("split") + in_split
+    parsed = parse_records(lines.withColumn("row", F.monotonically_increasing_id()).withColumn("line_id", line_id))
+    return parsed.withColumn("problem", F.expr("if(batch_no IS NULL, 'not_a_chunk', problem)"))
 
 
 def _lines_of_table(lines: DataFrame, folder: str, pace: Pace) -> DataFrame:
@@ -78,24 +85,25 @@ def stream_load_chunk_files(
     """Load chunk files into a typed table as they appear in a folder, and return the table.
 
     ``staging`` is the folder that numbered CSV files are delivered to; without it the source's
-    ``chunk_lines`` are staged. Each id is taken from its earliest good line, even if that line's
-    file arrives last. Malformed lines go to quarantine with their raw text.
+    ``chunk_lines`` are staged. Each id is taken from its earliest good line, even if that line's file
+    arrives last. Malformed lines, and those of files without a number, go to quarantine with their raw
+    text. Each line is a record here; ``load_chunk_folder`` reads records that span lines.
     """
     folder = f"{output_folder(spark, output)}/chunk_load"
     schema = f"line_id bigint, batch_no bigint, {TRANSACTIONS.schema}"
-    table = KeyedTable(spark, f"{folder}/transactions", schema, key="id")
+    table = KeyedTable(spark, f"{folder}/transactions", schema, key="id", block="id div 1024")
     malformed = VersionedFolder(spark, f"{folder}/malformed")
 
     def write(parsed: DataFrame, version: int) -> None:
         malformed.store(parsed.where("problem IS NOT NULL").select(*CHUNK_LINES.columns, "problem"), version)
         records = good_records(parsed)
-        stored = table.read(before=version, keys=records).selectExpr("id", "line_id AS stored_line")
+        stored = table.find(records, before=version).selectExpr("id", "line_id AS stored_line")
         firsts = first_per_key(records, "id", "line_id").join(stored, "id", "left")
         table.upsert(firsts.where("stored_line IS NULL OR line_id < stored_line"), version)
 
     if staging:
-        lines = _lines_of_csv_files(spark, staging, pace)
+        lines, parse = _lines_of_csv_files(spark, staging, pace), _parse_csv_lines
     else:
-        lines = _lines_of_table(read_table(spark, source, CHUNK_LINES), f"{folder}/staging", pace)
-    run_stream(parse_records(lines), folder, write, pace)
+        lines, parse = _lines_of_table(read_table(spark, source, CHUNK_LINES), f"{folder}/staging", pace), parse_records
+    run_stream(lines, folder, write, pace, prepare=parse)
     return table.read().select("id", "batch_no", "account_id", "trnx_amt", "trnx_date", "location_zipcode", "status")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from cardfolio.model import FEED
-from cardfolio.session import temporary_settings
+from cardfolio.session import shuffle_partitions, temporary_settings
 from cardfolio.sources.scratch import materialize, scratch_scope
 from cardfolio.sources.tables import Source
 
@@ -64,21 +64,22 @@ def run_stream(
     write: Callable[[DataFrame, int], object],
     pace: Pace,
     mode: str = "append",
-    distinct: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
     """Call ``write(batch, version)`` for each micro-batch, with versions counted from 1.
 
-    The batch is stored first, without its exact copies if ``distinct``, so ``write`` may read it
+    The batch is passed through ``prepare`` and stored first, so ``write`` may read it
     often. After a stop Spark hands over the unfinished batch again under the same version.
     Versioned tables ignore a version they have, so each batch takes effect exactly once.
     """
+    spark = rows.sparkSession
+    # The stream runs with the partitions of its state and without adaptive execution; the work in ``write`` must not.
+    for_batches = {"spark.sql.adaptive.enabled": "true", "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream turns adaptive execution off, but the batch joins in ``write`` need it.
-        with scratch_scope(), temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            write(materialize(batch.distinct() if distinct else batch), batch_id + 1)
+        with scratch_scope(), temporary_settings(batch.sparkSession, for_batches):
+            write(materialize(prepare(batch)), batch_id + 1)
 
-    spark = rows.sparkSession
     state = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
     state["spark.sql.shuffle.partitions"] = str(pace.state_partitions or spark.sparkContext.defaultParallelism)
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)

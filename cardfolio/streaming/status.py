@@ -1,4 +1,4 @@
-"""Following what becomes of transactions, with Spark's own stateful operators."""
+"""Following what becomes of transactions."""
 
 from __future__ import annotations
 
@@ -7,17 +7,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfolio.functions.dates import epoch_micros, hour_of, micros, period_start
+from cardfolio.functions.dates import day_number, epoch_micros, hour_of, micros, period_start
 from cardfolio.functions.feed import is_late, message_order
 from cardfolio.model import APPROVED, CHARGEBACK, DECLINED
+from cardfolio.operators.joins import lookup
+from cardfolio.sources.batch_log import BatchLog
 from cardfolio.sources.keyed_table import KeyedTable
-from cardfolio.sources.scratch import output_folder
+from cardfolio.sources.scratch import materialize, output_folder
 from cardfolio.sources.tables import Source
-from cardfolio.sources.versions import VersionedFolder
-from cardfolio.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
+from cardfolio.streaming.deliveries import run_on_first_deliveries
+from cardfolio.streaming.runner import CATCH_UP, Pace, read_feed
 
-# The approvals of one transaction are spread over this many join keys.
-_APPROVAL_SALTS = 4
+_CURRENT = ("feed_seq", "account_id", "status", "trnx_amt", "trx_timestamp")
+_PAIRS = (
+    "chargeback_seq bigint, approval_seq bigint, trnx_id string, account_id string, "
+    "approved_amount decimal(10,2), chargeback_amount decimal(10,2), hours_between int"
+)
 
 
 def stream_current_status(
@@ -29,22 +34,23 @@ def stream_current_status(
     changes nothing but the count of ``messages``.
     """
     folder = f"{output_folder(spark, output)}/current_status"
-    message = F.struct("feed_seq", "account_id", "status", "trnx_amt", "trx_timestamp")
-    current = (
-        read_feed(spark, source, pace)
-        .where(F.col("trnx_id").isNotNull())
-        .select("feed_seq", "trnx_id", "account_id", "status", "trnx_amt", "trx_timestamp", "received_at")
-        .dropDuplicates(["feed_seq"])
-        .groupBy("trnx_id")
-        .agg(
-            F.max_by(message, message_order()).alias("current"),
-            F.count("*").alias("messages"),
-            F.min("received_at").alias("first_received_at"),
+    feed = read_feed(spark, source, pace).where(F.col("trnx_id").isNotNull())
+    messages = feed.selectExpr("trnx_id", *_CURRENT, "1L AS messages", "received_at AS first_received_at")
+    table = KeyedTable(spark, f"{folder}/transactions", messages.schema, key="trnx_id")
+
+    def write(new: DataFrame, version: int) -> None:
+        current = (
+            new.unionByName(table.find(new, before=version))
+            .groupBy("trnx_id")
+            .agg(
+                F.max_by(F.struct(*_CURRENT), message_order()).alias("current"),
+                F.sum("messages").alias("messages"),
+                F.min("first_received_at").alias("first_received_at"),
+            )
         )
-        .select("trnx_id", "current.*", "messages", "first_received_at")
-    )
-    table = KeyedTable(spark, f"{folder}/transactions", current.schema, key="trnx_id")
-    run_stream(current, folder, table.upsert, pace, mode="update")
+        table.upsert(current.select("*", "current.*"), version)
+
+    run_on_first_deliveries(messages, folder, write, pace)
     return table.read()
 
 
@@ -54,55 +60,44 @@ def stream_hourly_status_counts(
     """Keep a table of messages, outcomes and late arrivals per hour of event time and product, and return it."""
     folder = f"{output_folder(spark, output)}/hourly_status"
     statuses = {"approved": APPROVED, "declined": DECLINED, "chargebacks": CHARGEBACK}
-    hourly = (
-        read_feed(spark, source, pace)
-        .where(F.col("trx_timestamp").isNotNull())
-        .select("feed_seq", "product_code", "status", "trx_timestamp", "received_at")
-        .dropDuplicates(["feed_seq"])
-        .groupBy(hour_of("trx_timestamp").alias("hour_start"), "product_code")
-        .agg(
-            F.count("*").alias("messages"),
-            *(F.count_if(F.col("status") == status).alias(name) for name, status in statuses.items()),
-            F.count_if(is_late()).alias("late_messages"),
-        )
-    )
-    table = KeyedTable(spark, f"{folder}/hours", hourly.schema, key=["hour_start", "product_code"])
-    run_stream(hourly, folder, table.upsert, pace, mode="update")
+    counted = {
+        "messages": F.lit(True),
+        **{name: F.col("status") == status for name, status in statuses.items()},
+        "late_messages": is_late(),
+    }
+    schema = ", ".join(["hour_start timestamp_ntz, product_code bigint", *(f"{name} bigint" for name in counted)])
+    table = KeyedTable(spark, f"{folder}/hours", schema, key="hour_start", block="unix_date(date(hour_start))")
+
+    def write(new: DataFrame, version: int) -> None:
+        hours = new.groupBy(hour_of("trx_timestamp").alias("hour_start"), "product_code")
+        gains = materialize(hours.agg(*(F.count_if(applies).alias(name) for name, applies in counted.items())))
+        totals = gains.unionByName(table.find(gains, before=version)).groupBy("hour_start", "product_code")
+        table.upsert(totals.agg(*(F.sum(name).alias(name) for name in counted)), version)
+
+    feed = read_feed(spark, source, pace).where(F.col("trx_timestamp").isNotNull())
+    messages = feed.select("feed_seq", "product_code", "status", "trx_timestamp", "received_at")
+    run_on_first_deliveries(messages, folder, write, pace)
     return table.read()
 
 
-def match_chargebacks(feed: DataFrame, within: timedelta) -> DataFrame:
-    """Each chargeback with each approval of its transaction at most ``within`` before it.
+def match_chargebacks(chargebacks: DataFrame, approvals: DataFrame, within: timedelta) -> DataFrame:
+    """Each chargeback among some messages with each approval among others that is at most ``within`` before it.
 
-    The join key includes a period of time and a salt, so a much-repeated ``trnx_id`` is neither
-    kept under one state key nor compared with messages far away in time. Only chargebacks,
-    which are few, are replicated for that.
+    The join key includes a period of time, so a much-repeated ``trnx_id`` is not compared with messages far
+    away in time, and its approvals are salted in proportion to their number.
     """
 
-    def messages(status: str, role: str) -> DataFrame:
-        return (
-            feed.where(F.col("status") == status)
-            .dropna(subset=["trnx_id", "trx_timestamp"])
-            .select("trnx_id", "account_id", "feed_seq", "trnx_amt", epoch_micros("trx_timestamp"))
-            .toDF("trnx_id", f"{role}_account", f"{role}_seq", f"{role}_amount", f"{role}_at")
-            .dropDuplicates([f"{role}_seq"])
-        )
+    def side(messages: DataFrame, status: str, role: str) -> DataFrame:
+        chosen = messages.where(F.col("status") == status).select("trnx_id", "account_id", "feed_seq", "trnx_amt", "instant")
+        return chosen.toDF("trnx_id", f"{role}_account", f"{role}_seq", f"{role}_amount", f"{role}_at")
 
-    approvals = messages(APPROVED, "approval").withColumns(
-        {
-            "period": period_start(F.col("approval_at"), within),
-            "salt": F.pmod(F.xxhash64("approval_seq"), F.lit(_APPROVAL_SALTS)).cast("int"),
-        }
-    )
     own_period = period_start(F.col("chargeback_at"), within)
-    chargebacks = (
-        messages(CHARGEBACK, "chargeback")
-        .withColumn("period", F.explode(F.array(own_period, own_period - micros(within))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_APPROVAL_SALTS - 1))))
-    )
+    periods = F.explode(F.array(own_period, own_period - micros(within)))
+    reversals = materialize(side(chargebacks, CHARGEBACK, "chargeback").withColumn("period", periods))
+    charges = side(approvals, APPROVED, "approval").withColumn("period", period_start(F.col("approval_at"), within))
     gap = "chargeback_at - approval_at"
     return (
-        chargebacks.join(approvals, ["trnx_id", "period", "salt"])
+        lookup(charges, reversals, ["trnx_id", "period"], "inner", spread_by="approval_seq")
         .where(f"{gap} BETWEEN 0 AND {micros(within)}")
         .selectExpr(
             "chargeback_seq",
@@ -111,7 +106,7 @@ def match_chargebacks(feed: DataFrame, within: timedelta) -> DataFrame:
             "approval_account AS account_id",
             "approval_amount AS approved_amount",
             "chargeback_amount",
-            f"CAST(({gap}) div {micros(timedelta(hours=1))} AS INT) AS hours_between",
+            f"({gap}) div {micros(timedelta(hours=1))} AS hours_between",
         )
     )
 
@@ -120,8 +115,23 @@ def stream_chargeback_matching(
     spark: SparkSession, source: Source, output: str | None = None, within_days: int = 30, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each chargeback with the approval it reverses, whichever arrives first; return all pairs so far."""
-    folder = f"{output_folder(spark, output)}/chargeback_matching"
-    pairs = match_chargebacks(read_feed(spark, source, pace), timedelta(days=within_days))
-    table = VersionedFolder(spark, f"{folder}/pairs")
-    run_stream(pairs, folder, table.store, pace)
-    return table.read_all(pairs.schema)
+    folder, within = f"{output_folder(spark, output)}/chargeback_matching", timedelta(days=within_days)
+    messages = (
+        read_feed(spark, source, pace)
+        .where(F.col("status").isin(APPROVED, CHARGEBACK))
+        .dropna(subset=["trnx_id", "trx_timestamp"])
+        .select("feed_seq", "trnx_id", "account_id", "trnx_amt", "status", epoch_micros("trx_timestamp").alias("instant"))
+    )
+    history = BatchLog(spark, f"{folder}/messages", messages.schema, block=day_number("instant"))
+    pairs = BatchLog(spark, f"{folder}/pairs", _PAIRS, block="chargeback_seq")
+
+    def write(batch: DataFrame, version: int) -> None:
+        new = history.append(batch, version)
+        days = history.blocks_of(new).toDF("day").distinct()
+        reach = days.selectExpr(f"explode(sequence(day - {within_days}, day + {within_days}))")
+        earlier = materialize(history.rows(version, reach).join(new.select("trnx_id").distinct(), "trnx_id", "left_semi"))
+        found = match_chargebacks(new, new.unionByName(earlier), within).union(match_chargebacks(earlier, new, within))
+        pairs.append(found, version)
+
+    run_on_first_deliveries(messages, folder, write, pace)
+    return pairs.rows()

@@ -9,24 +9,30 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardfolio.functions.dates import epoch_micros, from_epoch_micros, micros, period_start
+from cardfolio.functions.dates import day_number, epoch_micros, from_epoch_micros, micros, period_start
 from cardfolio.model import APPROVED, DECLINED
 from cardfolio.operators.joins import lookup
+from cardfolio.sources.batch_log import BatchLog
 from cardfolio.sources.keyed_table import KeyedTable
-from cardfolio.sources.scratch import output_folder
+from cardfolio.sources.scratch import materialize, output_folder
 from cardfolio.sources.tables import Source
-from cardfolio.sources.versions import VersionedFolder
 from cardfolio.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 _CARD = "credit_card_number"
-_SPANS = f"{_CARD} string, start bigint, end bigint"
+_USES = f"{_CARD} string, trnx_id string, instant bigint, declined boolean"
+_SPANS = f"{_CARD} string, start bigint, end bigint, day bigint"
 _ALERTS = f"{_CARD} string, run_start timestamp_ntz, run_end timestamp_ntz, transactions bigint, declined bigint"
 _HOUR = timedelta(hours=1)
 
 
+def _days(start: str, end: str) -> Column:
+    """A row for each day from that of one instant to that of another."""
+    return F.expr(f"explode(sequence({day_number(start)}, {day_number(end)}))")
+
+
 def _spans(uses: DataFrame, gap: timedelta) -> DataFrame:
     """One span per card and period of length ``gap``: uses that close together are always in one run.
 
@@ -54,10 +60,9 @@ def _changed_runs(new: DataFrame, stored: DataFrame, gap: timedelta) -> DataFram
 
 def _count_transactions(runs: DataFrame, uses: DataFrame) -> DataFrame:
     """The distinct and the declined transactions of each run. Uses meet runs by card and hour."""
-    nearby = uses.where(F.col("instant").between(*runs.agg(F.min("start"), F.max("end")).first()))
     hours = F.sequence(period_start(F.col("start"), _HOUR), "end", F.lit(micros(_HOUR)))
     paired = lookup(
-        nearby.withColumn("hour", period_start(F.col("instant"), _HOUR)),
+        uses.withColumn("hour", period_start(F.col("instant"), _HOUR)),
         runs.withColumn("hour", F.explode(hours)),
         [_CARD, "hour"],
         "inner",
@@ -94,21 +99,22 @@ def stream_card_velocity(
     """
     gap = timedelta(minutes=gap_minutes)
     folder = f"{output_folder(spark, output)}/card_velocity"
-    all_uses = VersionedFolder(spark, f"{folder}/uses")
-    # A run that has grown stays here in its old form too, which does no harm: the new one contains it.
-    all_runs = VersionedFolder(spark, f"{folder}/runs")
-    alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, key=[_CARD, "run_start"])
+    all_uses = BatchLog(spark, f"{folder}/uses", _USES, block=day_number("instant"))
+    # A run is listed under each of its days. One that has grown stays in its old form too: the new one contains it.
+    all_runs = BatchLog(spark, f"{folder}/runs", _SPANS, block="day")
+    alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, [_CARD, "run_start"], block="unix_date(date(run_start))")
 
     def write(batch: DataFrame, version: int) -> None:
-        uses = all_uses.store(batch, version)
-        earliest, latest = uses.agg(F.min("instant") - micros(gap), F.max("instant") + micros(gap)).first()
-        nearby = all_runs.read_all(_SPANS, version).where((F.col("end") > earliest) & (F.col("start") < latest))
-        same_cards = nearby.join(uses.select(_CARD).distinct(), _CARD, "left_semi")
-        runs = all_runs.store(_changed_runs(_spans(uses, gap), same_cards, gap), version)
-
-        counted = _count_transactions(runs, all_uses.read_all(uses.schema, version + 1))
-        raised = counted.where(F.col("transactions") >= min_transactions)
-        dropped = _superseded(alerts.read(before=version), raised)
+        uses = all_uses.append(batch, version)
+        nearby = all_runs.rows(version, uses.select(_days(f"instant - {micros(gap)}", f"instant + {micros(gap)}")))
+        same_cards = nearby.drop("day").join(uses.select(_CARD).distinct(), _CARD, "left_semi")
+        changed = _changed_runs(_spans(uses, gap), same_cards, gap).withColumn("day", _days("start", "end"))
+        listed = all_runs.append(changed, version)
+
+        runs, days = listed.where(f"day = {day_number('start')}").drop("day"), listed.select("day")
+        counted = _count_transactions(runs, all_uses.rows(version + 1, days))
+        raised = materialize(counted.where(F.col("transactions") >= min_transactions))
+        dropped = _superseded(alerts.read(version, days), raised)
         alerts.upsert(raised.selectExpr("*", "false AS removed").union(dropped.selectExpr("*", "true")), version)
 
     card_uses = (
@@ -117,5 +123,5 @@ def stream_card_velocity(
         .withColumns({"instant": epoch_micros("trx_timestamp"), "declined": F.col("status") == DECLINED})
         .select(_CARD, "trnx_id", "instant", "declined")
     )
-    run_stream(card_uses.dropna(), folder, write, pace, distinct=True)
+    run_stream(card_uses.dropna(), folder, write, pace, prepare=lambda batch: batch.distinct())
     return alerts.read()

@@ -115,6 +115,15 @@ class _Maker:
             "status": self.pick(_STATUSES),
         }
 
+    def assignment(self, number: int) -> dict:
+        return {
+            "assignment_id": number,
+            "customer_id": self.pick(self.customer_ids[:60]),
+            "stratum": self.pick(range(7)),
+            "arm": self.pick(["offer"] * 5 + ["control"] * 3 + ["Offer", "staff"]),
+            "launch_date": self.pick([LAST_DAY - timedelta(days) for days in (395, 731)]),
+        }
+
     def with_copies(self, rows: list[dict]) -> list[dict]:
         return rows + self.random.choices(rows, k=len(rows) // 5) + rows[:1] * (len(rows) // 3)
 
@@ -176,6 +185,8 @@ class _Maker:
             "incoming_signups": self.signups(),
             "incoming_transactions": self.feed(),
             "chunk_lines": self.chunk_lines(facts),
+            "offer_assignments": [self.assignment(number) for number in range(120)],
+            "offer_transactions": [self.transaction(self.trnx_ids[:700]) | {"id": number} for number in range(1500)],
         }
 
 

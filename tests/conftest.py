@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Generated code runs too briefly here to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -30,14 +31,20 @@ def no_broadcast(spark):
         yield
 
 
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def medium():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -63,7 +63,7 @@ def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def table_rows(source: str, table: Table) -> list[dict]:
-    return pq.read_table(table_path(source, table)).to_pylist()
+    return pq.read_table(table_path(source, table), columns=table.columns, partitioning=None).to_pylist()
 
 
 def run_sql(source: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -118,6 +118,13 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metric(frame: DataFrame, name: str) -> int:
+    """What the scan under a frame without shuffles reports, such as ``numFiles`` or ``numOutputRows``."""
+    first_run = frame.select("*")
+    first_run.collect()
+    return first_run._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+
+
 def stored_rows(location: Path, table: Table) -> list[tuple]:
     """A warehouse table as it lies on disk."""
     return ordered(tuple(row.values()) for row in table_rows(str(location), table))
@@ -127,10 +134,10 @@ def stored_rows(location: Path, table: Table) -> list[tuple]:
 def _stopping(owner: object, name: str, applies: Callable[..., bool]) -> Iterator[None]:
     original = getattr(owner, name)
 
-    def stop_or_call(*arguments):
+    def stop_or_call(*arguments, **options):
         if applies(*arguments):
             raise RuntimeError("stopped by the test")
-        return original(*arguments)
+        return original(*arguments, **options)
 
     with mock.patch.object(owner, name, stop_or_call), pytest.raises(Exception, match="stopped by the test"):
         yield
@@ -139,7 +146,7 @@ def _stopping(owner: object, name: str, applies: Callable[..., bool]) -> Iterato
 def stopping_before_append(table: Table, after: int = 0):
     """Expect the job in the ``with`` block to fail as it is about to append to a table, ``after`` so many appends."""
     appends = itertools.count()
-    return _stopping(Warehouse, "append_rows", lambda _, target, rows: target == table and next(appends) >= after)
+    return _stopping(Warehouse, "append_rows", lambda _, target, *rest: target == table and next(appends) >= after)
 
 
 def stopping_before_publish(path_part: str):

@@ -5,7 +5,6 @@ import io
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -13,7 +12,13 @@ from hypothesis import strategies as st
 
 from cardfolio.model import CHUNK_LINES, TRANSACTIONS
 from cardfolio.operators.constraints import ConstraintViolation
-from cardfolio.plans.storage.export import export_transactions_csv, resplit_chunk_files, split_export_into_chunks
+from cardfolio.plans.loading.chunk_folder import CHUNK_RECORDS, FINISHED_FILES, SKIPPED_FILES, load_chunk_folder
+from cardfolio.plans.storage.export import (
+    export_transactions_csv,
+    resplit_chunk_files,
+    split_csv_in_file_order,
+    split_export_into_chunks,
+)
 from cardfolio.plans.storage.transfer import (
     TRANSFERRED_CHUNKS,
     transfer,
@@ -27,8 +32,16 @@ from cardfolio.sources.csv_files import export_csv, read_csv, read_large_csv
 from cardfolio.sources.scratch import scratch_folder
 from cardfolio.sources.tables import literal_rows, read_table
 from cardfolio.sources.versions import VersionedFolder
-from cardfolio.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, rows_of, stopping_before_append, stored_rows, table_rows, write_source
+from cardfolio.sources.warehouse import Warehouse, quarantine_of
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    rows_of,
+    stopping_before_append,
+    stored_rows,
+    table_rows,
+    write_source,
+)
 
 TRICKY_TEXT = st.text(st.sampled_from('",\\\r\n \t#\x00é😀') | st.characters(exclude_categories=["Cs"]), max_size=6)
 
@@ -36,8 +49,8 @@ TRICKY_TEXT = st.text(st.sampled_from('",\\\r\n \t#\x00é😀') | st.characters(
 FEW_EXAMPLES = settings(max_examples=5, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 
 
-def current_files(spark, folder, pattern):
-    return sorted(Path(urlparse(VersionedFolder(spark, str(folder)).current()).path).glob(pattern))
+def files_under(folder):
+    return sorted(Path(folder).rglob("part-*"))
 
 
 def records_of(path):
@@ -50,7 +63,7 @@ def records_of(path):
 def test_any_text_survives_the_round_trip(spark, pairs):
     schema = "id int, a string, b string"
     rows = [(number, *pair) for number, pair in enumerate(pairs)]
-    path = export_csv(literal_rows(spark, schema, rows), scratch_folder(spark))
+    path = export_csv(literal_rows(spark, schema, rows), f"{scratch_folder(spark)}/export")
     assert rows_of(read_csv(spark, path, schema)) == rows
 
 
@@ -87,7 +100,7 @@ def test_the_export_is_plain_csv_and_a_rerun_replaces_it(spark, tmp_path):
     }
     export_transactions_csv(spark, write_source(tmp_path / "old", fact_transactions=[{"id": 1}]), str(tmp_path))
     result = export_transactions_csv(spark, write_source(tmp_path / "new", fact_transactions=[row]), str(tmp_path))
-    [file] = current_files(spark, tmp_path / "export", "*.csv")
+    [file] = files_under(tmp_path / "export")
     expected = '7,,,""," a ""b"",\nc\\",,,,2025-02-03,2025-02-03 04:05:06.000007,01001,,,39.00,,,,'
     assert file.read_text(encoding="utf-8") == f"{HEADER}\n{expected}\n"
     assert rows_of(result, "id") == [(7,)]
@@ -100,7 +113,7 @@ def test_chunks_are_exact_and_a_rerun_leaves_no_stale_ones(spark, tmp_path, reco
     split_export_into_chunks(spark, source, str(tmp_path), chunk_records=1)
     result = split_export_into_chunks(spark, source, str(tmp_path), chunk_records=4)
 
-    files = [records_of(path) for path in current_files(spark, tmp_path / "chunks", "batch_no=*/*.csv")]
+    files = [records_of(path) for path in files_under(tmp_path / "chunks")]
     assert [len(file) - 1 for file in files] == sizes
     assert all(file[0] == TRANSACTIONS.columns for file in files)
     assert [(r[0], r[13]) for file in files for r in file[1:]] == [(str(9 * n + 9), "12.00") for n in range(records)]
@@ -111,20 +124,92 @@ def test_chunks_are_exact_and_a_rerun_leaves_no_stale_ones(spark, tmp_path, reco
 def test_chunks_written_by_many_tasks_are_one_file_each(spark, medium, tmp_path):
     split_export_into_chunks(spark, medium, str(tmp_path), chunk_records=1500)
     ids = sorted(row["id"] for row in table_rows(medium, TRANSACTIONS))
-    files = [records_of(path)[1:] for path in current_files(spark, tmp_path / "chunks", "batch_no=*/*.csv")]
+    files = [records_of(path)[1:] for path in files_under(tmp_path / "chunks")]
     expected = [ids[start : start + 1500] for start in range(0, len(ids), 1500)]
     assert [[int(record[0]) for record in file] for file in files] == expected
 
 
 def test_an_existing_export_can_be_split(spark, awkward, tmp_path):
-    export = export_csv(read_table(spark, awkward, TRANSACTIONS), str(tmp_path))
+    export = export_csv(read_table(spark, awkward, TRANSACTIONS), f"{tmp_path}/export")
     assert_matches_sql(split_export_into_chunks(spark, "unused", export=export), "split_export_into_chunks", awkward)
 
 
+def test_after_a_repeated_run_the_whole_output_holds_each_record_once(spark, awkward, tmp_path):
+    export = export_csv(read_table(spark, awkward, TRANSACTIONS), f"{tmp_path}/in/export")
+    for _ in range(2):
+        export_transactions_csv(spark, awkward, f"{tmp_path}/exported")
+        split_export_into_chunks(spark, "unused", f"{tmp_path}/split", export, chunk_records=500)
+    for output in ("exported", "split"):
+        ids = [int(record[0]) for path in files_under(tmp_path / output) for record in records_of(path)[1:]]
+        assert sorted(ids) == [row[0] for row in stored_rows(awkward, TRANSACTIONS)]
+
+
+def test_an_exports_columns_are_matched_by_name_or_refused(spark, tmp_path):
+    values = {"id": "1", "fees": "39.00", "interest": "1.11", "merchant_code_description": "a\uffffb"}
+    names, export = TRANSACTIONS.columns[::-1], tmp_path / "export.csv"
+    export.write_text(f"{','.join(names)}\n{','.join(values.get(name, '') for name in names)}\n", encoding="utf-8")
+    result = split_export_into_chunks(spark, "unused", export=str(export))
+    assert rows_of(result, "id", "fees", "merchant_code_description") == [(1, "39.00", "a\uffffb")]
+
+    export.write_text("id,fees\n1,2\n")
+    with pytest.raises(ValueError, match="header"):
+        split_export_into_chunks(spark, "unused", export=str(export))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_any_headed_file_is_split_in_its_own_order_with_its_text_unchanged(spark, tmp_path, line_end):
+    header = f'note,"long\nname"{line_end}'
+    notes = ["007", '""', '"a,\n\n""b"""', " é\\ ", '"' + "spans\n" * 60 + '"']
+    records = [f"{notes[n % 5]},{n * 37 % 11}{line_end}" for n in range(47)]
+    (tmp_path / "any.csv").write_bytes((header + "".join(records[:9]) + line_end + "".join(records[9:])).encode())
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        result = split_csv_in_file_order(spark, f"{tmp_path}/any.csv", f"{tmp_path}/out", chunk_records=20)
+    chunks = [path.read_bytes().decode() for path in files_under(tmp_path / "out")]
+    assert chunks == [header + "".join(records[start : start + 20]) for start in (0, 20, 40)]
+    assert rows_of(result) == [(n // 20 + 1, n % 20 + 1, record[:-1]) for n, record in enumerate(records)]
+
+
+def test_export_split_and_load_return_every_row_across_a_stop(spark, awkward, tmp_path):
+    split_export_into_chunks(spark, awkward, str(tmp_path), chunk_records=400)
+    staging, target = f"{tmp_path}/chunks", tmp_path / "target"
+    with stopping_before_append(FINISHED_FILES, after=1):
+        load_chunk_folder(spark, staging, str(target), files_per_wave=2)
+    assert [row[1:] for row in stored_rows(target, FINISHED_FILES)] == [(1, 400, 0), (2, 400, 0)]
+
+    assert rows_of(load_chunk_folder(spark, staging, str(target)).drop("batch_no")) == stored_rows(awkward, TRANSACTIONS)
+    assert [row[2] for row in stored_rows(target, FINISHED_FILES)] == [400, 400, 400, 100]
+
+
+def test_stray_files_and_bad_records_are_set_aside_without_stopping_a_folder_load(spark, tmp_path):
+    def line(key, fees=""):
+        return ",".join({"id": key, "fees": fees}.get(name, "") for name in TRANSACTIONS.columns)
+
+    def arrive(files):
+        for name, lines in files.items():
+            (staging / name).write_text("".join(f"{line}\r\n" for line in lines))
+        return rows_of(load_chunk_folder(spark, str(staging), str(tmp_path)), "id", "batch_no")
+
+    (staging := tmp_path / "new files").mkdir()
+    # Damaged files, made up for the test.
+    second = [HEADER, line("1"), line("1", "2"), line("2", "x"), "END", '3,"cut', line("4")]
+    assert arrive({"part [a] 2.csv": second, "manifest.txt": ['"odd'], "other_5.csv": ["a,b", "1,2"]}) == [(1, 2)]
+    assert arrive({"part_1.csv": [HEADER, line("1", "3"), line("5")]}) == [(1, 2), (5, 1)]
+
+    assert sorted(row[1] for row in stored_rows(tmp_path, SKIPPED_FILES)) == ["not_numbered", "unknown_header"]
+    assert sorted(row[1:] for row in stored_rows(tmp_path, FINISHED_FILES)) == [(1, 1, 1), (2, 1, 4)]
+    assert {row["record"]: row["reason"] for row in table_rows(str(tmp_path), quarantine_of(CHUNK_RECORDS))} == {
+        line("1", "2"): "repeated",
+        line("1", "3"): "repeated",
+        line("2", "x"): "fees: unparsable",
+        "END": "invalid_csv",
+        "\r\n".join(second[-2:]): "invalid_csv",
+    }
+
+
 def test_resplit_files_start_with_the_header_and_keep_the_text(spark, awkward, tmp_path):
     resplit_chunk_files(spark, awkward, str(tmp_path), factor=5)
     resplit_chunk_files(spark, awkward, str(tmp_path), factor=2)
-    paths = current_files(spark, tmp_path / "resplit_chunks", "chunk_no=*/part-*")
+    paths = files_under(tmp_path / "resplit_chunks")
     files = [path.read_bytes().decode().split("\n")[:-1] for path in paths]
     lines = [line for _, _, line in stored_rows(awkward, CHUNK_LINES) if line and not line.startswith("id,")]
     assert [file[0] for file in files] == [HEADER] * 8
@@ -146,6 +231,15 @@ def test_a_transfer_that_is_stopped_twice_ends_with_an_exact_copy(spark, awkward
     assert rows_of(totals.groupBy("batch_no").sum("row_count")) == [(1, 500), (2, 500), (3, 500), (4, 300)]
 
 
+def test_a_source_that_has_grown_is_transferred_again(spark, tmp_path):
+    source = write_source(tmp_path / "source", fact_transactions=[{"id": 5}, {"id": 7}, {"id": 9}])
+    with stopping_before_append(TRANSFERRED_CHUNKS):
+        transfer_fact_table(spark, source, str(tmp_path), chunk_records=2)
+    add_file(source, TRANSACTIONS, [{"id": 6}])
+    totals = transfer_fact_table(spark, source, str(tmp_path), chunk_records=2, rehearse_stop=False)
+    assert rows_of(totals, "batch_no", "first_id", "last_id") == [(1, 5, 7), (2, 9, 9), (3, 6, 6)]
+
+
 @pytest.mark.parametrize("copy", [[(1, "a")], [(1, "a"), (2, "b"), (2, "b")], [(1, "a"), (2, "B")], []])
 def test_verification_notices_lost_doubled_and_changed_rows(spark, copy):
     original = literal_rows(spark, TRANSACTIONS.schema, [(1, "a"), (2, "b")])

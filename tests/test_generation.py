@@ -191,7 +191,7 @@ def test_a_build_that_lost_part_of_a_write_completes_without_gaps(spark, tmp_pat
         return rows_of(build_warehouse(spark, "unused", str(tmp_path), customers=60, transactions=900))
 
     totals, facts = build(), stored_rows(tmp_path, TRANSACTIONS)
-    max(tmp_path.glob("fact_transactions.parquet/part-*"), key=lambda path: path.stat().st_size).unlink()
+    max(tmp_path.glob("fact_transactions.parquet/*/part-*"), key=lambda path: path.stat().st_size).unlink()
     assert len(stored_rows(tmp_path, TRANSACTIONS)) < len(facts)
 
     assert build() == totals

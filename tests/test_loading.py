@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardfolio.check_sql import check_sql
+from cardfolio.cli import main
 from cardfolio.model import (
     ACCOUNTS,
     CHUNK_LINES,
@@ -21,14 +22,17 @@ from cardfolio.model import (
     WAREHOUSE_TABLES,
 )
 from cardfolio.plans.loading.batches import append_new_transactions, insert_products_if_absent, refresh_warehouse
-from cardfolio.plans.loading.chunks import FINISHED_CHUNKS, load_csv_chunks, read_chunk_records
+from cardfolio.plans.loading.chunks import DISPLACED_LINES, FINISHED_CHUNKS, load_csv_chunks, read_chunk_records
+from cardfolio.plans.loading.refresh_report import refresh_and_report
 from cardfolio.plans.loading.signups import onboard_signups
-from cardfolio.plans.loading.updates import merge_feed, merge_transaction_updates, refresh_monthly_summary
-from cardfolio.sources.tables import read_table
-from cardfolio.sources.versions import VersionedFolder
+from cardfolio.plans.loading.updates import merge_transaction_updates, refresh_monthly_summary
+from cardfolio.plans.offer.baseline import baseline_spend
+from cardfolio.plans.storage.layout import layout_transactions
+from cardfolio.sources.tables import read_table, table_path
 from cardfolio.sources.warehouse import quarantine_of
 from tests.support import (
     add_file,
+    arrow_table,
     assert_matches_sql,
     rows_of,
     run_sql,
@@ -100,23 +104,78 @@ def test_onboarding_survives_a_stop_between_its_writes_and_a_full_rerun(spark, a
 
 
 def test_a_merge_keeps_the_other_columns_and_merging_again_changes_nothing(spark, awkward, tmp_path):
-    with stopping_before_publish("merged_transactions"):
+    with stopping_before_publish("_replacements"):
         merge_transaction_updates(spark, awkward, str(tmp_path))
     assert_matches_sql(merge_transaction_updates(spark, awkward, str(tmp_path)), "merge_transaction_updates", awkward)
 
-    merged = spark.read.parquet(VersionedFolder(spark, f"{tmp_path}/merged_transactions").current())
     fixed = [name for name in TRANSACTIONS.columns if name not in ("status", "trnx_amt", "trx_timestamp")]
-    original = read_table(spark, awkward, TRANSACTIONS)
-    assert rows_of(merged.where("action != 'inserted'"), *fixed) == rows_of(original, *fixed)
+    original, merged = read_table(spark, awkward, TRANSACTIONS), stored_rows(tmp_path, TRANSACTIONS)
+    kept = read_table(spark, str(tmp_path), TRANSACTIONS).join(original, "id", "left_semi")
+    assert rows_of(kept, *fixed) == rows_of(original, *fixed)
 
-    again = merge_feed(merged.drop("action"), read_table(spark, awkward, FEED))
-    assert rows_of(again) == [(*row, "kept") for row in rows_of(merged, *TRANSACTIONS.columns)]
+    assert set(rows_of(merge_transaction_updates(spark, awkward, str(tmp_path)), "action")) == {("kept",)}
+    assert stored_rows(tmp_path, TRANSACTIONS) == merged
 
 
-def test_the_summary_rewrites_only_the_months_that_gain_rows(spark, tmp_path):
-    def purchase(name, day, **more):
-        return {"trnx_id": name, "trnx_date": day, "trnx_amt": "1.00", "status": "APPROVED", **more}
+def purchase(name, day, **more):
+    return {"trnx_id": name, "trnx_date": day, "trnx_amt": "1.00", "status": "APPROVED", **more}
+
+
+def small_portfolio(folder, *facts):
+    return write_source(
+        folder,
+        dim_merchants=[{"merchant_code": "m", "category": "travel"}],
+        dim_customers=[{"customer_id": "c"}],
+        dim_accounts=[{"account_id": "a", "customer_id": "c"}],
+        fact_transactions=[row | {"id": n, "account_id": "a", "merchant_code": "m"} for n, row in enumerate(facts)],
+    )
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_two_feeds_in_turn_both_correct_the_table_that_reports_read(spark, tmp_path, in_place):
+    facts = [purchase("x", "2025-01-05"), purchase("y", "2025-02-05"), purchase("z", "2025-02-06"), purchase("u", None)]
+    source = small_portfolio(tmp_path / "source", *facts)
+    output, later = source if in_place else str(tmp_path), {"trx_timestamp": "2025-03-01"}
+    feeds = [
+        [purchase("x", None, status="CHARGEBACK_PROCESSED"), purchase("u", None)],
+        [purchase("y", None, trnx_amt="40.00")],
+    ]
+    for feed in feeds:
+        messages = [row | later | {"feed_seq": n} for n, row in enumerate(feed)]
+        pq.write_table(arrow_table(FEED, messages), f"{table_path(source, FEED)}/part-0000.parquet")
+        assert merge_transaction_updates(spark, source, output).count() == 4
+    assert rows_of(baseline_spend(spark, output), "spend", "transactions") == [(41, 2)]
+
+
+def test_a_refresh_touches_only_its_months_and_every_report_skips_the_old_ones(spark, tmp_path, capsys):
+    source = small_portfolio(tmp_path, purchase("old", "2023-05-01"), purchase("x", "2025-01-05"))
+    layout_transactions(spark, source, source)
+    before = set(tmp_path.glob("fact_transactions.parquet/*/part-*"))
+    add_file(source, FEED, [purchase("y", "2025-02-05", feed_seq=1, account_id="a", merchant_code="m", trnx_amt="99")])
+    for added in (1, 0):
+        report = rows_of(refresh_and_report(spark, source, source), "trnx_month", "added", "baseline_spend")
+        assert report == [(date(2025, 1, 1), 0, 1), (date(2025, 2, 1), added, 99)]
+    after = set(tmp_path.glob("fact_transactions.parquet/*/part-*"))
+    assert before < after and [path.parent.name for path in after - before] == ["trnx_month=2025-02-01"]
+
+    # Damage made up for the test: any scan of the old month, eager or not, would now fail.
+    min(before).write_bytes(b"spoiled")
+    main(["cashback_cannibalization", "--source", source])
+    assert "|100.00" in capsys.readouterr().out
+
+
+def test_the_summary_equals_one_from_scratch_after_facts_are_appended(spark, awkward, tmp_path):
+    source = shutil.copytree(awkward, str(tmp_path / "source"))
+    refresh_monthly_summary(spark, source, str(tmp_path))
+    add_file(source, FEED, [purchase("never summarized", "2024-05-05", feed_seq=10**6)])
+    append_new_transactions(spark, source, source)
+    with stopping_before_publish("monthly_summary"):
+        refresh_monthly_summary(spark, source, str(tmp_path))
+    add_file(source, TRANSACTIONS, [purchase("during the stop", "2024-06-06", id=2**60)])
+    assert_matches_sql(refresh_monthly_summary(spark, source, str(tmp_path)), "refresh_monthly_summary", source)
+
 
+def test_the_summary_rewrites_only_the_months_that_gain_rows(spark, tmp_path):
     def months_in(version):
         [marker] = tmp_path.glob(f"monthly_summary/changes/v{version:08d}-*/_PUBLISHED")
         return {month.month for month in pq.read_table(marker.parent)["trnx_month"].to_pylist()}
@@ -160,8 +219,22 @@ def test_a_chunk_load_resumes_with_only_the_unfinished_chunks(spark, awkward, tm
     with stopping_before_append(stop_at):
         load_csv_chunks(spark, tables | {"chunk_lines": spoiled}, str(tmp_path))
     report = load_csv_chunks(spark, tables | {"chunk_lines": spoiled}, str(tmp_path))
-    assert_matches_sql(report, "load_csv_chunks", awkward)
+    assert_fully_loaded(report, awkward, tmp_path)
+
 
+def test_a_late_chunk_takes_over_its_ids_and_progress_is_kept_wave_by_wave(spark, awkward, tmp_path):
+    tables = {table.name: read_table(spark, awkward, table) for table in INPUT_TABLES}
+    load_csv_chunks(spark, tables | {"chunk_lines": tables["chunk_lines"].where("batch_no > 2")}, str(tmp_path))
+    with stopping_before_append(FINISHED_CHUNKS, after=1):
+        load_csv_chunks(spark, awkward, str(tmp_path), chunks_per_wave=1)
+    finished = [row[0] for row in stored_rows(tmp_path, FINISHED_CHUNKS)]
+    assert 1 in finished and 2 not in finished
+    assert_fully_loaded(load_csv_chunks(spark, awkward, str(tmp_path)), awkward, tmp_path)
+    assert stored_rows(tmp_path, DISPLACED_LINES)
+
+
+def assert_fully_loaded(report, awkward, tmp_path):
+    assert_matches_sql(report, "load_csv_chunks", awkward)
     raw = {line_id: line for line_id, _, line in stored_rows(awkward, CHUNK_LINES)}
     quarantined = table_rows(str(tmp_path), quarantine_of(CHUNK_LINES))
     assert all(row["raw_line"] == raw[row["line_id"]] for row in quarantined)

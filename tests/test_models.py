@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cardfolio.check_sql import check_sql
 from cardfolio.model import CUSTOMERS, INPUT_TABLES, MERCHANTS
 from cardfolio.operators.regression import LinearModel
 from cardfolio.plans.models.anomalies import unusual_transactions
@@ -16,10 +17,11 @@ from cardfolio.plans.models.customer_outlook import customer_baseline_forecast,
 from cardfolio.plans.models.daily_forecast import daily_baseline_forecast
 from cardfolio.plans.models.persistence import spend_tier_persistence
 from cardfolio.plans.models.recommendations import merchant_recommendations
-from cardfolio.plans.models.uplift import incremental_spend_estimate
+from cardfolio.plans.models.targeting import offer_targeting_model
+from cardfolio.plans.models.uplift import incremental_spend_estimate, matched_difference
 from cardfolio.sources.tables import literal_rows, read_table
 from cardfolio.sources.versions import VersionedFolder
-from tests.support import ordered, rows_of, sql_rows, table_rows, write_source
+from tests.support import ordered, rows_of, run_sql, sql_rows, table_rows, write_source
 
 ACTIVE_AT_CUTOFF = "FROM owned GROUP BY customer_id HAVING bool_or(as_of - trnx_date BETWEEN 90 AND 454)"
 
@@ -146,12 +148,69 @@ def test_recommendations_beat_popularity(spark, large):
     assert_blind_to_the_future(spark, large, merchant_recommendations, result, 90)
 
 
-@pytest.mark.parametrize("modelled_codes", [2, 512])
-def test_everyone_gets_all_their_picks_even_from_codes_outside_the_model(spark, awkward, modelled_codes):
-    picks = valid_picks(merchant_recommendations(spark, awkward, modelled_codes=modelled_codes), awkward)
+def test_everyone_gets_all_the_picks_that_are_left_for_them(spark, awkward):
+    picks = valid_picks(merchant_recommendations(spark, awkward), awkward)
     assert {len(codes) for codes in picks.values()} >= {1, 3}
 
 
+def test_each_of_a_thousand_codes_is_recommended_by_its_partner(spark, tmp_path):
+    # In each of 500 circles, five customers use two codes and a sixth only the first.
+    uses = [(f"{circle}-{n}", f"{circle}{half}") for circle in range(500) for n in range(6) for half in "ab"[: 1 + (n < 5)]]
+    facts = [{"account_id": key, "merchant_code": code, "trnx_date": "2025-01-01"} for key, code in uses]
+    source = write_source(
+        tmp_path,
+        dim_merchants=[{"merchant_code": code} for code in {code for _, code in uses}],
+        dim_customers=[{"customer_id": key} for key in dict(uses)],
+        dim_accounts=[{"account_id": key, "customer_id": key} for key in dict(uses)],
+        fact_transactions=[
+            row | {"id": n, "status": "APPROVED"} for n, row in enumerate([*facts, {"trnx_date": "2025-12-01"}])
+        ],
+    )
+    picks = valid_picks(merchant_recommendations(spark, source), source)
+    assert [picks[f"{circle}-5"][0] for circle in range(500)] == [f"{circle}b" for circle in range(500)]
+
+
+def trial_outcomes(source):
+    statement = f"""
+        WITH {check_sql("trial_purchases.cte")}
+        SELECT customer_id, members.arm, coalesce(sum(amount), 0), stratum
+        FROM members LEFT JOIN purchases USING (customer_id) GROUP BY ALL
+    """
+    return ordered(run_sql(source, statement)[1])
+
+
+def test_the_targeting_model_predicts_both_arms(spark, large, tmp_path):
+    result, outcomes = offer_targeting_model(spark, large, str(tmp_path)), trial_outcomes(large)
+    assert rows_of(result, "customer_id", "arm", "actual_spend") == [row[:3] for row in outcomes]
+
+    frame = result.toPandas().astype({"actual_spend": float})
+    frame = frame[frame.customer_id.isin([row[0] for row in outcomes if row[3] in range(6)])]
+    for arm, prediction in (("offer", "spend_with"), ("control", "spend_without")):
+        members = frame[frame.arm == arm]
+        assert members[prediction].sum() == pytest.approx(members.actual_spend.sum(), rel=0.15)
+        assert members[prediction].rank().corr(members.actual_spend.rank()) > 0.55
+
+    response = frame.spend_with / frame.spend_without
+    sums = frame.groupby([response > response.median(), "arm"])[["actual_spend", "spend_without"]].sum()
+    multiples = (sums.actual_spend / sums.spend_without).unstack()
+    assert (multiples.offer / multiples.control).diff().iloc[1] > 0.1
+    stored = VersionedFolder(spark, f"{tmp_path}/targeting_model").current()
+    assert LinearModel.load(spark, f"{stored}/fold_0").weights["offered_effect"] > 0
+
+
+def test_targeting_is_finite_on_odd_rows_and_blind_to_a_customers_own_trial(spark, awkward):
+    result = offer_targeting_model(spark, awkward)
+    assert rows_of(result, "customer_id", "arm", "actual_spend") == [row[:3] for row in trial_outcomes(awkward)]
+    assert all(0 < value < np.inf for row in rows_of(result) for value in row[3:])
+
+    busiest = result.orderBy(F.desc("actual_spend")).first()
+    tables = {table.name: read_table(spark, awkward, table) for table in INPUT_TABLES}
+    accounts = tables["dim_accounts"].where(F.col("customer_id") == busiest.customer_id)
+    tables["offer_transactions"] = tables["offer_transactions"].join(accounts, "account_id", "left_anti")
+    again = offer_targeting_model(spark, tables).where(F.col("customer_id") == busiest.customer_id)
+    assert rows_of(again) == [(*busiest[:2], 0, *busiest[3:])]
+
+
 @pytest.mark.parametrize("tables", ["large", "awkward"])
 def test_clusters_are_tight_ordered_repeatable_and_stored(spark, request, tmp_path, tables):
     source = request.getfixturevalue(tables)
@@ -225,6 +284,13 @@ def test_matching_recovers_a_planted_effect_that_a_plain_comparison_overstates(s
         assert row.extra_spend_per_point == pytest.approx(10, abs=0.3) and row.is_significant
 
 
+def test_a_lone_customer_on_one_side_is_matched_with_the_pooled_variance(spark):
+    schema = "segment string, spend_band int, age_band string, several_accounts boolean, rate int, outcome int"
+    rows = [("LOW", 1, "a", False, rate, outcome) for rate, outcome in [(4, 50), (1, 10), (1, 30)]]
+    [row] = matched_difference(literal_rows(spark, schema, rows), F.col("rate") > 3).collect()
+    assert (row.unmatched_customers, row.extra_spend, row.std_error) == (0, 30, pytest.approx(300**0.5, abs=1e-4))
+
+
 def test_matching_accounts_for_every_cardholder_despite_missing_values(spark, awkward):
     statement = """
         SELECT count(DISTINCT customer_id)
@@ -269,5 +335,12 @@ def test_only_departures_from_the_own_accounts_habits_are_flagged(spark, no_broa
     assert rows_of(unusual_transactions(spark, source), "id", "reasons") == [(0, "amount"), (1, "merchant,hours,place")]
 
 
+def test_an_extreme_purchase_is_flagged_even_on_a_short_history(spark, tmp_path):
+    amounts = [("ten", "99999999.99"), *[("ten", "10.00")] * 9]
+    facts = [{"id": n, "account_id": key, "trnx_amt": amount, "status": "APPROVED"} for n, (key, amount) in enumerate(amounts)]
+    source = write_source(tmp_path, fact_transactions=facts)
+    assert rows_of(unusual_transactions(spark, source), "id", "reasons") == [(0, "amount")]
+
+
 def test_few_transactions_are_flagged_for_review(spark, large):
     assert 0.001 < unusual_transactions(spark, large).count() / 130_000 < 0.02

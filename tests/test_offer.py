@@ -13,9 +13,10 @@ from cardfolio.plans.customers.rfm import rfm_metrics, rfm_scores, value_segment
 from cardfolio.plans.offer.baseline import heavy_spenders
 from cardfolio.plans.offer.cannibalization import cashback_cannibalization, portfolio_report
 from cardfolio.plans.offer.holdout import assign_arms, measured_offer_uplift, offer_holdout_sample
+from cardfolio.plans.offer.trial import settle_offer_cashback
 from cardfolio.plans.portfolio import Assumptions
 from cardfolio.sources.tables import literal_rows, read_table
-from tests.support import rows_of, sql_rows, stored_rows, write_source
+from tests.support import assert_matches_sql, rows_of, sql_rows, stopping_before_publish, stored_rows, write_source
 
 YEAR_END = Assumptions(as_of=date(2025, 12, 31))
 
@@ -150,6 +151,25 @@ def test_arms_are_compared_on_all_their_customers(spark, awkward, tmp_path):
         assert figures == pytest.approx([*means, error, 2.8 * error])
 
 
+def test_a_stored_holdout_is_measured_from_the_day_it_was_drawn(spark, awkward, tmp_path):
+    offer_holdout_sample(spark, awkward, str(tmp_path), control_pct=50, assume=Assumptions(as_of=date(2023, 6, 30)))
+    strata = measured_offer_uplift(spark, awkward, f"{tmp_path}/offer_assignments").fillna(0).collect()
+    spend = sum(row.offer_customers * row.offer_spend + row.control_customers * row.control_spend for row in strata)
+    [(expected,)] = sql_rows(awkward, "SELECT sum(amount) FROM eligible WHERE trnx_date > '2023-06-30'")
+    assert spend == pytest.approx(float(expected), abs=0.01)
+
+
+def test_months_closed_in_steps_and_across_a_stop_are_paid_once(spark, awkward, tmp_path):
+    early = rows_of(settle_offer_cashback(spark, awkward, str(tmp_path), through=date(2023, 2, 10)))
+    assert max(row[1] for row in early) == date(2023, 2, 1)
+    with stopping_before_publish("cashback_ledger"):
+        settle_offer_cashback(spark, awkward, str(tmp_path))
+    for _ in range(2):
+        ledger = settle_offer_cashback(spark, awkward, str(tmp_path))
+        assert_matches_sql(ledger, "settle_offer_cashback", awkward)
+    assert set(early) < set(rows_of(ledger))
+
+
 def test_without_an_offer_the_arms_differ_only_by_noise(spark, large):
     strata = measured_offer_uplift(spark, large).collect()
     assert sum(row.offer_customers + row.control_customers for row in strata) == 5000

@@ -13,20 +13,19 @@ from cardfolio.jobs import JOBS
 from cardfolio.model import PRODUCTS
 from cardfolio.plans.portfolio import dated_within
 from cardfolio.session import temporary_settings
+from cardfolio.sources import versions
+from cardfolio.sources.batch_log import BatchLog
 from cardfolio.sources.keyed_table import KeyedTable
 from cardfolio.sources.layout import CUSTOMER_LAYOUT, LAYOUTS, TRANSACTION_LAYOUT, laid_out_source, living_in
 from cardfolio.sources.scratch import scratch_folder, scratch_scope
 from cardfolio.sources.tables import literal_rows, read_table
-from cardfolio.sources.versions import VersionedFolder
+from cardfolio.sources.versions import VersionedFolder, deliver, finish_replacing
 from cardfolio.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, rows_of, stopping_before_publish, stored_rows
+from tests.support import assert_matches_sql, rows_of, scan_metric, stopping_before_publish, stored_rows
 
 
 def files_read(frame):
-    first_run = frame.select("*")
-    first_run.collect()
-    scan = first_run._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numFiles").value()
+    return scan_metric(frame, "numFiles")
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
@@ -65,7 +64,7 @@ def test_a_keyed_table_replaces_removes_and_compacts(spark, tmp_path):
     def rows(*values):
         return literal_rows(spark, "k string, v int, removed boolean", [(k, v, v is None) for k, v in values])
 
-    table = KeyedTable(spark, str(tmp_path), "k string, v int", key="k", compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), "k string, v int", key="k", merge_every=2)
     assert rows_of(table.read()) == []
     table.upsert(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)), version=1)
     table.upsert(rows(("a", 6), ("b", None), (None, 7)), version=2)
@@ -76,7 +75,36 @@ def test_a_keyed_table_replaces_removes_and_compacts(spark, tmp_path):
     table.upsert(rows(("b", 8), ("c", None)), version=3)
     assert rows_of(table.read()) == [(None, 7), ("a", 6), ("b", 8)]
     assert rows_of(KeyedTable.open(spark, str(tmp_path)).read()) == rows_of(table.read())
-    assert rows_of(table.read(before=2, keys=rows(("a", 0)))) == [("a", 1), ("a", 2)]
+    assert rows_of(table.find(rows(("a", 0)), before=2)) == [("a", 1), ("a", 2)]
+
+
+def test_a_log_of_many_versions_is_read_from_few_tables_and_listed_once(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint", block="id", merge_every=3)
+    with mock.patch.object(versions, "matching_paths", wraps=versions.matching_paths) as listing:
+        for version in range(1, 14):
+            log.append(spark.range(version, version + 1, numPartitions=1), version)
+        assert listing.call_count == 2
+    assert rows_of(log.rows()) == [(n,) for n in range(1, 14)]
+    assert rows_of(log.rows(before=9)) == [(n,) for n in range(1, 9)]
+    assert len({Path(path).parent for path in log.rows().inputFiles()}) == 3
+
+
+def test_a_delivery_that_stops_leaves_the_earlier_one_or_is_completed(spark, tmp_path):
+    def send(number):
+        deliver(spark, f"{tmp_path}/out", spark.range(number, number + 1).write.parquet, spark.read.parquet)
+
+    send(1)
+    with stopping_before_publish("_replacements"):
+        send(2)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1,)]
+    assert not list((tmp_path / "_replacements").iterdir())
+
+    moves = [versions.move, mock.Mock(side_effect=OSError)]
+    with mock.patch.object(versions, "move", lambda *paths: moves.pop(0)(*paths)), pytest.raises(OSError):
+        send(3)
+    finish_replacing(spark, str(tmp_path))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(3,)]
+    assert [pq.read_table(path).to_pylist() for path in tmp_path.glob("_replacements/*/previous/out")] == [[{"id": 1}]]
 
 
 def test_warehouse_tables_are_typed_visible_to_sql_and_found_again(spark, tmp_path):

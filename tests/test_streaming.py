@@ -4,22 +4,26 @@ import random
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pytest
 
 from cardfolio.jobs import JOBS
-from cardfolio.model import CHUNK_LINES, FEED
+from cardfolio.model import ACCOUNTS, CHUNK_LINES, FEED, TRANSACTIONS
+from cardfolio.sources.batch_log import BatchLog
 from cardfolio.sources.tables import read_table
 from cardfolio.sources.versions import VersionedFolder
-from cardfolio.streaming.landing import stream_load_chunk_files
+from cardfolio.streaming.customers import stream_customer_rfm
+from cardfolio.streaming.landing import stream_ingest_transactions, stream_load_chunk_files
+from cardfolio.streaming.offer_cost import stream_daily_offer_cost
 from cardfolio.streaming.runner import Pace
 from cardfolio.streaming.status import stream_hourly_status_counts
-from cardfolio.streaming.totals import stream_customer_rfm, stream_daily_offer_cost
 from cardfolio.streaming.velocity import stream_card_velocity
 from tests.support import (
     add_file,
     assert_matches_sql,
     rows_of,
+    scan_metric,
     stopping_before_publish,
     stored_rows,
     table_rows,
@@ -28,7 +32,7 @@ from tests.support import (
 
 # Each job with the table it writes last in a batch: a stop there leaves the most half done.
 LAST_TABLES = {
-    "stream_ingest_transactions": "quarantined",
+    "stream_ingest_transactions": "messages",
     "stream_current_status": "transactions",
     "stream_hourly_status_counts": "hours",
     "stream_chargeback_matching": "pairs",
@@ -112,6 +116,41 @@ def test_an_earlier_message_takes_a_transaction_from_one_customer_to_another(del
     assert deliver(stream_customer_rfm, earlier) == [("c2", date(2026, 1, 15), 1, 0, 1)]
 
 
+def test_an_account_that_appears_during_a_stop_loses_no_message(deliver, tmp_path):
+    with stopping_before_publish("/ingest/"):
+        deliver(stream_ingest_transactions, message(1), message(2, account_id="late"), message(3, trnx_id=None))
+    add_file(tmp_path / "source", ACCOUNTS, [{"account_id": "late"}])
+    assert [row[5] for row in deliver(stream_ingest_transactions)] == ["landed", "landed", "null_key"]
+    assert {path.name for path in tmp_path.glob("ingest/messages/*/*/table=*")} == {"table=landed", "table=quarantined"}
+
+
+def test_facts_appended_between_runs_are_counted_once(spark, deliver, tmp_path):
+    source = str(tmp_path / "source")
+    deliver(stream_customer_rfm, message(1))
+    add_file(source, TRANSACTIONS, [message(1, id=1, trnx_amt="90.00"), message(2, id=2, trnx_date="2026-02-03")])
+    with stopping_before_publish("/customers/"):
+        deliver(stream_customer_rfm, message(2), message(3))
+    add_file(source, TRANSACTIONS, [message(3, id=3, account_id="a2"), message(4, id=4)])
+    assert_matches_sql(stream_customer_rfm(spark, source, str(tmp_path)), "stream_customer_rfm", source)
+
+
+@pytest.mark.parametrize("job", LAST_TABLES)
+def test_a_small_batch_with_a_late_message_reads_no_more_from_a_tenfold_history(deliver, tmp_path, job):
+    def read_by_a_small_batch(history):
+        add_file(tmp_path / "source", TRANSACTIONS, (message(-n, id=n) for n in history))
+        deliver(JOBS[job], *(message(2 * n, 60 * n, trnx_date=NOON.date() + timedelta(n // 24)) for n in history))
+        scans, scan = [], BatchLog._combined
+        with mock.patch.object(BatchLog, "_combined", lambda *read: scans.append(read) or scan(*read)):
+            late, fresh = 2 * history.start + 1, 2 * history.stop - 1
+            deliver(JOBS[job], message(late, 1, trnx_id="t2"), message(fresh, 60 * history.stop, trnx_date="2040-01-01"))
+        lookups = [scan(*read) for read in scans if read[1] and read[2] is not None]
+        return [sum(scan_metric(rows, name) for rows in lookups) for name in ("numOutputRows", "numFiles")]
+
+    rows, files = read_by_a_small_batch(range(1, 8_000))
+    more_rows, more_files = read_by_a_small_batch(range(8_000, 80_000))
+    assert 0 < more_rows <= 3 * rows and more_files <= files + 24
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, deliver):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(deliver, stream_hourly_status_counts, message(1), pace=Pace(every="1 second"))
@@ -146,6 +185,15 @@ def test_csv_files_may_arrive_in_any_order_across_a_stop(spark, medium, tmp_path
     assert {row[1:] for row in rows_of(malformed)} <= {row[1:] for row in lines}
 
 
+def test_a_stray_file_blocks_no_chunk(spark, tmp_path):
+    (staging := tmp_path / "staging").mkdir()
+    (staging / "manifest.txt").write_text("one chunk\n")
+    (staging / "part1.csv").write_text("7" + "," * 17 + "\r\n")
+    assert rows_of(stream_load_chunk_files(spark, "unused", str(tmp_path), str(staging)), "id", "status") == [(7, None)]
+    malformed = VersionedFolder(spark, f"{tmp_path}/chunk_load/malformed").read_all("raw_line string, problem string")
+    assert rows_of(malformed) == [("one chunk", "not_a_chunk")]
+
+
 def test_chunks_added_to_the_table_of_lines_are_picked_up(spark, awkward, tmp_path):
     later_chunks = read_table(spark, awkward, CHUNK_LINES).where("batch_no > 1")
     stream_load_chunk_files(spark, {CHUNK_LINES.name: later_chunks}, str(tmp_path))
