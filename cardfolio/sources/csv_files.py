@@ -127,7 +127,7 @@ def deliver_chunks(spark: SparkSession, path: str, write: Callable[[str], None])
 def file_number(chunk: str) -> Column:
     """The number of the file being read, from a ``<chunk>=<n>`` folder or a name like ``sales_7.csv``; else null."""
     in_folder = F.regexp_extract("_metadata.file_path", f"/{chunk}=([0-9]+)/[^/]*$", 1)
-    in_name = F.regexp_extract("_metadata.file_name", r"(?i)([0-9]+)\.csv(\.(gz|bz2|zst))?$", 1)
+    in_name = F.regexp_extract(F.try_url_decode("_metadata.file_name"), r"(?i)([0-9]+)\.csv(\.(gz|bz2|zst))?$", 1)
     return F.coalesce(in_folder.try_cast("bigint"), in_name.try_cast("bigint"))
 
 

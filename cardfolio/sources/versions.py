@@ -99,6 +99,8 @@ def replace_folders(spark: SparkSession, parent: str, write: Callable[[str], boo
         if not exists(spark, f"{attempt}/{_MARKER}"):
             discard()
     finish_replacing(spark, parent)
+    if not exists(spark, f"{attempt}/previous"):
+        discard()
 
 
 def deliver(spark: SparkSession, path: str, write: Callable[[str], None], read: Callable[[str], DataFrame]) -> str:

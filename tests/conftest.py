@@ -1,6 +1,7 @@
 """The Spark session and the input tables that tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,16 @@ import pytest
 from cardfolio.session import start_session, temporary_settings
 from tests.awkward import write_awkward_source
 
+_JAVA_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:ParallelGCThreads=2",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Generated code runs too briefly here to repay the optimizing compiler.
+    "-XX:TieredStopAtLevel=1",
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        # Generated code runs too briefly here to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
+        "spark.driver.extraJavaOptions": " ".join(_JAVA_OPTIONS),
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

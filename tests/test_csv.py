@@ -177,7 +177,7 @@ def test_export_split_and_load_return_every_row_across_a_stop(spark, awkward, tm
     assert [row[1:] for row in stored_rows(target, FINISHED_FILES)] == [(1, 400, 0), (2, 400, 0)]
 
     assert rows_of(load_chunk_folder(spark, staging, str(target)).drop("batch_no")) == stored_rows(awkward, TRANSACTIONS)
-    assert [row[2] for row in stored_rows(target, FINISHED_FILES)] == [400, 400, 400, 100]
+    assert [row[2] for row in stored_rows(target, FINISHED_FILES)] == [400, 400, 400, 400, 200]
 
 
 def test_stray_files_and_bad_records_are_set_aside_without_stopping_a_folder_load(spark, tmp_path):
