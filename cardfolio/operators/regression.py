@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,28 +14,31 @@ from cardfolio.sources.tables import literal_rows
 
 BINOMIAL = "binomial"
 GAUSSIAN = "gaussian"
-POISSON = "poisson"
 
 _INTERCEPT = "(intercept)"
 _STORED = "family string, term string, coefficient double"
 
-# Log-odds that stand for certainty, and the bound that keeps a log-linear prediction positive and finite.
+# Log-odds that stand for certainty.
 _CERTAIN = 40.0
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A logistic (binomial), least-squares (Gaussian) or log-linear (Poisson) model over named feature columns."""
+    """A logistic (binomial) or least-squares (Gaussian) model over named feature columns."""
 
     family: str
     intercept: float
     weights: Mapping[str, float]
 
+    def _linear(self) -> Column:
+        return sum((weight * F.col(name) for name, weight in sorted(self.weights.items())), F.lit(self.intercept))
+
     def predict(self) -> Column:
-        linear = sum((weight * F.col(name) for name, weight in sorted(self.weights.items())), F.lit(self.intercept))
-        if self.family == POISSON:
-            return F.exp(F.greatest(F.least(linear, F.lit(_CERTAIN)), F.lit(-_CERTAIN)))
-        return 1 / (1 + F.exp(-linear)) if self.family == BINOMIAL else linear
+        return 1 / (1 + F.exp(-self._linear())) if self.family == BINOMIAL else self._linear()
+
+    def odds(self) -> Column:
+        """A logistic model's prediction as odds, always positive and finite."""
+        return F.exp(F.greatest(F.least(self._linear(), F.lit(_CERTAIN)), F.lit(-_CERTAIN)))
 
     def scaled(self, factor: float) -> LinearModel:
         weights = {name: weight * factor for name, weight in self.weights.items()}
@@ -76,8 +78,7 @@ def fit_linear_model(
         lowest, highest, count = vectors.agg(F.min("label"), F.max("label"), F.count("*")).first()
         if lowest == highest:
             constant = highest or 0.0
-            linked = {BINOMIAL: (2 * constant - 1) * _CERTAIN, POISSON: math.log(constant) if constant > 0 else -_CERTAIN}
-            return LinearModel(family, linked.get(family, constant), {})
+            return LinearModel(family, (2 * constant - 1) * _CERTAIN if family == BINOMIAL else constant, {})
         penalty = 1e-4 + prior_examples / count
         fitted = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-4).fit(vectors)
     finally:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardfolio.functions.money import money, or_zero, total
 from cardfolio.model import OFFER
 from cardfolio.operators.joins import lookup
-from cardfolio.operators.regression import POISSON, fit_linear_model
+from cardfolio.operators.regression import BINOMIAL, fit_linear_model
 from cardfolio.plans.offer.trial import participants, trial_purchases
 from cardfolio.plans.portfolio import DEFAULTS, Assumptions, Portfolio, trailing_window
 from cardfolio.sources.scratch import materialize, output_folder
@@ -25,6 +25,12 @@ _PRIOR_CUSTOMERS = 20
 # A first guess at a customer's eligible spend, which the model scales up or down.
 _USUAL = "25 + 0.25 * eligible_spend + 0.08 * gross_spend"
 
+# The mean multiple of that guess is fitted as odds against this one, which is steadier than a log link.
+_EVEN_MULTIPLE = 4
+
+# Multiples this large are more likely mistyped amounts than habits, and count only by their logarithm.
+_DAMPED_MULTIPLE = 200
+
 # Traits that may change the offer's effect, and those that only foretell spend. All vary by about 1.
 _RESPONSE = {
     "spend_level": f"ln({_USUAL}) - 5",
@@ -97,7 +103,7 @@ def offer_targeting_model(
 ) -> DataFrame:
     """Each trial customer's eligible spend, and its prediction with and without the offer.
 
-    The offer should go where ``spend_with`` most exceeds ``spend_without``. A Poisson regression on traits from
+    The offer should go where ``spend_with`` most exceeds ``spend_without``. A log-linear model of traits from
     before the trial lets the offer's effect vary with them. Customers are dealt into three folds, and each is
     predicted by a model of the other two; the models are stored under ``targeting_model``.
     """
@@ -111,11 +117,12 @@ def offer_targeting_model(
     )
 
     observed, features = _in_arm(customers, f"arm = '{OFFER}'"), [*_RESPONSE, *_HABITS, *_EFFECTS]
-    multiple = F.greatest("actual_spend", F.lit(0)) / F.col("usual")
+    multiple = _DAMPED_MULTIPLE * F.log1p(F.greatest("actual_spend", F.lit(0)) / F.col("usual") / _DAMPED_MULTIPLE)
     # More purchases make a customer's multiple steadier, but no customer may dictate the fit.
-    weight = F.expr("(transactions + 5) / (transactions + 100)")
+    weight = F.expr("(transactions + 5) / (transactions + 100)") * (multiple + _EVEN_MULTIPLE)
+    share = multiple / (multiple + _EVEN_MULTIPLE)
     models = [
-        fit_linear_model(observed.where(F.col("fold") != fold), features, multiple, POISSON, weight, _PRIOR_CUSTOMERS)
+        fit_linear_model(observed.where(F.col("fold") != fold), features, share, BINOMIAL, weight, _PRIOR_CUSTOMERS)
         for fold in range(_FOLDS)
     ]
 
@@ -124,7 +131,7 @@ def offer_targeting_model(
             model.save(spark, f"{path}/fold_{fold}")
 
     VersionedFolder(spark, f"{output_folder(spark, output)}/targeting_model").publish(save)
-    predicted = F.col("usual") * F.get(F.array(*(model.predict() for model in models)), "fold")
+    predicted = F.col("usual") * _EVEN_MULTIPLE * F.get(F.array(*(model.odds() for model in models)), "fold")
     for name, offered in (("spend_without", "false"), ("spend_with", "true")):
         customers = _in_arm(customers, offered).withColumn(name, predicted)
     return customers.select("customer_id", "arm", "actual_spend", "spend_without", "spend_with")
