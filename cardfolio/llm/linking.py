@@ -55,18 +55,29 @@ def unsettled(members: DataFrame) -> DataFrame:
     return totals.selectExpr("pivot", "largest.root AS main", *counts).where("outsiders > 0")
 
 
-def _with_shingles(pairs: DataFrame, texts: DataFrame, similarity: Jaccard, first: str, second: str) -> DataFrame:
-    """Add the shingles of two ids as ``left`` and ``right``. The first id may be skewed; work follows the second."""
-    pairs = pairs.join(texts.toDF(first, "left"), first).join(texts.toDF(second, "right"), second)
+def _compare(pairs: DataFrame, texts: DataFrame, similarity: Jaccard) -> DataFrame:
+    """Compare the whole shingle sets of each ``pivot``, which may be skewed, and ``id``.
+
+    Gives whether they are ``similar``, the ``size`` of the id's set, how much of it is ``in_pivot``, and
+    for ``crowded`` pairs the hashes of its ``own`` other shingles.
+    """
+    pairs = pairs.join(texts.toDF("pivot", "left"), "pivot").join(texts.toDF("id", "right"), "id")
     for side in ("left", "right"):
         pairs = pairs.withColumn(side, once(similarity.shingles(F.col(side))))
-    return pairs
+    in_pivot = F.size("right") - F.size("own")
+    compared = pairs.withColumn("own", once(F.array_except("right", "left"))).select(
+        "pivot",
+        "id",
+        similarity.reached(in_pivot, F.size("left") + F.size("right")).alias("similar"),
+        F.size("right").alias("size"),
+        in_pivot.alias("in_pivot"),
+        F.expr("if(crowded, transform(own, shingle -> xxhash64(shingle)), NULL) AS own"),
+    )
+    return store(compared)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Jaccard) -> DataFrame:
-    """The pairs whose whole shingle sets are similar."""
-    similar = similarity.reached(F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right"))
-    return store(_with_shingles(pairs.toDF("a", "b"), texts, similarity, "a", "b").where(similar).select("a", "b"))
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.where("similar").select("pivot", "id")
 
 
 def _prefixes(members: DataFrame, similarity: Jaccard) -> DataFrame:
@@ -77,9 +88,7 @@ def _prefixes(members: DataFrame, similarity: Jaccard) -> DataFrame:
     bounds the overlap, and ``rarer`` is the token before it.
     """
     tokens = store(
-        members.withColumn("own", once(F.array_except("right", "left")))
-        .selectExpr("*", "size(right) AS size", "size(right) - size(own) AS in_pivot")
-        .selectExpr("*", "explode(array_append(own, NULL)) AS shingle")
+        members.selectExpr("*", "explode(array_append(own, NULL)) AS shingle")
         .withColumns({"token": F.xxhash64("pivot", "shingle"), "is_own": F.col("shingle").isNotNull()})
         .select("pivot", "id", "root", "outsider", "size", "in_pivot", "token", "is_own")
     )
@@ -106,7 +115,7 @@ def _possible_links(members: DataFrame, similarity: Jaccard) -> DataFrame:
         .join(prefixes.alias("b"), "token")
         .where("a.root != b.root AND (a.id < b.id OR NOT b.outsider) AND (a.rarer = b.rarer) IS NOT TRUE")
         .where(similarity.reached(F.least("a.rest", "b.rest"), F.expr("a.size + b.size")))
-        .selectExpr("a.id AS a", "b.id AS b")
+        .selectExpr("a.id AS pivot", "b.id AS id", "false AS crowded")
         .distinct()
     )
 
@@ -118,12 +127,12 @@ def group_similar(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], s
     ``fetch`` turns a table of ids into (id, text), so that only texts with a neighbour are ever stored.
     """
     texts = store(fetch(members.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()))
-    forest = union(_confirmed(members.select("pivot", "id"), texts, similarity))
+    compared = _compare(members, texts, similarity)
+    forest = union(_links(compared))
 
-    rooted = find(members.where("crowded"), forest, "id", "root")
-    pending = store(unsettled(rooted))
+    pending = store(unsettled(find(members.where("crowded"), forest, "id", "root")))
     if pending.isEmpty():
         return forest
-    remaining = rooted.join(pending, "pivot").withColumn("outsider", F.expr("root != main"))
-    pairs = _possible_links(_with_shingles(remaining, texts, similarity, "pivot", "id"), similarity)
-    return union(_confirmed(pairs, texts, similarity), forest)
+    remaining = find(compared.where("own IS NOT NULL").join(pending, "pivot"), forest, "id", "root")
+    pairs = _possible_links(remaining.withColumn("outsider", F.expr("root != main")), similarity)
+    return union(_links(_compare(pairs, texts, similarity)), forest)

@@ -75,8 +75,8 @@ def test_a_crowded_bucket_with_a_useless_pivot_loses_no_link_and_lists_few_pairs
     passage = prose("shared", 60)
     texts = [f"{passage} {prose(n, 25)}" for n in range(300)]
     texts += [edited(texts[n], n, 7 + n % 5) for n in range(1, 41)]
-    checked, confirm = [], linking._confirmed
-    monkeypatch.setattr(linking, "_confirmed", lambda pairs, *rest: checked.append(pairs.count()) or confirm(pairs, *rest))
+    checked, compare = [], linking._compare
+    monkeypatch.setattr(linking, "_compare", lambda *given: checked.append(given[0].count()) or compare(*given))
 
     table = store(literal_rows(spark, "id long, text string", enumerate(texts)))
     words = Jaccard(lambda text: F.array_distinct(F.split(text, " ")), 80)
