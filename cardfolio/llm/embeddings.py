@@ -216,7 +216,7 @@ def _linked_classes(rows: DataFrame, near: NearVectors) -> DataFrame:
 
 
 def group_near_vectors(embeddings: DataFrame, near: NearVectors = NearVectors()) -> DataFrame:
-    """For each (vec_id, label, embedding): ``vec_id``, ``n_links``, the least id reachable as ``component_id``, ``kept``.
+    """Per (vec_id, label, embedding): ``vec_id``, ``n_links``, the least id reachable as ``component_id``, ``kept``.
 
     Only vectors of equal label and dimension are compared. A row links with nothing and is kept if its id, label
     or vector is null, if a component is null, or if its length is zero or not finite. Repeated rows are copies:
@@ -229,6 +229,7 @@ def group_near_vectors(embeddings: DataFrame, near: NearVectors = NearVectors())
         "xxhash64(label, size(vector)) AS space",
         f"if({usable}, xxhash64(label, vector) || ' ' || xxhash64(vector, label), NULL) AS fingerprint",
     )
-    joined = lookup(rows.select("vec_id", "fingerprint"), _linked_classes(rows, near), "fingerprint", spread_by="vec_id")
+    linked = _linked_classes(rows, near)
+    joined = lookup(rows.select("vec_id", "fingerprint"), linked, "fingerprint", spread_by="vec_id")
     found = joined.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(leader, vec_id) AS component_id")
     return found.withColumn("kept", F.expr("vec_id <=> component_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardfolio.llm.license_templates import TEMPLATES
-from cardfolio.llm.steps import once, store, stored
+from cardfolio.llm.steps import once, stored
 from cardfolio.llm.text import document_key, word_ngrams, words_of
 from cardfolio.sources.tables import literal_rows
 

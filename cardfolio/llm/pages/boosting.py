@@ -73,7 +73,8 @@ def fit_trees(matrix: np.ndarray, labels: np.ndarray, boosting: Boosting = Boost
         drawn = generator.random(len(labels)) < chance
         splits = _best_splits(bins[:, drawn], gradient[drawn] / chance[drawn], hessian[drawn] / chance[drawn], boosting)
 
-        tree = Tree([feature for feature, _ in splits], [edges[split] for split in splits], np.zeros(1 << boosting.depth))
+        features, thresholds = [feature for feature, _ in splits], [edges[split] for split in splits]
+        tree = Tree(features, thresholds, np.zeros(1 << boosting.depth))
         leaves = tree.leaves(matrix)
         sums, weights = (np.bincount(leaves, values, len(tree.values)) for values in (gradient, hessian))
         tree.values[:] = boosting.rate * sums / (weights + boosting.l2)

@@ -64,7 +64,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HIDING = {
+    "hidden": re.compile(""),
+    "aria-hidden": re.compile("true"),
+    "style": re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE),
+}
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 
@@ -75,7 +79,7 @@ def _attribute_bits(attributes: str) -> int:
         if name in ("class", "id", "role", "itemprop"):
             for word in _NAME_WORD.findall(value):
                 bits |= _WORD_BITS[word.lower()]
-        elif name == "hidden" or name == "aria-hidden" and "true" in value or name == "style" and _INVISIBLE.search(value):
+        elif name in _HIDING and _HIDING[name].search(value):
             bits |= ROLE_BITS["hidden"]
     return bits
 
@@ -109,8 +113,10 @@ class Nodes:
             self._text(page[position : markup.start()])
             position = markup.end()
             _, closing, tag, attributes = markup.groups()
-            if tag:
-                self._end(tag.lower()) if closing else self._start(tag.lower(), attributes)
+            if closing:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
         self._text(page[position:])
         while self._open:
             self._close()

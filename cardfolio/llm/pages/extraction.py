@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import compress, groupby
 from operator import itemgetter
 
@@ -35,7 +35,7 @@ def _fit(examples: Sequence[tuple[str, str]], boosting: Boosting) -> list[Tree]:
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = 2_000, boosting: Boosting = Boosting()) -> list[Tree]:
-    """Fit trees to at most ``max_pages`` rows of ``html`` and its main ``text``, drawn by a hash. Nulls are left out."""
+    """Fit trees to at most ``max_pages`` rows of ``html`` and its main ``text``, drawn by a hash; nulls are skipped."""
     examples = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html", "text")).take(max_pages)
     if not examples:
         raise ValueError("There is no labelled page to learn from.")

@@ -48,7 +48,7 @@ class _Shape:
 
 
 def _landmarks(shape: _Shape, roles: dict, marks: np.ndarray, prose: np.ndarray, blocks: np.ndarray) -> dict:
-    """For each node its page's ``core``, the container with the most prose of its own, and the ``article`` around it."""
+    """For each node its page's ``core``, the container with most prose of its own, and the ``article`` around it."""
     declared = roles["article"] | roles["main"]
     holders = shape.nearest(roles["container"] & (declared | (blocks > 1)))
     headlines = np.bincount(holders, roles["headline"], len(holders)) > 0

@@ -18,7 +18,7 @@ class _Page:
         self._semantic = self._random.choice((0.0, 0.5, 1.0))
         self._named = self._random.choice((0.0, 0.9, 1.0, 1.0))
         self._wordiness = self._random.choice((4, 20, 60, 60, 200))
-        self._paragraph_tag = self._random.choice(("p",) * 8 + ("div", "br"))
+        self._paragraph_form = self._random.choice(("<p>{}</p>",) * 8 + ("<div>{}</div>", "{}<br><br>"))
         self.main_text: list[str] = []
 
     def _chance(self, probability: float) -> bool:
@@ -89,7 +89,7 @@ class _Page:
             inner += self._main(self._random.choice(inline), 6)
         if self._chance(0.03):
             inner += f'<span class="ad">{self._words(5)}</span>'
-        return f"{inner}<br><br>" if self._paragraph_tag == "br" else f"<{self._paragraph_tag}>{inner}</{self._paragraph_tag}>"
+        return self._paragraph_form.format(inner)
 
     def _block(self) -> str:
         def row() -> str:
@@ -112,7 +112,8 @@ class _Page:
 
         titles = ("<h1>{}</h1>",) * 5 + ("<h2>{}</h2>",) + ("<header><h1>{}</h1></header>",) * 2 * int(self._semantic)
         headline = self._main(self._random.choice(titles), 12) if self._chance(0.9) else ""
-        form = self._random.choice(("{}",) * 5 + ("<section>{}</section>", "<div>{}</div>", '<div class="post-text">{}</div>'))
+        wrappers = ("<section>{}</section>", "<div>{}</div>", '<div class="post-text">{}</div>')
+        form = self._random.choice(("{}",) * 5 + wrappers)
         body = self._some(lambda: form.format(passage()), 1 if form == "{}" else 3)
         return self._part("article", headline + body + self._maybe(0.12, "menu", "footer", "comments", announced=True))
 

@@ -47,7 +47,8 @@ def test_matches_equal_a_plain_search(spark, tmp_path, native, no_broadcast, sea
 
 
 def test_clean_rows_stay_with_their_columns(spark, tmp_path):
-    docs = documents(spark, tmp_path, [(1, "Say: the answer."), (1, "the other answer"), (2, None), (None, "THE ANSWER")])
+    rows = [(1, "Say: the answer."), (1, "the other answer"), (2, None), (None, "THE ANSWER")]
+    docs = documents(spark, tmp_path, rows)
     kept = drop_contaminated(docs, literal_rows(spark, BENCHMARK, [(1, "the answer")]))
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [(1, "the other answer"), (2, None)]

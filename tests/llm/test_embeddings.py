@@ -45,7 +45,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, tmp_path
     across = unit(noise - (noise * first).sum(axis=1, keepdims=True) * first)
     cosines = np.repeat([0.9301, 0.9299], 1000)[:, None]
     vectors = np.concatenate([first, cosines * first + np.sqrt(1 - cosines**2) * across])
-    write_table(spark, tmp_path, "embeddings", [(key, vector.tolist(), 1) for key, vector in enumerate(vectors)], SCHEMA)
+    write_table(spark, tmp_path, "embeddings", [(*row, 1) for row in enumerate(vectors.tolist())], SCHEMA)
     links = np.array([row[1] for row in rows_of(near_duplicate_vectors(spark, str(tmp_path)))])
     assert links.max() == 1 and links[:1000].mean() >= 0.985 and not links[1000:2000].any()
 

@@ -21,7 +21,7 @@ def test_size_bounds_prune_no_match(spark, tmp_path, native):
     flat = [" ".join(text.split()) for _, text in TEMPLATES]
     texts = [edited(text, n, min(n % 16, len(text.split()) // 6)) for n, text in enumerate(flat * 2)]
     texts += [text[: len(text) * share // 100] for text in flat[:6] for share in range(60, 75, 2)]
-    texts += [f"{text} {prose(share, len(text.split()) * share // 100)}" for text in flat[:6] for share in range(30, 55, 3)]
+    texts += [f"{text} {prose(n, len(text.split()) * n // 100)}" for text in flat[:6] for n in range(30, 55, 3)]
     wordings = [(name, bigrams(text)) for name, text in TEMPLATES]
 
     def best(own):

@@ -23,7 +23,8 @@ def test_the_first_line_of_each_group_stays(spark, tmp_path, native):
 
     def expected(key, text):
         removed = [n for n in range(len(lines[key])) if first.get((key, n), (key, n)) != (key, n)]
-        return key, text and "\n".join(x for n, x in enumerate(lines[key]) if n not in removed), len(lines[key]), removed
+        kept = "\n".join(line for n, line in enumerate(lines[key]) if n not in removed)
+        return key, text and kept, len(lines[key]), removed
 
     rows += rows[-2:]
     result = dedup_lines(documents(spark, tmp_path, rows))

@@ -21,7 +21,8 @@ def shares(frame, level, weight="probability"):
 
 def test_correlated_margins_are_met_by_probabilities_and_by_the_sample(spark, tmp_path, native):
     generator = random.Random(0)
-    cells = [("en", "web")] * 12 + [("de", "web"), ("en", "books"), (None, "books"), ("en", "spam")] + [("de", "books")] * 3
+    cells = [("en", "web")] * 12 + [("de", "web"), ("en", "books"), (None, "books"), ("en", "spam")]
+    cells += [("de", "books")] * 3
     rows = [(n, "word " * generator.randint(1, 40), *generator.choice(cells)) for n in range(8000)]
     rows += [*((None, text, "en", "web") for text in ODD_TEXTS), rows[0], (-1, "word " * 20_000, "en", "spam")]
     sources, languages = {"web": 3, "books": 2, "absent": 9}, {"en": 0.6, "de": 0.3, "": 0.1}
@@ -31,14 +32,16 @@ def test_correlated_margins_are_met_by_probabilities_and_by_the_sample(spark, tm
     calibrated = calibrate(docs, mixture)
     frame = calibrated.toPandas()
     source, language = frame.cell.str[0], frame.cell.str[1]
-    assert len(frame) == len(rows) and frame.probability.between(0, 1).all() and not frame.selected[frame.n_tokens == 0].any()
+    assert len(frame) == len(rows) and frame.probability.between(0, 1).all()
+    assert not frame.selected[frame.n_tokens == 0].any()
     assert (frame.n_tokens * frame.probability).sum() == pytest.approx(0.3 * frame.n_tokens.sum(), rel=1e-3)
     assert shares(frame, source) == pytest.approx({"web": 0.6, "books": 0.4, "spam": 0}, abs=1e-3)
     assert shares(frame, language) == pytest.approx(languages, abs=1e-3)
     assert shares(frame, language, "selected") == pytest.approx(languages, abs=0.03)
 
     sample = sample_mixture(docs.repartition(4), mixture)
-    assert sample.columns == docs.columns and rows_of(sample, "doc_id") == rows_of(calibrated.where("selected"), "doc_id")
+    assert sample.columns == docs.columns
+    assert rows_of(sample, "doc_id") == rows_of(calibrated.where("selected"), "doc_id")
 
 
 def test_a_scarce_level_is_taken_whole_and_bounds_the_others(spark):

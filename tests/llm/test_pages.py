@@ -39,6 +39,7 @@ PAGES = {
         <p style="display: none">no<p>{SECOND}<form><p>Sign up now</p><input></form><footer>Share</footer>
         <div class="comment-list"><p>{CHATTER}</p></div></article>""",
 }
+DEBRIS = [*"<>/'\"= x&#;!-\x00", "<p>", "</div>", "<div ", "<![", "<!--", "<script>", "<a>", "9" * 5000]
 
 
 def extracted(page):
@@ -52,7 +53,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_blocks_references_and_white_space():
-    page = f"""<ARTICLE><p>{FIRST}<P> a &lt;b&gt;\n\t&amp;amp; c&#233;&#x1F600; 1 < 2 un<b>bro</b>ken <i>and</i> <a href=/>so</a>
+    page = f"""<ARTICLE><p>{FIRST}<P> a &lt;b&gt;\n\t&amp;amp; c&#233;&#x1F600;
+        1 < 2 un<b>bro</b>ken <i>and</i> <a href=/>so</a>
         <ul><li>one<li>two</ul><p></p><blockquote>x<br/>y</blockquote><table><tr><td>3<td>4</table></article>"""
     assert extracted(page) == f"{FIRST}\na <b> &amp; cé😀 1 < 2 unbroken and so\none\ntwo\nx\ny\n3\n4"
 
@@ -64,7 +66,7 @@ def test_held_out_layouts():
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"<>/'\"= x&#;!-\x00", "<p>", "</div>", "<div ", "<![", "<!--", "<script>", "<a>", "9" * 5000])))
+@given(st.lists(st.sampled_from(DEBRIS)))
 def test_broken_markup_gives_trimmed_blocks(pieces):
     assert all(line and line == " ".join(line.split()) for line in extracted("".join(pieces)).splitlines())
 

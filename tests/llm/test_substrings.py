@@ -43,7 +43,9 @@ def test_matching_statistics_equal_a_plain_search(indexed, others, times, least)
     assert found.tolist() == [longest(query[start:]) for query in queries for start in range(len(query) + 1)]
 
 
-@pytest.mark.parametrize("repeats", [Repeats(), Repeats(window=9, anchor_words=3, shard_passages=20)], ids=["roomy", "crowded"])
+@pytest.mark.parametrize(
+    "repeats", [Repeats(), Repeats(window=9, anchor_words=3, shard_passages=20)], ids=["roomy", "crowded"]
+)
 def test_exactly_the_words_in_repeated_windows_go(spark, tmp_path, no_broadcast, repeats):
     size, long = repeats.window, prose("long", 30_000)
     passage, too_short, twice = prose("passage", size), prose("short", size - 1), prose("twice", size + 2)
@@ -62,7 +64,7 @@ def test_exactly_the_words_in_repeated_windows_go(spark, tmp_path, no_broadcast,
         return key, len(words), [word for n, word in enumerate(words) if n not in gone], sorted(gone)
 
     result = remove_repeats(documents(spark, tmp_path, rows), repeats).collect()
-    found = [(key, count, split(text), [n for span in spans for n in range(*span)]) for key, text, count, spans in result]
+    found = [(key, count, split(text), [n for cut in cuts for n in range(*cut)]) for key, text, count, cuts in result]
     assert ordered(found) == ordered(expected(key, split(text)) for key, text in rows)
     assert {(row.doc_id, row.text) for row in result if not row.spans} <= set(rows)
 

@@ -31,7 +31,8 @@ def test_a_phrase_with_a_gap_is_learned_from_a_bounded_sample(spark, tmp_path):
     rows = [(number, text(number)) for number in range(1200)] + [(n, text(n, 50_000)) for n in (2000, 2001)]
     rows += [(None, text(1)), rows[1100], rows[1101], *((3000 + 2 * n, odd) for n, odd in enumerate(ODD_TEXTS))]
     docs = documents(spark, tmp_path, rows)
-    labels = literal_rows(spark, LABELS, [*((n, n % 2) for n in range(1000)), (1, 0), (None, 1), (3000, 0), (3002, None)])
+    odd_labels = [(1, 0), (None, 1), (3000, 0), (3002, None)]
+    labels = literal_rows(spark, LABELS, [(n, n % 2) for n in range(1000)] + odd_labels)
     model = train_toxicity(docs, labels, Training(sample_chars=150_000))
     assert 0 < len(model.features) < 100
 
