@@ -52,14 +52,15 @@ def raw_fields(record: str) -> str:
     """A record's fields as they stand, quotes included; null unless the record is valid CSV."""
     return f"""
         CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
-             WHEN {_matches(record, f"{_FIELD}(?:,{_FIELD})*+")} THEN regexp_extract_all({record} || ',', r'({_FIELD}),')
+             WHEN {_matches(record, f"{_FIELD}(?:,{_FIELD})*+")}
+                 THEN regexp_extract_all({record} || ',', r'({_FIELD}),')
         END"""
 
 
 def unquoted(field: str) -> str:
     """The text of one of ``raw_fields``. Only a bare empty field is null."""
     inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""CASE WHEN startswith({field}, '"') THEN replace({inner}, '""', '"') WHEN {field} != '' THEN {field} END"""
+    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), IF({field} = '', NULL, {field}))"""
 
 
 def _kind(field: Field) -> str:

@@ -24,7 +24,9 @@ log = logging.getLogger(__name__)
 
 # One row per finished file. It is written last, so a file that is listed here is complete.
 FINISHED_FILES = Table(
-    "finished_files", (text("file"), *(Field(name, "bigint") for name in ("batch_no", "loaded", "rejected"))), key="file"
+    "finished_files",
+    (text("file"), *(Field(name, "bigint") for name in ("batch_no", "loaded", "rejected"))),
+    key="file",
 )
 SKIPPED_FILES = Table("skipped_files", (text("file"), text("reason")), key="file")
 CHUNK_RECORDS = Table("chunk_records", (text("file"), Field("position", "bigint"), text("record")), key="position")
@@ -53,7 +55,7 @@ def _with_reason(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.min("place").alias("winner"), F.count("*").alias("claims"), F.expr("every(place IS NOT NULL) AS is_new"))
     )
     first = F.min_by("winner", F.struct("is_new", "batch_no")).alias("winner")
-    contested = claims.groupBy("id").agg(first, F.expr("NOT every(is_new) AS is_stored"), F.expr("sum(claims) AS claims"))
+    contested = claims.groupBy("id").agg(first, F.expr("any(NOT is_new) AS is_stored"), F.expr("sum(claims) AS claims"))
     judged = lookup(parsed, materialize(contested.where("claims > 1")), "id", spread_by=["file", "position"])
     is_beaten = F.col("claims").isNotNull() & ~F.col("winner").eqNullSafe(place)
     return judged.withColumn("reason", F.coalesce("problem", F.when(is_beaten, "repeated")))

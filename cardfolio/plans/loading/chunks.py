@@ -31,7 +31,7 @@ FINISHED_CHUNKS = Table(
 # take its own rows for repeats.
 LOADED_LINES = Table(
     "loaded_lines",
-    (Field("id", "bigint"), Field("line_id", "bigint"), Field("batch_no", "bigint"), Field("trnx_amt", "decimal(10,2)")),
+    (*(Field(name, "bigint") for name in ("id", "line_id", "batch_no")), Field("trnx_amt", "decimal(10,2)")),
     key="line_id",
 )
 
@@ -146,5 +146,8 @@ def load_csv_chunks(
         warehouse.read(FINISHED_CHUNKS)
         .unionByName(corrections, allowMissingColumns=True)
         .groupBy("batch_no")
-        .agg(*(F.sum(name).alias(name) for name in ("records", *_OUTCOMES)), total("loaded_amount").alias("loaded_amount"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("records", *_OUTCOMES)),
+            total("loaded_amount").alias("loaded_amount"),
+        )
     )

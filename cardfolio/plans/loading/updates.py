@@ -109,7 +109,8 @@ def refresh_monthly_summary(spark: SparkSession, source: Source, output: str | N
         superseded = materialize(counted.join(arrived.select("trnx_id").distinct(), "trnx_id", "left_semi"))
         seen = facts.select("trnx_id").union(counted.select("trnx_id"))
         new = first_unstored(feed.select("feed_seq", *counted.columns), seen, "trnx_id", "feed_seq").drop("feed_seq")
-        new = messages.upsert(new.selectExpr("*", "false AS removed").union(superseded.selectExpr("*", "true")), version)
+        entries = new.selectExpr("*", "false AS removed").union(superseded.selectExpr("*", "true"))
+        new = messages.upsert(entries, version)
         changes = _summarize(arrived, 1, False).union(_summarize(new, 1, True)).union(_summarize(superseded, -1, True))
         _add_to_summary(summary, changes, version)
 

@@ -74,7 +74,8 @@ def merchant_recommendations(spark: SparkSession, source: Source, picks: int = 3
     catalog = _by_popularity(portfolio.merchants, used, used.select("customer_id").distinct().count())
     holdings = lookup(used, catalog, "merchant_code", "inner", spread_by="customer_id").select("customer_id", "place")
 
-    options = lookup(materialize(_options(materialize(holdings), picks)), catalog, "place", "inner", spread_by="customer_id")
+    options = materialize(_options(materialize(holdings), picks))
+    options = lookup(options, catalog, "place", "inner", spread_by="customer_id")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
     return (
         options.withColumn("score", (F.col("base") + F.col("weight")) / _LOG_UNITS)

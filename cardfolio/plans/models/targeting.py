@@ -113,7 +113,8 @@ def offer_targeting_model(
     customers = materialize(
         _described(portfolio, members, members.agg(F.min("launch_date")).first()[0])
         .join(spent, "customer_id", "left")
-        .withColumns({"actual_spend": money(or_zero("actual_spend")), "fold": F.expr(f"pmod(hash(customer_id), {_FOLDS})")})
+        .withColumn("actual_spend", money(or_zero("actual_spend")))
+        .withColumn("fold", F.pmod(F.hash("customer_id"), F.lit(_FOLDS)))
     )
 
     observed, features = _in_arm(customers, f"arm = '{OFFER}'"), [*_RESPONSE, *_HABITS, *_EFFECTS]

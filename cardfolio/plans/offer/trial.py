@@ -33,7 +33,8 @@ def participants(portfolio: Portfolio) -> DataFrame:
 def trial_purchases(portfolio: Portfolio, members: DataFrame) -> DataFrame:
     """The members' approved, eligible transactions from their own launch date on, with ``customer_id``."""
     accounts = portfolio.accounts.select("account_id", "customer_id")
-    launches = lookup(accounts, members.select("customer_id", "launch_date"), "customer_id", "inner", spread_by="account_id")
+    launches = members.select("customer_id", "launch_date")
+    launches = lookup(accounts, launches, "customer_id", "inner", spread_by="account_id")
     rows = portfolio.eligible(approved(read_table(portfolio.spark, portfolio.source, TRIAL_TRANSACTIONS)))
     return lookup(rows, materialize(launches), "account_id", "inner", spread_by="id").where("trnx_date >= launch_date")
 

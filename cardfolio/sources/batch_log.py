@@ -62,7 +62,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Add a version's rows, and return them as stored."""
-        typed = (F.col(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in self.schema)
+        typed = (F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in self.schema)
         block = F.expr(self.block).cast("long").alias("_block", metadata={"sql": self.block})
         marked = rows.select(*typed).select("*", block, F.lit(version).cast("long").alias("_version"))
         path = self._changes.publish(lambda path: self._write(marked, path, across_files=version == 0), version)
@@ -74,7 +74,7 @@ class BatchLog:
         return self._scan([path]).select(*self.schema.names)
 
     def rows(self, before: int | None = None, blocks: DataFrame | None = None) -> DataFrame:
-        """The rows of the versions ``before`` one, or of all. Given a column of ``blocks``, most others are left out."""
+        """The rows of the versions ``before`` one, or of all. Given a column of ``blocks``, few others are read."""
         return self._combined(self._paths(before), blocks).select(*self.schema.names)
 
     def blocks_of(self, rows: DataFrame) -> DataFrame:

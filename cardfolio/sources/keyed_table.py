@@ -30,7 +30,7 @@ class KeyedTable(BatchLog):
     ):
         self.key = as_list(key)
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        marked = [StructField(field.name, field.dataType, metadata={"is_key": field.name in self.key}) for field in fields]
+        marked = [StructField(f.name, f.dataType, metadata={"is_key": f.name in self.key}) for f in fields]
         block = block or f"xxhash64({', '.join(self.key)})"
         super().__init__(spark, folder, StructType(marked).add("_removed", "boolean"), block, merge_every)
 

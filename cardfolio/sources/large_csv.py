@@ -82,7 +82,8 @@ def header_places(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ``file``, the ``places`` of the columns in its header; null unless it names exactly those."""
     headers = _with_fields(records.where("position = 0"))
     named = headers.selectExpr("file", f"transform(fields, field -> {unquoted('field')}) AS names")
-    places = F.transform(constant_array(columns, "string"), lambda name: F.array_position("names", name).cast("int") - 1)
+    places = F.transform(constant_array(columns, "string"), lambda name: F.array_position("names", name) - 1)
+    places = places.cast("array<int>")
     fits = (F.size("names") == len(columns)) & (F.array_min(places) >= 0)
     return materialize(named.select("file", F.when(fits, places).alias("places")))
 

@@ -22,7 +22,9 @@ def table_path(folder: str, table: Table) -> str:
 
 def newest_month(spark: SparkSession, source: Source, table: Table) -> str | None:
     """The first day of the last month that has a folder, if the table is stored by month."""
-    folders = [] if isinstance(source, Mapping) else matching_paths(spark, f"{table_path(source, table)}/{MONTH}=[0-9]*")
+    if isinstance(source, Mapping):
+        return None
+    folders = matching_paths(spark, f"{table_path(source, table)}/{MONTH}=[0-9]*")
     return folders[-1].rpartition("=")[2] if folders else None
 
 

@@ -30,7 +30,11 @@ _SUMS = ("frequency", "monetary", "streamed")
 
 def _changes(origins: DataFrame, sign: int) -> DataFrame:
     return origins.where("feed_seq IS NOT NULL").selectExpr(
-        "customer_id", "trnx_date AS day", f"{sign}L AS frequency", f"{sign} * amount AS monetary", f"{sign}L AS streamed"
+        "customer_id",
+        "trnx_date AS day",
+        f"{sign}L AS frequency",
+        f"{sign} * amount AS monetary",
+        f"{sign}L AS streamed",
     )
 
 

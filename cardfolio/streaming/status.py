@@ -88,7 +88,8 @@ def match_chargebacks(chargebacks: DataFrame, approvals: DataFrame, within: time
     """
 
     def side(messages: DataFrame, status: str, role: str) -> DataFrame:
-        chosen = messages.where(F.col("status") == status).select("trnx_id", "account_id", "feed_seq", "trnx_amt", "instant")
+        chosen = messages.where(F.col("status") == status)
+        chosen = chosen.select("trnx_id", "account_id", "feed_seq", "trnx_amt", "instant")
         return chosen.toDF("trnx_id", f"{role}_account", f"{role}_seq", f"{role}_amount", f"{role}_at")
 
     own_period = period_start(F.col("chargeback_at"), within)
@@ -120,7 +121,8 @@ def stream_chargeback_matching(
         read_feed(spark, source, pace)
         .where(F.col("status").isin(APPROVED, CHARGEBACK))
         .dropna(subset=["trnx_id", "trx_timestamp"])
-        .select("feed_seq", "trnx_id", "account_id", "trnx_amt", "status", epoch_micros("trx_timestamp").alias("instant"))
+        .withColumn("instant", epoch_micros("trx_timestamp"))
+        .select("feed_seq", "trnx_id", "account_id", "trnx_amt", "status", "instant")
     )
     history = BatchLog(spark, f"{folder}/messages", messages.schema, block=day_number("instant"))
     pairs = BatchLog(spark, f"{folder}/pairs", _PAIRS, block="chargeback_seq")
@@ -129,7 +131,8 @@ def stream_chargeback_matching(
         new = history.append(batch, version)
         days = history.blocks_of(new).toDF("day").distinct()
         reach = days.selectExpr(f"explode(sequence(day - {within_days}, day + {within_days}))")
-        earlier = materialize(history.rows(version, reach).join(new.select("trnx_id").distinct(), "trnx_id", "left_semi"))
+        transactions = new.select("trnx_id").distinct()
+        earlier = materialize(history.rows(version, reach).join(transactions, "trnx_id", "left_semi"))
         found = match_chargebacks(new, new.unionByName(earlier), within).union(match_chargebacks(earlier, new, within))
         pairs.append(found, version)
 

@@ -176,7 +176,8 @@ def test_export_split_and_load_return_every_row_across_a_stop(spark, awkward, tm
         load_chunk_folder(spark, staging, str(target), files_per_wave=2)
     assert [row[1:] for row in stored_rows(target, FINISHED_FILES)] == [(1, 400, 0), (2, 400, 0)]
 
-    assert rows_of(load_chunk_folder(spark, staging, str(target)).drop("batch_no")) == stored_rows(awkward, TRANSACTIONS)
+    loaded = load_chunk_folder(spark, staging, str(target))
+    assert rows_of(loaded.drop("batch_no")) == stored_rows(awkward, TRANSACTIONS)
     assert [row[2] for row in stored_rows(target, FINISHED_FILES)] == [400, 400, 400, 400, 200]
 
 

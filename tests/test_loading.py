@@ -144,7 +144,8 @@ def test_two_feeds_in_turn_both_correct_the_table_that_reports_read(spark, tmp_p
         messages = [row | later | {"feed_seq": n} for n, row in enumerate(feed)]
         pq.write_table(arrow_table(FEED, messages), f"{table_path(source, FEED)}/part-0000.parquet")
         assert merge_transaction_updates(spark, source, output).count() == 4
-    tables = {table.name: read_table(spark, output if table == TRANSACTIONS else source, table) for table in INPUT_TABLES}
+    tables = {table.name: read_table(spark, source, table) for table in INPUT_TABLES}
+    tables[TRANSACTIONS.name] = read_table(spark, output, TRANSACTIONS)
     assert rows_of(baseline_spend(spark, tables), "spend", "transactions") == [(41, 2)]
 
 

@@ -155,7 +155,8 @@ def test_everyone_gets_all_the_picks_that_are_left_for_them(spark, awkward):
 
 def test_each_of_a_thousand_codes_is_recommended_by_its_partner(spark, tmp_path):
     # In each of 500 circles, five customers use two codes and a sixth only the first.
-    uses = [(f"{circle}-{n}", f"{circle}{half}") for circle in range(500) for n in range(6) for half in "ab"[: 1 + (n < 5)]]
+    baskets = list(enumerate(["ab"] * 5 + ["a"]))
+    uses = [(f"{circle}-{n}", f"{circle}{code}") for circle in range(500) for n, basket in baskets for code in basket]
     facts = [{"account_id": key, "merchant_code": code, "trnx_date": "2025-01-01"} for key, code in uses]
     source = write_source(
         tmp_path,
@@ -336,8 +337,9 @@ def test_only_departures_from_the_own_accounts_habits_are_flagged(spark, no_broa
 
 
 def test_an_extreme_purchase_is_flagged_even_on_a_short_history(spark, tmp_path):
-    amounts = [("ten", "99999999.99"), *[("ten", "10.00")] * 9]
-    facts = [{"id": n, "account_id": key, "trnx_amt": amount, "status": "APPROVED"} for n, (key, amount) in enumerate(amounts)]
+    amounts = ["99999999.99"] + ["10.00"] * 9
+    purchase = {"account_id": "a", "status": "APPROVED"}
+    facts = [purchase | {"id": n, "trnx_amt": amount} for n, amount in enumerate(amounts)]
     source = write_source(tmp_path, fact_transactions=facts)
     assert rows_of(unusual_transactions(spark, source), "id", "reasons") == [(0, "amount")]
 

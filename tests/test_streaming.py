@@ -142,7 +142,8 @@ def test_a_small_batch_with_a_late_message_reads_no_more_from_a_tenfold_history(
         scans, scan = [], BatchLog._combined
         with mock.patch.object(BatchLog, "_combined", lambda *read: scans.append(read) or scan(*read)):
             late, fresh = 2 * history.start + 1, 2 * history.stop - 1
-            deliver(JOBS[job], message(late, 1, trnx_id="t2"), message(fresh, 60 * history.stop, trnx_date="2040-01-01"))
+            newest = message(fresh, 60 * history.stop, trnx_date="2040-01-01")
+            deliver(JOBS[job], message(late, 1, trnx_id="t2"), newest)
         lookups = [scan(*read) for read in scans if read[1] and read[2] is not None]
         return [sum(scan_metric(rows, name) for rows in lookups) for name in ("numOutputRows", "numFiles")]
 
