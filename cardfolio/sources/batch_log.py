@@ -109,5 +109,5 @@ class BatchLog:
     def _write(self, rows: DataFrame, path: str, across_files: bool) -> None:
         order = [*self._folders, "_block"]
         rows = rows.withColumns({name: F.expr(sql) for name, sql in self._folders.items()})
-        writer = (rows.sort(*order) if across_files else rows.sortWithinPartitions(*order)).write
-        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path, partitionBy=list(self._folders))
+        arranged = rows.sort(*order) if across_files else rows.hint("rebalance").sortWithinPartitions(*order)
+        arranged.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path, partitionBy=[*self._folders])

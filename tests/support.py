@@ -16,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardfolio.check_sql import check_sql
 from cardfolio.model import INPUT_TABLES, Table
@@ -118,11 +118,20 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def scan_metric(frame: DataFrame, name: str) -> int:
-    """What the scan under a frame without shuffles reports, such as ``numFiles`` or ``numOutputRows``."""
+def scan_metrics(frame: DataFrame) -> dict[str, int]:
+    """The ``files`` and ``rows`` that the scan under a frame without shuffles reads."""
     first_run = frame.select("*")
     first_run.collect()
-    return first_run._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+    metrics = first_run._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    names = {"files": "numFiles", "rows": "numOutputRows"}
+    return {name: metrics.apply(metric).value() for name, metric in names.items() if metrics.contains(metric)}
+
+
+def new_session(spark: SparkSession) -> SparkSession:
+    """A session with settings of its own, for a job that runs beside others."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
 
 
 def stored_rows(location: Path, table: Table) -> list[tuple]:

@@ -21,11 +21,11 @@ from cardfolio.sources.scratch import scratch_folder, scratch_scope
 from cardfolio.sources.tables import literal_rows, read_table
 from cardfolio.sources.versions import VersionedFolder, deliver, finish_replacing
 from cardfolio.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, rows_of, scan_metric, stopping_before_publish, stored_rows
+from tests.support import assert_matches_sql, rows_of, scan_metrics, stopping_before_publish, stored_rows
 
 
 def files_read(frame):
-    return scan_metric(frame, "numFiles")
+    return scan_metrics(frame)["files"]
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import threading
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from unittest import mock
@@ -22,8 +24,9 @@ from cardfolio.streaming.velocity import stream_card_velocity
 from tests.support import (
     add_file,
     assert_matches_sql,
+    new_session,
     rows_of,
-    scan_metric,
+    scan_metrics,
     stopping_before_publish,
     stored_rows,
     table_rows,
@@ -134,22 +137,37 @@ def test_facts_appended_between_runs_are_counted_once(spark, deliver, tmp_path):
     assert_matches_sql(stream_customer_rfm(spark, source, str(tmp_path)), "stream_customer_rfm", source)
 
 
-@pytest.mark.parametrize("job", LAST_TABLES)
-def test_a_small_batch_with_a_late_message_reads_no_more_from_a_tenfold_history(deliver, tmp_path, job):
+def test_a_small_batch_with_a_late_message_reads_about_as_much_from_a_tenfold_history(spark, deliver, tmp_path):
+    source, scan = str(tmp_path / "source"), BatchLog._combined
+
+    def deliver_to_all(*messages):
+        add_file(source, FEED, messages)
+        with ThreadPoolExecutor(thread_name_prefix="job") as pool:
+            list(pool.map(lambda job: JOBS[job](new_session(spark), source, f"{tmp_path}/{job}"), LAST_TABLES))
+
     def read_by_a_small_batch(history):
-        add_file(tmp_path / "source", TRANSACTIONS, (message(-n, id=n) for n in history))
-        deliver(JOBS[job], *(message(2 * n, 60 * n, trnx_date=NOON.date() + timedelta(n // 24)) for n in history))
-        scans, scan = [], BatchLog._combined
-        with mock.patch.object(BatchLog, "_combined", lambda *read: scans.append(read) or scan(*read)):
-            late, fresh = 2 * history.start + 1, 2 * history.stop - 1
-            newest = message(fresh, 60 * history.stop, trnx_date="2040-01-01")
-            deliver(JOBS[job], message(late, 1, trnx_id="t2"), newest)
-        lookups = [scan(*read) for read in scans if read[1] and read[2] is not None]
-        return [sum(scan_metric(rows, name) for rows in lookups) for name in ("numOutputRows", "numFiles")]
-
-    rows, files = read_by_a_small_batch(range(1, 8_000))
-    more_rows, more_files = read_by_a_small_batch(range(8_000, 80_000))
-    assert 0 < more_rows <= 3 * rows and more_files <= files + 24
+        add_file(source, TRANSACTIONS, (message(-n, id=n) for n in history))
+        deliver_to_all(*(message(2 * n, 60 * n, trnx_date=NOON.date() + timedelta(n // 24)) for n in history))
+        late = message(2 * history.start + 1, 1, trnx_id="t2")
+        scans, read = [], Counter()
+
+        def record(log, paths, blocks):
+            rows = scan(log, paths, blocks)
+            # The table that a job returns is read whole, but outside its micro-batches.
+            if not threading.current_thread().name.startswith("job"):
+                scans.append((paths[0], rows))
+            return rows
+
+        with mock.patch.object(BatchLog, "_combined", record):
+            deliver_to_all(late, message(2 * history.stop - 1, 60 * history.stop, trnx_date="2040-01-01"))
+        for path, rows in scans:
+            [job] = [job for job in LAST_TABLES if f"/{job}/" in path]
+            read.update({(job, name): value for name, value in scan_metrics(rows).items()})
+        return read
+
+    before, after = read_by_a_small_batch(range(1, 8_000)), read_by_a_small_batch(range(8_000, 80_000))
+    assert len(before) == 2 * len(LAST_TABLES)
+    assert all(after[measure] <= 3 * before[measure] for measure in before), (before, after)
 
 
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, deliver):
