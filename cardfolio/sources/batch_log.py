@@ -63,7 +63,8 @@ class BatchLog:
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Add a version's rows, and return them as stored."""
         typed = (F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in self.schema)
-        block = F.expr(self.block).cast("long").alias("_block", metadata={"sql": self.block})
+        arrangement = {"block": self.block, "merge_every": self._merge_every}
+        block = F.expr(self.block).cast("long").alias("_block", metadata=arrangement)
         marked = rows.select(*typed).select("*", block, F.lit(version).cast("long").alias("_version"))
         path = self._changes.publish(lambda path: self._write(marked, path, across_files=version == 0), version)
 

@@ -43,7 +43,7 @@ class KeyedTable(BatchLog):
         stored = spark.read.parquet(newest).schema
         fields = [field for field in stored if not field.name.startswith("_")]
         key = [field.name for field in fields if field.metadata["is_key"]]
-        return cls(spark, folder, StructType(fields), key, stored["_block"].metadata["sql"])
+        return cls(spark, folder, StructType(fields), key, **stored["_block"].metadata)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Replace the stored rows of the keys in ``rows``, and return the new ones as stored.
