@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 Operators take DataFrames and read only the columns they name, so other columns never clash with
-their own. ``queries`` applies each of them to the tables in a folder.
+their own. Texts of any length are processed whole, and an empty table gives an empty result.
+``queries`` applies each of them to the tables in a folder.
 """
 
 import sys

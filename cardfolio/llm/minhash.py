@@ -44,7 +44,7 @@ def super_minhash(elements: np.ndarray, owners: np.ndarray, sets: int, size: int
 
     Each element visits the slots in its own random order and offers each its rank in that order plus a
     random fraction. It can be first in one slot only, which is what lowers the variance against independent
-    hashes. A set stops once all its slots are filled, since later ranks cannot win; large sets need one round.
+    hashes. A set stops once all its slots are filled, since later ranks cannot win; large sets need one pass.
     """
     signatures = np.full((sets, size), _UNFILLED, np.uint64)
 
