@@ -1,7 +1,11 @@
 """From raw documents to a training mixture: filter, deduplicate, decontaminate and sample.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. It returns the rows it keeps, with the columns it was given.
+tables. It returns the rows it keeps, with the columns it was given, whatever their names.
+
+Texts of any length are processed whole, and an empty table stays empty. Null and empty texts pass the
+filters but are never drawn. A row without an id is judged like any other, except that it is nobody's near
+duplicate; a null source or language is a level of its own. Of repeated rows, near deduplication keeps one.
 """
 
 from __future__ import annotations
