@@ -40,7 +40,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit and "Generate " not in rows._jdf.queryExecution().optimizedPlan().treeString()
 
 
-def _hot_keys(rows: DataFrame, fingerprint: Column) -> list[Row]:
+def hot_keys(rows: DataFrame, fingerprint: Column) -> list[Row]:
     """The keys that would fill over half a shuffle partition, each with the number of salts it needs.
 
     There are fewer than two such keys per partition, and fewer than ten salts per partition in all.
@@ -73,7 +73,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = _hot_keys(rows, fingerprint)
+    hot = hot_keys(rows, fingerprint)
     if not hot:
         return rows.join(table, keys, how)
 
