@@ -50,7 +50,7 @@ class FuzzyLines:
         def all_of(encoded: Column) -> Column:
             return F.transform(self.offsets(encoded), lambda offset: self.shingle_at(encoded, offset))
 
-        return F.array_distinct(let(_fixed_width(text), all_of))
+        return let(_fixed_width(text), all_of)
 
 
 def band_lines(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:

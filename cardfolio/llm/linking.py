@@ -22,7 +22,10 @@ from cardfolio.llm.union_find import find, union
 
 @dataclass(frozen=True)
 class Jaccard:
-    """Texts are similar if their sets of ``shingles`` share at least ``percent`` of their union."""
+    """Texts are similar if their sets of shingles share at least ``percent`` of their union.
+
+    ``shingles`` lists those of a text, with or without repeats.
+    """
 
     shingles: Callable[[Column], Column]
     percent: int
@@ -64,12 +67,21 @@ def _compare(pairs: DataFrame, texts: DataFrame, similarity: Jaccard) -> DataFra
     pairs = pairs.join(texts.toDF("pivot", "left"), "pivot").join(texts.toDF("id", "right"), "id")
     for side in ("left", "right"):
         pairs = pairs.withColumn(side, once(similarity.shingles(F.col(side))))
-    in_pivot = F.size("right") - F.size("own")
-    compared = pairs.withColumn("own", once(F.array_except("right", "left"))).select(
+    # Set functions are compiled only in a step of their own, apart from the lambdas that cut the shingles.
+    pairs = pairs.withColumn("own", once(F.array_except("right", "left")))
+    pairs = pairs.withColumn("size", once(F.size(F.array_distinct("right"))))
+    in_pivot = F.col("size") - F.size("own")
+
+    def reached_with(pivot_size: Column) -> Column:
+        return similarity.reached(in_pivot, pivot_size + F.col("size"))
+
+    # The pivot's set lies between the overlap and its list; it is counted only if these bounds disagree.
+    similar = reached_with(in_pivot) & (reached_with(F.size("left")) | reached_with(F.size(F.array_distinct("left"))))
+    compared = pairs.select(
         "pivot",
         "id",
-        similarity.reached(in_pivot, F.size("left") + F.size("right")).alias("similar"),
-        F.size("right").alias("size"),
+        similar.alias("similar"),
+        "size",
         in_pivot.alias("in_pivot"),
         F.expr("if(crowded, transform(own, shingle -> xxhash64(shingle)), NULL) AS own"),
     )

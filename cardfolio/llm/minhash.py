@@ -36,7 +36,7 @@ class NearCopies:
     rows: int = 4
 
     def shingles(self, text: Column) -> Column:
-        return F.array_distinct(let(words_of(lower_ascii(text)), lambda words: word_ngrams(words, self.words)))
+        return let(words_of(lower_ascii(text)), lambda words: word_ngrams(words, self.words))
 
 
 def super_minhash(elements: np.ndarray, owners: np.ndarray, sets: int, size: int) -> np.ndarray:
