@@ -16,8 +16,12 @@ from cardfolio.llm.union_find import leaders
 from cardfolio.operators.joins import lookup
 from cardfolio.session import temporary_settings
 
-# Lets all lines of a partition stay in the faster of Spark's two aggregation tables.
-_SIGNING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+_SIGNING_SETTINGS = {
+    # Multiplying by an odd number permutes the hashes, provided that the product may wrap around.
+    "spark.sql.ansi.enabled": "false",
+    # Lets all lines of a partition stay in the faster of Spark's two aggregation tables.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+}
 
 
 def _fixed_width(text: Column) -> Column:
@@ -54,25 +58,22 @@ class FuzzyLines:
 
 
 def band_lines(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    """The (id, bucket) rows of lines given as (id, text). Lines partitioned by id are signed without a shuffle."""
+    """The stored (id, bucket) rows of lines given as (id, text). Those partitioned by id need no shuffle."""
     encoded = lines.select("id", once(_fixed_width(F.col("text"))).alias("encoded"))
     placed = encoded.withColumn("offset", F.explode(fuzzy.offsets(F.col("encoded"))))
     shingles = placed.select("id", fuzzy.shingle_at(F.col("encoded"), F.col("offset")).alias("hash"))
     generator = random.Random(DEFAULT_SEED)
     minima = [f"min(hash * {generator.getrandbits(63) | 1}L)" for _ in range(fuzzy.bands * fuzzy.rows)]
     bands = (f"xxhash64(part, {band}, {', '.join(minima[band :: fuzzy.bands])})" for band in range(fuzzy.bands))
-    # Multiplying by an odd number permutes the hashes, provided that the product may wrap around.
-    with temporary_settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+    with temporary_settings(lines.sparkSession, _SIGNING_SETTINGS):
         parts = shingles.selectExpr("*", f"(hash & 65535) % {fuzzy.parts} AS part").groupBy("id", "part")
-        signed = parts.agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
-    return signed.select("id", F.explode("buckets").alias("bucket"))
+        signed = store(parts.agg(*(F.expr(band).alias(f"band_{n}") for n, band in enumerate(bands))).drop("part"))
+    return signed.unpivot("id", None, "band", "bucket").drop("band")
 
 
 @stored
 def _neighbourhoods(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    with temporary_settings(lines.sparkSession, _SIGNING_SETTINGS):
-        memberships = store(band_lines(lines.groupBy("id").agg(F.first("text").alias("text")), fuzzy))
-    return neighbourhoods(memberships)
+    return neighbourhoods(band_lines(lines.groupBy("id").agg(F.first("text").alias("text")), fuzzy))
 
 
 def _trimmed(line: Column) -> Column:
