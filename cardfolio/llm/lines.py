@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardfolio.functions.hashing import DEFAULT_SEED
-from cardfolio.llm.linking import Jaccard, group_similar, neighbourhoods
+from cardfolio.llm.linking import Jaccard, group_similar, neighbourhoods, neighbours
 from cardfolio.llm.steps import let, once, store, stored
 from cardfolio.llm.text import WHITE_SPACE, WORD, document_key
 from cardfolio.llm.union_find import leaders
@@ -80,6 +80,13 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE_SPACE))
 
 
+def _contested(places: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``first`` place and number of ``copies`` of each line with a copy or a neighbour. All others stay."""
+    classes = places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    near = neighbours(members).withColumn("has_neighbour", F.lit(True))
+    return classes.join(near, "id", "left").where("copies > 1 OR has_neighbour").drop("has_neighbour")
+
+
 @stored
 def _removals(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """The ``key`` of each document that loses lines, and their numbers as ``removed``."""
@@ -93,7 +100,7 @@ def _removals(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     )
     members = _neighbourhoods(lines, fuzzy)
     places = store(lines.select("id", "place"))
-    classes = store(places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies")))
+    classes = store(_contested(places, members))
 
     def fetch(ids: DataFrame) -> DataFrame:
         firsts = classes.join(ids, "id").select("id", "first.*")

@@ -50,6 +50,11 @@ def neighbourhoods(memberships: DataFrame) -> DataFrame:
     return members.groupBy("pivot", "id").agg(F.count("*").alias("buckets"), (F.max("count") > 2).alias("crowded"))
 
 
+def neighbours(members: DataFrame) -> DataFrame:
+    """Each ``id`` that is in any of the ``neighbourhoods``, as its pivot or otherwise."""
+    return members.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()
+
+
 def unsettled(members: DataFrame) -> DataFrame:
     """From (pivot, root) rows: the pivots with several roots, their ``main`` root, and the rows in and outside it."""
     groups = members.groupBy("pivot", "root").count()
@@ -138,7 +143,7 @@ def group_similar(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], s
 
     ``fetch`` turns a table of ids into (id, text), so that only texts with a neighbour are ever stored.
     """
-    texts = store(fetch(members.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()))
+    texts = store(fetch(neighbours(members)))
     compared = _compare(members, texts, similarity)
     forest = union(_links(compared))
 
