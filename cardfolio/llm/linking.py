@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cardfolio.llm.steps import once, store, stored
 from cardfolio.llm.union_find import find, union
+from cardfolio.operators.joins import hot_keys
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,22 @@ class Jaccard:
         return (100 + self.percent) * shared.cast("long") >= self.percent * sizes.cast("long")
 
 
+def with_bucket_sizes(memberships: DataFrame) -> DataFrame:
+    """Add to each row of a stored (id, bucket) table the ``count`` of its bucket, shuffling the rows once.
+
+    Buckets that would fill half a partition are counted where they lie instead. There are fewer than two
+    of those per partition, which bounds the broadcast.
+    """
+    count = F.count("*").over(Window.partitionBy("bucket"))
+    hot = [bucket for bucket, _ in hot_keys(memberships, F.col("bucket"))]
+    if not hot:
+        return memberships.withColumn("count", count)
+    is_hot = F.col("bucket").isin(hot)
+    crowds = memberships.where(is_hot)
+    counted = crowds.join(F.broadcast(crowds.groupBy("bucket").count()), "bucket")
+    return memberships.where(~is_hot).withColumn("count", count).unionByName(counted)
+
+
 @stored
 def neighbourhoods(memberships: DataFrame) -> DataFrame:
     """From a stored (id, bucket) table: each ``pivot`` with every other ``id`` in its buckets.
@@ -42,9 +59,8 @@ def neighbourhoods(memberships: DataFrame) -> DataFrame:
     ``buckets`` counts those that the two share, and ``crowded`` says whether any holds a third. A bucket elects
     the member whose buckets are fullest in all, which among edited copies is the one nearest the original.
     """
-    sizes = store(memberships.groupBy("bucket").count().where("count > 1"))
     centrality = F.sum("count").over(Window.partitionBy("id"))
-    shared = store(memberships.join(sizes, "bucket").withColumn("centrality", centrality))
+    shared = store(with_bucket_sizes(memberships).where("count > 1").withColumn("centrality", centrality))
     pivots = store(shared.groupBy("bucket").agg(F.expr("max(struct(centrality, id)).id AS pivot")))
     members = shared.join(pivots, "bucket").where("id != pivot")
     return members.groupBy("pivot", "id").agg(F.count("*").alias("buckets"), (F.max("count") > 2).alias("crowded"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardfolio.llm import linking
 from cardfolio.llm.batches import LOWER_CASE, Words, combine, text_chunks
-from cardfolio.llm.linking import Jaccard, group_similar
+from cardfolio.llm.linking import Jaccard, group_similar, with_bucket_sizes
 from cardfolio.llm.minhash import drop_near_duplicates, group_near_duplicates, super_minhash
 from cardfolio.llm.queries import NEAR_DUPLICATE_DOCUMENTS_SQL, near_duplicate_documents
 from cardfolio.llm.steps import store
@@ -71,6 +71,21 @@ def test_union_find_joins_a_shuffled_chain_and_a_star(spark):
     assert rows_of(forest) == [(node, 0) for node in range(1, 60)] + [(node, 100) for node in [*range(101, 400), 999]]
 
 
+def test_a_bucket_with_a_third_of_all_rows_is_counted_exactly_and_in_several_tasks(spark):
+    memberships = spark.range(0, 60_000, 1, 6).selectExpr("id", "if(id % 3 = 0, -1, id DIV 3) AS bucket")
+    counted = with_bucket_sizes(memberships).withColumn("task", F.spark_partition_id())
+    assert rows_of(counted.groupBy("count").agg(F.count("*").alias("rows"))) == [(2, 40_000), (20_000, 20_000)]
+    assert counted.where("bucket = -1").select("task").distinct().count() == 6
+
+
+def test_repeated_shingles_count_once_on_either_side(spark):
+    texts = ["a b c d e " * 9 + "a", "a b c d", "a b c", "d c b a e e e e e e e e e e", "a b c d x x"]
+    table = store(literal_rows(spark, "id long, text string", enumerate(texts)))
+    members = table.where("id > 0").selectExpr("0L AS pivot", "id", "false AS crowded")
+    forest = group_similar(members, lambda ids: table, Jaccard(lambda text: F.split(text, " "), 80))
+    assert rows_of(forest) == [(1, 0), (3, 0)]
+
+
 def test_a_crowded_bucket_with_a_useless_pivot_loses_no_link_and_lists_few_pairs(spark, monkeypatch):
     passage = prose("shared", 60)
     texts = [f"{passage} {prose(n, 25)}" for n in range(300)]
