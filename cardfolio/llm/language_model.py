@@ -5,10 +5,13 @@ the n-grams of its context (the context's mass) and R what the context keeps in
 
     P(word | context) = (e + R * P(word | shorter context)) / (E + R).
 
-The discount is a whole number, so an n-gram seen no more often than that has e = 0 and takes no space.
+Every n-gram is stored with its own count, and the discount is taken off in scoring. The mass follows from the
+context's count and its repeats, the sum of count - 1 over its n-grams: their difference is the number of distinct
+n-grams. Most contexts have no repeats, and so need no second entry.
 
-N-grams are known by 64-bit hashes. Their range is cut into shards, more of them for a larger corpus, and each
-shard is counted and turned into a filter by one task. Keys travel between tasks packed into arrays.
+N-grams are known by 64-bit keys, the order followed by a hash. Each order's range is cut into shards, more of them
+for a larger corpus, and each shard is counted and turned into a filter by one task. Keys travel between tasks
+packed into arrays.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardfolio.llm.batches import LOWER_CASE, Words, combine, positions_within, run_starts, text_chunks
 from cardfolio.llm.bloom import Codebook, build_filter
@@ -36,8 +40,19 @@ _CHUNKS_PER_TALLY = 4
 _END_TOKEN = 0x5851F42D4C957F2D
 
 _NGRAMS = "shard int, contexts binary, tags binary, counts binary"
-_STATISTICS = "shard int, kind string, keys binary, values binary"
-_FILTERS = "shard int, bits binary, words binary, counts binary, tokens long, rounded_tokens double, sizes array<long>"
+_FILTER = pa.schema(
+    {
+        "shard": pa.int32(),
+        "bits": pa.binary(),
+        "words": pa.binary(),
+        "counts": pa.binary(),
+        "tokens": pa.int64(),
+        "rounded_tokens": pa.float64(),
+        "sizes": pa.list_(pa.int64()),
+    }
+)
+_REPEATS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "repeats": pa.binary()})
+_FILTER_OR_REPEATS = pa.unify_schemas([_FILTER, _REPEATS])
 
 
 @dataclass(frozen=True)
@@ -45,7 +60,7 @@ class Modelling:
     """The form of the model.
 
     order: Tokens in the longest n-gram.
-    discount: Taken off the count of every n-gram of two or more tokens.
+    discount: Taken off the count of every n-gram of two or more tokens. Below 1, so that each keeps a share.
     prior: Added to each context's reserve, so that a rare context mostly follows the shorter one.
     floor: Added to the count of every token, the unknown one included.
     base: Ratio of neighbouring quantised counts.
@@ -53,12 +68,25 @@ class Modelling:
     """
 
     order: int = 3
-    discount: int = 2
+    discount: float = 0.75
     prior: float = 50.0
     floor: float = 0.1
     base: float = 1.5
     bits_per_entry: int = 12
 
+    def __post_init__(self):
+        if not 0 <= self.discount < 1:
+            raise ValueError("The discount must be at least 0 and below 1, or rare n-grams would score as unseen.")
+
+    @property
+    def order_bits(self) -> int:
+        """The leading bits of a key that hold its order."""
+        return self.order.bit_length()
+
+    def keys(self, hashes: np.ndarray, order: int) -> np.ndarray:
+        """The keys of n-grams of one order. Sorted hashes give sorted keys."""
+        return hashes >> self.order_bits | np.uint64(order << 64 - self.order_bits)
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -95,12 +123,12 @@ class Tokens:
         self._hashes[np.arange(len(words.hashes)) + 2 * words.owners() + 1] = words.hashes
 
     def parts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """What the key of the n-gram ending at each token is made of: its context's key, and 32 bits of the token."""
+        """What the hash of the n-gram ending at each token is made of: its context's, and 32 bits of the token."""
         if order == 1:
             return self._hashes, np.zeros(len(self._hashes), np.uint32)
-        return np.roll(self.keys(order - 1), 1), self._hashes.astype(np.uint32)
+        return np.roll(self.hashes(order - 1), 1), self._hashes.astype(np.uint32)
 
-    def keys(self, order: int) -> np.ndarray:
+    def hashes(self, order: int) -> np.ndarray:
         return combine(*self.parts(order))
 
     def ends_ngram(self, order: int) -> np.ndarray:
@@ -111,8 +139,8 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * shards >> 32).astype(np.int32)
 
 
-def mass_keys(contexts: np.ndarray) -> np.ndarray:
-    """Where a context's mass is stored, as opposed to its own count."""
+def repeat_keys(contexts: np.ndarray) -> np.ndarray:
+    """Where a context's repeats are stored, as opposed to its own count."""
     return ~contexts
 
 
@@ -139,7 +167,9 @@ def _tally(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order[starts], np.add.reduceat(values[order], starts)
 
 
-def _count_in_task(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _count_in_task(
+    batches: Iterator[pa.RecordBatch], order: int, shards: int, modelling: Modelling
+) -> Iterator[pa.RecordBatch]:
     """Tally a few megabytes of text at a time, so that even the commonest n-gram is sent once for each."""
     for chunks in batched(text_chunks(batches), _CHUNKS_PER_TALLY):
         pieces = []
@@ -147,72 +177,66 @@ def _count_in_task(batches: Iterator[pa.RecordBatch], order: int, shards: int) -
             tokens = Tokens(chunk["text"])
             pieces.append([part[tokens.ends_ngram(order)] for part in tokens.parts(order)])
         contexts, tags = map(np.concatenate, zip(*pieces))
-        keys = combine(contexts, tags)
+        keys = modelling.keys(combine(contexts, tags), order)
         firsts, counts = _tally(keys, np.ones(len(keys), np.int64))
         columns = {"contexts": contexts[firsts], "tags": tags[firsts], "counts": counts.astype(np.uint32)}
         yield packed(keys[firsts], shards, **columns)
 
 
-def _count_in_shard(shard: pa.Table, order: int, shards: int, modelling: Modelling) -> pa.Table:
-    """The counts of a shard's tokens, or the discounted counts of its n-grams and their contexts' masses."""
-    contexts = unpacked(shard["contexts"], np.uint64)
-    keys = combine(contexts, unpacked(shard["tags"], np.uint32))
-    firsts, counts = _tally(keys, unpacked(shard["counts"], np.uint32).astype(np.int64))
-    if order == 1:
-        kinds = {"token": (keys[firsts], counts)}
-    else:
-        firsts, counts = firsts[counts > modelling.discount], counts[counts > modelling.discount] - modelling.discount
-        contexts = contexts[firsts]
-        distinct, masses = _tally(contexts, np.rint(Codebook(modelling.base).rounded(counts)).astype(np.int64))
-        kinds = {"ngram": (keys[firsts], counts), "mass": (contexts[distinct], masses)}
-
-    def rows(kind: str, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        batch = packed(keys, shards, keys=keys, values=values)
-        return batch.add_column(1, "kind", pa.repeat(kind, len(batch)))
-
-    return pa.Table.from_batches(rows(kind, *arrays) for kind, arrays in kinds.items())
-
-
-def _build_shard(shard: pa.Table, modelling: Modelling) -> pa.Table:
-    def summed(kind: str) -> tuple[np.ndarray, np.ndarray]:
-        rows = shard.filter(shard["kind"].to_numpy() == kind)
-        keys = unpacked(rows["keys"], np.uint64)
-        firsts, values = _tally(keys, unpacked(rows["values"], np.int64))
-        return keys[firsts], values
-
-    (words, counts), (ngrams, discounted), (contexts, masses) = map(summed, ("token", "ngram", "mass"))
-    codebook = Codebook(modelling.base)
-    levels = codebook.levels(np.concatenate((counts, discounted, masses)))
-    bits = build_filter(np.concatenate((words, ngrams, mass_keys(contexts))), levels, modelling.bits_per_entry)
-    return pa.table(
-        {
-            "shard": shard["shard"][:1],
-            "bits": [bits.tobytes()],
-            "words": [words.tobytes()],
-            "counts": [counts.tobytes()],
-            "tokens": [counts.sum()],
-            "rounded_tokens": [codebook.rounded(counts).sum().round()],
-            "sizes": [[len(bits), len(words)]],
-        }
-    )
+def _build_shard(shard: pa.Table, order: int, shards: int, modelling: Modelling) -> pa.Table:
+    """A row with the filter of a shard's n-grams, and rows with the repeats that they add to their contexts."""
+
+    def values(name: str, dtype: type) -> np.ndarray:
+        return unpacked(shard[name].drop_null(), dtype) if name in shard.column_names else np.zeros(0, dtype)
+
+    codebook, contexts = Codebook(modelling.base), values("contexts", np.uint64)
+    keys = modelling.keys(combine(contexts, values("tags", np.uint32)), order)
+    firsts, counts = _tally(keys, values("counts", np.uint32).astype(np.int64))
+    keys, contexts = keys[firsts], contexts[firsts]
+
+    continued = values("keys", np.uint64)
+    firsts, repeats = _tally(continued, values("repeats", np.int64))
+    levels = codebook.levels(np.append(counts, repeats))
+    bits = build_filter(np.append(keys, repeat_keys(continued[firsts])), levels, modelling.bits_per_entry)
+    words, word_counts = (keys, counts) if order == 1 else (keys[:0], counts[:0])
+    row = {
+        "shard": shard["shard"][0].as_py(),
+        "bits": bits.tobytes(),
+        "words": words.tobytes(),
+        "counts": word_counts.tobytes(),
+        "tokens": word_counts.sum(),
+        "rounded_tokens": codebook.rounded(word_counts).sum().round(),
+        "sizes": [len(bits), len(words)],
+    }
+
+    repeated = (counts > 1) & (order > 1)
+    contexts = modelling.keys(contexts[repeated], order - 1)
+    firsts, repeats = _tally(contexts, np.rint(codebook.rounded(counts[repeated])).astype(np.int64) - 1)
+    passed_on = pa.table(packed(contexts[firsts], shards, keys=contexts[firsts], repeats=repeats))
+    return pa.concat_tables([pa.Table.from_pylist([row], _FILTER), passed_on], promote_options="default")
 
 
 @stored
 def _filters(texts: DataFrame, shards: int, modelling: Modelling) -> DataFrame:
-    def statistics(order: int) -> DataFrame:
-        ngrams = texts.mapInArrow(lambda batches: _count_in_task(batches, order, shards), _NGRAMS).groupBy("shard")
-        return store(ngrams.applyInArrow(lambda shard: _count_in_shard(shard, order, shards, modelling), _STATISTICS))
+    def build(order: int, longer: DataFrame | None) -> DataFrame:
+        rows = texts.mapInArrow(lambda batches: _count_in_task(batches, order, shards, modelling), _NGRAMS)
+        if longer is not None:
+            rows = rows.unionByName(longer.select(*_REPEATS.names).dropna(), allowMissingColumns=True)
+        by_shard, schema = rows.groupBy("shard"), from_arrow_schema(_FILTER_OR_REPEATS)
+        return store(by_shard.applyInArrow(lambda shard: _build_shard(shard, order, shards, modelling), schema))
 
-    # One order at a time, the largest shuffle first, keeps the least on disk at once.
-    by_shard = union_all(statistics(order) for order in range(modelling.order, 0, -1)).groupBy("shard")
-    return by_shard.applyInArrow(lambda shard: _build_shard(shard, modelling), _FILTERS)
+    # The longest n-grams come first, since their repeats go into the filters of the next shorter ones.
+    built = {}
+    for order in range(modelling.order, 0, -1):
+        built[order] = build(order, built.get(order + 1))
+    return union_all(rows.select(*_FILTER.names).dropna() for rows in built.values())
 
 
 def train_language_model(docs: DataFrame, modelling: Modelling = Modelling()) -> LanguageModel:
     """Count all n-grams in the whole ``text`` of every row. Null is an empty text, and repeated rows count again."""
     texts = docs.select("text")
     text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    shards = max(math.ceil(text_bytes / (SHARD_MEGABYTES << 20)), _LEAST_SHARDS)
+    shards = max(math.ceil(text_bytes / (SHARD_MEGABYTES << 20)), _LEAST_SHARDS) << modelling.order_bits
     filters = _filters(texts, shards, modelling)
     sums = filters.selectExpr("sum(tokens)", "sum(rounded_tokens)", "sum(sizes[1])", "sum(sizes[0] + 2 * sizes[1])")
     *totals, words = (value or 0 for value in sums.first())

@@ -23,19 +23,23 @@ from cardfolio.llm.language_model import (
     Modelling,
     Tokens,
     Totals,
-    mass_keys,
     packed,
+    repeat_keys,
     shard_of,
     unpacked,
 )
-from cardfolio.llm.steps import store
+from cardfolio.llm.steps import store, stored
+from cardfolio.operators.joins import union_all
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_ANSWER = np.dtype([("level", np.uint16), ("mass_level", np.uint16), ("exact", np.int64)])
+_ANSWER = np.dtype([("level", np.uint16), ("repeat_level", np.uint16), ("exact", np.int64)])
 
 # Count and mass are both rounded, so their difference is trusted only down to this share of the count.
 _LEAST_RESERVE = 0.15
 
+# A text's keys are several times its size, so the texts are shuffled in this many parts, one after the other.
+_SHUFFLED_PARTS = 4
+
 
 @dataclass(frozen=True)
 class _Filters:
@@ -70,36 +74,40 @@ class _Filters:
         answers = np.zeros(len(keys), _ANSWER)
         answers["level"] = read_levels(self.bits, keys, starts, sizes)
         seen = np.flatnonzero(answers["level"])
-        answers["mass_level"][seen] = read_levels(self.bits, mass_keys(keys[seen]), starts[seen], sizes[seen])
+        answers["repeat_level"][seen] = read_levels(self.bits, repeat_keys(keys[seen]), starts[seen], sizes[seen])
         places = np.searchsorted(self.words, keys[seen])
         answers["exact"][seen] = self.counts[places] * (self.words[places] == keys[seen])
         return answers
 
 
-def _distinct_keys(tokens: Tokens, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_keys(tokens: Tokens, modelling: Modelling) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys to ask for, and for each order and token the place of its key among them."""
-    keys, places = np.unique([tokens.keys(length) for length in range(1, order + 1)], return_inverse=True)
-    return keys, places.reshape(order, -1)
+    by_order = [modelling.keys(tokens.hashes(order), order) for order in range(1, modelling.order + 1)]
+    keys, places = np.unique(by_order, return_inverse=True)
+    return keys, places.reshape(modelling.order, -1)
 
 
 def _score(
     chunk: pa.RecordBatch, answer: Callable[[np.ndarray], np.ndarray], modelling: Modelling, totals: Totals
 ) -> pa.RecordBatch:
     tokens, codebook = Tokens(chunk["text"]), Codebook(modelling.base)
-    keys, places = _distinct_keys(tokens, modelling.order)
+    keys, places = _distinct_keys(tokens, modelling)
     answers = answer(keys)
-    counts, masses = codebook.counts(answers["level"]), codebook.counts(answers["mass_level"])
+    counts, repeats = codebook.counts(answers["level"]), codebook.counts(answers["repeat_level"])
 
     floors = modelling.floor * (totals.vocabulary + 1)
     count = counts[places[0]]
     probability = (count + modelling.floor) / (totals.rounded_tokens + floors)
     for order in range(2, modelling.order + 1):
         context = np.roll(count, 1) * tokens.ends_ngram(order)
-        mass = np.roll(masses[places[order - 2]], 1) * (context > 0)
+        repeated = np.roll(repeats[places[order - 2]], 1) * (context > 1)
+        distinct = np.maximum(context - repeated, context > 0)
+        mass = repeated + (1 - modelling.discount) * distinct
         # An n-gram is no commoner than its parts, which removes most false positives.
-        count = np.minimum.reduce([counts[places[order - 1]], count, context, mass])
+        count = np.minimum.reduce([counts[places[order - 1]], count, context])
+        discounted = np.clip(count - modelling.discount, 0, mass)
         reserve = modelling.prior + np.maximum(context - mass, _LEAST_RESERVE * context)
-        probability = np.divide(count + reserve * probability, mass + reserve, out=probability, where=mass > 0)
+        probability = np.divide(discounted + reserve * probability, mass + reserve, out=probability, where=mass > 0)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(tokens.owners, values * tokens.ends_ngram(1))
@@ -131,7 +139,8 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(score, _SCORES)
 
 
-def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
+@stored
+def _score_part(texts: DataFrame, model: LanguageModel) -> DataFrame:
     modelling, totals, shards = model.modelling, model.totals, model.shards
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +150,7 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, chunk in zip(batch["chunk"], batch["text"]):
-                keys, _ = _distinct_keys(Tokens(chunk.values), modelling.order)
+                keys, _ = _distinct_keys(Tokens(chunk.values), modelling)
                 requests = packed(keys, shards, keys=keys)
                 yield requests.append_column("chunk", pa.repeat(number, len(requests)))
 
@@ -164,7 +173,7 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     chunks = texts.mapInArrow(as_rows, "doc_id array<long>, text array<string>")
     chunks = store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
     # A shard answers for about as much text as it was made from; more text is dealt to copies of it.
-    copies = max(math.ceil(chunks.count() / (2 * SHARD_MEGABYTES * shards)), 1)
+    copies = max(math.ceil(chunks.count() / (2 * SHARD_MEGABYTES * (shards >> modelling.order_bits))), 1)
     requests = chunks.mapInArrow(ask, "shard int, keys binary, chunk long")
     requests = requests.withColumn("copy", F.pmod(F.hash("chunk"), F.lit(copies))).groupBy("shard", "copy")
     filters = model.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
@@ -173,12 +182,19 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(score, _SCORES)
 
 
+def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_SHUFFLED_PARTS))
+    return union_all(_score_part(texts.where(part == number), model) for number in range(_SHUFFLED_PARTS))
+
+
 def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = 256 << 20) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known`` from training, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of a unigram model
     with exact counts. A null or empty text is the end token alone. Ids may be null or repeated. A model that
     was trained on nothing has only the unknown token, and scores every text 0.
+
+    With a model too large to broadcast, ``docs`` is read several times and must give the same rows each time.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return (_score_by_broadcast if model.size_in_bytes <= max_broadcast_bytes else _score_by_shuffle)(texts, model)

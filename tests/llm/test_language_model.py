@@ -60,13 +60,13 @@ def test_scores_follow_the_smoothing_formula_whether_filters_are_broadcast_or_no
         return [tuple(padded[max(end - 3, 0) : end]) for end in range(2, len(padded) + 1)]
 
     counts = Counter(ngram[start:] for _, text in rows for ngram in ngrams(text) for start in range(len(ngram)))
-    kept = Counter({ngram: count if len(ngram) == 1 else max(count - 2, 0) for ngram, count in counts.items()})
+    kept = Counter({ngram: count if len(ngram) == 1 else count - 0.75 for ngram, count in counts.items()})
     masses = Counter()
     for ngram, count in kept.items():
         masses[ngram[:-1]] += count
 
     def probability(ngram):
-        context, mass = kept[ngram[:-1]], masses[ngram[:-1]]
+        context, mass = counts[ngram[:-1]], masses[ngram[:-1]]
         if len(ngram) == 1:
             return (kept[ngram] + 0.1) / (mass + 0.1 * (model.totals.vocabulary + 1))
         reserve = modelling.prior + max(context - mass, 0.15 * context)
@@ -80,6 +80,25 @@ def test_scores_follow_the_smoothing_formula_whether_filters_are_broadcast_or_no
         assert score == pytest.approx(expected, abs=0.005 * len(tokens(by_id[key])))
 
 
+def test_ngrams_seen_once_or_twice_score_above_unseen_ones(spark, tmp_path):
+    once, twice = prose(1, 200), prose(2, 200)
+    unseen = " ".join(reversed(once.split()))
+    docs = documents(spark, tmp_path, enumerate([unseen, once, twice, twice, prose(3, 20_000)]))
+    model = train_language_model(docs.where("doc_id > 0"))
+    per_token = [score / count for _, count, *_, score in rows_of(score_texts(docs, model))]
+    assert per_token[0] < -4
+    for times in (1, 2):
+        probability = (times + 0.1) / (model.totals.tokens + 0.1 * (model.totals.vocabulary + 1))
+        for _ in ("bigram", "trigram"):
+            probability = (times - 0.75 + 50.75 * probability) / (times + 50)
+        assert per_token[times] == pytest.approx(math.log10(probability), abs=0.02)
+
+
+def test_a_discount_that_would_erase_ngrams_is_refused():
+    with pytest.raises(ValueError, match="below 1"):
+        Modelling(discount=1)
+
+
 @pytest.mark.parametrize("limit", [-1, 1 << 20], ids=["shuffled", "broadcast"])
 def test_a_model_of_nothing_scores_zero_and_an_empty_table_has_no_scores(spark, tmp_path, limit):
     docs = documents(spark, tmp_path, [(1, None), (2, "a b")])
