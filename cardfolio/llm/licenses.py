@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardfolio.llm.license_templates import TEMPLATES
-from cardfolio.llm.steps import once, stored
+from cardfolio.llm.steps import let, once, stored
 from cardfolio.llm.text import document_key, word_ngrams, words_of
 from cardfolio.sources.tables import literal_rows
 
 # Templates are broadcast, and their bigrams become constants of the plan.
 _MAX_TEMPLATE_CHARS = 4_000_000
 
-# A copyright statement up to the end of its sentence. Years and holders differ from copy to copy of a licence.
-_COPYRIGHT = r"^\W{0,8}(?:copyright|\(c\)|©)(?:\W{0,3}c\))?\W{1,4}\d{4}.*?(?=all rights reserved|(?<=\w\w)\. |$)"
+# A copyright statement up to a notice or the end of its sentence. Years and holders differ from copy to copy.
+_COPYRIGHT = (
+    r"^\W{0,8}(?:copyright|\(c\)|©)(?:\W{0,3}c\))?\W{1,4}\d{4}.*?"
+    r"(?=all rights reserved|\b(?:licen[cs]ed|released|distributed) under|spdx-|(?<=\w\w)\. |$)"
+)
 
 
 def _normalised_words(line: Column) -> Column:
@@ -25,96 +28,145 @@ def _normalised_words(line: Column) -> Column:
     return words_of(plain, r"[\p{L}\p{N}]+")
 
 
-def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Add the distinct ``bigrams`` of ``words``."""
-    bigrams = F.when(F.size("words") > 1, F.array_distinct(word_ngrams(F.col("words"), 2))).otherwise(F.array())
-    return rows.withColumn("bigrams", once(bigrams))
+def _bigrams(words: Column) -> Column:
+    return F.when(F.size(words) > 1, word_ngrams(words, 2)).otherwise(F.array())
 
 
-def _size_class(size: Column) -> Column:
-    return F.floor(4 * F.log2(size))
+def _places(values: str, condition: str) -> str:
+    """SQL for the indexes ``i`` of an array, which must not be empty, that meet a condition."""
+    return f"filter(sequence(0, size({values}) - 1), i -> {condition})"
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], percent: int) -> DataFrame:
-    """Each template's ``license``, its bigrams as ``wording``, and the sizes of the sets that could match it.
+    """Each template's ``license``, its distinct bigrams as ``wording``, and its ``length`` in bigrams.
 
-    A set can share no more than it has, so a coefficient of t needs sizes within a ratio of t / (2 - t).
+    A set can share no more than it has, so a coefficient of t needs t / (2 - t) of the wording: ``least`` bigrams,
+    and hence one of the rare ones in ``probes``. ``telling`` are those that at most half the licences use, if any.
     """
     if sum(len(text) for _, text in templates) > _MAX_TEMPLATE_CHARS:
         raise ValueError(f"Scan for at most {_MAX_TEMPLATE_CHARS:,} characters of templates at a time.")
     words = F.flatten(F.transform(F.split("text", "\n"), _normalised_words))
-    rows = literal_rows(spark, "license string, text string", templates).withColumn("words", once(words))
+    rows = literal_rows(spark, "id int, license string, text string", [(n, *pair) for n, pair in enumerate(templates)])
+    telling = f"filter(ranked, entry -> 2 * entry.users <= {len({name for name, _ in templates})}).bigram"
     return (
-        _with_bigrams(rows)
-        .where("size(bigrams) > 0")
+        rows.withColumn("bigrams", once(let(words, _bigrams)))
+        .selectExpr("id", "license", "size(bigrams) AS length", "explode(bigrams) AS bigram")
+        .withColumn("users", F.size(F.collect_set("license").over(Window.partitionBy("bigram"))))
+        .groupBy("id", "license", "length")
+        .agg(F.expr("sort_array(collect_set(struct(users, bigram))) AS ranked"))
+        .withColumn("least", F.expr(f"greatest(int(ceil(size(ranked) * {percent} / {200 - percent})), 1)"))
         .selectExpr(
             "license",
-            "bigrams AS wording",
-            f"ceil(size(bigrams) * {percent} / {200 - percent}) AS smallest",
-            f"floor(size(bigrams) * {200 - percent} / {percent}) AS largest",
+            "ranked.bigram AS wording",
+            "length",
+            "least",
+            "slice(ranked.bigram, 1, size(ranked) - least + 1) AS probes",
+            f"if(size({telling}) > 0, {telling}, ranked.bigram) AS telling",
         )
     )
 
 
-def _legal_lines(docs: DataFrame, templates: DataFrame, percent: int) -> DataFrame:
-    """The lines of which enough bigrams occur in some template: all that could match, and blank ones."""
-    vocabulary = templates.select(F.explode("wording").alias("bigram")).agg(F.collect_set("bigram")).first()[0]
+def _worded(docs: DataFrame, is_known: str) -> DataFrame:
+    """The texts with a bigram of some template: ``key``, all ``bigrams`` in order, and the ``lines`` of the words."""
+    by_line = F.transform(F.split("text", "\n"), _normalised_words)
+    lines = F.expr("flatten(transform(by_line, (words, i) -> array_repeat(i + 1, size(words))))")
+    return (
+        docs.select(document_key().alias("key"), once(by_line).alias("by_line"))
+        .withColumn("bigrams", once(let(F.flatten("by_line"), _bigrams)))
+        .where(f"exists(bigrams, {is_known})")
+        .withColumn("lines", once(lines))
+        .drop("by_line")
+    )
+
+
+def _passages(docs: DataFrame, templates: DataFrame, percent: int) -> DataFrame:
+    """Parts of texts: ``key``, the ``start`` of their ``bigrams``, the ``known`` ones among those, and ``lines``.
+
+    Lines in the templates' wording and runs of them are compared ``whole``. The other parts are tiles, which
+    overlap by the longest template, so that every window lies in the tile in whose first ``stride`` it starts.
+    """
+    entries = templates.select("length", F.explode("wording").alias("bigram"))
+    vocabulary, stride = entries.selectExpr("collect_set(bigram)", "coalesce(max(length), 1)").first()
     # Bigrams hold only letters, digits and a space, so they need no escaping.
     listed = ", ".join(f"'{bigram}'" for bigram in ["", *vocabulary])
+    is_known = f"bigram -> bigram IN ({listed})"
     share = min(0.5, percent / (200 - percent))
-    lines = docs.select(document_key().alias("key"), "text").select(
-        "key", F.posexplode(F.split("text", "\n")).alias("line", "text")
+    steps = {
+        "starts": _places("lines", "NOT lines[i] <=> get(lines, i - 1)"),
+        "alone": "transform(starts, (s, i) -> struct(s AS start, nvl(get(starts, i + 1), size(lines)) - 1 AS stop))",
+        "legal": f"""transform(
+            transform(alone, line -> array_distinct(slice(bigrams, line.start + 1, line.stop - line.start))),
+            own -> size(filter(own, {is_known})) >= {share} * size(own))""",
+        "runs": f"""zip_with(
+            {_places("legal", "legal[i] AND get(legal, i - 1) IS NOT TRUE")},
+            {_places("legal", "legal[i] AND get(legal, i + 1) IS NOT TRUE")},
+            (a, b) -> struct(alone[a].start AS start, alone[b].stop AS stop))""",
+    }
+    texts = _worded(docs, is_known)
+    for name, sql in steps.items():
+        texts = texts.withColumn(name, once(F.expr(sql)))
+
+    def cut(start: str, size: str, whole: bool) -> str:
+        parts = f"slice(bigrams, {start} + 1, {size}) AS bigrams, slice(lines, {start} + 1, {size} + 1) AS lines"
+        return f"struct({start} AS start, {parts}, {whole} AS whole)"
+
+    spans = "array_union(filter(alone, (line, i) -> legal[i]), runs)"
+    wholes = f"transform({spans}, span -> {cut('span.start', 'span.stop - span.start', True)})"
+    tiles = f"transform(sequence(0, size(bigrams) - 1, {stride}), s -> {cut('s', str(2 * stride), False)})"
+    return (
+        texts.selectExpr("key", f"inline(concat({wholes}, {tiles}))", f"{stride} AS stride")
+        .withColumn("known", once(F.expr(f"array_distinct(filter(bigrams, {is_known}))")))
+        .where("size(known) > 0")
     )
-    worded = _with_bigrams(lines.select("key", "line", once(_normalised_words(F.col("text"))).alias("words")))
-    known = F.expr(f"size(filter(bigrams, bigram -> bigram IN ({listed})))")
-    return worded.where(known >= share * F.size("bigrams")).select("key", "line", "words")
-
-
-def _passages(lines: DataFrame) -> DataFrame:
-    """Each line with words, and each unbroken run of several: ``key``, ``first_line``, ``last_line``, ``words``."""
-    run = F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line"))
-    runs = (
-        lines.withColumn("run", run)
-        .where("size(words) > 0")
-        .groupBy("key", "run")
-        .agg(F.sort_array(F.collect_list(F.struct("line", "words"))).alias("lines"))
+
+
+def _candidates(passages: DataFrame, templates: DataFrame, percent: int) -> DataFrame:
+    """The ``key`` and ``match`` of every whole passage and every window that is close enough to a template."""
+    probes = templates.withColumn("probe", F.explode("probes"))
+    pairs = (
+        passages.withColumn("probe", F.explode("known"))
+        .join(F.broadcast(probes), "probe")
+        .where("probe = get(array_intersect(known, probes), 0) AND size(array_intersect(known, wording)) >= least")
+        .withColumn("hits", once(F.expr(_places("bigrams", "array_contains(wording, bigrams[i])"))))
     )
-    alone = "transform(lines, line -> array(line))"
-    is_wrapped = "size(filter(lines, line -> size(line.words) > 1)) > 1"
-    parts = runs.selectExpr("key", f"explode(if({is_wrapped}, array_append({alone}, lines), {alone})) AS lines")
-    return parts.selectExpr(
-        "key",
-        "array_min(lines.line) + 1 AS first_line",
-        "array_max(lines.line) + 1 AS last_line",
-        "flatten(lines.words) AS words",
+    starts = "filter(hits, (hit, i) -> hit < stride AND get(hits, i + least - 1) < hit + length)"
+    return (
+        pairs.withColumn("head", F.explode(F.expr(f"if(whole, array(0), {starts})")))
+        .withColumn("own", once(F.expr("if(whole, bigrams, slice(bigrams, head + 1, length))")))
+        .withColumn("shared", once(F.size(F.array_intersect("own", "wording"))))
+        # What a window reaches beyond the end of the text counts as foreign words.
+        .withColumn("total", F.expr("size(array_distinct(own)) + if(whole, 0, length - size(own)) + size(wording)"))
+        .where(f"200 * shared >= {percent} * total AND (whole OR arrays_overlap(own, telling))")
+        .withColumn("tail", F.expr("if(whole, size(own), array_max(filter(hits, hit -> hit < head + length)) + 1)"))
+        .selectExpr(
+            "key",
+            """struct(-2 * shared / total AS rank, -shared AS weight, license, start + head AS start,
+                start + tail AS stop, lines[head] AS first_line, lines[tail] AS last_line) AS match""",
+        )
     )
 
 
 @stored
 def _matches(docs: DataFrame, templates: DataFrame, percent: int) -> DataFrame:
-    passages = _with_bigrams(_passages(_legal_lines(docs, templates, percent).distinct()))
-    classes = F.explode(F.sequence(_size_class(F.col("smallest")), _size_class(F.col("largest"))))
-    compared = (
-        passages.withColumn("size_class", _size_class(F.size("bigrams")))
-        .join(F.broadcast(templates.withColumn("size_class", classes)), "size_class")
-        .where("size(bigrams) BETWEEN smallest AND largest")
-        .withColumn("shared", once(F.size(F.array_intersect("bigrams", "wording"))))
-        .withColumn("total", F.size("bigrams") + F.size("wording"))
-        .where(f"200 * shared >= {percent} * total")
-    )
-    best = compared.groupBy("key", "first_line", "last_line").agg(
-        F.expr("min(struct(-2 * shared / total AS rank, license)) AS best")
-    )
-    match = F.expr("struct(first_line, last_line, best.license AS license, -best.rank AS dice)")
-    return best.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    candidates = _candidates(_passages(docs, templates, percent), templates, percent)
+    ranked = candidates.groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("ranked"))
+    taken = "aggregate(kept, 0, (n, k) -> n + greatest(least(k.stop, m.stop) - greatest(k.start, m.start), 0))"
+    keep = f"(kept, m) -> if(2 * {taken} < m.stop - m.start, array_append(kept, m), kept)"
+    best = f"aggregate(ranked, slice(ranked, 1, 0), {keep})"
+    match = "struct(m.first_line AS first_line, m.last_line AS last_line, m.license AS license, -m.rank AS dice)"
+    return ranked.selectExpr("key", f"sort_array(array_distinct(transform({best}, m -> {match}))) AS matches")
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, percent: int = 80) -> DataFrame:
     """``doc_id`` and the ``matches`` (first_line, last_line, license, dice) in the ``text`` of each row.
 
-    Every line is compared, and so is every run of consecutive lines in the templates' wording, which finds
-    a wrapped licence inside a longer text. Each gets the template with the highest Dice coefficient if that
-    is ``percent`` or more; a tie goes to the first name in the alphabet. Lines are counted from 1.
+    Each template is compared with a window of its own length from every place where one of its bigrams occurs,
+    whatever the line breaks. A window must hold more than the phrases that most licences use, since "distributed
+    under the terms of the" names none. Every line is compared whole too, and so is every run of lines in the
+    templates' wording, which finds copies that are shorter or longer than their template.
+
+    A match needs a Dice coefficient of ``percent`` or more, and is left out if better ones cover half of it. A tie
+    goes to the one that shares more bigrams, then to the first name in the alphabet. Lines are counted from 1.
 
     Null and empty texts have no matches. Every row gets its own result, whether its id is null or repeated.
     """

@@ -1,7 +1,9 @@
-"""Licence scans against comparing every line with every template."""
+"""Licence scans against comparing every line and every window with every template."""
 
 import re
 import textwrap
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -14,7 +16,32 @@ from tests.support import rows_of
 
 def bigrams(text):
     words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+WORDINGS = [(name, set(bigrams(text)), len(bigrams(text))) for name, text in TEMPLATES]
+USERS = Counter(bigram for _, bigram in {(name, bigram) for name, wording, _ in WORDINGS for bigram in wording})
+STOCK = {bigram for bigram, users in USERS.items() if 2 * users > len(dict(TEMPLATES))}
+
+
+def matches_of_line(line):
+    own, candidates, kept = bigrams(line), [], []
+    for name, wording, length in WORDINGS:
+        hits = [place for place, bigram in enumerate(own) if bigram in wording]
+        compared = [(set(own), 0, 0, len(own))]
+        for start in hits:
+            window = own[start : start + length]
+            if set(window) & wording - STOCK:
+                stop = max(hit for hit in hits if hit < start + length) + 1
+                compared.append((set(window), length - len(window), start, stop))
+        for part, missing, start, stop in compared:
+            shared, total = len(part & wording), len(part) + missing + len(wording)
+            if 200 * shared >= 80 * total:
+                candidates.append((-2 * shared / total, -shared, name, start, stop))
+    for rank, _, name, start, stop in sorted(candidates):
+        if 2 * sum(max(min(stop, b) - max(start, a), 0) for *_, a, b in kept) < stop - start:
+            kept.append((name, -rank, start, stop))
+    return sorted({(1, 1, name, dice) for name, dice, *_ in kept})
 
 
 def test_size_bounds_prune_no_match(spark, tmp_path, native):
@@ -22,14 +49,9 @@ def test_size_bounds_prune_no_match(spark, tmp_path, native):
     texts = [edited(text, n, min(n % 16, len(text.split()) // 6)) for n, text in enumerate(flat * 2)]
     texts += [text[: len(text) * share // 100] for text in flat[:6] for share in range(60, 75, 2)]
     texts += [f"{text} {prose(n, len(text.split()) * n // 100)}" for text in flat[:6] for n in range(30, 55, 3)]
-    wordings = [(name, bigrams(text)) for name, text in TEMPLATES]
-
-    def best(own):
-        rank, name = min((-2 * len(own & wording) / (len(own) + len(wording)), name) for name, wording in wordings)
-        return [(1, 1, name, pytest.approx(-rank))] if -rank >= 0.8 else []
 
     found = rows_of(scan_licenses(documents(spark, tmp_path, enumerate(texts))))
-    assert found == [(key, best(bigrams(text))) for key, text in enumerate(texts)]
+    assert found == [(key, matches_of_line(text)) for key, text in enumerate(texts)]
     assert 0.2 < sum(not matches for _, matches in found) / len(found) < 0.8
 
 
@@ -44,6 +66,31 @@ def test_a_wrapped_licence_is_found_inside_a_long_file(spark, tmp_path):
         assert (longest.first_line, longest.license, longest.dice) == (4, name, 1.0)
 
 
+def test_a_notice_is_found_amid_prose(spark, tmp_path):
+    # The notices and their holders are made up for the test.
+    notice, mit = "Released under the MIT License.", (1, 1, "MIT", 1.0)
+    expected = {
+        f"Foo is a small tool for parsing logs. {notice}": [mit],
+        f"Copyright 2020 A. Nobody, {notice.lower()}": [mit],
+        f"{notice} The manual is licensed under CC BY-NC 4.0.": [(1, 1, "CC-BY-NC-4.0", 1.0), mit],
+        f"{prose(0, 20)} released under\nthe MIT License {prose(1, 20)}": [(1, 2, "MIT", 1.0)],
+        "The estate was distributed under the terms of the will that lay in the drawer.": [],
+        **{f"{prose(n, n)} {notice} {prose(-n, n % 7)}": [mit] for n in range(1, 450)},
+    }
+    found = rows_of(scan_licenses(documents(spark, tmp_path, enumerate(expected))))
+    assert found == list(enumerate(expected.values()))
+
+
+def test_licences_that_follow_each_other_are_all_found(spark, tmp_path):
+    # The holder is made up for the test.
+    pairs, between = list(product(LICENSE_TEXTS, repeat=2)), "\n\nCopyright (c) 2019 A. Nobody\n\n"
+    texts = [between.join(LICENSE_TEXTS[name].strip() for name in pair) for pair in pairs]
+    found = rows_of(scan_licenses(documents(spark, tmp_path, enumerate(texts))))
+    for (first, second), text, (_, matches) in zip(pairs, texts, found, strict=True):
+        lines = len(LICENSE_TEXTS[first].strip().splitlines())
+        assert matches == [(1, lines, first, 1.0), (lines + 4, len(text.splitlines()), second, 1.0)]
+
+
 def test_odd_rows_and_ties(spark, tmp_path):
     notice = "text\r\n© 2020 Somebody. Free for ALL to use"
     docs = documents(spark, tmp_path, [*enumerate(ODD_TEXTS), (None, notice), (1, notice), (1, notice)])
