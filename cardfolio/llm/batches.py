@@ -56,11 +56,11 @@ def list_column(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(counts))).astype(np.int32), values)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches cut between rows to about a megabyte of ``text``, which bounds the arrays made from them."""
+def text_chunks(batches: Iterable[pa.RecordBatch], megabytes: int = 1) -> Iterator[pa.RecordBatch]:
+    """Batches cut between rows to about ``megabytes`` of ``text``, which bounds the arrays made from them."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + (_CHUNK_BYTES >> CHUNK_ROW_BITS)
-        starts = run_starts((np.cumsum(sizes) - sizes) // _CHUNK_BYTES)
+        starts = run_starts((np.cumsum(sizes) - sizes) // (megabytes * _CHUNK_BYTES))
         for start, count in zip(starts, np.diff(starts, append=len(sizes))):
             yield batch.slice(start, count)
 

@@ -59,7 +59,8 @@ def build_filter(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> n
     """The words of a filter that is just large enough for the keys at their levels."""
     words = np.zeros(int(levels.sum()) * bits_per_entry // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
+        reaching = np.flatnonzero(levels >= level)
+        keys, levels = keys[reaching], levels[reaching]
         np.bitwise_or.at(words, *_entries(keys, level, len(words)))
     return words
 
@@ -70,6 +71,7 @@ def read_levels(words: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes:
     present, sizes, level = np.arange(len(keys)), sizes.astype(np.uint64), 0
     while len(present):
         levels[present], level = level, level + 1
-        places, patterns = _entries(keys[present], level, sizes[present])
-        present = present[words[starts[present] + places] & patterns == patterns]
+        places, patterns = _entries(keys, level, sizes)
+        found = np.flatnonzero(words[starts + places] & patterns == patterns)
+        present, keys, starts, sizes = present[found], keys[found], starts[found], sizes[found]
     return levels

@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -99,13 +100,16 @@ class Totals:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One row of ``filters`` per shard: its filter, and the exact counts of its tokens for the unigram baseline."""
+    """One row of ``filters`` per shard: its filter, and the exact counts of its tokens for the unigram baseline.
+
+    ``unigram_bytes`` is the size of the shards that hold single tokens.
+    """
 
     filters: DataFrame
     shards: int
     modelling: Modelling
     totals: Totals
-    size_in_bytes: int
+    unigram_bytes: int
 
 
 class Tokens:
@@ -117,10 +121,14 @@ class Tokens:
     def __init__(self, texts: pa.Array):
         words = Words.split(texts, LOWER_CASE)
         self.counts = words.counts + 1
-        self.owners = np.repeat(np.arange(len(texts)), words.counts + 2)
         self.depth = positions_within(words.counts + 2)
         self._hashes = np.full(len(self.depth), _END_TOKEN, np.uint64)
         self._hashes[np.arange(len(words.hashes)) + 2 * words.owners() + 1] = words.hashes
+        self._ngrams: dict[int, np.ndarray] = {}
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.counts)), self.counts + 1)
 
     def parts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """What the hash of the n-gram ending at each token is made of: its context's, and 32 bits of the token."""
@@ -129,7 +137,9 @@ class Tokens:
         return np.roll(self.hashes(order - 1), 1), self._hashes.astype(np.uint32)
 
     def hashes(self, order: int) -> np.ndarray:
-        return combine(*self.parts(order))
+        if order not in self._ngrams:
+            self._ngrams[order] = combine(*self.parts(order))
+        return self._ngrams[order]
 
     def ends_ngram(self, order: int) -> np.ndarray:
         return self.depth >= max(order - 1, 1)
@@ -144,9 +154,12 @@ def repeat_keys(contexts: np.ndarray) -> np.ndarray:
     return ~contexts
 
 
-def packed(sorted_keys: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard that has keys, with its part of every array as bytes."""
-    numbers = shard_of(sorted_keys, shards)
+def packed(sorted_keys: np.ndarray, shards: int, together: int = 1, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard that has keys, with its part of every array as bytes.
+
+    Each run of ``together`` shards shares a row, under the number of its first.
+    """
+    numbers = shard_of(sorted_keys, shards) // together * together
     starts = run_starts(numbers)
 
     def cut(values: np.ndarray) -> pa.Array:
@@ -160,11 +173,31 @@ def unpacked(column: pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def _tally(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An index of each distinct key, in the order of the keys, and the sum of its values."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return order[starts], np.add.reduceat(values[order], starts)
+def equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes that sort hashes, and where each run of equal ones starts in that order.
+
+    With its index in place of its low bits, a plain sort brings nearly every hash to its place, in half the time
+    that ``argsort`` takes.
+    """
+    bits = len(keys).bit_length()
+    indexed = keys >> bits
+    indexed <<= bits
+    indexed |= np.arange(len(keys), dtype=np.uint64)
+    indexed.sort()
+    indexed &= (1 << bits) - 1
+    order = indexed.view(np.int64)
+    in_order = keys[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        order = order[np.argsort(in_order, kind="stable")]
+        in_order = keys[order]
+    return order, run_starts(in_order)
+
+
+def _tally(keys: np.ndarray, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """An index of each distinct key, in the order of the keys, and the sum of its values or else its count."""
+    order, starts = equal_runs(keys)
+    sums = np.diff(starts, append=len(keys)) if values is None else np.add.reduceat(values[order], starts)
+    return order[starts], sums
 
 
 def _count_in_task(
@@ -178,7 +211,7 @@ def _count_in_task(
             pieces.append([part[tokens.ends_ngram(order)] for part in tokens.parts(order)])
         contexts, tags = map(np.concatenate, zip(*pieces))
         keys = modelling.keys(combine(contexts, tags), order)
-        firsts, counts = _tally(keys, np.ones(len(keys), np.int64))
+        firsts, counts = _tally(keys)
         columns = {"contexts": contexts[firsts], "tags": tags[firsts], "counts": counts.astype(np.uint32)}
         yield packed(keys[firsts], shards, **columns)
 
@@ -238,6 +271,7 @@ def train_language_model(docs: DataFrame, modelling: Modelling = Modelling()) ->
     text_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     shards = max(math.ceil(text_bytes / (SHARD_MEGABYTES << 20)), _LEAST_SHARDS) << modelling.order_bits
     filters = _filters(texts, shards, modelling)
-    sums = filters.selectExpr("sum(tokens)", "sum(rounded_tokens)", "sum(sizes[1])", "sum(sizes[0] + 2 * sizes[1])")
+    unigrams = filters.where("tokens > 0")
+    sums = unigrams.selectExpr("sum(tokens)", "sum(rounded_tokens)", "sum(sizes[1])", "sum(sizes[0] + 2 * sizes[1])")
     *totals, words = (value or 0 for value in sums.first())
     return LanguageModel(filters, shards, modelling, Totals(*totals), 8 * words)

@@ -1,7 +1,9 @@
 """Score texts with a language model, by probing its Bloom filters.
 
-Filters that fit a size limit are broadcast. Larger ones stay where they are, and each chunk of texts sends
-its distinct keys to the shards that hold them. Both ways give the same scores.
+The filters of two or more tokens grow in proportion to the corpus, so they stay spread over the cluster: each chunk
+of texts sends its distinct keys to the shards that hold them and gets a byte or two back for each. The vocabulary
+grows far more slowly and every chunk asks for much the same words, so it is broadcast while it fits a size limit.
+Both ways give the same scores.
 """
 
 from __future__ import annotations
@@ -12,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardfolio.llm.batches import list_column, text_chunks
+from cardfolio.llm.batches import list_column, run_starts, text_chunks
 from cardfolio.llm.bloom import Codebook, read_levels
 from cardfolio.llm.language_model import (
     SHARD_MEGABYTES,
@@ -23,6 +27,7 @@ from cardfolio.llm.language_model import (
     Modelling,
     Tokens,
     Totals,
+    equal_runs,
     packed,
     repeat_keys,
     shard_of,
@@ -32,7 +37,6 @@ from cardfolio.llm.steps import store, stored
 from cardfolio.operators.joins import union_all
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_ANSWER = np.dtype([("level", np.uint16), ("repeat_level", np.uint16), ("exact", np.int64)])
 
 # Count and mass are both rounded, so their difference is trusted only down to this share of the count.
 _LEAST_RESERVE = 0.15
@@ -40,6 +44,21 @@ _LEAST_RESERVE = 0.15
 # A text's keys are several times its size, so the texts are shuffled in this many parts, one after the other.
 _SHUFFLED_PARTS = 4
 
+# A row goes from every chunk to every run of shards. Large chunks and runs keep these rows few and full.
+_CHUNK_MEGABYTES = 4
+_SHARDS_TOGETHER = 8
+
+
+def _answer_type(order: int, modelling: Modelling) -> np.dtype:
+    """What scoring needs of an n-gram: its level, that of its repeats if it is a context, and a token's exact count."""
+    level = np.min_scalar_type(Codebook(modelling.base).levels(np.inf))
+    fields = [("level", level)]
+    if order < modelling.order:
+        fields.append(("repeat_level", level))
+    if order == 1:
+        fields.append(("exact", np.int64))
+    return np.dtype(fields)
+
 
 @dataclass(frozen=True)
 class _Filters:
@@ -53,7 +72,7 @@ class _Filters:
     counts: np.ndarray
 
     @classmethod
-    def join(cls, rows: Iterable[Mapping], sizes: np.ndarray, shards: int, first: int = 0) -> _Filters:
+    def join(cls, rows: Iterable[Mapping], sizes: np.ndarray, shards: int, first: int) -> _Filters:
         """Fill the arrays row by row. ``sizes`` has the filter's words and the number of tokens of each shard."""
         starts = np.append(0, np.cumsum(np.maximum(sizes[:, 0], 1)))
         word_starts = np.append(0, np.cumsum(sizes[:, 1]))
@@ -68,43 +87,47 @@ class _Filters:
                 target[offsets[row["shard"] - first] :][: len(values)] = values
         return cls(shards, first, starts, bits, words, counts)
 
-    def answer(self, keys: np.ndarray) -> np.ndarray:
+    def answer(self, keys: np.ndarray, answer_type: np.dtype) -> np.ndarray:
         shard = shard_of(keys, self.shards) - self.first
         starts, sizes = self.starts[shard], np.diff(self.starts)[shard]
-        answers = np.zeros(len(keys), _ANSWER)
+        answers = np.zeros(len(keys), answer_type)
         answers["level"] = read_levels(self.bits, keys, starts, sizes)
         seen = np.flatnonzero(answers["level"])
-        answers["repeat_level"][seen] = read_levels(self.bits, repeat_keys(keys[seen]), starts[seen], sizes[seen])
-        places = np.searchsorted(self.words, keys[seen])
-        answers["exact"][seen] = self.counts[places] * (self.words[places] == keys[seen])
+        if "repeat_level" in answer_type.names:
+            answers["repeat_level"][seen] = read_levels(self.bits, repeat_keys(keys[seen]), starts[seen], sizes[seen])
+        if "exact" in answer_type.names:
+            places = np.searchsorted(self.words, keys[seen])
+            answers["exact"][seen] = self.counts[places] * (self.words[places] == keys[seen])
         return answers
 
 
-def _distinct_keys(tokens: Tokens, modelling: Modelling) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys to ask for, and for each order and token the place of its key among them."""
-    by_order = [modelling.keys(tokens.hashes(order), order) for order in range(1, modelling.order + 1)]
-    keys, places = np.unique(by_order, return_inverse=True)
-    return keys, places.reshape(modelling.order, -1)
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and the place of each key among them."""
+    (order, starts), places = equal_runs(keys), np.empty(len(keys), np.int64)
+    places[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+    return keys[order[starts]], places
 
 
 def _score(
-    chunk: pa.RecordBatch, answer: Callable[[np.ndarray], np.ndarray], modelling: Modelling, totals: Totals
+    chunk: pa.RecordBatch, answer: Callable[[np.ndarray, int], np.ndarray], modelling: Modelling, totals: Totals
 ) -> pa.RecordBatch:
+    """``answer`` is given the distinct keys of one order, sorted, and that order."""
     tokens, codebook = Tokens(chunk["text"]), Codebook(modelling.base)
-    keys, places = _distinct_keys(tokens, modelling)
-    answers = answer(keys)
-    counts, repeats = codebook.counts(answers["level"]), codebook.counts(answers["repeat_level"])
+    answers = {}
+    for order in range(1, modelling.order + 1):
+        keys, places = _distinct(modelling.keys(tokens.hashes(order), order))
+        answers[order] = answer(keys, order).take(places)
 
     floors = modelling.floor * (totals.vocabulary + 1)
-    count = counts[places[0]]
+    count = codebook.counts(answers[1]["level"])
     probability = (count + modelling.floor) / (totals.rounded_tokens + floors)
     for order in range(2, modelling.order + 1):
         context = np.roll(count, 1) * tokens.ends_ngram(order)
-        repeated = np.roll(repeats[places[order - 2]], 1) * (context > 1)
+        repeated = np.roll(codebook.counts(answers[order - 1]["repeat_level"]), 1) * (context > 1)
         distinct = np.maximum(context - repeated, context > 0)
         mass = repeated + (1 - modelling.discount) * distinct
         # An n-gram is no commoner than its parts, which removes most false positives.
-        count = np.minimum.reduce([counts[places[order - 1]], count, context])
+        count = np.minimum.reduce([codebook.counts(answers[order]["level"]), count, context])
         discounted = np.clip(count - modelling.discount, 0, mass)
         reserve = modelling.prior + np.maximum(context - mass, _LEAST_RESERVE * context)
         probability = np.divide(discounted + reserve * probability, mass + reserve, out=probability, where=mass > 0)
@@ -112,7 +135,7 @@ def _score(
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(tokens.owners, values * tokens.ends_ngram(1))
 
-    exact = answers["exact"][places[0]]
+    exact = answers[1]["exact"]
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
@@ -124,69 +147,84 @@ def _score(
     )
 
 
-def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    modelling, totals = model.modelling, model.totals
-    sizes = np.zeros((model.shards, 2), np.int64)
-    for row in model.filters.select("shard", "sizes").collect():
-        sizes[row["shard"]] = row["sizes"]
-    whole = _Filters.join(model.filters.toLocalIterator(prefetchPartitions=True), sizes, model.shards)
-    shared = texts.sparkSession.sparkContext.broadcast(vars(whole))
+def _ordered_filters(model: LanguageModel) -> DataFrame:
+    """The filters, each with the ``order`` of its n-grams."""
+    return model.filters.withColumn("order", F.expr(f"int(shard div {model.shards >> model.modelling.order_bits})"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            yield _score(chunk, _Filters(**shared.value).answer, modelling, totals)
 
-    return texts.mapInArrow(score, _SCORES)
+def _broadcast_unigrams(model: LanguageModel) -> Broadcast:
+    unigrams, per_order = _ordered_filters(model).where("order = 1"), model.shards >> model.modelling.order_bits
+    sizes = _sizes(unigrams.select("shard", "sizes").collect(), first=per_order, count=per_order)
+    whole = _Filters.join(unigrams.toLocalIterator(prefetchPartitions=True), sizes, model.shards, first=per_order)
+    return unigrams.sparkSession.sparkContext.broadcast(vars(whole))
+
+
+def _sizes(rows: Iterable[Mapping], first: int, count: int) -> np.ndarray:
+    """The ``sizes`` of consecutive shards. A shard without n-grams has no row."""
+    sizes = np.zeros((count, 2), np.int64)
+    for row in rows:
+        sizes[row["shard"] - first] = row["sizes"]
+    return sizes
 
 
 @stored
-def _score_part(texts: DataFrame, model: LanguageModel) -> DataFrame:
+def _score_part(texts: DataFrame, model: LanguageModel, unigrams: Broadcast | None) -> DataFrame:
     modelling, totals, shards = model.modelling, model.totals, model.shards
+    asked = range(1 if unigrams is None else 2, modelling.order + 1)
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_MEGABYTES):
             yield pa.record_batch({name: list_column(chunk[name], [len(chunk)]) for name in ("doc_id", "text")})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, chunk in zip(batch["chunk"], batch["text"]):
-                keys, _ = _distinct_keys(Tokens(chunk.values), modelling)
-                requests = packed(keys, shards, keys=keys)
-                yield requests.append_column("chunk", pa.repeat(number, len(requests)))
-
-    def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
+                tokens = Tokens(chunk.values)
+                for order in asked:
+                    keys = np.sort(modelling.keys(tokens.hashes(order), order))
+                    keys = keys[run_starts(keys)]
+                    requests = packed(keys, shards, _SHARDS_TOGETHER, keys=keys)
+                    requests = requests.append_column("order", pa.repeat(np.int32(order), len(requests)))
+                    yield requests.append_column("chunk", pa.repeat(number, len(requests)))
+
+    def reply(requests: pa.Table, held: pa.Table) -> pa.Table:
         replies = []
         if len(requests):
-            sizes = np.array(shard["sizes"].to_pylist() or [[0, 0]])
-            filters = _Filters.join(shard.to_pylist(), sizes, shards, first=requests["shard"][0].as_py())
-            ends = np.cumsum([len(keys) // 8 for keys in requests["keys"].to_pylist()])
-            replies = np.split(filters.answer(unpacked(requests["keys"], np.uint64)), ends[:-1])
+            rows, first = held.to_pylist(), requests["shard"][0].as_py()
+            filters = _Filters.join(rows, _sizes(rows, first, _SHARDS_TOGETHER), shards, first)
+            answer_type = _answer_type(requests["order"][0].as_py(), modelling)
+            for batch in requests.combine_chunks().to_batches(math.ceil(len(requests) / _SHARDS_TOGETHER)):
+                ends = np.cumsum(pc.binary_length(batch["keys"]).to_numpy() // 8)
+                replies += np.split(filters.answer(unpacked(batch["keys"], np.uint64), answer_type), ends[:-1])
         answers = pa.array([part.tobytes() for part in replies], pa.binary())
-        return requests.select(["chunk", "shard"]).append_column("answers", answers)
+        return requests.select(["chunk", "order", "shard"]).append_column("answers", answers)
 
     def score(row: pa.Table, replies: pa.Table) -> pa.Table:
+        def answer(keys: np.ndarray, order: int) -> np.ndarray:
+            answer_type = _answer_type(order, modelling)
+            if order not in asked:
+                return _Filters(**unigrams.value).answer(keys, answer_type)
+            # Shards are ranges of keys, so their replies in turn are in the order of the sorted keys.
+            return unpacked(replies.filter(pc.equal(replies["order"], order)).sort_by("shard")["answers"], answer_type)
+
         chunk = pa.record_batch({name: row[name][0].values for name in ("doc_id", "text")})
-        # Shards are ranges of keys, so their replies in turn are in the order of the sorted keys.
-        answers = unpacked(replies.sort_by("shard")["answers"], _ANSWER)
-        return pa.table(_score(chunk, lambda keys: answers, modelling, totals))
+        return pa.table(_score(chunk, answer, modelling, totals))
 
     chunks = texts.mapInArrow(as_rows, "doc_id array<long>, text array<string>")
     chunks = store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
     # A shard answers for about as much text as it was made from; more text is dealt to copies of it.
-    copies = max(math.ceil(chunks.count() / (2 * SHARD_MEGABYTES * (shards >> modelling.order_bits))), 1)
-    requests = chunks.mapInArrow(ask, "shard int, keys binary, chunk long")
-    requests = requests.withColumn("copy", F.pmod(F.hash("chunk"), F.lit(copies))).groupBy("shard", "copy")
-    filters = model.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    replies = requests.cogroup(filters.groupBy("shard", "copy"))
-    replies = store(replies.applyInArrow(reply, "chunk long, shard int, answers binary"))
+    megabytes = chunks.count() * _CHUNK_MEGABYTES
+    copies = max(math.ceil(megabytes / (2 * SHARD_MEGABYTES * (shards >> modelling.order_bits))), 1)
+    requests = chunks.mapInArrow(ask, "shard int, keys binary, order int, chunk long")
+    requests = requests.withColumn("copy", F.pmod(F.hash("chunk"), F.lit(copies))).groupBy("order", "shard", "copy")
+    filters = _ordered_filters(model).where(F.col("order") >= asked.start)
+    filters = filters.withColumn("first", F.col("shard") - F.col("shard") % _SHARDS_TOGETHER)
+    filters = filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    replies = requests.cogroup(filters.groupBy("order", "first", "copy"))
+    replies = store(replies.applyInArrow(reply, "chunk long, order int, shard int, answers binary"))
     return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(score, _SCORES)
 
 
-def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_SHUFFLED_PARTS))
-    return union_all(_score_part(texts.where(part == number), model) for number in range(_SHUFFLED_PARTS))
-
-
 def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = 256 << 20) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known`` from training, ``base_score`` and ``score``.
 
@@ -194,7 +232,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int
     with exact counts. A null or empty text is the end token alone. Ids may be null or repeated. A model that
     was trained on nothing has only the unknown token, and scores every text 0.
 
-    With a model too large to broadcast, ``docs`` is read several times and must give the same rows each time.
+    The vocabulary is broadcast up to ``max_broadcast_bytes``. ``docs`` is read several times and must give the
+    same rows each time.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return (_score_by_broadcast if model.size_in_bytes <= max_broadcast_bytes else _score_by_shuffle)(texts, model)
+    unigrams = _broadcast_unigrams(model) if model.unigram_bytes <= max_broadcast_bytes else None
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_SHUFFLED_PARTS))
+    return union_all(_score_part(texts.where(part == number), model, unigrams) for number in range(_SHUFFLED_PARTS))

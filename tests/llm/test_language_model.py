@@ -4,14 +4,18 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cardfolio.llm import perplexity
 from cardfolio.llm.bloom import Codebook, build_filter, read_levels
-from cardfolio.llm.language_model import Modelling, train_language_model
+from cardfolio.llm.language_model import Modelling, Tokens, equal_runs, train_language_model
 from cardfolio.llm.perplexity import score_texts
 from cardfolio.llm.queries import language_model_scores, read
+from cardfolio.llm.steps import store
 from tests.llm.support import ODD_TEXTS, documents, lower, prose, split
 from tests.support import assert_same_rows, rows_of
 
@@ -32,6 +36,13 @@ def test_counts_are_never_too_low_and_seldom_too_high():
     assert excess.min() == 0 and (excess > 0).mean() < 0.015 and (excess > 1).mean() < 0.001
 
 
+@pytest.mark.parametrize("limit", [50, 2**20, 2**64])
+def test_keys_are_sorted_even_if_only_their_low_bits_differ(limit):
+    keys = np.tile(np.random.default_rng(0).integers(limit, size=2_000, dtype=np.uint64), 2)
+    order, starts = equal_runs(keys)
+    assert keys[order].tolist() == sorted(keys) and keys[order[starts]].tolist() == sorted(set(keys))
+
+
 def test_baseline_columns_are_exact_and_the_model_beats_them_on_held_out_text(spark, medium):
     texts = {key: tokens(text) for key, text in rows_of(read(spark, medium, "documents"), "doc_id", "text")}
     held_out = {key for key in texts if zlib.crc32(str(key).encode()) % 10 == 0}
@@ -94,6 +105,28 @@ def test_ngrams_seen_once_or_twice_score_above_unseen_ones(spark, tmp_path):
         assert per_token[times] == pytest.approx(math.log10(probability), abs=0.02)
 
 
+def test_only_the_vocabulary_is_broadcast_and_longer_ngrams_are_answered_in_few_bytes_and_rows(spark, tmp_path):
+    words = random.Random(0).choices([f"w{number}" for number in range(300)], k=50_000)
+    docs = documents(spark, tmp_path, [(1, " ".join(words))])
+    model, context, replies = train_language_model(docs), spark.sparkContext, []
+
+    def keep_replies(rows):
+        table = store(rows)
+        if "answers" in table.columns:
+            replies.extend(table.collect())
+        return table
+
+    with (
+        mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast,
+        mock.patch.object(perplexity, "store", keep_replies),
+    ):
+        assert rows_of(score_texts(docs, model), "n_tokens", "n_known") == [(50_001, 50_001)]
+    assert sum(call.args[0]["bits"].nbytes for call in broadcast.call_args_list) < 20_000
+    for order, size in ((2, 2), (3, 1)):
+        distinct = len(set(Tokens(pa.array([" ".join(words)])).hashes(order)))
+        assert [len(row.answers) for row in replies if row.order == order] == [size * distinct]
+
+
 def test_a_discount_that_would_erase_ngrams_is_refused():
     with pytest.raises(ValueError, match="below 1"):
         Modelling(discount=1)
