@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardfolio.model import ACCOUNTS, CUSTOMERS, PRODUCTS
+from cardfolio.operators import constraints
 from cardfolio.operators.constraints import (
     ConstraintViolation,
     audit_foreign_key,
@@ -167,6 +168,23 @@ def test_null_breaks_a_primary_key_but_not_a_unique_or_foreign_one(spark):
     assert rows_of(audit_foreign_key(rows, literal_rows(spark, "k int", [(1,)]), "k")) == [(2, 1)]
 
 
+@pytest.mark.parametrize("kind", ["primary", "unique", "foreign"])
+def test_keys_are_counted_in_tasks_whose_number_follows_the_rows(spark, monkeypatch, kind):
+    monkeypatch.setattr(constraints, "_ROWS_PER_TASK", 100, raising=False)
+    rows = spark.range(4_000, numPartitions=2).selectExpr("CASE WHEN id >= 3 THEN least(id, 3000) END AS k")
+    audit, expected = {
+        "primary": (lambda: audit_primary_key(rows, "k"), [(None, 3), (3_000, 1_000)]),
+        "unique": (lambda: audit_unique(rows, "k"), [(3_000, 1_000)]),
+        "foreign": (lambda: audit_foreign_key(rows, spark.range(0, 3_000, 1, 2).toDF("k"), "k"), [(3_000, 1_000)]),
+    }[kind]
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert rows_of(audit()) == expected
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) == 40
+
+
 @pytest.mark.parametrize(
     ("second_account", "complaint"),
     [
