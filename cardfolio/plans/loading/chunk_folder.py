@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardfolio.model import CHUNKED_TRANSACTIONS, TRANSACTIONS, Field, Table, text
+from cardfolio.operators.constraints import audit_unique
 from cardfolio.operators.joins import lookup
 from cardfolio.sources.chunk_lines import parse_texts
 from cardfolio.sources.csv_files import file_number
@@ -47,10 +48,14 @@ def _with_reason(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     Only ids that are repeated or stored take part in the join, and these are usually few.
     """
     place = F.struct("batch_no", "file", "position")
-    claims = (
+    claimants = (
         parsed.where("problem IS NULL")
         .select("id", "batch_no", place.alias("place"))
         .unionByName(stored.select("id", "batch_no"), allowMissingColumns=True)
+    )
+    repeated = materialize(audit_unique(claimants, "id").select("id"))
+    claims = (
+        lookup(claimants, repeated, "id", "left_semi", spread_by="place")
         .groupBy("id", "batch_no")
         .agg(F.min("place").alias("winner"), F.count("*").alias("claims"), F.expr("every(place IS NOT NULL) AS is_new"))
     )
@@ -61,6 +66,16 @@ def _with_reason(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     return judged.withColumn("reason", F.coalesce("problem", F.when(is_beaten, "repeated")))
 
 
+def _rejected(judged: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rejected records with their raw text. Malformed ones have kept theirs, and repeated ones look it up."""
+    rejected = materialize(judged.where("reason IS NOT NULL").select(*CHUNK_RECORDS.columns, "reason"))
+    repeats = rejected.where("record IS NULL").drop("record")
+    if repeats.isEmpty():
+        return rejected
+    found = lookup(texts.select(*CHUNK_RECORDS.columns), repeats, ["file", "position"], "inner", spread_by="position")
+    return materialize(rejected.where("record IS NOT NULL").unionByName(found))
+
+
 def _load_wave(warehouse: Warehouse, wave: Sequence[Row]) -> None:
     spark = warehouse.spark
     files = literal_rows(spark, "file string, batch_no bigint", wave)
@@ -70,11 +85,12 @@ def _load_wave(warehouse: Warehouse, wave: Sequence[Row]) -> None:
     chunks = headers.where("places IS NOT NULL")
 
     texts = texts_by_header(records, chunks, TRANSACTIONS.columns)
-    parsed = materialize(parse_texts(texts, _TYPES, ["batch_no", *CHUNK_RECORDS.columns]))
+    parsed = parse_texts(texts, _TYPES, ["batch_no", *CHUNK_RECORDS.columns])
+    parsed = materialize(parsed.withColumn("record", F.expr("IF(problem IS NULL, NULL, record)")), "zstd")
     nearby = F.col("id").between(*parsed.agg(F.min("id"), F.max("id")).first())
     judged = _with_reason(parsed, warehouse.read(CHUNKED_TRANSACTIONS).where(nearby))
-    rejected = materialize(judged.where("reason IS NOT NULL").select(*CHUNK_RECORDS.columns, "reason"))
-    warehouse.append_rows(CHUNKED_TRANSACTIONS, judged.where("reason IS NULL AND is_stored IS NOT TRUE"))
+    rejected = _rejected(judged, texts)
+    warehouse.append_rows(CHUNKED_TRANSACTIONS, judged.where("reason IS NULL AND is_stored IS NOT TRUE"), gather=False)
     warehouse.quarantine(CHUNK_RECORDS, rejected, TRANSACTIONS)
 
     tally = parsed.selectExpr("file", "1 AS loaded", "0 AS rejected").union(rejected.selectExpr("file", "-1", "1"))

@@ -3,6 +3,9 @@
 Spark reads such a file in a single task, because a task that starts midway cannot know whether
 it is inside quotes. That follows from counting, though: a record of several lines begins and ends
 with a line that has an odd number of quotes, and all other lines have an even number.
+
+The counting is done on anchors: those lines, blank ones, and the ends of blocks and splits. Every other line
+gets its position from the next anchor, so the text need not be shuffled or sorted.
 """
 
 from __future__ import annotations
@@ -14,34 +17,54 @@ from pyspark.sql import functions as F
 
 from cardfolio.functions.arrays import constant_array
 from cardfolio.functions.csv_text import raw_fields, unquoted
-from cardfolio.operators.joins import lookup
+from cardfolio.operators.joins import fits_broadcast, lookup
 from cardfolio.sources.scratch import materialize
 
+# A line searches the anchors of its block only.
+_BLOCK_LINES = 512
+
 
-def _counted_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Each line, and how many records have begun in its split up to it if the split starts outside or inside quotes."""
-    so_far = Window.partitionBy("file", "split").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+def _numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each line with a unique ``row``, consecutive within its split."""
     lines = spark.read.schema("value string").text(paths, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        r"value NOT IN ('', '\r') AS filled",
+        "value",
+    )
+
+
+def _counted_anchors(lines: DataFrame) -> DataFrame:
+    """Each anchor, and how many records have begun in its split up to it if that starts outside or inside quotes."""
+    ends = lines.groupBy("file", "split").agg(F.expr("array(min(row), max(row)) AS ends"))
+    in_split = Window.partitionBy("file", "split").orderBy("row")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
+    between = F.coalesce(F.col("row") - F.lag("row").over(in_split) - 1, F.lit(0))
     return (
-        lines.selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS row",
-            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
-            r"value NOT IN ('', '\r') AS filled",
-            "value",
+        lines.where(f"odd = 1 OR NOT filled OR (row + 1) % {_BLOCK_LINES} = 0")
+        .drop("value")
+        .unionByName(ends.selectExpr("file", "split", "explode(ends) AS row", "0 AS odd", "true AS filled"))
+        .groupBy("file", "split", "row")
+        .agg(F.max("odd").alias("odd"), F.min("filled").alias("filled"))
+        .withColumns(
+            {
+                "flipped": (F.sum("odd").over(so_far) - F.col("odd")) % 2 == 1,
+                "filled_lines": between + F.col("filled").cast("int"),
+            }
         )
-        .withColumn("flipped", (F.sum("odd").over(so_far) - F.col("odd")) % 2 == 1)
         .withColumns(
             {
-                "if_outside": F.count_if(F.expr("filled AND NOT flipped")).over(so_far),
-                "if_inside": F.count_if(F.expr("filled AND flipped")).over(so_far),
+                "if_outside": F.sum(F.expr("if(flipped, 0, filled_lines)")).over(so_far),
+                "if_inside": F.sum(F.expr("if(flipped, filled_lines, 0)")).over(so_far),
             }
         )
     )
 
 
-def _split_starts(lines: DataFrame, strict: bool) -> DataFrame:
+def _split_starts(anchors: DataFrame, strict: bool) -> DataFrame:
     """For each split, whether it ``starts_inside`` quotes, and the number of records ``begun`` before it."""
     in_file = Window.partitionBy("file")
     so_far = in_file.orderBy("split")
@@ -50,7 +73,7 @@ def _split_starts(lines: DataFrame, strict: bool) -> DataFrame:
         failure = F.raise_error(F.expr("'Unclosed quote in ' || file"))
         starts_inside = F.when(F.sum("odd").over(in_file) % 2 == 0, starts_inside).otherwise(failure)
     return (
-        lines.groupBy("file", "split")
+        anchors.groupBy("file", "split")
         .agg(F.sum("odd").alias("odd"), F.max("if_outside").alias("if_outside"), F.max("if_inside").alias("if_inside"))
         .withColumn("starts_inside", starts_inside)
         .withColumn("records", F.expr("if(starts_inside, if_inside, if_outside)"))
@@ -58,16 +81,34 @@ def _split_starts(lines: DataFrame, strict: bool) -> DataFrame:
     )
 
 
+def _placed_lines(lines: DataFrame, strict: bool) -> DataFrame:
+    """Each line with the ``position`` of its record, and whether it ``begins_outside`` quotes."""
+    anchors, block = materialize(_counted_anchors(lines)), F.expr(f"row div {_BLOCK_LINES} AS block")
+    blocks = materialize(
+        lookup(anchors, materialize(_split_starts(anchors, strict)), ["file", "split"], spread_by="row")
+        .withColumns({"anchor": F.col("row"), "begins_outside": F.expr("flipped = starts_inside")})
+        .withColumn("reached", F.expr("begun + if(starts_inside, if_inside, if_outside) - 1"))
+        # A blank line between records stands for the record after it.
+        .withColumn("reached", F.expr("reached + int(begins_outside AND NOT filled)"))
+        .groupBy(block)
+        .agg(F.expr("sort_array(collect_list(struct(anchor, begins_outside, reached))) AS anchors"))
+    )
+    placed = (
+        lookup(lines.select("*", block), blocks, "block", spread_by="row")
+        .selectExpr(*lines.columns, "inline(slice(filter(anchors, next -> next.anchor >= row), 1, 1))")
+        .selectExpr(*lines.columns, "begins_outside", "reached - if(begins_outside, anchor - row, 0) AS position")
+    )
+    return placed if fits_broadcast(blocks) else materialize(placed, "zstd")
+
+
 def csv_records(spark: SparkSession, paths: str | list[str], strict: bool = True) -> DataFrame:
     """The ``file``, ``position`` and untouched text of each ``record``, with the header at position 0.
 
     Blank lines are no records. A quote that is never closed fails a ``strict`` read, and otherwise takes in
     the rest of its file.
     """
-    lines = materialize(_counted_lines(spark, paths))
-    placed = lookup(lines, materialize(_split_starts(lines, strict)), ["file", "split"], spread_by="row")
-    placed = placed.withColumn("position", F.expr("begun + if(starts_inside, if_inside, if_outside) - 1"))
-    is_whole = F.expr("odd = 0 AND flipped = starts_inside")
+    placed = _placed_lines(materialize(_numbered_lines(spark, paths), "zstd"), strict)
+    is_whole = F.expr("odd = 0 AND begins_outside")
     own_lines = F.sort_array(F.collect_list(F.struct("split", "row", "value")))["value"]
     rejoined = placed.where(~is_whole).groupBy("file", "position").agg(F.array_join(own_lines, "\n"))
     return placed.where(is_whole & F.col("filled")).selectExpr("file", "position", "value AS record").union(rejoined)

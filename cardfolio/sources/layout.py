@@ -34,18 +34,22 @@ class Layout:
     def with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({field.name: F.expr(sql) for field, sql in self.folders.items()})
 
-    def arranged(self, rows: DataFrame, across_files: bool = True) -> DataFrame:
+    def arranged(self, rows: DataFrame, across_files: bool = True, gather: bool = True) -> DataFrame:
         """Rows with their folder columns, divided and sorted for writing.
 
         Sorted ``across_files``, they are cut by ranges that end in the table's key, so a hot account or city runs
         over several files of even size; hash buckets would put it in one file and one task. That reads
-        the rows twice, so appends only sort within their files.
+        the rows twice, so appends only sort within their files. Unless they ``gather`` each folder's rows, they
+        shuffle nothing, and every task writes a file to each folder that it has rows for.
         """
         folders = [field.name for field in self.folders]
         order = [*folders, *self.order, self.table.key]
         rows = self.with_folders(rows)
-        divided = rows.repartitionByRange(*order) if across_files else rows.hint("rebalance", *folders)
-        return divided.sortWithinPartitions(*order)
+        if across_files:
+            rows = rows.repartitionByRange(*order)
+        elif gather:
+            rows = rows.hint("rebalance", *folders)
+        return rows.sortWithinPartitions(*order)
 
     def path(self, location: str) -> str:
         """The laid-out facts are the fact table itself, which loads and reports use; dimensions get copies."""

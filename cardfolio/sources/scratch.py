@@ -47,13 +47,13 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table and return that table.
 
     Unlike a cache it survives the loss of executors, and the optimizer learns its
-    true size and can prune its columns.
+    true size and can prune its columns. ``compression`` is a Parquet codec, by default the session's.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

@@ -86,12 +86,15 @@ class Warehouse:
         self.create_tables(table)
         return read_table(self.spark, self.location, table).select(*table.columns)
 
-    def append_rows(self, table: Table, rows: DataFrame, sort_across_files: bool = False) -> None:
-        """Append rows, matching columns by name and casting them to the table's types."""
+    def append_rows(self, table: Table, rows: DataFrame, sort_across_files: bool = False, gather: bool = True) -> None:
+        """Append rows, matching columns by name and casting them to the table's types.
+
+        The options say how facts are divided into files; see ``Layout.arranged``.
+        """
         self.create_tables(table)
         rows = conform(rows, table)
         if self._by_month[table]:
-            rows = TRANSACTION_LAYOUT.arranged(rows, sort_across_files)
+            rows = TRANSACTION_LAYOUT.arranged(rows, sort_across_files, gather)
         rows.write.insertInto(self.name_of(table))
 
     def replace_transactions(self, rows: DataFrame) -> None:

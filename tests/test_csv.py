@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from cardfolio.model import CHUNK_LINES, TRANSACTIONS
 from cardfolio.operators.constraints import ConstraintViolation
@@ -29,6 +31,7 @@ from cardfolio.plans.storage.transfer import (
 from cardfolio.session import temporary_settings
 from cardfolio.sources.chunk_lines import HEADER, parse_records, split_records
 from cardfolio.sources.csv_files import export_csv, read_csv, read_large_csv
+from cardfolio.sources.large_csv import csv_records
 from cardfolio.sources.scratch import scratch_folder
 from cardfolio.sources.tables import literal_rows, read_table
 from cardfolio.sources.versions import VersionedFolder
@@ -36,6 +39,7 @@ from cardfolio.sources.warehouse import Warehouse, quarantine_of
 from tests.support import (
     add_file,
     assert_matches_sql,
+    physical_plan,
     rows_of,
     stopping_before_append,
     stored_rows,
@@ -207,6 +211,39 @@ def test_stray_files_and_bad_records_are_set_aside_without_stopping_a_folder_loa
     }
 
 
+def test_a_folder_load_stores_the_raw_text_once_and_shuffles_neither_it_nor_the_facts(spark, tmp_path, monkeypatch):
+    (staging := tmp_path / "staging").mkdir()
+    lines = [str(key) + "," * 17 for key in range(600)]
+    (staging / "part_1.csv").write_text("\n".join([HEADER, *lines]))
+    create_writer, raw_plans, fact_plans = DataFrameWriter.__init__, [], []
+
+    def record_plan(writer, frame):
+        if {"value", "record"} & set(frame.columns) and any(lines[7] in tuple(row) for row in frame.collect()):
+            raw_plans.append(physical_plan(frame))
+        if "trnx_month" in frame.columns:
+            fact_plans.append(physical_plan(frame))
+        create_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record_plan)
+    assert load_chunk_folder(spark, str(staging), f"{tmp_path}/target").count() == 600
+    assert len(raw_plans) == len(fact_plans) == 1
+    assert "Exchange hashpartitioning" not in raw_plans[0] + fact_plans[0]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_records_keep_their_positions_across_runs_of_plain_quoted_and_blank_lines(spark, tmp_path, broadcast_limit):
+    generator, expected = random.Random(0), []
+    kinds = ["a,b", '"a",""', "", '"a\n\nb",c', '"a\nb","c\nd"', '"' + "long\n" * 1_100 + '"']
+    for name, weights in (("dense", [50, 50, 50, 50, 50, 1]), ("sparse", [2_000, 200, 2, 2, 2, 1])):
+        records = generator.choices(kinds, weights, k=3_000)
+        (tmp_path / name).write_text("\n".join(records))
+        expected += [(name, *entry) for entry in enumerate(filter(None, records))]
+    limits = {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with temporary_settings(spark, limits | {"spark.sql.files.openCostInBytes": "1"}):
+        found = csv_records(spark, str(tmp_path)).selectExpr("substring_index(file, '/', -1)", "position", "record")
+        assert rows_of(found) == expected
+
+
 def test_resplit_files_start_with_the_header_and_keep_the_text(spark, awkward, tmp_path):
     resplit_chunk_files(spark, awkward, str(tmp_path), factor=5)
     resplit_chunk_files(spark, awkward, str(tmp_path), factor=2)
