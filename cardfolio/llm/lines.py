@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardfolio.functions.hashing import DEFAULT_SEED
-from cardfolio.llm.linking import Jaccard, group_similar, neighbourhoods, neighbours
+from cardfolio.llm.linking import Jaccard, group_similar, neighbourhoods
 from cardfolio.llm.steps import let, once, store, stored
 from cardfolio.llm.text import WHITE_SPACE, WORD, document_key
 from cardfolio.llm.union_find import leaders
@@ -58,57 +60,63 @@ class FuzzyLines:
 
 
 def band_lines(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    """The stored (id, bucket) rows of lines given as (id, text). Those partitioned by id need no shuffle."""
-    encoded = lines.select("id", once(_fixed_width(F.col("text"))).alias("encoded"))
+    """The stored (id, bucket) rows of lines given as (id, text). Those partitioned by id need no shuffle.
+
+    Any further column of a line stays with its buckets.
+    """
+    kept = lines.drop("text").columns
+    encoded = lines.select(*kept, once(_fixed_width(F.col("text"))).alias("encoded"))
     placed = encoded.withColumn("offset", F.explode(fuzzy.offsets(F.col("encoded"))))
-    shingles = placed.select("id", fuzzy.shingle_at(F.col("encoded"), F.col("offset")).alias("hash"))
+    shingles = placed.select(*kept, fuzzy.shingle_at(F.col("encoded"), F.col("offset")).alias("hash"))
     generator = random.Random(DEFAULT_SEED)
     minima = [f"min(hash * {generator.getrandbits(63) | 1}L)" for _ in range(fuzzy.bands * fuzzy.rows)]
     bands = (f"xxhash64(part, {band}, {', '.join(minima[band :: fuzzy.bands])})" for band in range(fuzzy.bands))
     with temporary_settings(lines.sparkSession, _SIGNING_SETTINGS):
-        parts = shingles.selectExpr("*", f"(hash & 65535) % {fuzzy.parts} AS part").groupBy("id", "part")
+        parts = shingles.selectExpr("*", f"(hash & 65535) % {fuzzy.parts} AS part").groupBy(*kept, "part")
         signed = store(parts.agg(*(F.expr(band).alias(f"band_{n}") for n, band in enumerate(bands))).drop("part"))
-    return signed.unpivot("id", None, "band", "bucket").drop("band")
+    return signed.unpivot(kept, None, "band", "bucket").drop("band")
 
 
 @stored
-def _neighbourhoods(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    return neighbourhoods(band_lines(lines.groupBy("id").agg(F.first("text").alias("text")), fuzzy))
+def _rivals(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """The ``neighbourhoods`` of the distinct lines, and a row without a pivot for each ``id`` that has a copy."""
+    distinct = lines.groupBy("id").agg(F.first("text").alias("text"), (F.count("*") > 1).alias("copied"))
+    buckets = band_lines(distinct, fuzzy)
+    copied = buckets.where("copied").select("id").distinct()
+    return neighbourhoods(buckets.drop("copied")).unionByName(copied, allowMissingColumns=True)
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE))
+    """``btrim`` walks through a whole line, so it gets only those that have white space at an end."""
+    padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in WHITE_SPACE))
+    return F.when(padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
 
 
-def _contested(places: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``first`` place and number of ``copies`` of each line with a copy or a neighbour. All others stay."""
-    classes = places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    near = neighbours(members).withColumn("has_neighbour", F.lit(True))
-    return classes.join(near, "id", "left").where("copies > 1 OR has_neighbour").drop("has_neighbour")
+def _contested(lines: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Every ``place`` of each line with a copy or a neighbour, and for the latter its ``text``. All others stay."""
+    ends = rivals.selectExpr("explode(array_compact(array(pivot, id))) AS id", "pivot IS NOT NULL AS near")
+    wanted = store(ends.groupBy("id").agg(F.max("near").alias("near")))
+    return lines.join(wanted, "id").select("id", "place", F.when(F.col("near"), F.col("text")).alias("text"))
 
 
 @stored
 def _removals(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """The ``key`` of each document that loses lines, and their numbers as ``removed``."""
-    texts = docs.select(document_key().alias("key"), "text")
     lines = (
-        texts.select(once(F.col("key")).alias("key"), "text")
+        docs.select(once(document_key()).alias("key"), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         .withColumn("text", once(_trimmed(F.col("text"))))
         .where("text != ''")
         .select(F.xxhash64("text").alias("id"), F.struct("key", "line").alias("place"), "text")
     )
-    members = _neighbourhoods(lines, fuzzy)
-    places = store(lines.select("id", "place"))
-    classes = store(_contested(places, members))
+    rivals = _rivals(lines, fuzzy)
+    places = store(_contested(lines, rivals))
+    classes = store(places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies")))
 
     def fetch(ids: DataFrame) -> DataFrame:
-        firsts = classes.join(ids, "id").select("id", "first.*")
-        wanted = firsts.groupBy("key").agg(F.collect_list(F.struct("id", "line")).alias("wanted"))
-        held = texts.join(wanted, "key").dropDuplicates(["key"]).withColumn("lines", once(F.split("text", "\n")))
-        return held.select("lines", F.inline("wanted")).select("id", _trimmed(F.get("lines", "line")).alias("text"))
+        return places.select("id", "text").dropna().dropDuplicates(["id"]).join(ids, "id")
 
-    forest = group_similar(members, fetch, Jaccard(fuzzy.shingles, fuzzy.percent))
+    forest = group_similar(rivals.where("pivot IS NOT NULL"), fetch, Jaccard(fuzzy.shingles, fuzzy.percent))
     led = store(leaders(classes, forest).select("id", "leader"))
     beaten = lookup(places, led, "id", "inner", spread_by="place").where("place != leader").select("place.*")
     return beaten.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("removed"))

@@ -36,20 +36,25 @@ class Jaccard:
         return (100 + self.percent) * shared.cast("long") >= self.percent * sizes.cast("long")
 
 
-def with_bucket_sizes(memberships: DataFrame) -> DataFrame:
-    """Add to each row of a stored (id, bucket) table the ``count`` of its bucket, shuffling the rows once.
+def _with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add to each row the aggregates ``totals`` of all rows with its ``key``, shuffling the rows once.
 
-    Buckets that would fill half a partition are counted where they lie instead. There are fewer than two
-    of those per partition, which bounds the broadcast.
+    Keys that would fill half a partition are totalled where they lie instead. There are fewer than two
+    of those per partition, which bounds the broadcast. ``rows`` should come from a stored table.
     """
-    count = F.count("*").over(Window.partitionBy("bucket"))
-    hot = [bucket for bucket, _ in hot_keys(memberships, F.col("bucket"))]
+    windowed = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
+    hot = [value for value, _ in hot_keys(rows, F.col(key))]
     if not hot:
-        return memberships.withColumn("count", count)
-    is_hot = F.col("bucket").isin(hot)
-    crowds = memberships.where(is_hot)
-    counted = crowds.join(F.broadcast(crowds.groupBy("bucket").count()), "bucket")
-    return memberships.where(~is_hot).withColumn("count", count).unionByName(counted)
+        return rows.withColumns(windowed)
+    is_hot = F.col(key).isin(hot)
+    crowds = rows.where(is_hot)
+    totalled = crowds.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.where(~is_hot).withColumns(windowed).unionByName(crowds.join(F.broadcast(totalled), key))
+
+
+def with_bucket_sizes(memberships: DataFrame) -> DataFrame:
+    """Add to each row of a stored (id, bucket) table the ``count`` of its bucket."""
+    return _with_totals(memberships, "bucket", count=F.count("*"))
 
 
 @stored
@@ -120,16 +125,15 @@ def _prefixes(members: DataFrame, similarity: Jaccard) -> DataFrame:
     one, the commonest. Going from rare to common, ``rest`` counts the shingles from this token on, which
     bounds the overlap, and ``rarer`` is the token before it.
     """
-    tokens = store(
-        members.selectExpr("*", "explode(array_append(own, NULL)) AS shingle")
+    tokens = (
+        store(members.select("pivot", "id", "root", "outsider", "size", "in_pivot", "own"))
+        .selectExpr("*", "explode(array_append(own, NULL)) AS shingle")
         .withColumns({"token": F.xxhash64("pivot", "shingle"), "is_own": F.col("shingle").isNotNull()})
-        .select("pivot", "id", "root", "outsider", "size", "in_pivot", "token", "is_own")
-    )
-    statistics = tokens.groupBy("token").agg(
-        F.count("*").alias("holders"), F.min("size").alias("smallest"), F.expr("min(root) != max(root) AS bridges")
+        .drop("own", "shingle")
     )
+    totals = {"holders": F.count("*"), "smallest": F.min("size"), "low": F.min("root"), "high": F.max("root")}
     # A token that only one group holds adds nothing to any overlap between groups.
-    bridging = tokens.join(store(statistics.where("bridges")), "token")
+    bridging = _with_totals(tokens, "token", **totals).where("low != high")
     commonest_first = Window.partitionBy("pivot", "id").orderBy("is_own", F.desc("holders"), "token")
     rest = F.col("in_pivot") + F.row_number().over(commonest_first) - 1
     ranked = bridging.withColumns({"rest": rest, "rarer": F.lead("token").over(commonest_first)})

@@ -1,9 +1,11 @@
 """Fuzzy line deduplication against comparing all lines."""
 
+from pyspark.sql import DataFrameWriter
+
 from cardfolio.llm.lines import FuzzyLines, band_lines, dedup_lines, drop_duplicate_lines
 from cardfolio.sources.tables import literal_rows
 from tests.llm.support import ODD_TEXTS, components, documents, edited, prose, similar
-from tests.support import ordered, rows_of
+from tests.support import ordered, physical_plan, rows_of
 
 
 def shingles(line):
@@ -41,6 +43,31 @@ def test_the_bands_find_nearly_all_pairs_at_the_threshold(spark):
     assert len(pairs) >= 0.995 * len(lines) and all(other == -1 - key for key, other in pairs)
 
 
+def test_the_corpus_is_searched_twice_and_only_contested_places_are_stored(spark, tmp_path, monkeypatch):
+    near = prose("near", 40)
+    texts = ["\n".join(prose(f"{n} {line}", 12) for line in range(5)) for n in range(40)]
+    docs = documents(spark, tmp_path, enumerate([*texts, f"Home\n{near}", f"{near}!\nHome\nHome"]))
+    create_writer, scans, places = DataFrameWriter.__init__, [], []
+
+    def record(writer, frame):
+        scans.extend(line for line in physical_plan(frame).splitlines() if "FileScan parquet [doc_id" in line)
+        if "place" in frame.columns:
+            places.extend(rows_of(frame, "place.key.doc_id", "place.line"))
+        create_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    result = dedup_lines(docs).where("size(removed) > 0")
+    assert rows_of(result, "doc_id", "removed") == [(41, [0, 1, 2])]
+    assert len(scans) == 2
+    assert places == [(40, 0), (40, 1), (41, 0), (41, 1), (41, 2)]
+
+
+def test_any_white_space_at_either_end_of_a_line_is_ignored(spark, tmp_path):
+    padded = [line for space in " \t\x0b\x0c\r" for line in (f"{space}né", f"né{space}")]
+    docs = documents(spark, tmp_path, [(1, "\n".join(["né", *padded, "\xa0né", "n é"]))])
+    assert rows_of(dedup_lines(docs), "text", "removed") == [("né\n\xa0né\nn é", list(range(1, 11)))]
+
+
 def test_only_documents_that_lose_every_word_are_dropped(spark, tmp_path):
     rows = [(None, "shared line"), (1, "shared line\n \n"), (2, "own\nshared line", "en"), (3, None), (4, "")]
     docs = documents(spark, tmp_path, rows)

@@ -103,6 +103,15 @@ def test_a_crowded_bucket_with_a_useless_pivot_loses_no_link_and_lists_few_pairs
     assert sum(checked) < 2 * len(texts)
 
 
+def test_a_shingle_that_a_whole_crowd_holds_still_links_its_members(spark):
+    texts = ["a b c d x y z", *["a b c d e"] * 2000, "a b c f g"]
+    table = store(literal_rows(spark, "id long, text string", enumerate(texts)))
+    crowd = table.where("id > 0").selectExpr("0L AS pivot", "id", "true AS crowded")
+    settled = table.where("id BETWEEN 2 AND 1999").selectExpr("1L AS pivot", "id", "false AS crowded")
+    forest = group_similar(crowd.union(settled), lambda ids: table, Jaccard(lambda text: F.split(text, " "), 80))
+    assert rows_of(forest) == [(node, 1) for node in range(2, 2001)]
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark, tmp_path, no_broadcast):
     original, long, base = prose("original", 150), prose("long", 30_000), prose("edge", 14).split()
     chain = [prose("chain", 200)]
