@@ -2,8 +2,9 @@
 
 1. Each bucket elects a pivot, and all buckets of one pivot make up its neighbourhood.
 2. Every member is compared with its pivot. That settles pairs and groups of close copies of any size.
-3. Where a neighbourhood still holds several groups, a prefix filter (Xiao et al., WWW 2008) names every
-   pair between them that could reach the threshold. Texts that merely share a passage name none.
+3. Where a neighbourhood still holds several groups, every pair between them that could reach the threshold
+   is named, by a prefix filter (Xiao et al., WWW 2008) or, on request, directly if few members lie
+   outside the main group. Texts that merely share a passage name none.
 
 No bucket is capped: two similar texts that meet in a bucket always end up in one group.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardfolio.llm.steps import once, store, stored
 from cardfolio.llm.union_find import find, union
-from cardfolio.operators.joins import hot_keys
+from cardfolio.operators.joins import hot_keys, union_all
 
 
 @dataclass(frozen=True)
@@ -125,9 +126,8 @@ def _prefixes(members: DataFrame, similarity: Jaccard) -> DataFrame:
     one, the commonest. Going from rare to common, ``rest`` counts the shingles from this token on, which
     bounds the overlap, and ``rarer`` is the token before it.
     """
-    tokens = (
-        store(members.select("pivot", "id", "root", "outsider", "size", "in_pivot", "own"))
-        .selectExpr("*", "explode(array_append(own, NULL)) AS shingle")
+    tokens = store(
+        members.selectExpr("*", "explode(array_append(own, NULL)) AS shingle")
         .withColumns({"token": F.xxhash64("pivot", "shingle"), "is_own": F.col("shingle").isNotNull()})
         .drop("own", "shingle")
     )
@@ -142,26 +142,56 @@ def _prefixes(members: DataFrame, similarity: Jaccard) -> DataFrame:
     return possible.select("token", "id", "root", "outsider", "size", "rest", "rarer")
 
 
-@stored
-def _possible_links(members: DataFrame, similarity: Jaccard) -> DataFrame:
-    """Pairs from different groups that pass the prefix filter. The main group is never joined with itself."""
-    prefixes = store(_prefixes(members, similarity))
+def _across_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Each pair ``a``, ``b`` of rows with one ``key`` and different roots. The main group is not joined with itself."""
+    pairs = rows.where("outsider").alias("a").join(rows.alias("b"), key)
+    return pairs.where("a.root != b.root AND (a.id < b.id OR NOT b.outsider)")
+
+
+def _pairs_by_overlap(members: DataFrame, similarity: Jaccard) -> DataFrame:
+    """Pairs that are similar if, besides their common ``own`` shingles, they share all they can of the pivot's."""
+
+    def reached_with(own: Column) -> Column:
+        return similarity.reached(F.least("a.in_pivot", "b.in_pivot") + own, F.expr("a.size + b.size"))
+
+    at_most, common = F.least(F.size("a.own"), F.size("b.own")), F.size(F.array_intersect("a.own", "b.own"))
+    pairs = _across_groups(members, "pivot").where(reached_with(at_most) & reached_with(common))
+    return pairs.selectExpr("a.id AS pivot", "b.id AS id")
+
+
+def _pairs_by_prefix(members: DataFrame, similarity: Jaccard) -> DataFrame:
+    """Pairs that pass the prefix filter."""
     return (
-        prefixes.where("outsider")
-        .alias("a")
-        .join(prefixes.alias("b"), "token")
-        .where("a.root != b.root AND (a.id < b.id OR NOT b.outsider) AND (a.rarer = b.rarer) IS NOT TRUE")
+        _across_groups(store(_prefixes(members, similarity)), "token")
+        .where("(a.rarer = b.rarer) IS NOT TRUE")
         .where(similarity.reached(F.least("a.rest", "b.rest"), F.expr("a.size + b.size")))
-        .selectExpr("a.id AS pivot", "b.id AS id", "false AS crowded")
-        .distinct()
+        .selectExpr("a.id AS pivot", "b.id AS id")
     )
 
 
 @stored
-def group_similar(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Jaccard) -> DataFrame:
+def _possible_links(members: DataFrame, similarity: Jaccard, few_outsiders: int) -> DataFrame:
+    """Pairs from different groups that could be similar. Shingles become rows only beyond ``few_outsiders``."""
+    members = members.select("pivot", "id", "root", "outsider", "size", "in_pivot", "own", "outsiders")
+    pairs = []
+    if few_outsiders:
+        members, few = store(members), F.col("outsiders") <= few_outsiders
+        pairs.append(_pairs_by_overlap(members.where(few), similarity))
+        members = members.where(~few)
+    if not (few_outsiders and members.isEmpty()):
+        pairs.append(_pairs_by_prefix(members.drop("outsiders"), similarity))
+    return union_all(pairs).distinct().withColumn("crowded", F.lit(False))
+
+
+@stored
+def group_similar(
+    members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Jaccard, few_outsiders: int = 0
+) -> DataFrame:
     """The union-find forest of all similar texts that share a bucket, given the ``neighbourhoods`` as ``members``.
 
     ``fetch`` turns a table of ids into (id, text), so that only texts with a neighbour are ever stored.
+    A neighbourhood with up to ``few_outsiders`` outside its main group is spared the prefix filter, at
+    the price of that many comparisons a member. The forest is the same either way.
     """
     texts = store(fetch(neighbours(members)))
     compared = _compare(members, texts, similarity)
@@ -171,5 +201,5 @@ def group_similar(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], s
     if pending.isEmpty():
         return forest
     remaining = find(compared.where("own IS NOT NULL").join(pending, "pivot"), forest, "id", "root")
-    pairs = _possible_links(remaining.withColumn("outsider", F.expr("root != main")), similarity)
+    pairs = _possible_links(remaining.withColumn("outsider", F.expr("root != main")), similarity, few_outsiders)
     return union(_links(_compare(pairs, texts, similarity)), forest)

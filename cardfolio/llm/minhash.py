@@ -20,6 +20,8 @@ from cardfolio.operators.joins import lookup
 _SIGNED = f"key {KEY_TYPE}, n_shingles long, fingerprint array<long>, buckets array<long>"
 _UNFILLED = np.iinfo(np.uint64).max
 _FRACTION_BITS = 40
+# With its many bands a document lands in many small neighbourhoods, each of which would list its shingles anew.
+_FEW_OUTSIDERS = 64
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,7 @@ def _grouped(docs: DataFrame, near: NearCopies) -> DataFrame:
         return texts.join(wanted, "key").dropDuplicates(["key"]).select("id", "text")
 
     members = neighbourhoods(classes.select("id", F.explode("buckets").alias("bucket")))
-    forest = group_similar(members, fetch, Jaccard(near.shingles, near.percent))
+    forest = group_similar(members, fetch, Jaccard(near.shingles, near.percent), _FEW_OUTSIDERS)
     led = store(leaders(classes, forest).select("fingerprint", "leader"))
     leader = "if(key.doc_id IS NULL, key, coalesce(leader, key)) AS leader"
     return lookup(signed, led, "fingerprint", spread_by="key").selectExpr("key", "n_shingles", leader)

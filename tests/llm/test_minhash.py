@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardfolio.llm import linking
@@ -18,7 +19,7 @@ from cardfolio.llm.steps import store
 from cardfolio.llm.union_find import union
 from cardfolio.sources.tables import literal_rows
 from tests.llm.support import ODD_TEXTS, components, documents, edited, lower, prose, similar, split, sql_result
-from tests.support import ordered, rows_of
+from tests.support import ordered, physical_plan, rows_of
 
 
 @settings(deadline=None, derandomize=True, database=None)
@@ -112,6 +113,26 @@ def test_a_shingle_that_a_whole_crowd_holds_still_links_its_members(spark):
     assert rows_of(forest) == [(node, 1) for node in range(2, 2001)]
 
 
+@pytest.mark.parametrize(("strangers", "listings"), [(5, 0), (100, 1)])
+def test_a_crowds_shingles_become_rows_once_and_only_for_many_outsiders(spark, monkeypatch, strangers, listings):
+    texts = ["a b c d x y z", *["a b c d e"] * 2000, "a b c p q", "a b c p q r"]
+    texts += [f"a b c {prose(n, 2)}" for n in range(strangers)]
+    table = store(literal_rows(spark, "id long, text string", enumerate(texts)))
+    crowd = table.where("id > 0").selectExpr("0L AS pivot", "id", "true AS crowded")
+    settled = table.where("id BETWEEN 2 AND 1999").selectExpr("1L AS pivot", "id", "false AS crowded")
+    create_writer, plans = DataFrameWriter.__init__, []
+
+    def record(writer, frame):
+        plans.append(physical_plan(frame))
+        create_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    words = Jaccard(lambda text: F.split(text, " "), 80)
+    forest = group_similar(crowd.union(settled), lambda ids: table, words, few_outsiders=64)
+    assert rows_of(forest) == [*((node, 1) for node in range(2, 2001)), (2002, 2001)]
+    assert "".join(plans).count("Generate explode(array_insert(own") == listings
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark, tmp_path, no_broadcast):
     original, long, base = prose("original", 150), prose("long", 30_000), prose("edge", 14).split()
     chain = [prose("chain", 200)]
