@@ -25,6 +25,10 @@ _SIGNING_SETTINGS = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
 }
 
+# The bitmap of contested lines has this many to a 64-bit word, and more once it reaches its largest size.
+_LINES_PER_WORD = 8
+_MAX_BITMAP_WORDS = 1 << 21
+
 
 def _fixed_width(text: Column) -> Column:
     """Four bytes a character, so that a shingle is cut out without scanning the line up to it."""
@@ -92,11 +96,25 @@ def _trimmed(line: Column) -> Column:
     return F.when(padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
 
 
+def _sifted(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines that may be among the stored (id, near) rows ``wanted``, with a text only if they may be near.
+
+    A bitmap of bounded size decides that before any shuffle. It lets some other lines through, and loses none.
+    """
+    words = min(wanted.count() // _LINES_PER_WORD + 1, _MAX_BITMAP_WORDS)
+    word, bit = F.shiftrightunsigned("id", 6) % words, F.expr("shiftleft(1L, int(id & 63))")
+    marks = F.bit_or(bit).alias("any"), F.bit_or(F.when(F.col("near"), bit)).alias("near")
+    marked = lines.withColumn("word", word).join(F.broadcast(wanted.groupBy(word.alias("word")).agg(*marks)), "word")
+    text = F.when(bit.bitwiseAND(F.col("near")) != 0, F.col("text"))
+    return marked.where(bit.bitwiseAND(F.col("any")) != 0).select("id", "place", text.alias("text"))
+
+
 def _contested(lines: DataFrame, rivals: DataFrame) -> DataFrame:
     """Every ``place`` of each line with a copy or a neighbour, and for the latter its ``text``. All others stay."""
     ends = rivals.selectExpr("explode(array_compact(array(pivot, id))) AS id", "pivot IS NOT NULL AS near")
     wanted = store(ends.groupBy("id").agg(F.max("near").alias("near")))
-    return lines.join(wanted, "id").select("id", "place", F.when(F.col("near"), F.col("text")).alias("text"))
+    found = _sifted(lines, wanted).join(wanted, "id")
+    return found.select("id", "place", F.when(F.col("near"), F.col("text")).alias("text"))
 
 
 @stored

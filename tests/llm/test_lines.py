@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrameWriter
 
-from cardfolio.llm.lines import FuzzyLines, band_lines, dedup_lines, drop_duplicate_lines
+from cardfolio.llm.lines import FuzzyLines, _sifted, band_lines, dedup_lines, drop_duplicate_lines
 from cardfolio.sources.tables import literal_rows
 from tests.llm.support import ODD_TEXTS, components, documents, edited, prose, similar
 from tests.support import ordered, physical_plan, rows_of
@@ -62,6 +62,14 @@ def test_the_corpus_is_searched_twice_and_only_contested_places_are_stored(spark
     assert places == [(40, 0), (40, 1), (41, 0), (41, 1), (41, 2)]
 
 
+def test_sifting_keeps_every_wanted_line_and_few_other_texts(spark):
+    lines = spark.range(40_000).selectExpr("xxhash64(id) AS id", "id AS place", "string(id) AS text")
+    sifted = _sifted(lines, lines.where("place < 2000").selectExpr("id", "place < 1000 AS near"))
+    texts = dict(rows_of(sifted, "place", "text"))
+    assert all(texts[place] == str(place) for place in range(1000)) and texts.keys() >= set(range(2000))
+    assert len(texts) < 8000 and sum(text is not None for text in texts.values()) < 4000
+
+
 def test_any_white_space_at_either_end_of_a_line_is_ignored(spark, tmp_path):
     padded = [line for space in " \t\x0b\x0c\r" for line in (f"{space}né", f"né{space}")]
     docs = documents(spark, tmp_path, [(1, "\n".join(["né", *padded, "\xa0né", "n é"]))])
