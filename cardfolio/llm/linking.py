@@ -4,7 +4,8 @@
 2. Every member is compared with its pivot. That settles pairs and groups of close copies of any size.
 3. Where a neighbourhood still holds several groups, every pair between them that could reach the threshold
    is named, by a prefix filter (Xiao et al., WWW 2008) or, on request, directly if few members lie
-   outside the main group. Texts that merely share a passage name none.
+   outside the main group. Texts that merely share a passage name none. Neighbourhoods with mostly the
+   same members go through the prefix filter as one.
 
 No bucket is capped: two similar texts that meet in a bucket always end up in one group.
 """
@@ -21,6 +22,8 @@ from cardfolio.llm.steps import once, store, stored
 from cardfolio.llm.union_find import find, union
 from cardfolio.operators.joins import hot_keys, union_all
 
+_MEMBER = ("pivot", "id", "root", "outsider", "size", "in_pivot", "own")
+
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -119,6 +122,25 @@ def _links(compared: DataFrame) -> DataFrame:
     return compared.where("similar").select("pivot", "id")
 
 
+def _merged(members: DataFrame, texts: DataFrame, similarity: Jaccard) -> DataFrame:
+    """The stored ``members``, with each neighbourhood that lies mostly within a larger one moved there whole.
+
+    The larger a group of near copies, the more neighbourhoods each copy is in, and each would list its shingles
+    anew. Texts that shared a neighbourhood still do; those new to the ``host`` are compared with its pivot.
+    """
+    largest = F.max(F.struct("crowd", "pivot", "main")).over(Window.partitionBy("id"))
+    votes = members.withColumn("host", largest).groupBy("pivot", "crowd", "host").count()
+    hosts = store(votes.where("host.pivot != pivot AND 2 * count > crowd").select("pivot", "host"))
+    members = members.select(*_MEMBER)
+    if hosts.isEmpty():
+        return members
+    staying = members.join(hosts, "pivot", "left_anti")
+    moved = members.join(hosts, "pivot").selectExpr("host.pivot", "id", "root", "root != host.main AS outsider")
+    new = store(moved.distinct().join(staying, ["pivot", "id"], "left_anti"))
+    compared = _compare(new.withColumn("crowded", F.lit(True)), texts, similarity)
+    return staying.unionByName(new.join(compared, ["pivot", "id"]).select(*_MEMBER))
+
+
 def _prefixes(members: DataFrame, similarity: Jaccard) -> DataFrame:
     """Each member's rarest tokens: all that could be the first it shares with a similar text of another group.
 
@@ -170,16 +192,16 @@ def _pairs_by_prefix(members: DataFrame, similarity: Jaccard) -> DataFrame:
 
 
 @stored
-def _possible_links(members: DataFrame, similarity: Jaccard, few_outsiders: int) -> DataFrame:
+def _possible_links(members: DataFrame, texts: DataFrame, similarity: Jaccard, few_outsiders: int) -> DataFrame:
     """Pairs from different groups that could be similar. Shingles become rows only beyond ``few_outsiders``."""
-    members = members.select("pivot", "id", "root", "outsider", "size", "in_pivot", "own", "outsiders")
+    members = store(members.select(*_MEMBER, "main", "outsiders", "crowd"))
     pairs = []
     if few_outsiders:
-        members, few = store(members), F.col("outsiders") <= few_outsiders
+        few = F.col("outsiders") <= few_outsiders
         pairs.append(_pairs_by_overlap(members.where(few), similarity))
         members = members.where(~few)
     if not (few_outsiders and members.isEmpty()):
-        pairs.append(_pairs_by_prefix(members.drop("outsiders"), similarity))
+        pairs.append(_pairs_by_prefix(_merged(members, texts, similarity), similarity))
     return union_all(pairs).distinct().withColumn("crowded", F.lit(False))
 
 
@@ -191,7 +213,7 @@ def group_similar(
 
     ``fetch`` turns a table of ids into (id, text), so that only texts with a neighbour are ever stored.
     A neighbourhood with up to ``few_outsiders`` outside its main group is spared the prefix filter, at
-    the price of that many comparisons a member. The forest is the same either way.
+    the price of that many comparisons a member. Either way, no link within it is lost.
     """
     texts = store(fetch(neighbours(members)))
     compared = _compare(members, texts, similarity)
@@ -201,5 +223,6 @@ def group_similar(
     if pending.isEmpty():
         return forest
     remaining = find(compared.where("own IS NOT NULL").join(pending, "pivot"), forest, "id", "root")
-    pairs = _possible_links(remaining.withColumn("outsider", F.expr("root != main")), similarity, few_outsiders)
+    remaining = remaining.withColumns({"outsider": F.expr("root != main"), "crowd": F.expr("insiders + outsiders")})
+    pairs = _possible_links(remaining, texts, similarity, few_outsiders)
     return union(_links(_compare(pairs, texts, similarity)), forest)

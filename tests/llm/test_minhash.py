@@ -133,6 +133,24 @@ def test_a_crowds_shingles_become_rows_once_and_only_for_many_outsiders(spark, m
     assert "".join(plans).count("Generate explode(array_insert(own") == listings
 
 
+@pytest.mark.parametrize("few_outsiders", [0, 64])
+def test_overlapping_neighbourhoods_list_each_text_once_and_lose_no_link(spark, monkeypatch, few_outsiders):
+    original, other = prose("original", 60), prose("other", 60)
+    texts = [original, *(edited(original, n, 12) for n in range(1, 200))]
+    # Only pivot 1 brings these to their near copies: a member of pivot 0, each other, and pivot 0 itself.
+    texts += [edited(texts[50], "a", 1), other, edited(other, "b", 1), edited(original, "c", 1)]
+    neighbourhoods = {0: range(1, 200), 1: [0, *range(10, 100), *range(200, 204)], 2: range(50, 150), 3: range(90, 200)}
+    listed, prefixes = [], linking._prefixes
+    monkeypatch.setattr(linking, "_prefixes", lambda *given: listed.extend(rows_of(given[0], "id")) or prefixes(*given))
+
+    table = store(literal_rows(spark, "id long, text string", enumerate(texts)))
+    rows = [(pivot, member, True) for pivot, crowd in neighbourhoods.items() for member in crowd]
+    members = store(literal_rows(spark, "pivot long, id long, crowded boolean", rows))
+    forest = group_similar(members, lambda ids: table, Jaccard(lambda text: F.split(text, " "), 80), few_outsiders)
+    assert rows_of(forest) == [(200, 50), (202, 201), (203, 0)]
+    assert listed == [(number,) for number in range(len(texts))]
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark, tmp_path, no_broadcast):
     original, long, base = prose("original", 150), prose("long", 30_000), prose("edge", 14).split()
     chain = [prose("chain", 200)]
